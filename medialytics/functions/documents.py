@@ -1,0 +1,38 @@
+"""Strict JSON reading.
+
+``from_json`` forgives text after the document and turns numbers into strings. Messages from outside
+need neither, so they are parsed to a variant and each declared field is checked for its JSON type.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def parse_document(text: Column) -> Column:
+    """``text`` as a variant, or null unless it is exactly one JSON value without repeated keys."""
+    # The parser stops after the first value. Followed by its own hash inside an array, the text
+    # only yields that hash as the second element if nothing else came after the value.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    whole = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
+    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
+
+
+def is_object(document: Column) -> Column:
+    """Whether a parsed document is a JSON object; false for null."""
+    return F.try_variant_get(document, "$", "struct<_: variant>").isNotNull()
+
+
+def typed_field(document: Column, path: str, json_type: str) -> Column:
+    """The value at a dotted path if it is a JSON ``string``, ``integer`` or ``number`` as asked, else null."""
+    path = f"$.{path}"
+    if json_type == "string":
+        # Every JSON value casts to text, but only strings cast to binary.
+        return F.try_variant_get(document, path, "binary").cast("string")
+    found = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    if json_type == "integer":
+        return F.when(found == "BIGINT", F.try_variant_get(document, path, "bigint"))
+    if json_type == "number":
+        numeric = found.isin("BIGINT", "DOUBLE") | found.startswith("DECIMAL")
+        return F.when(numeric, F.try_variant_get(document, path, "double"))
+    raise ValueError(f"unknown JSON type: {json_type}")
