@@ -35,11 +35,11 @@ def backup_configuration(
     stack_root: str = "/srv/stack/",
     roots: Sequence[str] = backups.CONFIGURATION_ROOTS,
     excludes: Sequence[str] = backups.CONFIGURATION_EXCLUDES,
-    run_at: datetime = NIGHTLY_RUN,
+    as_of: datetime = NIGHTLY_RUN,
 ) -> DataFrame:
     """Write a timestamped manifest of the service configuration, without data, caches and logs."""
     out = out or new_folder(spark, "configuration")
-    return jobs.back_up_configuration(_listing(spark, data_dir), stack_root, run_at, out, roots, excludes)
+    return jobs.back_up_configuration(_listing(spark, data_dir), stack_root, as_of, out, roots, excludes)
 
 
 def rotate_backups(
