@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from medialytics.jobs import conversion_reports, logs, network, photo_import, photo_index
 from medialytics.operators import dns
+from medialytics.operators.decisions import describe_titles
 from medialytics.plans.index import SUBJECTS, all_queries, queries_of
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.session import build_session
@@ -20,7 +21,7 @@ from medialytics.sources.rules import read_rule_files
 from medialytics.sources.tables import read_table, read_tables
 from medialytics.streaming import conversion, downloads, monitoring, playback, sessions
 from medialytics.streaming.runner import StreamSettings, read_arrivals
-from medialytics.workspace import new_folder
+from medialytics.workspace import materialize, new_folder
 
 # Each streaming job with the raw table whose rows arrive in its inbox.
 STREAMS = {
@@ -122,7 +123,8 @@ def watch(options: argparse.Namespace) -> None:
     table, start = STREAMS[options.job]
     if options.job == "downloads":
         catalog, viewers, library = read_tables(spark, options.data, "catalog_titles", "viewers", "library_movies")
-        start = partial(start, catalog=catalog, viewers=viewers, library=library, policy=_policy(options))
+        titles = materialize(describe_titles(catalog, library, _policy(options)))
+        start = partial(start, titles=titles, viewers=viewers, policy=_policy(options))
     elif options.job == "dns-rates":
         start = partial(start, rules=dns.compile_rules(read_table(spark, options.data, "network_rules")))
     arrivals = read_arrivals(spark, options.folder, table, options.format)

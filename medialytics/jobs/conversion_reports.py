@@ -47,12 +47,14 @@ class ConversionReports:
         first_lines = spark.range(1, numPartitions=1).select(F.explode(headings).alias("report", "line"))
         lines = stack([first_lines, *(self._lines(name).withColumn("report", F.lit(name)) for name in names)])
         ordered = lines.orderBy("report", F.asc_nulls_first("position"), "line").select("report", "line")
-        ordered.write.partitionBy("report").text(Revisions(spark, f"{out}/reports").next_folder())
+        with Revisions(spark, f"{out}/reports").new() as folder:
+            ordered.write.partitionBy("report").text(folder)
 
     def _lines(self, name: str) -> DataFrame:
         """A report's lines, each with the ``position`` that it sorts by."""
         if name in ("recommended", "quality-scores"):
-            shown = self.scores if name == "quality-scores" else self.scores.where(F.col("advice").isin("prefer", "avoid"))
+            advised = self.scores.where(F.col("advice").isin("prefer", "avoid"))
+            shown = advised if name == "recommended" else self.scores
             position = F.coalesce("score_rank", F.lit(float("inf")))
             return shown.select(position.alias("position"), _group_line().alias("line"))
         section = {"success-summary": "success", "recent": "activity"}.get(name, name)
@@ -64,7 +66,8 @@ class ConversionReports:
 
 def read_report(spark: SparkSession, out: str, name: str) -> Iterator[str]:
     """The lines of a report from the last write, in order."""
-    lines = read_lines(spark, f"{Revisions(spark, f'{out}/reports').latest()}/report={name}")
+    folder = Revisions(spark, f"{out}/reports").latest()
+    lines = read_lines(spark, f"{folder}/report={name}")
     return (line.text for line in lines.orderBy("file", "line_no").toLocalIterator())
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from medialytics.jobs.playback import quarantine_messages
 from medialytics.operators import decisions, movies, playback
+from medialytics.operators.joins import lookup
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.outbox import Outbox
 from medialytics.sources.store import UpsertTable, publish
 from medialytics.sources.tables import SCHEMAS
 from medialytics.sources.webhooks import parse_webhooks
-from medialytics.workspace import materialize
+from medialytics.workspace import materialize, materialize_measured
 
 DECISION_COLUMNS = ("event_id", "ts", "user_id", "item_id", "watch_count", "download", "reason", "message")
 
@@ -21,8 +22,11 @@ def screen_webhooks(webhooks: DataFrame, out: str, policy: DownloadPolicy = DEFA
     """Parse the messages once, quarantine the bad ones and return the finished plays."""
     bad = F.col("error").isNotNull()
     relevant = parse_webhooks(webhooks).where(bad | playback.is_completed(policy))
-    messages = materialize(relevant.withColumn("payload", F.when(bad, F.col("payload"))))
-    quarantine_messages(messages, out)
+    messages, counted = materialize_measured(
+        relevant.withColumn("payload", F.when(bad, F.col("payload"))), bad=F.count_if(bad)
+    )
+    if counted["bad"]:
+        quarantine_messages(messages, out)
     return playback.completed_plays(messages.where(~bad), policy)
 
 
@@ -34,7 +38,8 @@ def decide_downloads(
     Replaces ``decisions`` and ``decision_log`` below ``out``, and adds to ``bad_messages``.
     """
     counted = playback.rolling_watch_count(screen_webhooks(webhooks, out, policy), policy)
-    decided = decisions.decide(decisions.enrich_plays(counted, catalog, viewers, policy=policy), policy)
+    titles = decisions.describe_titles(catalog, policy=policy)
+    decided = decisions.decide(decisions.enrich_plays(counted, titles, viewers), policy)
     stored = publish(decided.select(*DECISION_COLUMNS, "title", "tracked"), f"{out}/decisions")
     publish(decisions.decision_log_lines(stored.sortWithinPartitions("ts", "event_id")), f"{out}/decision_log", "text")
     return stored
@@ -52,27 +57,38 @@ def issue_commands(
     commands = outbox(decided.sparkSession, out)
     chosen = materialize(decisions.chosen_titles(decided))
     managed = materialize(movies.movies_of_titles(catalog, library, policy))
-    commands.issue(decisions.pending_downloads(chosen, managed))
+    commands.issue(decisions.pending_downloads(chosen.join(managed, "item_id")))
     publish(decisions.unmanaged_titles(chosen, managed, catalog), f"{out}/unmanaged_titles")
     return commands.requests()
 
 
 def library_table(spark: SparkSession, out: str) -> UpsertTable:
     """The copy of the movie library in which evictions are booked."""
-    return UpsertTable(spark, f"{out}/library_movies", SCHEMAS["library_movies"], ["movie_id"])
+    schema = f"{SCHEMAS['library_movies']}, evicted_at timestamp"
+    return UpsertTable(spark, f"{out}/library_movies", schema, ["movie_id"])
+
+
+def refresh_library(library: DataFrame, out: str) -> None:
+    """Bring the stored copy up to date. An evicted movie stays evicted until it is imported anew."""
+    table = library_table(library.sparkSession, out)
+    evicted = F.col("evicted_at").isNotNull()
+    booked = table.read().where(evicted).select("movie_id", "imported_at", "evicted_at")
+    merged = lookup(library, booked, ["movie_id", "imported_at"])
+    table.upsert_changed(merged.withColumn("has_file", F.col("has_file") & ~evicted))
 
 
 def evict_idle_movies(
-    library: UpsertTable,
-    catalog: DataFrame,
-    completed: DataFrame,
-    as_of: datetime,
-    out: str,
-    policy: DownloadPolicy = DEFAULT_POLICY,
+    catalog: DataFrame, completed: DataFrame, as_of: datetime, out: str, policy: DownloadPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Write ``evictions`` and ``freed_space``, then book those movies as having no file. No file is deleted."""
-    evictions = publish(movies.eviction_candidates(library.read(), catalog, completed, as_of, policy), f"{out}/evictions")
+    """Write ``evictions`` and ``freed_space`` for the stored library, and book those movies as having no file.
+
+    No file is deleted.
+    """
+    table = library_table(catalog.sparkSession, out)
+    library = table.read()
+    evictions = publish(movies.eviction_candidates(library, catalog, completed, as_of, policy), f"{out}/evictions")
     freed = evictions.agg(F.count("*").alias("movies"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes"))
     publish(freed, f"{out}/freed_space", "json")
-    library.upsert(library.read().join(evictions, "movie_id", "left_semi").withColumn("has_file", F.lit(False)))
+    evicted = library.join(evictions, "movie_id", "left_semi")
+    table.upsert(evicted.withColumns({"has_file": F.lit(False), "evicted_at": F.lit(as_of)}))
     return evictions

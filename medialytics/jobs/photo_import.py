@@ -15,8 +15,8 @@ from medialytics.sources.store import AppendTable, UpsertTable, publish
 from medialytics.sources.tables import SCHEMAS, empty_table
 from medialytics.workspace import materialize, materialize_measured
 
-# An imported asset remembers the member it came from.
-ASSET_SCHEMA = f"{SCHEMAS['photo_assets']}, export_account string, member_path string"
+# An imported asset remembers the member it came from, and which models have analysed it.
+ASSET_SCHEMA = f"{SCHEMAS['photo_assets']}, export_account string, member_path string, model_version string"
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,8 @@ class PhotoLibrary:
         """One row per owner and checksum: the first asset's origin, time and place, and all albums."""
         assets = self.assets.read()
         origin = F.when(F.col("member_path").isNull(), "existing").otherwise("imported").alias("origin")
-        firsts = assets.groupBy(*CONTENT).agg(
-            F.count("*").alias("assets"), F.min_by(F.struct(origin, "taken_at", "lat", "lon"), "asset_id").alias("first")
-        )
+        first = F.min_by(F.struct(origin, "taken_at", "lat", "lon"), "asset_id")
+        firsts = assets.groupBy(*CONTENT).agg(F.count("*").alias("assets"), first.alias("first"))
         named = stack([assets.select(*CONTENT, F.explode("albums").alias("album")), self.album_members.read()])
         albums = named.groupBy(*CONTENT).agg(F.sort_array(F.collect_set("album")).alias("albums"))
         return firsts.join(albums, list(CONTENT), "left").select(
@@ -70,8 +69,8 @@ class PhotoLibrary:
         )
 
     def read_files(self, checksums: DataFrame) -> DataFrame:
-        """``checksum`` and whole ``content`` of the stored files asked for. Only split files are shuffled."""
-        chunks = self.originals.read().join(checksums, "checksum", "left_semi")
+        """``checksum`` and whole ``content`` of the stored files asked for."""
+        chunks = self.originals.read_matching(checksums.select("checksum"))
         whole = F.octet_length("content") == F.col("size_bytes")
         ordered = F.sort_array(F.collect_list(F.struct("chunk_no", "content")))["content"]
         joined = F.aggregate(ordered, F.lit(b""), lambda file, chunk: F.concat(file, chunk))
@@ -79,10 +78,11 @@ class PhotoLibrary:
         return chunks.where(whole).select("checksum", "content").unionByName(split_files)
 
 
-def unpack(archives: DataFrame, out: str) -> DataFrame:
-    """Open each archive once, write what is unreadable as ``damaged_entries``, and return the members."""
+def unpack(archives: DataFrame, out: str | None = None) -> DataFrame:
+    """Open each archive once and return the members. What is unreadable goes to ``damaged_entries`` in ``out``."""
     entries = materialize(scan_entries(archives))
-    publish(exports.damaged_entries(entries), f"{out}/damaged_entries")
+    if out:
+        publish(exports.damaged_entries(entries), f"{out}/damaged_entries")
     return exports.readable_members(entries)
 
 
@@ -99,29 +99,36 @@ def import_exports(
     a stopped import is resumed by running it again. With ``skip_duplicates`` off, copies become assets
     of their own, though a member is still imported only once. A dry run leaves the library untouched.
     """
-    members = exports.readable_members(materialize(scan_entries(archives))) if dry_run else unpack(archives, library.path)
-    plan = exports.import_plan(exports.attach_sidecars(members), library.assets.read())
-    if not skip_duplicates:
-        imported = library.assets.read().select(*MEMBER, "checksum", F.lit("already_present").alias("action"))
-        plan = plan.drop("action").join(imported, [*MEMBER, "checksum"], "left").fillna({"action": "upload"})
-    plan = materialize(plan)
-
+    members = unpack(archives, None if dry_run else library.path)
+    plan = materialize(_plan(exports.attach_sidecars(members), library.assets.read(), skip_duplicates))
     if not dry_run:
         uploads = plan.where(F.col("action") == "upload")
         _store_originals(archives, uploads, library)
         _add_assets(uploads, library)
-        assets = library.assets.read().groupBy(*CONTENT).agg(F.min("asset_id").alias("asset_id"))
-        placed, counted = materialize_measured(
-            lookup(plan.select(*CONTENT, exports.album_name().alias("album")).distinct(), assets, CONTENT),
-            missing=F.count_if(F.col("asset_id").isNull()),
-        )
-        if counted["missing"]:
-            raise RuntimeError(f"{counted['missing']} exported files did not reach {library.path}")
+        placed = _verified_assets(plan, library)
         if create_albums:
             library.album_members.append_new(placed.where(F.col("album").isNotNull()))
     return plan.select(*MEMBER, "checksum", "action", "existing_asset_id")
 
 
+def _plan(media: DataFrame, assets: DataFrame, skip_duplicates: bool) -> DataFrame:
+    plan = exports.import_plan(media, assets)
+    if skip_duplicates:
+        return plan
+    imported = assets.select(*MEMBER, "checksum", F.lit("already_present").alias("action"))
+    return plan.drop("action").join(imported, [*MEMBER, "checksum"], "left").fillna({"action": "upload"})
+
+
+def _verified_assets(media: DataFrame, library: PhotoLibrary) -> DataFrame:
+    """Each exported file and album with its asset, read back from the library. Fails if any has none."""
+    assets = library.assets.read().groupBy(*CONTENT).agg(F.min("asset_id").alias("asset_id"))
+    exported = media.select(*CONTENT, exports.album_name().alias("album")).distinct()
+    placed, counted = materialize_measured(lookup(exported, assets, CONTENT), missing=F.count_if(F.isnull("asset_id")))
+    if counted["missing"]:
+        raise RuntimeError(f"{counted['missing']} exported files did not reach {library.path}")
+    return placed
+
+
 def _store_originals(archives: DataFrame, uploads: DataFrame, library: PhotoLibrary) -> None:
     """Work out the missing chunks from descriptions alone, so that file contents are never shuffled."""
     sources = first_per_key(uploads, ["checksum"], ["archive_id", "entry_no"])

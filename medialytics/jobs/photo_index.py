@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medialytics import workspace
+from medialytics.functions.logic import holds
 from medialytics.functions.text import has_extension
 from medialytics.jobs.photo_import import PhotoLibrary
 from medialytics.operators import photo_library
@@ -80,18 +81,21 @@ def index_content(library: PhotoLibrary, models: VisionModels) -> DataFrame:
     """Run the models over the imported photos they have not seen, and copy the findings to the assets.
 
     A file is analysed once per model version, however many assets share it, and one that fails is
-    tried again next time. Returns every imported photo with its findings or its error.
+    tried again next time. Returns the photos handled in this run, with their findings or error.
     """
     table = findings_table(library)
     this_version = F.col("model_version") == models.version
     succeeded = F.col("error").isNull()
-    photos = library.assets.read().where(F.col("member_path").isNotNull() & has_extension("file_name", PHOTO_EXTENSIONS))
+    imported = library.assets.read().where(F.col("member_path").isNotNull())
+    photos = imported.where(has_extension("file_name", PHOTO_EXTENSIONS) & ~holds(this_version))
+    photos = workspace.materialize(photos.drop("model_version", *FINDINGS))
 
-    unseen = photos.select("checksum").distinct().join(table.read(this_version).where(succeeded), "checksum", "left_anti")
+    analysed = table.read(this_version).where(succeeded)
+    unseen = photos.select("checksum").distinct().join(analysed, "checksum", "left_anti")
     table.upsert(_analyse(library.read_files(workspace.materialize(unseen)), models))
 
-    indexed = lookup(photos.drop(*FINDINGS), table.read(this_version), ["checksum"])
-    library.assets.upsert_changed(indexed.where(succeeded))
+    indexed = lookup(photos, table.read(this_version), ["checksum"])
+    library.assets.upsert(indexed.where(succeeded))
     return indexed.select("asset_id", "owner_id", "file_name", "checksum", "model_version", *FINDINGS, "error")
 
 

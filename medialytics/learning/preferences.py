@@ -106,4 +106,5 @@ def recommend(model: TasteModel, seen: DataFrame, k: int = 10) -> DataFrame:
     )
     charted = lookup(wanted, charts, ["chart", "rank"], "inner").select("user_id", *model.titles.columns).distinct()
     scored = score(charted.join(seen, list(PAIR), "left_anti"), model)
-    return top_per_key(scored, ["user_id"], [F.desc("score"), "item_id"], k).select("user_id", "place", "item_id", "score")
+    best = top_per_key(scored, ["user_id"], [F.desc("score"), "item_id"], k)
+    return best.select("user_id", "place", "item_id", "score")

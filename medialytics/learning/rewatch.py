@@ -45,7 +45,9 @@ def predict_rewatch(
     return predictions
 
 
-def first_watch_features(completed: DataFrame, catalog: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
+def first_watch_features(
+    completed: DataFrame, catalog: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """One row per user and title: whether it was ``rewatched``, and ``features`` known at the first watch."""
     played_at = F.col("played_at")
     first, second = F.min(played_at), F.max(F.when(F.col("place") == 2, played_at))
@@ -72,9 +74,8 @@ def train(examples: DataFrame, path: str) -> None:
     rows = stack([examples, prior]).select(
         F.col("rewatched").cast("double").alias("label"), array_to_vector("features").alias("features")
     )
-    folder = Revisions(spark, path).next_folder()
-    LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4).fit(rows).save(folder)
-    workspace.mark_complete(spark, folder)
+    with Revisions(spark, path).new() as folder:
+        LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4).fit(rows).save(folder)
 
 
 def score(examples: DataFrame, path: str) -> DataFrame:

@@ -48,7 +48,8 @@ def prompted_downloads(
     """
     local = downloads(library, policy)
     titles = title_facts(catalog, policy).where(~is_instant_download(policy))
-    movies = lookup(movies_of_titles(titles, local, policy), local.select("movie_id", "imported_at", "size_bytes"), ["movie_id"])
+    files = local.select("movie_id", "imported_at", "size_bytes")
+    movies = lookup(movies_of_titles(titles, local, policy), files, ["movie_id"])
     watched = watch_counts(completed.where(F.col("played_at") <= F.lit(as_of)))
     return (
         lookup(watched, movies, ["item_id"], "inner")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from medialytics import workspace
@@ -27,7 +27,7 @@ from medialytics.sources.store import Revisions
 MAX_CELLS = 16_384
 TUNING_SEARCHES = 256
 
-_TRAINING_ROWS_PER_CELL = 128
+_TRAINING_ROWS_PER_CELL = 64
 _VECTORS_PER_TILE = 8192
 _SEARCHES_PER_TILE = 512
 _VECTOR_SCHEMA = "asset_id bigint, embedding array<float>, cell int"
@@ -44,65 +44,65 @@ class VectorIndex:
 
     def build(self, vectors: DataFrame, examples: DataFrame, k: int = 10, recall: float = 0.97) -> None:
         """Index all ``vectors``, tuned so that searches like ``examples`` find ``recall`` of their best ``k``."""
-        folder = Revisions(self.spark, self.path).next_folder()
         vectors = vectors.select("asset_id", "embedding")
         centres = _train_centres(vectors)
-        placed = _place(vectors, centres).hint("rebalance", "cell")
-        placed.sortWithinPartitions("cell").write.parquet(f"{folder}/vectors")
-
-        stored = self._vectors(folder)
-        sizes = dict(stored.groupBy("cell").count().collect())
-        cells = np.array(sorted(sizes), dtype=np.int32)
-        probes = _tune_probes(stored, examples, cells, centres[cells], k, recall)
-        described = {
-            "cell": cells,
-            "centre": centres[cells].tolist(),
-            "vectors": [sizes[cell] for cell in cells],
-            "probes": [probes] * len(cells),
-        }
-        self.spark.createDataFrame(pa.table(described), _CELL_SCHEMA).coalesce(1).write.parquet(f"{folder}/cells")
-        workspace.mark_complete(self.spark, folder)
+        with Revisions(self.spark, self.path).new() as folder:
+            # Sorted by cell, the files' statistics let a search skip the cells that it does not visit.
+            placed = _place(vectors, centres).hint("rebalance", "cell").sortWithinPartitions("cell")
+            placed.write.parquet(f"{folder}/vectors")
+            cells = _describe_cells(self._vectors(folder), centres, examples, k, recall)
+            self.spark.createDataFrame(cells, _CELL_SCHEMA).write.parquet(f"{folder}/cells")
 
     def search(self, searches: DataFrame, k: int = 10) -> DataFrame:
         """``k`` assets for each search, or all if there are fewer, with their exact cosines."""
         folder = Revisions(self.spark, self.path).latest()
         cells = self.spark.read.schema(_CELL_SCHEMA).parquet(f"{folder}/cells")
-        visits, seen = workspace.materialize_measured(
-            _route(searches, cells.toArrow(), k), cells=F.concat_ws(",", F.collect_set("cell"))
-        )
-        vectors = self._vectors(folder).where(F.col("cell").isin([int(cell) for cell in seen["cells"].split(",") if cell]))
-
+        visits = workspace.materialize(_route(searches, cells.toArrow().sort_by("cell"), k))
         # A crowded cell is cut on both sides, so no task holds more than one block of each.
-        layout = cells.join(visits.groupBy("cell").count(), "cell").select(
+        blocks = cells.join(visits.groupBy("cell").count(), "cell").select(
             "cell",
             F.ceil(F.col("vectors") / _VECTORS_PER_TILE).alias("vector_blocks"),
             F.ceil(F.col("count") / _SEARCHES_PER_TILE).alias("search_blocks"),
         )
-
-        def tiled(rows: DataFrame, identity: Column, own: str, other: str):
-            tile = ("cell", "search_block", "vector_block")
-            return (
-                rows.join(F.broadcast(layout), "cell")
-                .withColumn(f"{own}_block", F.pmod(identity, F.col(f"{own}_blocks")))
-                .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-                .drop("vector_blocks", "search_blocks")
-                .repartition(workspace.task_count(self.spark), *tile)
-                .groupBy(*tile)
-            )
+        visited = blocks.toArrow()
+        vectors = self._vectors(folder).where(F.col("cell").isin(visited["cell"].to_pylist()))
 
         def match(asked: pa.Table, held: pa.Table) -> pa.Table:
             rows, columns, cosines = _nearest(asked["probe"], held, k)
             found = asked.select(SEARCH).take(rows).append_column("asset_id", held["asset_id"].take(columns))
             return found.append_column("similarity", pa.array(cosines))
 
-        search_tiles = tiled(visits, F.xxhash64(*SEARCH), "search", "vector")
-        vector_tiles = tiled(vectors, F.xxhash64("asset_id"), "vector", "search")
+        search_tiles = _tiles(visits, visited, F.xxhash64(*SEARCH), "search", "vector")
+        vector_tiles = _tiles(vectors, visited, F.xxhash64("asset_id"), "vector", "search")
         return best_matches(search_tiles.cogroup(vector_tiles).applyInArrow(match, _MATCH_SCHEMA), k)
 
     def _vectors(self, folder: str) -> DataFrame:
         return self.spark.read.schema(_VECTOR_SCHEMA).parquet(f"{folder}/vectors")
 
 
+def _tiles(rows: DataFrame, visited: pa.Table, identity: Column, own: str, other: str) -> GroupedData:
+    """Put each row in one block of its own side, and copy it to meet every block of the other side."""
+    tile = ("cell", "search_block", "vector_block")
+    spark = rows.sparkSession
+    return (
+        rows.join(F.broadcast(spark.createDataFrame(visited)), "cell")
+        .withColumn(f"{own}_block", F.pmod(identity, F.col(f"{own}_blocks")))
+        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        .repartition(workspace.task_count(spark), *tile)
+        .groupBy(*tile)
+    )
+
+
+def _describe_cells(stored: DataFrame, centres: np.ndarray, examples: DataFrame, k: int, recall: float) -> pa.Table:
+    """The cells that hold vectors, with their centres and sizes, and how many of them a search visits."""
+    sizes = stored.groupBy("cell").count().toArrow().sort_by("cell")
+    cells = sizes["cell"].to_numpy()
+    probes = _tune_probes(stored, examples, cells, centres[cells], k, recall)
+    return pa.table(
+        {"cell": cells, "centre": centres[cells].tolist(), "vectors": sizes["count"], "probes": [probes] * len(cells)}
+    )
+
+
 def _train_centres(vectors: DataFrame) -> np.ndarray:
     """Unit centres for about as many cells as there are vectors in a cell."""
     total = vectors.count()

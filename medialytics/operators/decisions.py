@@ -29,24 +29,22 @@ MESSAGES = {
 }
 
 
-def enrich_plays(
-    plays: DataFrame,
-    catalog: DataFrame,
-    viewers: DataFrame,
-    library: DataFrame | None = None,
-    policy: DownloadPolicy = DEFAULT_POLICY,
+def describe_titles(
+    catalog: DataFrame, library: DataFrame | None = None, policy: DownloadPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Add the title's facts, the user's settings and, given a library, the managed movie.
+    """All that the rules ask about each title and, given a library, about its managed movie."""
+    titles = title_facts(catalog, policy)
+    return titles if library is None else titles.join(movies_of_titles(catalog, library, policy), "item_id", "left")
+
 
-    No play is lost or doubled. Columns that the caller does not select are never read or shuffled.
+def enrich_plays(plays: DataFrame, titles: DataFrame, viewers: DataFrame) -> DataFrame:
+    """Add the columns of :func:`describe_titles` and the user's settings. No play is lost or doubled.
+
+    Columns that the caller does not go on to select are never read or shuffled.
     """
-    titles = title_facts(catalog, policy)
-    if library is not None:
-        titles = titles.join(movies_of_titles(catalog, library, policy), "item_id", "left")
     users = viewers.select("user_id", "tracked", "watch_threshold", "excluded_genres")
     enriched = lookup(lookup(plays, titles, ["item_id"]), users, ["user_id"])
-    flags = ["tracked"] if library is None else ["tracked", "is_local"]
-    return enriched.withColumns({flag: holds(flag) for flag in flags})
+    return enriched.fillna({flag: False for flag in ("tracked", "is_local") if flag in enriched.columns})
 
 
 def decide(enriched: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -90,15 +88,20 @@ def is_instant_download(policy: DownloadPolicy = DEFAULT_POLICY) -> Column:
     return holds(any_of(_instant_rules(policy.classic_rating, policy.rare_enabled).values()))
 
 
+def is_chosen() -> Column:
+    """Whether a decision asks for its title: it is positive, and its user is no guest."""
+    return F.col("download") & F.col("tracked")
+
+
 def chosen_titles(decisions: DataFrame) -> DataFrame:
-    """The earliest positive decision by a tracked user for each title."""
-    positive = decisions.where(F.col("download") & F.col("tracked"))
-    return first_per_key(positive.select("item_id", "event_id", "ts", "reason"), ["item_id"], ["ts", "event_id"])
+    """The earliest decision that asks for each title."""
+    chosen = decisions.where(is_chosen()).select("item_id", "event_id", "ts", "reason")
+    return first_per_key(chosen, ["item_id"], ["ts", "event_id"])
 
 
-def pending_downloads(chosen: DataFrame, movies: DataFrame) -> DataFrame:
-    """One request per chosen movie that is neither local nor queued. ``movies`` maps titles to movies."""
-    wanted = chosen.join(movies.where(~F.col("is_local") & ~is_queued()), "item_id")
+def pending_downloads(chosen: DataFrame) -> DataFrame:
+    """From chosen decisions with their movie's facts, the earliest per movie that is neither local nor queued."""
+    wanted = chosen.where(F.col("movie_id").isNotNull() & ~F.col("is_local") & ~is_queued())
     earliest = first_per_key(wanted, ["movie_id"], ["ts", "event_id"])
     return earliest.select("movie_id", "event_id", F.col("ts").alias("requested_at"), "reason")
 

@@ -74,7 +74,7 @@ def storage_usage(listing: DataFrame, depth: int = 3) -> DataFrame:
         F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")
     )
     return (
-        deepest.withColumns({"parts": F.split("deepest", "/")})
+        deepest.withColumn("parts", F.split("deepest", "/"))
         .withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(depth))))
         .where(F.col("depth") < F.size("parts"))
         .groupBy(F.array_join(F.slice("parts", 1, F.col("depth") + 1), "/").alias("folder"), "depth")

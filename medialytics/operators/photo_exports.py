@@ -3,17 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medialytics.functions.documents import is_object, parse_document, typed_field
-from medialytics.functions.logic import first_match, once
+from medialytics.functions.logic import first_match
 from medialytics.functions.paths import file_name, parent_folder
 from medialytics.operators.joins import lookup
 from medialytics.operators.photo_library import is_known_place
 from medialytics.operators.ranking import first_per_key
 from medialytics.sources.archives import ARCHIVE_COLUMNS, SIDECAR_SUFFIX
+from medialytics.sources.strict_json import with_fields
 
 MEMBER = ("owner_id", "export_account", "member_path")
 CONTENT = ("owner_id", "checksum")
 
+SIDECAR_SCHEMA = {"taken": ("taken", "integer"), "lat": ("geo.lat", "number"), "lon": ("geo.lon", "number")}
+
 # The first and last second of the years 1 to 9999.
 _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 
@@ -37,20 +39,16 @@ def media_members(members: DataFrame) -> DataFrame:
 
 def attach_sidecars(members: DataFrame) -> DataFrame:
     """The media members with capture time and place from the sidecar of the same account and path."""
-    document, path = F.col("document"), F.col("member_path")
-    taken = typed_field(document, "taken", "integer")
-    sidecars = (
-        members.where((F.col("kind") == "sidecar") & path.endswith(SIDECAR_SUFFIX))
-        .withColumn("document", once(parse_document(F.try_validate_utf8(F.col("content").cast("string")))))
-        .select(
-            "owner_id",
-            "export_account",
-            F.left(path, F.length(path) - len(SIDECAR_SUFFIX)).alias("member_path"),
-            F.when(is_object(document), "ok").otherwise("malformed").alias("sidecar_state"),
-            F.when(taken.between(*_EPOCH_SECONDS), F.timestamp_seconds(taken)).alias("taken_at"),
-            typed_field(document, "geo.lat", "number").alias("lat"),
-            typed_field(document, "geo.lon", "number").alias("lon"),
-        )
+    path, taken = F.col("member_path"), F.col("taken")
+    files = members.where((F.col("kind") == "sidecar") & path.endswith(SIDECAR_SUFFIX))
+    sidecars = with_fields(files, F.try_validate_utf8(F.col("content").cast("string")), SIDECAR_SCHEMA).select(
+        "owner_id",
+        "export_account",
+        F.left(path, F.length(path) - len(SIDECAR_SUFFIX)).alias("member_path"),
+        F.when(F.col("is_object"), "ok").otherwise("malformed").alias("sidecar_state"),
+        F.when(taken.between(*_EPOCH_SECONDS), F.timestamp_seconds(taken)).alias("taken_at"),
+        "lat",
+        "lon",
     )
     paired = media_members(members).drop("content").join(sidecars, list(MEMBER), "left")
     return paired.withColumns(

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medialytics.functions.logic import once
 from medialytics.functions.text import folded
 from medialytics.functions.times import utc_date
 from medialytics.operators.ranking import top_per_key
@@ -89,7 +90,7 @@ def object_search(assets: DataFrame, labels: Sequence[str], k: int = 10) -> Data
 
     # Nulls sort first, so an asset that lacks a label has no score.
     weakest = F.get(F.sort_array(F.array(*map(best_score, labels))), 0)
-    matches = assets.select("owner_id", "asset_id", weakest.alias("match_score")).where(F.col("match_score").isNotNull())
+    matches = assets.select("owner_id", "asset_id", once(weakest).alias("match_score")).dropna(subset="match_score")
     best = top_per_key(matches, ["owner_id"], [F.desc("match_score"), "asset_id"], k)
     return best.select("owner_id", "place", "asset_id", "match_score")
 

@@ -60,7 +60,9 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def apply_to_tiles(rows: DataFrame, tile: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def apply_to_tiles(
+    rows: DataFrame, tile: list[str], function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """Run ``function`` on each tile. Tiles cost more than their size suggests, so they use every task."""
     spread = rows.repartition(task_count(rows.sparkSession), *tile)
     return spread.groupBy(*tile).applyInArrow(function, schema)
@@ -197,7 +199,8 @@ def _compare(tiles: DataFrame, similarity: Similarity, spanning: bool = False) -
             roots = component_labels(len(tile), left, right)
             right = np.flatnonzero(roots != np.arange(len(tile)))
             left = roots[right]
-        links = {"owner_id": tile["owner_id"].take(left), "left": tile["id"].take(left), "right": tile["id"].take(right)}
+        ids = tile["id"]
+        links = {"owner_id": tile["owner_id"].take(left), "left": ids.take(left), "right": ids.take(right)}
         return pa.table(links if spanning else links | {"similarity": cosines[rows, columns]})
 
     tile = [*BUCKET, "low", "high"]

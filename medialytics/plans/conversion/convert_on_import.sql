@@ -1,13 +1,6 @@
 -- Each file judged by its latest attempt.
--- uses: planned_attempts
-SELECT file_path, conversion_id, count(*) OVER (PARTITION BY file_path) AS attempts, plan,
-       CASE WHEN plan <> 'remux' THEN NULL
-            WHEN success IS NOT TRUE THEN 'conversion'
-            WHEN output_exists IS NOT TRUE THEN 'output'
-            WHEN integrity_ok IS NOT TRUE THEN 'integrity'
-            WHEN (input_bytes > 0 AND output_bytes::HUGEINT * 100
-                  BETWEEN input_bytes::HUGEINT * 90 AND input_bytes::HUGEINT * 105) IS NOT TRUE THEN 'size'
-       END AS failed_check,
-       plan = 'remux' AND failed_check IS NULL AS delete_original
-FROM planned_attempts
+-- uses: verify_conversions
+SELECT file_path, conversion_id, count(*) OVER (PARTITION BY file_path) AS attempts,
+       plan, failed_check, delete_original
+FROM verify_conversions
 QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY attempted_at DESC NULLS LAST, conversion_id DESC) = 1

@@ -16,6 +16,12 @@ def convert_on_import(spark: SparkSession, data_dir: str, out: str | None = None
     return jobs.record_outcomes(_attempts(spark, data_dir), out or new_folder(spark, "outcomes"))
 
 
+def verify_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every single attempt with its plan and first failed check, to trace why an original was kept."""
+    judged = conversion.judge_attempts(_attempts(spark, data_dir))
+    return judged.select("conversion_id", "attempted_at", "file_path", "plan", "failed_check", "delete_original")
+
+
 def stream_conversion_imports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Plan conversion once for each new file as import notices arrive, without a rescan."""
     out = out or new_folder(spark, "import-plans")
@@ -29,7 +35,9 @@ def scan_library_for_conversion(spark: SparkSession, data_dir: str, out: str | N
     return jobs.scan_library(listing, _attempts(spark, data_dir), out or new_folder(spark, "library-scan"))
 
 
-def conversion_quality_report(spark: SparkSession, data_dir: str, out: str | None = None, zone: str = "UTC") -> DataFrame:
+def conversion_quality_report(
+    spark: SparkSession, data_dir: str, out: str | None = None, zone: str = "UTC"
+) -> DataFrame:
     """Write all six conversion reports, and return the overall, success, HDR and daily figures."""
     reports = ConversionReports(_attempts(spark, data_dir), zone)
     reports.write(out or new_folder(spark, "conversion-reports"))

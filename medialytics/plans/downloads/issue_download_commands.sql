@@ -1,10 +1,5 @@
--- Each chosen movie that is neither local nor queued, in commands that cover a hundred ids.
--- uses: tracked_choices, movies_of_titles
+-- The pending movies, in commands that each cover a hundred ids.
+-- uses: pending_downloads
 SELECT *, 'MoviesSearch' AS command_name,
        'search-' || min(movie_id) OVER (PARTITION BY movie_id - (movie_id % 100 + 100) % 100) AS command_id
-FROM (
-    SELECT movie_id, event_id, ts AS requested_at, reason
-    FROM tracked_choices JOIN movies_of_titles USING (item_id)
-    WHERE NOT is_local AND coalesce(queue_state, '') NOT IN ('queued', 'started')
-    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY ts, event_id) = 1
-)
+FROM pending_downloads

@@ -15,7 +15,7 @@ from medialytics.sources.store import publish
 from medialytics.sources.tables import read_table, read_tables
 from medialytics.streaming import downloads as live
 from medialytics.streaming.backfill import backfill
-from medialytics.workspace import new_folder
+from medialytics.workspace import materialize, new_folder
 
 
 def smart_download_decisions(
@@ -35,6 +35,13 @@ def issue_download_commands(
     return jobs.issue_commands(decided, catalog, library, out or new_folder(spark, "commands"), policy)
 
 
+def pending_downloads(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The movies that a policy would request, and why, without touching the outbox."""
+    library = read_table(spark, data_dir, "library_movies")
+    decided = decisions.decide(_enriched_plays(spark, data_dir, policy, library), policy)
+    return decisions.pending_downloads(decided.where(decisions.is_chosen()))
+
+
 def unmanaged_titles(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """Titles chosen for download that must first be added to the movie manager."""
     catalog, library = read_tables(spark, data_dir, "catalog_titles", "library_movies")
@@ -48,9 +55,10 @@ def stream_smart_download(
     """Decide on downloads as webhooks arrive and request each chosen movie once, across restarts."""
     out = out or new_folder(spark, "live-downloads")
     catalog, viewers, library = read_tables(spark, data_dir, "catalog_titles", "viewers", "library_movies")
-    start = partial(live.start_downloads, catalog=catalog, viewers=viewers, library=library, policy=policy)
+    described = materialize(decisions.describe_titles(catalog, library, policy))
+    start = partial(live.start_downloads, titles=described, viewers=viewers, policy=policy)
     backfill(spark, data_dir, "playback_webhooks", start, out)
-    return live.decisions_with_requests(out, catalog, library, policy)
+    return live.decisions_with_requests(spark, out)
 
 
 def evict_idle_movies(
@@ -63,10 +71,8 @@ def evict_idle_movies(
     """Mark local movies unwatched for over 180 days for removal, keeping highly rated ones."""
     out = out or new_folder(spark, "evictions")
     catalog, library = read_tables(spark, data_dir, "catalog_titles", "library_movies")
-    stored = jobs.library_table(spark, out)
-    if not stored.exists():
-        stored.replace(library)
-    return jobs.evict_idle_movies(stored, catalog, completed_history(spark, data_dir, policy), as_of, out, policy)
+    jobs.refresh_library(library, out)
+    return jobs.evict_idle_movies(catalog, completed_history(spark, data_dir, policy), as_of, out, policy)
 
 
 def rare_content(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -145,7 +151,8 @@ def tune_watch_thresholds(
 ) -> DataFrame:
     """Raise the rewatch threshold of users whose downloads lie unused, and lower it for those who use them."""
     catalog, library, viewers = read_tables(spark, data_dir, "catalog_titles", "library_movies", "viewers")
-    prompted = thresholds.prompted_downloads(completed_history(spark, data_dir, policy), catalog, library, as_of, policy)
+    completed = completed_history(spark, data_dir, policy)
+    prompted = thresholds.prompted_downloads(completed, catalog, library, as_of, policy)
     tuned = thresholds.tune_thresholds(prompted, viewers, as_of, policy=policy)
     return publish(tuned, f"{out or new_folder(spark, 'thresholds')}/watch_thresholds")
 
@@ -154,4 +161,5 @@ def _enriched_plays(
     spark: SparkSession, data_dir: str, policy: DownloadPolicy, library: DataFrame | None = None
 ) -> DataFrame:
     counted = playback.rolling_watch_count(finished_plays(spark, data_dir, policy), policy)
-    return decisions.enrich_plays(counted, *read_tables(spark, data_dir, "catalog_titles", "viewers"), library, policy)
+    catalog, viewers = read_tables(spark, data_dir, "catalog_titles", "viewers")
+    return decisions.enrich_plays(counted, decisions.describe_titles(catalog, library, policy), viewers)

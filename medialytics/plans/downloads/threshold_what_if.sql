@@ -13,5 +13,6 @@ WITH titles AS (
            count(item_id) AS kept_titles, coalesce(sum(size_bytes), 0)::BIGINT AS bytes_kept
     FROM titles GROUP BY ALL
 )
-SELECT *, (SELECT 100 * (bytes_all - totals.bytes_kept)::DOUBLE / nullif(bytes_all, 0) FROM storage_savings) AS saved_pct
+SELECT *,
+       (SELECT 100 * (bytes_all - totals.bytes_kept)::DOUBLE / nullif(bytes_all, 0) FROM storage_savings) AS saved_pct
 FROM totals

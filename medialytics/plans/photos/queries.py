@@ -18,7 +18,7 @@ from medialytics.plans.inputs import NIGHTLY_RUN
 from medialytics.sources.archives import scan_entries
 from medialytics.sources.snapshots import Snapshots
 from medialytics.sources.tables import read_table, read_tables
-from medialytics.workspace import materialize, new_folder
+from medialytics.workspace import new_folder
 
 YEAR_2024 = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
 # A restore drill: two nightly runs, the second of them repeated as it would be after a failure.
@@ -56,7 +56,7 @@ def check_media_integrity(spark: SparkSession, data_dir: str, check: FileHook =
 
 def photo_import_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which exported files an import would upload, and which it would skip as duplicates."""
-    members = exports.readable_members(materialize(scan_entries(_archives(spark, data_dir)).drop("content")))
+    members = photo_import.unpack(_archives(spark, data_dir))
     plan = exports.import_plan(exports.media_members(members), _assets(spark, data_dir))
     return plan.select(*exports.MEMBER, "checksum", "action", "existing_asset_id")
 
@@ -118,7 +118,9 @@ def smart_albums(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return photo_index.build_smart_albums(_assets(spark, data_dir), out or new_folder(spark, "smart-albums"))
 
 
-def object_search(spark: SparkSession, data_dir: str, labels: Sequence[str] = ("car", "dog"), limit: int = 10) -> DataFrame:
+def object_search(
+    spark: SparkSession, data_dir: str, labels: Sequence[str] = ("car", "dog"), limit: int = 10
+) -> DataFrame:
     """Each owner's best photos that show all the requested objects."""
     return photo_library.object_search(_assets(spark, data_dir), labels, limit)
 
@@ -170,4 +172,4 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _described_media(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.attach_sidecars(exports.readable_members(materialize(scan_entries(_archives(spark, data_dir)))))
+    return exports.attach_sidecars(photo_import.unpack(_archives(spark, data_dir)))

@@ -49,8 +49,9 @@ def rolling_watch_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finished play with its catalog facts, its managed movie and whether its user is tracked."""
-    facts = read_tables(spark, data_dir, "catalog_titles", "viewers", "library_movies")
-    return decisions.enrich_plays(finished_plays(spark, data_dir), *facts).select(
+    catalog, library, viewers = read_tables(spark, data_dir, "catalog_titles", "library_movies", "viewers")
+    titles = decisions.describe_titles(catalog, library)
+    return decisions.enrich_plays(finished_plays(spark, data_dir), titles, viewers).select(
         "event_id", *playback.PAIR, "title", "item_type", "release_year", "rating", "tracked", "movie_id", "is_local"
     )
 

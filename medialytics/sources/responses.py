@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medialytics.functions.documents import parse_document
 from medialytics.functions.logic import first_match, holds, once
+from medialytics.sources.strict_json import is_json
 
 ITEM_RESPONSE = """struct<
     Id: string, Name: string, ProductionYear: int, CommunityRating: double, Genres: array<string>>"""
@@ -101,7 +101,7 @@ def _read(
     body = F.col("parsed.body")
     error = first_match(
         {
-            "malformed": parse_document(text).isNull(),
+            "malformed": ~is_json(text),
             "wrong_type": F.col("parsed.unfit").isNotNull() | body.isNull(),
             "missing_id": ~holds(identified(body)),
         }

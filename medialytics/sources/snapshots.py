@@ -26,13 +26,12 @@ class Snapshots:
         attempt is never restored, and taking a snapshot again disturbs no earlier one.
         """
         name = run_stamp(taken_at)
-        attempt = self._attempts(name).next_folder()
-        source = Observation()
-        rows.observe(source, *_fingerprint(rows)).write.parquet(f"{attempt}/rows", compression="zstd")
-        copy = self.spark.read.schema(rows.schema).parquet(f"{attempt}/rows")
-        if copy.agg(*_fingerprint(copy)).first().asDict() != source.get:
-            raise RuntimeError(f"the snapshot in {attempt} differs from its source")
-        workspace.mark_complete(self.spark, attempt)
+        with self._attempts(name).new() as attempt:
+            source = Observation()
+            rows.observe(source, _fingerprint(rows)).write.parquet(f"{attempt}/rows", compression="zstd")
+            fingerprint = source.get["fingerprint"]
+            _check(self.spark.read.schema(rows.schema).parquet(f"{attempt}/rows"), fingerprint, attempt)
+            workspace.touch(self.spark, f"{attempt}/fingerprint/{fingerprint}")
         return name
 
     def names(self) -> list[str]:
@@ -40,19 +39,26 @@ class Snapshots:
         return [name for name in workspace.children(self.spark, self.root) if self._attempts(name).current()]
 
     def restore(self, name: str) -> DataFrame:
-        """The rows of a snapshot's newest finished attempt."""
-        return self.spark.read.parquet(f"{self._attempts(name).latest()}/rows")
+        """The rows of a snapshot's newest finished attempt, checked against the fingerprint of its source."""
+        attempt = self._attempts(name).latest()
+        rows = self.spark.read.parquet(f"{attempt}/rows")
+        (fingerprint,) = workspace.children(self.spark, f"{attempt}/fingerprint")
+        _check(rows, fingerprint, attempt)
+        return rows
 
     def _attempts(self, name: str) -> Revisions:
         return Revisions(self.spark, f"{self.root}/{name}")
 
 
-def _fingerprint(rows: DataFrame) -> list[Column]:
-    """Aggregates that depend on every value but not on row order."""
-    # The hash skips nulls and empty arrays, so each column's presence or size is hashed as well.
-    shapes = [
-        F.coalesce(F.array_size(column.name), F.lit(-1)) if isinstance(column.dataType, ArrayType) else F.isnull(column.name)
-        for column in rows.schema
-    ]
-    row_hash = F.xxhash64(*rows.columns, *shapes)
-    return [F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28,0)")).alias("hashes")]
+def _check(copy: DataFrame, fingerprint: str, folder: str) -> None:
+    if copy.agg(_fingerprint(copy)).first().fingerprint != fingerprint:
+        raise RuntimeError(f"the snapshot in {folder} differs from its source")
+
+
+def _fingerprint(rows: DataFrame) -> Column:
+    """An aggregate that depends on every value but not on row order."""
+    # The hash skips nulls and empty arrays, so each column's presence and each array's size go in too.
+    sizes = [F.array_size(column.name) for column in rows.schema if isinstance(column.dataType, ArrayType)]
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns), *sizes)
+    totals = (F.count("*"), F.sum(row_hash.cast("decimal(28,0)")))
+    return F.concat_ws("_", *(total.cast("string") for total in totals)).alias("fingerprint")

@@ -4,8 +4,10 @@ Parquet has no MERGE, and overwriting a folder in place loses it if the job dies
 here only ever add files. Each table expects one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,12 @@ from medialytics import workspace
 from medialytics.functions.times import utc_date
 from medialytics.operators.joins import lookup
 from medialytics.operators.ranking import first_per_key
+from medialytics.session import session_settings
 from medialytics.sources.tables import empty_table
 
 _FULL = "full"
 _CHANGES = "changes"
+_COMPLETE = "_SUCCESS"
 _MAX_REVISIONS = 64
 
 
@@ -29,10 +33,14 @@ class Revisions:
     spark: SparkSession
     root: str
 
-    def next_folder(self, label: str = _FULL) -> str:
-        """A folder that sorts after every earlier attempt, finished or not."""
+    @contextmanager
+    def new(self, label: str = _FULL) -> Iterator[str]:
+        """A folder that sorts after every earlier attempt, marked complete if the block ends normally."""
         numbers = [int(name.removeprefix("revision=").partition("-")[0]) for name in self._names()]
-        return f"{self.root}/revision={max(numbers, default=0) + 1:09d}-{label}"
+        folder = f"{self.root}/revision={max(numbers, default=0) + 1:09d}-{label}"
+        yield folder
+        # Spark leaves the same marker after a write, unless the cluster has that turned off.
+        workspace.touch(self.spark, f"{folder}/{_COMPLETE}")
 
     def current(self) -> list[str]:
         """The newest complete full revision and the complete ones after it, oldest first."""
@@ -59,14 +67,14 @@ class Revisions:
         return [name for name in workspace.children(self.spark, self.root) if name.startswith("revision=")]
 
     def _is_complete(self, name: str) -> bool:
-        return workspace.is_complete(self.spark, f"{self.root}/{name}")
+        return workspace.exists(self.spark, f"{self.root}/{name}/{_COMPLETE}")
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """Write a whole result, such as a work list or report, as the newest revision and read it back."""
     spark = rows.sparkSession
-    folder = Revisions(spark, path).next_folder()
-    rows.write.format(file_format).options(**options).save(folder)
+    with Revisions(spark, path).new() as folder:
+        rows.write.format(file_format).options(**options).save(folder)
     return spark.read.format(file_format).schema(rows.schema).load(folder)
 
 
@@ -85,7 +93,7 @@ class _Table:
     key: Sequence[str]
     day_of: str | None = None
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -98,7 +106,10 @@ class _Table:
 
     def _scan(self, folders: list[str], schema: str, where: Column | None) -> DataFrame:
         schema = f"{schema}, day date" if self.day_of else schema
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        # By default Spark lists each day folder in a task of its own.
+        listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(workspace.task_count(self.spark))}
+        with session_settings(self.spark, listers):
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows if where is None else rows.where(where)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -120,6 +131,18 @@ class AppendTable(_Table):
             return empty_table(self.spark, self.schema)
         return self._scan([self.path], self.schema, where).select(*self.columns)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``keys``, for tables whose other columns are bulky.
+
+        A first pass over the key columns alone finds the files that have to be read.
+        """
+        if not workspace.exists(self.spark, self.path):
+            return self.read()
+        file_name = F.col("_metadata.file_name")
+        located = self._scan([self.path], self.schema, None).select(*keys.columns, file_name)
+        holding = lookup(located, keys, keys.columns, "left_semi").select("file_name").distinct().collect()
+        return lookup(self.read(file_name.isin([row.file_name for row in holding])), keys, keys.columns, "left_semi")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows that the caller knows to be new."""
         self._write(rows.select(*self.columns), self.path)
@@ -164,7 +187,8 @@ class UpsertTable(_Table):
         if deletes is not None:
             removed = deletes.select(*self.columns, F.lit(True).alias("_deleted"))
             rows = rows.unionByName(removed, allowMissingColumns=True)
-        self._write(rows, self.revisions.next_folder(label))
+        with self.revisions.new(label) as folder:
+            self._write(rows, folder)
         if len(self.revisions.current()) > _MAX_REVISIONS:
             self.compact()
 

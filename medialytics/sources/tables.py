@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medialytics.workspace import size_bytes
+
 SCHEMAS = {
     "playback_webhooks": """
         event_id bigint, ts timestamp, received_at timestamp, sender_key string, payload string""",
@@ -46,6 +48,7 @@ SCHEMAS = {
 
 # Tables whose rows cost far more to decode than to read.
 _COSTLY_ROWS = ("playback_webhooks", "photo_archives")
+_SMALLEST_SPLIT = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,11 +57,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A costly table that is too small to give every core a split is spread over the cores first.
     Larger ones are never shuffled for this.
     """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    if name in _COSTLY_ROWS:
-        cores = spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < cores:
-            return rows.repartition(cores)
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if name in _COSTLY_ROWS and len(rows.inputFiles()) < cores and size_bytes(spark, path) < cores * _SMALLEST_SPLIT:
+        return rows.repartition(cores)
     return rows
 
 

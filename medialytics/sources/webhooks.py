@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medialytics.functions.documents import is_object, parse_document, typed_field
-from medialytics.functions.logic import first_match, holds, once
+from medialytics.functions.logic import first_match, holds
+from medialytics.sources.strict_json import with_fields
 
 START = "PlaybackStart"
 PROGRESS = "PlaybackProgress"
@@ -27,23 +27,16 @@ PAYLOAD_SCHEMA = {
 
 def parse_webhooks(webhooks: DataFrame) -> DataFrame:
     """Type every delivery and name its first fault in ``error``. Redeliveries are still separate rows."""
-    message = F.col("_message")
-    typed = webhooks.withColumn("_message", once(parse_document(F.col("payload")))).select(
-        "event_id",
-        "ts",
-        *(typed_field(message, *field).alias(name) for name, field in PAYLOAD_SCHEMA.items()),
-        "payload",
-        is_object(message).alias("_is_object"),
-    )
+    typed = with_fields(webhooks.select("event_id", "ts", "payload"), F.col("payload"), PAYLOAD_SCHEMA)
     error = first_match(
         {
-            "malformed": ~F.col("_is_object"),
+            "malformed": ~F.col("is_object"),
             "missing_user": ~holds(F.col("user_id") != ""),
             "missing_item": ~holds(F.col("item_id") != ""),
             "unknown_event": ~holds(F.col("event").isin(START, PROGRESS, STOP)),
         }
     )
-    return typed.withColumn("error", error).drop("_is_object")
+    return typed.withColumn("error", error).drop("is_object")
 
 
 def valid_deliveries(webhooks: DataFrame, event: str | None = None) -> DataFrame:

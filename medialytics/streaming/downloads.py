@@ -5,6 +5,7 @@ together with the stored plays of the same users and titles, by the very operato
 """
 
 import time
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,81 +14,80 @@ from pyspark.sql.streaming import StreamingQuery
 from medialytics.functions.times import shifted
 from medialytics.jobs.downloads import outbox, screen_webhooks
 from medialytics.operators import decisions
-from medialytics.operators.joins import lookup
+from medialytics.operators.joins import lookup, stack
 from medialytics.operators.logs import LATENCY_TARGET_MS
-from medialytics.operators.movies import movies_of_titles
-from medialytics.operators.playback import PAIR, rolling_watch_count
+from medialytics.operators.playback import PAIR
+from medialytics.operators.running import trailing_count
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.store import UpsertTable
 from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings, start
-from medialytics.workspace import materialize, materialize_measured
-
-_PLAY = ("event_id", "ts", *PAIR)
+from medialytics.workspace import materialize
 
 
 def decisions_table(spark: SparkSession, out: str) -> UpsertTable:
     """The current decision on each finished play."""
     schema = """
         event_id bigint, ts timestamp, user_id string, item_id string, watch_count bigint,
-        download boolean, reason string, tracked boolean"""
+        download boolean, reason string, tracked boolean, movie_id bigint"""
     return UpsertTable(spark, f"{out}/decisions", schema, ["event_id"])
 
 
 def timings_table(spark: SparkSession, out: str) -> UpsertTable:
     """How long each batch took, and whether that met the latency target."""
-    return UpsertTable(spark, f"{out}/batch_timings", "batch_id bigint, elapsed_ms bigint, on_target boolean", ["batch_id"])
+    schema = "batch_id bigint, elapsed_ms bigint, on_target boolean"
+    return UpsertTable(spark, f"{out}/batch_timings", schema, ["batch_id"])
 
 
 def start_downloads(
     webhooks: DataFrame,
     out: str,
-    catalog: DataFrame,
+    titles: DataFrame,
     viewers: DataFrame,
-    library: DataFrame,
     settings: StreamSettings = DEFAULT_SETTINGS,
     policy: DownloadPolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
-    """Keep ``decisions``, ``outbox``, ``bad_messages`` and ``batch_timings`` below ``out`` current."""
+    """Keep ``decisions``, ``outbox``, ``bad_messages`` and ``batch_timings`` below ``out`` current.
+
+    ``titles`` is ``describe_titles`` with a library. Every batch reads it, so it is best materialized.
+    """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
         spark = batch.sparkSession
         table = decisions_table(spark, out)
-        counted = _recount(screen_webhooks(batch, out, policy), table, policy)
-        if counted is not None:
-            decided = decisions.decide(decisions.enrich_plays(counted, catalog, viewers, policy=policy), policy)
-            decided = materialize(decided.select(*table.columns))
-            # Commands go first: once the decisions are stored, a repeated batch finds nothing new.
-            chosen = decisions.chosen_titles(decided)
-            outbox(spark, out).issue(decisions.pending_downloads(chosen, movies_of_titles(catalog, library, policy)))
-            table.upsert(decided)
-        elapsed_ms = int(1000 * (time.monotonic() - began))
-        timing = {"elapsed_ms": F.lit(elapsed_ms).cast("bigint"), "on_target": F.lit(elapsed_ms < LATENCY_TARGET_MS)}
-        timings_table(spark, out).upsert(spark.range(batch_id, batch_id + 1, 1, 1).toDF("batch_id").withColumns(timing))
+        counted = _recount(screen_webhooks(batch, out, policy), table, policy.rewatch_window)
+        decided = decisions.decide(decisions.enrich_plays(counted, titles, viewers), policy)
+        decided = materialize(decided.select(*table.columns, "is_local", "queue_state"))
+        # Commands go first: once the decisions are stored, a repeated batch finds nothing new.
+        outbox(spark, out).issue(decisions.pending_downloads(decided.where(decisions.is_chosen())))
+        table.upsert(decided)
+        _record_timing(timings_table(spark, out), batch_id, int(1000 * (time.monotonic() - began)))
 
     return start(webhooks, handle_batch, out, settings)
 
 
-def decisions_with_requests(
-    out: str, catalog: DataFrame, library: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """The stored decisions, each tracked user's positive one with its movie if the outbox holds that."""
-    spark = catalog.sparkSession
-    requested = movies_of_titles(catalog, library, policy).join(outbox(spark, out).requests(), "movie_id", "left_semi")
-    decided = lookup(decisions_table(spark, out).read(), requested.select("item_id", "movie_id"), ["item_id"])
-    movie_id = F.when(F.col("download") & F.col("tracked"), F.col("movie_id"))
-    return decided.withColumn("requested_movie_id", movie_id).drop("tracked", "movie_id")
+def decisions_with_requests(spark: SparkSession, out: str) -> DataFrame:
+    """The stored decisions, each one that asks for its title with the movie if the outbox holds that."""
+    requested = outbox(spark, out).requests().select("movie_id", F.lit(True).alias("requested"))
+    decided = lookup(decisions_table(spark, out).read(), requested, ["movie_id"])
+    movie_id = F.when(decisions.is_chosen() & F.col("requested"), F.col("movie_id"))
+    return decided.withColumn("requested_movie_id", movie_id).drop("tracked", "movie_id", "requested")
 
 
-def _recount(plays: DataFrame, table: UpsertTable, policy: DownloadPolicy) -> DataFrame | None:
-    """The new plays, and the stored ones whose watch count they raise; None if there are no plays."""
-    plays, span = materialize_measured(
-        plays.select(*_PLAY), first=F.min(F.unix_micros("ts")), last=F.max(F.unix_micros("ts"))
+def _recount(plays: DataFrame, table: UpsertTable, window: timedelta) -> DataFrame:
+    """The new plays with their watch counts, and the stored plays whose counts they raise."""
+    span = plays.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
+    nearby = table.read(F.col("ts").between(shifted(first, -window), shifted(last, window)))
+    known = (
+        stack([plays, lookup(nearby, plays.select(*PAIR).distinct(), PAIR, "left_semi")])
+        .groupBy("event_id", "ts", *PAIR)
+        .agg(F.max("watch_count").alias("stored_count"))
     )
-    if span["first"] is None:
-        return None
-    first, last = (F.timestamp_micros(F.lit(span[end])) for end in ("first", "last"))
-    nearby = table.read(F.col("ts").between(shifted(first, -policy.rewatch_window), shifted(last, policy.rewatch_window)))
-    stored = lookup(nearby, plays.select(*PAIR).distinct(), PAIR, "left_semi")
-    counted = rolling_watch_count(plays.unionByName(stored.select(*_PLAY)).distinct(), policy)
-    return counted.where(F.col("ts") >= first).join(stored, ["event_id", "watch_count"], "left_anti")
+    counted = trailing_count(materialize(known), PAIR, "ts", window, "watch_count")
+    return counted.where((F.col("ts") >= first) & ~F.col("watch_count").eqNullSafe(F.col("stored_count")))
+
+
+def _record_timing(timings: UpsertTable, batch_id: int, elapsed_ms: int) -> None:
+    measures = {"elapsed_ms": F.lit(elapsed_ms).cast("bigint"), "on_target": F.lit(elapsed_ms < LATENCY_TARGET_MS)}
+    timings.upsert(timings.spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id").withColumns(measures))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from medialytics.session import session_settings
 from medialytics.sources.store import UpsertTable
 from medialytics.sources.tables import SCHEMAS
+from medialytics.workspace import scratch_scope, task_count
 
 # State grows with the keys seen, so it is kept on the executors' disks and not on their heaps.
 _STATE_SETTINGS = {
@@ -64,12 +65,13 @@ def start(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream. The batch's own joins can still use it.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), scratch_scope():
             write_batch(batch, batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint")
     trigger = {"processingTime": duration(settings.interval)} if settings.interval else {"availableNow": True}
-    with session_settings(rows.sparkSession, _STATE_SETTINGS):
+    partitions = {"spark.sql.shuffle.partitions": str(task_count(rows.sparkSession))}
+    with session_settings(rows.sparkSession, _STATE_SETTINGS | partitions):
         return writer.trigger(**trigger).start()
 
 

@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines see: ``spark.checkpoint.dir``, or a temporary one in local mode."""
@@ -14,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="medialytics-"))
     return context.getCheckpointDir()
@@ -29,13 +32,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table on shared storage and read it back.
 
     This cuts the lineage, and tells the planner the true size, so it broadcasts only what is small.
-    The scratch folder is made here and goes away when the application exits.
+    The scratch folder is made here, and goes away with its :func:`scratch_scope` or the application.
     """
     spark = rows.sparkSession
     scratch = new_folder(spark, "scratch")
     rows.write.parquet(scratch)
     filesystem, location = _locate(spark, scratch)
     filesystem.deleteOnExit(location)
+    if (made := _scoped_scratch.get()) is not None:
+        made.append((filesystem, location))
     return spark.read.schema(rows.schema).parquet(scratch)
 
 
@@ -46,6 +51,20 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that were made inside a block when it ends, so that a stream piles up none."""
+    made = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for filesystem, location in made:
+            filesystem.delete(location, True)
+            filesystem.cancelDeleteOnExit(location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that reads them several times."""
@@ -58,7 +77,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that costs much more than its input's size suggests."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -67,14 +87,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder has the marker that Spark leaves after a successful write."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Leave that marker on a folder that took several steps to fill."""
-    filesystem, location = _locate(spark, f"{folder}/_SUCCESS")
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its folders."""
+    filesystem, location = _locate(spark, path)
     filesystem.createNewFile(location)
 
 
@@ -86,12 +101,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files below a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, so that it means the same on every machine."""
     filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -166,7 +166,17 @@ def _viewers(draw: random.Random) -> list[dict]:
 
 
 def _library(draw: random.Random) -> list[dict]:
-    folders = ["/data/media/a", "/data/media/b", "/data/media/b/", "/data/media", "/data/media-old/a", "/links", "/dead", "", None]
+    folders = [
+        "/data/media/a",
+        "/data/media/b",
+        "/data/media/b/",
+        "/data/media",
+        "/data/media-old/a",
+        "/links",
+        "/dead",
+        "",
+        None,
+    ]
     limit = at("2026-01-01") - 180 * DAY
     return [
         {"movie_id": 37 * number - 150, "tags": _some(draw, lambda: draw.choice(["favorite", "Favorite", ""]), 2)}
@@ -184,7 +194,9 @@ def _attempts(draw: random.Random) -> list[dict]:
         {"conversion_id": number**3 - 9, "file_path": f"/data/media/a/{draw.randrange(120)}.mkv"}
         | _pick(draw, attempted_at=[START - TICK, START, START + 62 * DAY, None], hdr_type=["SDR", "sdr", "", None])
         | _pick(draw, release_group=["A"] * 30 + ["a", "A ", "", None] + [f"G{group}" for group in range(40)])
-        | _pick(draw, container=["mkv"] * 6 + [" M.KV", "MP4", "avi", None], codec=["hevc", "H.264", "H.265 ", "AV1", None])
+        | _pick(
+            draw, container=["mkv"] * 6 + [" M.KV", "MP4", "avi", None], codec=["hevc", "H.264", "H.265 ", "AV1", None]
+        )
         | _pick(draw, input_bytes=[1000] * 6 + [0, None], output_bytes=[899, 900, 1000, 1050, 1051, 0, None])
         | _pick(draw, duration_s=[0, 600, None], success=passes, output_exists=passes, integrity_ok=passes)
         | _pick(draw, error_text=[None] * 40 + ["", " two\nlines ", "é🎞" * 20_000])
@@ -194,7 +206,9 @@ def _attempts(draw: random.Random) -> list[dict]:
 
 def _logs(draw: random.Random) -> list[dict]:
     stamps = ["2025-10-31 23:59:59", "2025-11-01 00:00:00", "2025-11-02 01:30:00", "2025-11-02 02:00:00"] * 3
-    stamps += ["2025-02-30 00:00:00", "2025-11-01 24:00:00", "2025-11-01T00:00:00", "2025-1-1 0:0:0", "0000-01-01 00:00:00", ""]
+    stamps += [
+        "2025-02-30 00:00:00", "2025-11-01 24:00:00", "2025-11-01T00:00:00", "2025-1-1 0:0:0", "0000-01-01 00:00:00", ""
+    ]
     texts = [
         *(f"DOWNLOAD TRIGGERED: x item=old item={item} - Reason: Rare" for item in [*ITEMS[:20], "gone", ""]),
         *("DOWNLOAD TRIGGERED: Reason: a Reason: b item=item1", "DOWNLOAD TRIGGERED", "download triggered"),
@@ -209,16 +223,22 @@ def _logs(draw: random.Random) -> list[dict]:
     lines = [(draw.choice(files), f"{draw.choice(stamps)} INFO {draw.choice(texts)}") for _ in range(900)]
     lines += [(name, text) for name in files for text in (None, "")]
 
-    urls = ["http://Films.test./a", "https://u:p@films.test:80?x", "http://films.test#@x", "http://a.films.test", "http://"]
+    urls = [
+        "http://Films.test./a", "https://u:p@films.test:80?x", "http://films.test#@x", "http://a.films.test", "http://"
+    ]
     urls += ["HTTP://films.test", "ftp://films.test", "/films.test", "", "http://[::1]:80/", "http://photos.test url=x"]
-    lines += [("access.log.2", f"request url={url} status=200") for url in urls] + [("access.log", "url=http://films.test")]
+    lines += [
+        ("access.log.2", f"request url={url} status=200") for url in urls
+    ] + [("access.log", "url=http://films.test")]
 
     for service, failing in (("db", 0.8), ("cache", 0.6), ("dead", 1.0)):
         for _ in range(120):
             stamp = f"{START + draw.randrange(90) * 10 * MINUTE:%Y-%m-%d %H:%M:%S}"
             probe = f"ok={str(draw.random() >= failing).lower()} uptime_s={draw.choice([29, 30, 100, 100])} grace_s=30"
             ending = draw.choice([""] * 15 + [" ", "\n"])
-            lines.append((draw.choice(["health.log", "health.log.1"]), f"{stamp} INFO probe service={service} {probe}{ending}"))
+            lines.append(
+                (draw.choice(["health.log", "health.log.1"]), f"{stamp} INFO probe service={service} {probe}{ending}")
+            )
     rows = [{"line_id": number, "log_file": name, "message": text} for number, (name, text) in enumerate(lines)]
     return _with_repeats(draw, rows)
 
@@ -226,18 +246,47 @@ def _logs(draw: random.Random) -> list[dict]:
 def _listings(draw: random.Random) -> list[dict]:
     candidates = [f"/data/media/a/{number}.{ending}" for number in range(130) for ending in ("mkv", "mp4")]
     candidates += [f"/remote/{folder}/{name}" for folder in ("magnets", "history", "links") for name in "abcdeÉé"]
-    photos = [f"{folder}/{number}.jpg" for folder in ("thumbs", "Thumbs", "a/thumbs", "encoded-video") for number in range(20)]
+    photos = [
+        f"{folder}/{number}.jpg" for folder in ("thumbs", "Thumbs", "a/thumbs", "encoded-video") for number in range(20)
+    ]
     candidates += [root + photo for root in ("/data/photos/upload/", "/backup/photos/") for photo in photos]
-    parts = ["services", "scripts", "a", "data", "config", "cache", "logs", "downloads", "backups", ".git", "agit", "database"]
+    parts = [
+        "services",
+        "scripts",
+        "a",
+        "data",
+        "config",
+        "cache",
+        "logs",
+        "downloads",
+        "backups",
+        ".git",
+        "agit",
+        "database",
+    ]
     candidates += [f"/srv/stack/services/{'/'.join(draw.choices(parts, k=draw.randint(1, 4)))}" for _ in range(300)]
-    candidates += [f"/data/backups/{series}/{series}-config-{number}.tar.gz" for series in ("a.b", "c") for number in range(14)]
+    candidates += [
+        f"/data/backups/{series}/{series}-config-{number}.tar.gz" for series in ("a.b", "c") for number in range(14)
+    ]
     files = [path for path in dict.fromkeys(candidates) if draw.random() < 0.7]
     files += ["/top", "/data/media/b/X.MKV", "/data/media/b/X.MP4", "/data/media/b/mkv", "/data/media/b/deep/y.avi"]
     files += ["/remote/magnets/v", "/data/backups/a.b/axb-config-1.tar.gz", "/data/backups/c/old/c-config-1.tar.gz"]
     files += [f"/srv/stack/{name}" for name in (".env", ".env.bak", "README.md", "scripts", "docs/a", "scripts/data/a")]
-    files += ["/srv/stack/services/x/y/config/cache/z", "/srv/stack/scripts/services/x\ny/data", "/data/backups/c/c-config-.tar.gz"]
+    files += [
+        "/srv/stack/services/x/y/config/cache/z",
+        "/srv/stack/scripts/services/x\ny/data",
+        "/data/backups/c/c-config-.tar.gz",
+    ]
 
-    targets = ["/top", "../top", "../../../top", ".//./0.mkv", "/data/cloud/v", "/data/cloud/links/v", "/data/cloud/history/none"]
+    targets = [
+        "/top",
+        "../top",
+        "../../../top",
+        ".//./0.mkv",
+        "/data/cloud/v",
+        "/data/cloud/links/v",
+        "/data/cloud/history/none",
+    ]
     targets += ["/data/media", "/top/", "/TOP", "/a/.../../../top", "/", "", None, "/chain/0", "/ring/0"]
     links = {f"/links/{number}.mkv": target for number, target in enumerate(targets)}
     links |= {f"/chain/{number}": str(number + 1) for number in range(17)} | {"/chain/17": "/top"}
@@ -246,9 +295,13 @@ def _listings(draw: random.Random) -> list[dict]:
 
     def described(path: str, kind: str) -> dict:
         sizes, times = [999, 1000, 7 * 10**12, None], [START, START + TICK, START - TICK, None]
-        return {"file_path": path, "kind": kind, "link_target": links.get(path)} | _pick(draw, size_bytes=sizes, modified_at=times)
+        return {"file_path": path, "kind": kind, "link_target": links.get(path)} | _pick(
+            draw, size_bytes=sizes, modified_at=times
+        )
 
-    return _with_repeats(draw, [described(path, "file") for path in files] + [described(path, "link") for path in links])
+    return _with_repeats(
+        draw, [described(path, "file") for path in files] + [described(path, "link") for path in links]
+    )
 
 
 CONTENTS = [JPEG % bytes([number]) for number in range(12)]
@@ -264,7 +317,9 @@ def _archives(draw: random.Random) -> list[dict]:
         json.dumps({"taken": taken, "geo": place}).encode()
         for taken, place in product([1_700_000_000, -5, 0, 1.5, "17", True, None], places)
     ]
-    sidecars += [b"", b"[]", b"{}", b'{"taken": 1', b'{"taken": 1} x', b'{"title": "\xff"}', '{"taken": 1}'.encode("utf-16")] * 3
+    sidecars += [
+        b"", b"[]", b"{}", b'{"taken": 1', b'{"taken": 1} x', b'{"title": "\xff"}', '{"taken": 1}'.encode("utf-16")
+    ] * 3
 
     def members() -> list[tuple[str, bytes]]:
         paths = [draw.choice(folders) + draw.choice(names) for _ in range(30)]
@@ -285,8 +340,12 @@ def _assets(draw: random.Random) -> list[dict]:
     def detection() -> dict:
         return _pick(draw, label=["car", " Car", "DOG ", "dog", "cart", " ", None], score=[0.1, 0.69, 0.7, 0.9, None])
 
-    checksums = [hashlib.sha256(content).hexdigest() for content in CONTENTS[:4]] * 4 + [f"{n:064x}" for n in range(300)]
-    moments = [at("2024-01-01") - TICK, at("2024-01-01"), at("2025-01-01") - TICK, at("2025-01-01"), at("1969-12-31 23:00")]
+    checksums = [
+        hashlib.sha256(content).hexdigest() for content in CONTENTS[:4]
+    ] * 4 + [f"{n:064x}" for n in range(300)]
+    moments = [
+        at("2024-01-01") - TICK, at("2024-01-01"), at("2025-01-01") - TICK, at("2025-01-01"), at("1969-12-31 23:00")
+    ]
     return [
         {
             "asset_id": 3 * number - 10,
@@ -305,8 +364,12 @@ def _assets(draw: random.Random) -> list[dict]:
 
 
 def _dns_queries(draw: random.Random) -> list[dict]:
-    names = ["ads.test", " ADS.test. ", "ads.test..", "a.ads.test", "b.a.ads.test", ".ads.test", "bads.test", "wide.test"]
-    names += ["x.wide.test", "x.in.wide.test", "plain.test", "x.plain.test", "lan", "a.lan", "a.lab.lan", "printer.lab.lan"]
+    names = [
+        "ads.test", " ADS.test. ", "ads.test..", "a.ads.test", "b.a.ads.test", ".ads.test", "bads.test", "wide.test"
+    ]
+    names += [
+        "x.wide.test", "x.in.wide.test", "plain.test", "x.plain.test", "lan", "a.lan", "a.lab.lan", "printer.lab.lan"
+    ]
     names += ["*.lan", "mylan", "test", "two.test", "x." * 3000 + "wide.test", ".", " ", "", None]
     rows = [
         {"query_id": number}
@@ -319,8 +382,20 @@ def _dns_queries(draw: random.Random) -> list[dict]:
 def _rules(draw: random.Random) -> list[dict]:
     files = {
         "block/hosts.txt": [
-            *("0.0.0.0 ads.test two.test bad..test # three.test", "127.0.0.1\tADS.test.\r", "0.0.0.0 0.0.0.0", "0.0.0.0"),
-            *("127.0.0.1 localhost", "10.0.0.1 other.test", "0.0.0.0 ||x.test^", "0.0.0.0 wide.test a.lan", "# no.test", ""),
+            *(
+                "0.0.0.0 ads.test two.test bad..test # three.test",
+                "127.0.0.1\tADS.test.\r",
+                "0.0.0.0 0.0.0.0",
+                "0.0.0.0",
+            ),
+            *(
+                "127.0.0.1 localhost",
+                "10.0.0.1 other.test",
+                "0.0.0.0 ||x.test^",
+                "0.0.0.0 wide.test a.lan",
+                "# no.test",
+                "",
+            ),
         ],
         "block/filter.txt": [
             *("||wide.test^", "||in.wide.test.^", "||a.ads.test^", "wide.test", "! ||no.test^", "@@||no.test^", "||^"),
@@ -331,12 +406,28 @@ def _rules(draw: random.Random) -> list[dict]:
         "block/void.txt": ["# nothing"],
         "blocklist.txt": ["no.test"],
         "ranges.conf": [
-            *("10.0.0.0/8 allow", "10.2.9.9/16\trefuse", " 10.2.7.0/24 allow # staff", "10.3.0.0/16 allow", "10.3.0.0/16 refuse"),
+            *(
+                "10.0.0.0/8 allow",
+                "10.2.9.9/16\trefuse",
+                " 10.2.7.0/24 allow # staff",
+                "10.3.0.0/16 allow",
+                "10.3.0.0/16 refuse",
+            ),
             *("0.0.0.0/0 refuse", "255.255.255.255/32 allow", "192.168.0.0/16 allow\r", "127.0.0.0/33 allow"),
-            *("127.0.0.0/8 Allow", "127.0.0.0/8 allow now", "127.00.0.0/8 allow", "127.0.0.1 allow", "100.64.0.0/10 allow"),
+            *(
+                "127.0.0.0/8 Allow",
+                "127.0.0.0/8 allow now",
+                "127.00.0.0/8 allow",
+                "127.0.0.1 allow",
+                "100.64.0.0/10 allow",
+            ),
+        ],
+        "rewrites.conf": [
+            "*.lan 1.1.1.1", "*.LAN 2.2.2.2", "*.lab.lan 3.3.3.3", "Printer.lab.lan Host.lan", "lone.test", "a b c"
+        ],
+        "routes.conf": [
+            "# host service port", "FILMS.test Films 80", "films.test other 81", "photos.test photos x", "[::1] self 1"
         ],
-        "rewrites.conf": ["*.lan 1.1.1.1", "*.LAN 2.2.2.2", "*.lab.lan 3.3.3.3", "Printer.lab.lan Host.lan", "lone.test", "a b c"],
-        "routes.conf": ["# host service port", "FILMS.test Films 80", "films.test other 81", "photos.test photos x", "[::1] self 1"],
     }
     rows = [
         {"rule_file": name, "line_no": number, "rule_text": text}

@@ -29,7 +29,9 @@ def members(archives: list[dict]) -> list[dict]:
                 name = entry.filename
                 with suppress(zipfile.BadZipFile, zlib.error):
                     content = opened.read(entry)
-                    kind = "media" if name.lower().endswith(MEDIA_ENDINGS) else "sidecar" if name.lower().endswith(".json") else "other"
+                    kind = "media" if name.lower().endswith(
+                        MEDIA_ENDINGS
+                    ) else "sidecar" if name.lower().endswith(".json") else "other"
                     found[archive["owner_id"], archive["export_account"], name] = archive | {
                         "member_path": name,
                         "kind": kind,
@@ -45,12 +47,16 @@ def media(archives: list[dict], assets: list[dict]) -> list[dict]:
     """The media members in order, each with its sidecar values, album, check result and import action."""
     everything = members(archives)
     contents = {(row["owner_id"], row["export_account"], row["member_path"]): row["content"] for row in everything}
-    present = {tuple(key.values()): min(row["asset_id"] for row in rows) for key, rows in grouped(assets, "owner_id", "checksum")}
+    present = {
+        tuple(key.values()): min(row["asset_id"] for row in rows)
+        for key, rows in grouped(assets, "owner_id", "checksum")
+    }
     described, seen = [], set()
     for row in everything:
         if row["kind"] == "media":
             identity = (row["owner_id"], row["checksum"])
-            action = "already_present" if identity in present else "duplicate_in_batch" if identity in seen else "upload"
+            if_new = "duplicate_in_batch" if identity in seen else "upload"
+            action = "already_present" if identity in present else if_new
             seen.add(identity)
             sidecar = contents.get((row["owner_id"], row["export_account"], row["member_path"] + ".json"))
             folder = ["", *row["member_path"].split("/")][-2]
@@ -62,7 +68,11 @@ def media(archives: list[dict], assets: list[dict]) -> list[dict]:
 
 def merged_accounts(files: list[dict]) -> list[dict]:
     return [
-        key | {"accounts": sorted({row["export_account"] for row in rows}), "copies": len(rows), "size_bytes": rows[0]["size_bytes"]}
+        key | {
+            "accounts": sorted({row["export_account"] for row in rows}),
+            "copies": len(rows),
+            "size_bytes": rows[0]["size_bytes"],
+        }
         for key, rows in grouped(files, "owner_id", "checksum")
     ]
 

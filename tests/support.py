@@ -108,7 +108,9 @@ def webhook(event_id: int, ts: str | datetime, payload: str | None = None, **fie
     return {"event_id": event_id, "ts": ts, "received_at": ts, "payload": payload or json.dumps(message(**fields))}
 
 
-def zipped(members: Iterable[tuple[str, bytes]], modified=(2024, 5, 6, 7, 8, 10), compression=zipfile.ZIP_STORED) -> bytes:
+def zipped(
+    members: Iterable[tuple[str, bytes]], modified=(2024, 5, 6, 7, 8, 10), compression=zipfile.ZIP_STORED
+) -> bytes:
     """A zip file, in which a name may appear twice."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive, warnings.catch_warnings(action="ignore"):

@@ -48,10 +48,14 @@ def test_as_of_finds_the_nearest_mark_across_empty_hours(spark, following):
 
     def nearest(row: dict) -> int | None:
         own = sorted((mark["ts"], mark["id"]) for mark in marks if mark["key"] == row["key"])
-        reachable = [id for ts, id in own if ts >= row["ts"]] if following else [id for ts, id in own[::-1] if ts <= row["ts"]]
+        reachable = [id for ts, id in own if ts >= row["ts"]] if following else [
+            id for ts, id in own[::-1] if ts <= row["ts"]
+        ]
         return reachable[0] if reachable else None
 
-    assert values(joined.withColumn("found", F.col("mark.id")), "id", "found") == [(row["id"], nearest(row)) for row in rows]
+    assert values(joined.withColumn("found", F.col("mark.id")), "id", "found") == [
+        (row["id"], nearest(row)) for row in rows
+    ]
 
 
 def test_row_numbers_continue_across_slices(spark):
@@ -59,7 +63,9 @@ def test_row_numbers_continue_across_slices(spark):
     with session_settings(spark, NO_COALESCING):
         numbered = records(number_rows(frame(spark, TIMED, rows), ["key"], [F.desc("ts"), "id"], "n"))
     for key in ("hot", "cold", None):
-        ordered = sorted((row for row in numbered if row["key"] == key), key=lambda row: (-row["ts"].timestamp(), row["id"]))
+        ordered = sorted(
+            (row for row in numbered if row["key"] == key), key=lambda row: (-row["ts"].timestamp(), row["id"])
+        )
         assert [row["n"] for row in ordered] == list(range(1, sum(row["key"] == key for row in rows) + 1))
 
 

@@ -28,8 +28,23 @@ def test_every_query_is_listed_with_its_purpose(cli):
 
 
 def test_policy_options_reach_the_query(spark, cli, tmp_path, out):
-    data = write_tables(tmp_path, playback_webhooks=[webhook(1, "2025-01-01", position=50)], viewers=[{"user_id": "ana", "tracked": True}])
-    cli("run", "smart_download_decisions", "--data", data, "--save", out, "--watch-threshold", "1", "--completion-pct", "50")
+    data = write_tables(
+        tmp_path,
+        playback_webhooks=[webhook(1, "2025-01-01", position=50)],
+        viewers=[{"user_id": "ana", "tracked": True}],
+    )
+    cli(
+        "run",
+        "smart_download_decisions",
+        "--data",
+        data,
+        "--save",
+        out,
+        "--watch-threshold",
+        "1",
+        "--completion-pct",
+        "50",
+    )
     assert values(spark.read.parquet(out), "reason") == ["rewatch"]
 
 
@@ -59,5 +74,13 @@ def test_jobs_on_folders_of_raw_files(cli, tmp_path, out):
 
 def test_a_stream_of_json_files_is_watched(spark, cli, tmp_path, out):
     line = {"line_id": 1, "log_file": "smart_download.log", "message": "2025-10-01 10:00:00 DOWNLOAD TRIGGERED"}
-    cli("watch", "decision-rates", write_files(tmp_path / "inbox", {"1.json": json.dumps(line)}), "--out", out, "--format", "json")
+    cli(
+        "watch",
+        "decision-rates",
+        write_files(tmp_path / "inbox", {"1.json": json.dumps(line)}),
+        "--out",
+        out,
+        "--format",
+        "json",
+    )
     assert values(decision_rates_table(spark, out).read(), "triggered", "rejected") == [(1, 0)]

@@ -53,7 +53,11 @@ def test_reports_on_eighteen_conversions(spark, out):
     runs += [(11, "HDR10", True), (13, "Dolby Vision", True), (14, "SDR", False)]
     attempts = [
         attempt(number, str(number), attempted_at=at(f"2025-10-{day}"), hdr_type=hdr_type, success=success)
-        | {"input_bytes": 9_330_000_000, "duration_s": 7620, "release_group": "NEW" if number == 0 else "GOOD" if number < 13 else "BAD"}
+        | {
+            "input_bytes": 9_330_000_000,
+            "duration_s": 7620,
+            "release_group": "NEW" if number == 0 else "GOOD" if number < 13 else "BAD",
+        }
         for number, (day, hdr_type, success) in enumerate(runs)
     ]
     ConversionReports(frame(spark, "conversion_attempts", attempts)).write(out)
@@ -61,7 +65,8 @@ def test_reports_on_eighteen_conversions(spark, out):
 
     assert reports["summary"] == [
         "All conversions",
-        "all 18 files, 17 succeeded (94.44%), 1 failed (5.56%); 167.9 GB in all; mean size 9.33 GB; mean length 127 min",
+        "all 18 files, 17 succeeded (94.44%), 1 failed (5.56%); "
+        "167.9 GB in all; mean size 9.33 GB; mean length 127 min",
     ]
     assert reports["success-summary"][1].startswith("all 17 files, 17 succeeded (100.00%)")
     assert [line.partition(";")[0] for line in reports["hdr"][1:]] == [
@@ -69,8 +74,12 @@ def test_reports_on_eighteen_conversions(spark, out):
         "SDR 8 files, 7 succeeded (87.50%), 1 failed (12.50%)",
         "HDR10 1 files, 1 succeeded (100.00%), 0 failed (0.00%)",
     ]
-    assert [line.split()[:2] for line in reports["recent"][1:]] == [["2025-10-14", "1"], ["2025-10-13", "1"], ["2025-10-11", "16"]]
-    assert reports["recommended"][1:] == ["1 GOOD prefer score 75.7, 12 of 12 succeeded", "2 BAD avoid score 37.6, 4 of 5 succeeded"]
+    assert [line.split()[:2] for line in reports["recent"][1:]] == [
+        ["2025-10-14", "1"], ["2025-10-13", "1"], ["2025-10-11", "16"]
+    ]
+    assert reports["recommended"][1:] == [
+        "1 GOOD prefer score 75.7, 12 of 12 succeeded", "2 BAD avoid score 37.6, 4 of 5 succeeded"
+    ]
     assert reports["quality-scores"][1:] == [*reports["recommended"][1:], "- NEW unrated score 20.7, 1 of 1 succeeded"]
 
 

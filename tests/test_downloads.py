@@ -16,7 +16,9 @@ from tests.support import at, frame, records, values, webhook, write_tables
 
 VIEWERS = [{"user_id": "ana", "tracked": True}, {"user_id": "guest", "tracked": False}]
 FILM = {"item_id": "film", "title": "Paper Kite", "item_type": "Movie", "release_year": 2025, "rating": 7.8}
-CLOUD_MOVIE = {"movie_id": 85, "title": "paper kite ", "release_year": 2025, "folder": "/data/symlinks/kite", "has_file": True}
+CLOUD_MOVIE = {
+    "movie_id": 85, "title": "paper kite ", "release_year": 2025, "folder": "/data/symlinks/kite", "has_file": True
+}
 TWO_PLAYS = [webhook(1, "2025-11-10 20:15:00"), webhook(2, "2025-11-15 10:30:00", position=93)]
 
 
@@ -26,7 +28,9 @@ def commands(folder: Path) -> list[tuple]:
 
 
 def test_a_second_watch_leads_to_exactly_one_command(spark, tmp_path, out):
-    data = write_tables(tmp_path, playback_webhooks=TWO_PLAYS, catalog_titles=[FILM], viewers=VIEWERS, library_movies=[CLOUD_MOVIE])
+    data = write_tables(
+        tmp_path, playback_webhooks=TWO_PLAYS, catalog_titles=[FILM], viewers=VIEWERS, library_movies=[CLOUD_MOVIE]
+    )
     assert values(queries.retention_tiers(spark, data), "event_id", "tier") == [(1, 3), (2, 2)]
     for _ in range(2):
         requests = queries.issue_download_commands(spark, data, out)
@@ -58,25 +62,39 @@ def test_rules_apply_in_order_and_follow_the_settings(spark, tmp_path):
         {"item_id": "best", "rating": 9.0},
         FILM,
     ]
-    plays = [webhook(10 + number, "2025-01-01", user="guest", item=title["item_id"]) for number, title in enumerate(titles + [FILM])]
+    plays = [
+        webhook(10 + number, "2025-01-01", user="guest", item=title["item_id"])
+        for number, title in enumerate(titles + [FILM])
+    ]
     data = write_tables(tmp_path, playback_webhooks=TWO_PLAYS + plays, catalog_titles=titles, viewers=VIEWERS)
 
     def reasons(policy, column="reason") -> list[str]:
-        return [value for _, value in values(queries.smart_download_decisions(spark, data, policy=policy), "event_id", column)]
+        return [
+            value
+            for _, value in values(queries.smart_download_decisions(spark, data, policy=policy), "event_id", column)
+        ]
 
-    assert reasons(DEFAULT_POLICY) == ["stream_only", "rewatch", "classic", "rare", "classic", "stream_only", "stream_only"]
+    assert reasons(DEFAULT_POLICY) == [
+        "stream_only", "rewatch", "classic", "rare", "classic", "stream_only", "stream_only"
+    ]
     strict = replace(DEFAULT_POLICY, classic_rating=9.0, rare_enabled=False, rewatch_window=timedelta(days=4))
-    assert reasons(strict, "message")[1:5] == ["One-time watch", "Family/kids content", "Family/kids content", "IMDb ≥9.0 (classic)"]
+    assert reasons(strict, "message")[1:5] == [
+        "One-time watch", "Family/kids content", "Family/kids content", "IMDb ≥9.0 (classic)"
+    ]
 
 
 def test_rarity_limits(spark):
     def checks(*seeders: int | None) -> dict:
-        return {"seeder_checks": [{"checked_at": at(f"2025-01-0{day}"), "seeders": n} for day, n in enumerate(seeders, 1)]}
+        return {
+            "seeder_checks": [{"checked_at": at(f"2025-01-0{day}"), "seeders": n} for day, n in enumerate(seeders, 1)]
+        }
 
     rare = [{"title": "A DIRECTOR'S CUT"}, {"release_year": 1989, "lang": "ta"}, {"rating": 8.0, "votes": 49_999}]
     rare += [{"genres": [None, "World Cinema"]}, checks(50, 9, None)]
     common = [{}, {"release_year": 1990, "lang": "ta"}, {"release_year": 1989, "lang": " EN"}, {"release_year": 1989}]
-    common += [{"rating": 8.0, "votes": 50_000}, {"rating": 7.9, "votes": 10}, {"genres": [None, "silent"]}, checks(1, 10)]
+    common += [
+        {"rating": 8.0, "votes": 50_000}, {"rating": 7.9, "votes": 10}, {"genres": [None, "silent"]}, checks(1, 10)
+    ]
     titles = [title | {"item_id": f"{number:02}"} for number, title in enumerate(rare + common)]
     flagged = values(catalog.rare_content(frame(spark, "catalog_titles", titles)), "item_id", "is_rare")
     assert [is_rare for _, is_rare in flagged] == [True] * len(rare) + [False] * len(common)
@@ -111,11 +129,18 @@ def test_eviction_is_booked_so_that_a_rerun_finds_nothing(spark, tmp_path, out):
     play = {"played_at": now - timedelta(days=3), "percent_watched": 90.0}
     data = write_tables(
         tmp_path,
-        library_movies=[movie(1, "Idle", 181.5), movie(2, "Idle", 180), movie(3, "Classic", 900), movie(4, "Paper Kite", 900)],
+        library_movies=[
+            movie(1, "Idle", 181.5), movie(2, "Idle", 180), movie(3, "Classic", 900), movie(4, "Paper Kite", 900)
+        ],
         catalog_titles=[FILM, {"item_id": "classic", "title": "Classic", "release_year": 2025, "rating": 8.5}],
         watch_lookups=[{"lookup_id": 1, "user_id": "guest", "item_id": "film", "fetched_at": now, "plays": [play]}],
     )
     assert values(queries.evict_idle_movies(spark, data, out), "movie_id", "idle_days") == [(1, 181)]
     assert records(read_published(spark, f"{out}/freed_space", "json")) == [{"bytes": 5, "movies": 1}]
     assert queries.evict_idle_movies(spark, data, out).isEmpty()
-    assert values(jobs.library_table(spark, out).read(), "movie_id", "has_file") == [(1, False), (2, True), (3, True), (4, True)]
+    assert values(jobs.library_table(spark, out).read(), "movie_id", "has_file") == [
+        (1, False), (2, True), (3, True), (4, True)
+    ]
+
+    jobs.refresh_library(frame(spark, "library_movies", [movie(1, "Idle", 0)]), out)
+    assert all(values(jobs.library_table(spark, out).read(), "has_file"))

@@ -22,7 +22,9 @@ def test_the_mirror_gains_what_changed_and_loses_nothing(spark, tmp_path, out):
     ]
     data = write_tables(tmp_path, file_listings=listing)
     queries.mirror_photo_library(spark, data, out, "/up/", "/mirror/")
-    assert values(read_published(spark, f"{out}/copy_list"), "relative_path", "size_bytes") == [("grown", 2), ("new", 1)]
+    assert values(
+        read_published(spark, f"{out}/copy_list"), "relative_path", "size_bytes"
+    ) == [("grown", 2), ("new", 1)]
     again = queries.mirror_photo_library(spark, data, out, "/up/", "/mirror/")
     assert values(again, "status") == ["backup_only", "same", "same", "same"]
     assert read_published(spark, f"{out}/copy_list").isEmpty()
@@ -32,7 +34,9 @@ def test_the_manifest_follows_the_given_roots_exclusions_and_time(spark, out):
     kept = ["etc/a/database.txt", "etc/data/x", "etc/a.logs", "notes"]
     dropped = ["etc/a/data/x", "etc/a/b/data", "etc/a.log", "etc/old.log/x", "notes/x", "etcetera/x"]
     listing = frame(spark, "file_listings", [file(f"/stack/{path}", 600) for path in kept + dropped])
-    manifest = jobs.back_up_configuration(listing, "/stack/", at("2025-02-03 04:05:06"), out, ["etc/", "notes"], ["etc/*/data", "*.log"])
+    manifest = jobs.back_up_configuration(
+        listing, "/stack/", at("2025-02-03 04:05:06"), out, ["etc/", "notes"], ["etc/*/data", "*.log"]
+    )
     assert values(manifest, "relative_path") == sorted(kept)
     assert all("/backup_20250203_040506/" in path and path.endswith(".zstd.parquet") for path in manifest.inputFiles())
     totals = read_published(spark, f"{out}/backup_20250203_040506/totals", "json")

@@ -19,7 +19,9 @@ from tests.support import at, records, run_sql, values, write_tables
 
 def play_times(data: str) -> dict[tuple[str, str], list]:
     times = defaultdict(list)
-    for play in run_sql(data, f"FROM ({sql.statement('sync_watch_history')}) WHERE percent_watched >= 90 ORDER BY played_at").to_pylist():
+    for play in run_sql(
+        data, f"FROM ({sql.statement('sync_watch_history')}) WHERE percent_watched >= 90 ORDER BY played_at"
+    ).to_pylist():
         times[play["user_id"], play["item_id"]].append(play["played_at"])
     return times
 
@@ -34,14 +36,18 @@ def test_rewatch_predictions_rank_held_out_pairs(spark, datasets, out, dataset,
     )
     assert all(0 <= probability <= 1 for probability in values(predictions, "probability"))
     if least_auc:
-        repeated, single = (np.array(values(predictions.where(test), "probability")) for test in ("rewatched", "NOT rewatched"))
+        repeated, single = (
+            np.array(values(predictions.where(test), "probability")) for test in ("rewatched", "NOT rewatched")
+        )
         auc = (np.sign(repeated[:, None] - single[None, :]).mean() + 1) / 2
         assert auc > least_auc
         assert records(read_published(spark, f"{out}/quality", "json"))[0]["roc_auc"] == pytest.approx(auc, abs=1e-3)
 
 
 def test_features_do_not_change_when_later_plays_are_removed(spark, datasets):
-    plays, catalog = completed_history(spark, datasets["sf0.01"]), read_table(spark, datasets["sf0.01"], "catalog_titles")
+    plays, catalog = completed_history(spark, datasets["sf0.01"]), read_table(
+        spark, datasets["sf0.01"], "catalog_titles"
+    )
     moment = F.lit(at("2025-08-01"))
     with_future = rewatch.first_watch_features(plays, catalog).where(F.col("first_watched_at") <= moment)
     without = rewatch.first_watch_features(plays.where(F.col("played_at") <= moment), catalog)
@@ -54,24 +60,36 @@ def test_recommendations_are_the_best_unseen_titles_and_keep_up_with_popularity(
     seen = {pair for pair, played in times.items() if played[0] < cutoff}
     watched_later = {pair for pair, played in times.items() if played[-1] >= cutoff}
     recommended = defaultdict(list)
-    for user, _, item in values(queries.learn_viewer_preferences(spark, datasets[dataset], out), "user_id", "place", "item_id"):
+    for user, _, item in values(
+        queries.learn_viewer_preferences(spark, datasets[dataset], out), "user_id", "place", "item_id"
+    ):
         recommended[user].append(item)
     assert recommended.keys() == {user for user, _ in seen}
 
     titles = values(read_published(spark, f"{out}/model/titles"), "item_id", "genre", "share", "share_in_genre")
-    tastes = {(user, genre): n for user, genre, n in values(read_published(spark, f"{out}/model/tastes"), "user_id", "genre", "seen")}
+    tastes = {
+        (user, genre): n
+        for user, genre, n in values(read_published(spark, f"{out}/model/tastes"), "user_id", "genre", "seen")
+    }
     watchers = Counter(item for _, item in seen)
     chart = sorted(watchers, key=lambda item: (-watchers[item], item))
     hits = popular_hits = 0
     for user, items in recommended.items():
         scores = [
-            (-(tastes.get((user, genre), 0) * in_genre + preferences.PRIOR_TITLES * share) / (tastes[user, None] + preferences.PRIOR_TITLES), item)
+            (
+                -(
+                    tastes.get((user, genre), 0) * in_genre + preferences.PRIOR_TITLES * share
+                ) / (tastes[user, None] + preferences.PRIOR_TITLES),
+                item,
+            )
             for item, genre, share, in_genre in titles
             if (user, item) not in seen
         ]
         assert items == [item for _, item in sorted(scores)[:10]]
         hits += sum((user, item) in watched_later for item in items)
-        popular_hits += sum((user, item) in watched_later for item in [item for item in chart if (user, item) not in seen][:10])
+        popular_hits += sum(
+            (user, item) in watched_later for item in [item for item in chart if (user, item) not in seen][:10]
+        )
     assert records(read_published(spark, f"{out}/quality", "json"))[0]["hits"] == hits
     assert len(recommended) < 100 or hits >= 0.9 * popular_hits
 
@@ -94,7 +112,9 @@ def test_thresholds_move_one_step_towards_how_downloads_were_used(spark, tmp_pat
         for user, items in watched.items()
         for item, days in items.items()
     ]
-    viewers = [{"user_id": user, "tracked": True, "watch_threshold": 5 if user == "at the top" else None} for user in watched]
+    viewers = [
+        {"user_id": user, "tracked": True, "watch_threshold": 5 if user == "at the top" else None} for user in watched
+    ]
     data = write_tables(
         tmp_path,
         catalog_titles=titles,

@@ -60,7 +60,11 @@ def test_an_outage_takes_five_failures_in_a_row_however_far_apart(spark):
 
 
 def test_days_can_follow_the_local_clock(spark):
-    lines = log(spark, "smart_download.log", ["2025-10-01 18:29:59 DOWNLOAD TRIGGERED", "2025-10-01 18:30:00 No download needed"])
+    lines = log(
+        spark,
+        "smart_download.log",
+        ["2025-10-01 18:29:59 DOWNLOAD TRIGGERED", "2025-10-01 18:30:00 No download needed"],
+    )
     assert values(logs.daily_decision_rates(lines), "day", "trigger_share") == [(date(2025, 10, 1), 0.5)]
     local = logs.daily_decision_rates(lines, "Asia/Kolkata")
     assert values(local, "day", "trigger_share") == [(date(2025, 10, 1), 1.0), (date(2025, 10, 2), 0.0)]
@@ -80,4 +84,6 @@ def test_latency_percentiles_lie_within_one_percent_of_their_rank(spark, dataset
         assert (row["events"], row["max_ms"]) == (count, latencies[-1])
         assert row["under_target_share"] == sum(latency < 5000 for latency in latencies) / count
         for name, share in (("median_ms", 0.5), ("p95_ms", 0.95)):
-            assert row[name] in latencies[max(0, math.floor((share - 0.01) * count) - 1) : math.ceil((share + 0.01) * count)]
+            assert row[name] in latencies[
+                max(0, math.floor((share - 0.01) * count) - 1) : math.ceil((share + 0.01) * count)
+            ]

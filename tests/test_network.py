@@ -11,7 +11,9 @@ from tests.support import at, frame, run_sql, stored_rows, values, write_files
 
 
 def asked(spark, names: list[str], day: str = "2025-12-01", client: str = "10.0.0.1"):
-    rows = [{"query_id": number, "ts": at(day), "client_ip": client, "qname": name} for number, name in enumerate(names)]
+    rows = [
+        {"query_id": number, "ts": at(day), "client_ip": client, "qname": name} for number, name in enumerate(names)
+    ]
     return frame(spark, "dns_queries", rows)
 
 
@@ -34,8 +36,12 @@ def test_verdicts_from_plain_rule_files_are_stored_once(spark, tmp_path, out):
     rules = read_rule_files(spark, write_files(tmp_path / "rules", files))
     for _ in range(2):
         verdicts = jobs.filter_queries(asked(spark, list(expected)), rules, out)
-    assert values(verdicts, "domain", "verdict", "answer") == sorted((name, *verdict) for name, verdict in expected.items())
-    assert values(read_published(spark, f"{out}/unusable_rules"), "rule_file", "line_no") == [("ranges.conf", 2), ("rewrites.conf", 2)]
+    assert values(verdicts, "domain", "verdict", "answer") == sorted(
+        (name, *verdict) for name, verdict in expected.items()
+    )
+    assert values(
+        read_published(spark, f"{out}/unusable_rules"), "rule_file", "line_no"
+    ) == [("ranges.conf", 2), ("rewrites.conf", 2)]
 
 
 def test_reloading_a_list_replaces_only_its_own_entries(spark, tmp_path, out):
@@ -43,7 +49,10 @@ def test_reloading_a_list_replaces_only_its_own_entries(spark, tmp_path, out):
         entries = jobs.load_blocklists(read_rule_files(spark, write_files(tmp_path / name, files)), out)
         return values(entries, "list_name", "domain")
 
-    load("first", {"block/a": "kept.test\nold.test\n# note\n\n@@||x.test^", "block/b": "old.test", "block/c": "gone.test"})
+    load(
+        "first",
+        {"block/a": "kept.test\nold.test\n# note\n\n@@||x.test^", "block/b": "old.test", "block/c": "gone.test"},
+    )
     assert values(read_published(spark, f"{out}/unusable_rules"), "rule_text") == ["@@||x.test^"]
     entries = load("second", {"block/a": "kept.test\nnew.test", "block/c": "# emptied"})
     assert entries == [("block/a", "kept.test"), ("block/a", "new.test"), ("block/b", "old.test")]

@@ -31,7 +31,9 @@ KNOWN = {"asset_id": 40, "owner_id": "ana", "checksum": hashlib.sha256(JPEG % b"
 
 def archives(spark, *contents: bytes | None, owner: str = "ana"):
     names = {"owner_id": owner, "export_account": "mail", "archive_name": "export.zip"}
-    return frame(spark, "photo_archives", [names | {"archive_id": n, "zip_bytes": content} for n, content in enumerate(contents)])
+    return frame(
+        spark, "photo_archives", [names | {"archive_id": n, "zip_bytes": content} for n, content in enumerate(contents)]
+    )
 
 
 @pytest.fixture
@@ -73,7 +75,9 @@ def test_query_agrees_with_plain_python(spark, worked_out, query):
     data, expected = worked_out
     result = query(spark, data)
     assert expected[query.__name__]
-    assert_same_rows(records(result), ({name: row[name] for name in result.columns} for row in expected[query.__name__]))
+    assert_same_rows(
+        records(result), ({name: row[name] for name in result.columns} for row in expected[query.__name__])
+    )
 
 
 def test_unreadable_archives_and_members_are_set_aside_with_a_reason(spark, out):
@@ -104,7 +108,9 @@ def test_a_zip_file_is_unpacked_by_many_tasks_and_stored_in_chunks(spark, tmp_pa
     draw = random.Random(1)
     files = {f"Trip/{size}.mov": draw.randbytes(size) for size in range(0, 1000, 50)}
     export = zipped(files.items(), compression=zipfile.ZIP_DEFLATED)
-    folder = write_files(tmp_path / "exports", {"ana/mail/_big.ZIP": export, "ana/mail/cut.zip": export[:3000], "notes.txt": ""})
+    folder = write_files(
+        tmp_path / "exports", {"ana/mail/_big.ZIP": export, "ana/mail/cut.zip": export[:3000], "notes.txt": ""}
+    )
     splits = archive_source.list_archives(spark, folder, split_bytes=1024)
     assert splits.count() > 10
 
@@ -144,7 +150,9 @@ def test_a_stopped_import_resumes(spark, library, monkeypatch):
         import_exports(archives(spark, EXPORT), library)
     import_exports(archives(spark, EXPORT), library)
     assert library.originals.read().count() == 2
-    assert values(library.contents(), "origin", "assets", "albums") == [("existing", 1, ["Old", "Trip"]), *[("imported", 1, ["Trip"])] * 2]
+    assert values(library.contents(), "origin", "assets", "albums") == [
+        ("existing", 1, ["Old", "Trip"]), *[("imported", 1, ["Trip"])] * 2
+    ]
 
 
 def test_an_import_that_loses_assets_fails_its_verification(spark, library, monkeypatch):

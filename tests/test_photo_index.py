@@ -23,7 +23,9 @@ def test_every_file_is_listed_when_folders_are_handed_between_tasks(spark, tmp_p
 def test_a_hook_reads_paths_and_uris_and_reports_what_it_cannot(spark, tmp_path):
     root = write_files(tmp_path, {"100% #1.jpg": "x"})
     paths = [f"{root}/100% #1.jpg", f"file://{root}/100% #1.jpg", f"{root}/gone.jpg"]
-    hashed = file_tree.apply_file_hook(frame(spark, "path string", [{"path": path} for path in paths]), file_tree.CHECKSUM)
+    hashed = file_tree.apply_file_hook(
+        frame(spark, "path string", [{"path": path} for path in paths]), file_tree.CHECKSUM
+    )
     (missing, error), *found = values(hashed, "checksum", "error")
     assert found == [(hashlib.sha256(b"x").hexdigest(), None)] * 2
     assert missing is None and "No such file" in error
@@ -39,7 +41,9 @@ def test_a_rescan_reads_only_new_and_changed_files_and_alters_none(spark, tmp_pa
     untouched = {path: path.stat().st_mtime_ns for path in root.rglob("*")}
     index = photo_index.index_folder(spark, str(root), out)
     expected = {"_DSC1.JPG": b"a", "a/.b/100% é.mov": b"", "a/edited.png": b"newer", "copy.heic": b"a"}
-    assert values(index, "relative_path", "checksum") == [(name, hashlib.sha256(data).hexdigest()) for name, data in expected.items()]
+    assert values(index, "relative_path", "checksum") == [
+        (name, hashlib.sha256(data).hexdigest()) for name, data in expected.items()
+    ]
     assert values(index, "modified_at")[0] == at("2020-02-03 04:05:06")
     assert stored_rows(out) == 3 + 2
     assert {path: path.stat().st_mtime_ns for path in root.rglob("*")} == untouched
@@ -67,7 +71,9 @@ def counting_models(version: str, calls: Path) -> photo_index.VisionModels:
 
 def import_files(library: PhotoLibrary, owner: str, **files: bytes) -> None:
     export = zipped((name.replace("_", "."), content) for name, content in files.items())
-    archive = {"archive_id": 1, "owner_id": owner, "export_account": "mail", "archive_name": "a.zip", "zip_bytes": export}
+    archive = {
+        "archive_id": 1, "owner_id": owner, "export_account": "mail", "archive_name": "a.zip", "zip_bytes": export
+    }
     import_exports(frame(library.spark, "photo_archives", [archive]), library)
 
 
@@ -109,4 +115,6 @@ def test_only_the_members_of_albums_that_exist_are_written(spark, out):
     ]
     albums = photo_index.build_smart_albums(frame(spark, "photo_assets", assets), out)
     assert values(albums, "label", "assets", "cover_asset_id") == [("dog", 3, 0)]
-    assert values(read_published(spark, f"{out}/smart_album_members"), "label", "asset_id") == [("dog", n) for n in range(3)]
+    assert values(
+        read_published(spark, f"{out}/smart_album_members"), "label", "asset_id"
+    ) == [("dog", n) for n in range(3)]

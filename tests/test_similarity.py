@@ -18,7 +18,9 @@ SMALL_BLOCKS = 24
 
 
 def usable(vector: list | None, dimensions: int) -> bool:
-    return bool(vector) and len(vector) == dimensions and None not in vector and np.isfinite(vector).all() and any(vector)
+    return bool(vector) and len(vector) == dimensions and None not in vector and np.isfinite(vector).all() and any(
+        vector
+    )
 
 
 def cosines(left: list, right: list) -> np.ndarray:
@@ -40,10 +42,15 @@ def true_pairs(assets: list[dict]) -> dict[tuple[int, int], float]:
 
 def assert_groups_follow(pairs, assets: list[dict], groups) -> None:
     first_copy = {}
-    same_file = [(asset["asset_id"], first_copy.setdefault((asset["owner_id"], asset["checksum"]), asset["asset_id"])) for asset in assets]
+    same_file = [
+        (asset["asset_id"], first_copy.setdefault((asset["owner_id"], asset["checksum"]), asset["asset_id"]))
+        for asset in assets
+    ]
     roots = components([*pairs, *same_file])
     sizes = Counter(roots.values())
-    assert values(groups, "asset_id", "group_id", "group_size") == sorted((node, root, sizes[root]) for node, root in roots.items())
+    assert values(groups, "asset_id", "group_id", "group_size") == sorted(
+        (node, root, sizes[root]) for node, root in roots.items()
+    )
 
 
 @pytest.mark.parametrize(
@@ -70,7 +77,10 @@ def burst_assets(count: int) -> list[dict]:
     angles = np.linspace(0, 2, count // 3)[:, None]
     vectors = [*[copied] * (count // 3), *(centre + 0.03 * draw.standard_normal((count // 3, 64)))]
     vectors += [*(np.cos(angles) * start + np.sin(angles) * turn)]
-    return [{"asset_id": n, "owner_id": "ana", "checksum": str(n), "embedding": vector.tolist()} for n, vector in enumerate(vectors)]
+    return [
+        {"asset_id": n, "owner_id": "ana", "checksum": str(n), "embedding": vector.tolist()}
+        for n, vector in enumerate(vectors)
+    ]
 
 
 def test_huge_groups_of_copies_are_connected_in_small_tiles_without_comparing_all_pairs(spark, monkeypatch):
@@ -123,7 +133,11 @@ def test_face_groups_do_not_depend_on_partitioning(spark, datasets):
 
 
 def assert_good_answers(data: str, answers: list[dict]) -> None:
-    photos = {asset["asset_id"]: asset["embedding"] for asset in raw_rows(data, "photo_assets") if usable(asset["embedding"], 64)}
+    photos = {
+        asset["asset_id"]: asset["embedding"]
+        for asset in raw_rows(data, "photo_assets")
+        if usable(asset["embedding"], 64)
+    }
     searches = {
         (viewer["user_id"], number): search["embedding"]
         for viewer in raw_rows(data, "viewers")
@@ -162,7 +176,15 @@ def test_a_stored_index_answers_later_searches_with_crowded_cells_cut_into_tiles
 
 
 def test_an_index_of_few_photos_returns_them_all(spark, out):
-    vectors = frame(spark, "photo_assets", [{"asset_id": 1, "embedding": [1, 0]}, {"asset_id": 2, "embedding": [-1, 0]}])
-    searches = frame(spark, "user_id string, search_no int, probe array<float>", [{"user_id": "ana", "search_no": 1, "probe": [2, 0]}])
+    vectors = frame(
+        spark, "photo_assets", [{"asset_id": 1, "embedding": [1, 0]}, {"asset_id": 2, "embedding": [-1, 0]}]
+    )
+    searches = frame(
+        spark,
+        "user_id string, search_no int, probe array<float>",
+        [{"user_id": "ana", "search_no": 1, "probe": [2, 0]}],
+    )
     VectorIndex(spark, out).build(vectors, searches, k=1)
-    assert values(VectorIndex(spark, out).search(searches), "place", "asset_id", "similarity") == [(1, 1, 1.0), (2, 2, -1.0)]
+    assert values(
+        VectorIndex(spark, out).search(searches), "place", "asset_id", "similarity"
+    ) == [(1, 1, 1.0), (2, 2, -1.0)]

@@ -56,7 +56,9 @@ def test_an_interrupted_write_is_invisible_and_does_not_block_the_next(spark, ou
     table = UpsertTable(spark, out, SCHEMA, ["id"])
     table.replace(rows(spark, k1="a"))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    rows(spark, k1="half written").write.options(**unmarked).parquet(table.revisions.next_folder())
+    with pytest.raises(InterruptedError), table.revisions.new() as folder:
+        rows(spark, k1="half written").write.options(**unmarked).parquet(folder)
+        raise InterruptedError
     assert values(table.read(), "text") == ["a"]
     table.upsert(rows(spark, k2="b"))
     assert values(table.read(), "text") == ["a", "b"]
@@ -104,7 +106,7 @@ def test_retaking_a_snapshot_leaves_the_others_alone(spark, out):
 
 def test_a_snapshot_that_fails_its_check_is_never_restored(spark, out, monkeypatch):
     differing = iter(range(2))
-    monkeypatch.setattr(snapshots, "_fingerprint", lambda _: [F.max(F.lit(next(differing))).alias("rows")])
+    monkeypatch.setattr(snapshots, "_fingerprint", lambda _: F.max(F.lit(next(differing))).alias("fingerprint"))
     folder = Snapshots(spark, out)
     with pytest.raises(RuntimeError, match="differs"):
         folder.take(rows(spark, k1="a"), at("2026-01-01"))
@@ -113,6 +115,15 @@ def test_a_snapshot_that_fails_its_check_is_never_restored(spark, out, monkeypat
         folder.restore("20260101_000000")
 
 
+def test_a_snapshot_that_was_altered_on_storage_is_not_restored(spark, out):
+    folder = Snapshots(spark, out)
+    name = folder.take(rows(spark, k1="a"), at("2026-01-01"))
+    (stored,) = Path(out, name).glob("*/rows")
+    rows(spark, k2="stray").write.mode("append").parquet(str(stored))
+    with pytest.raises(RuntimeError, match="differs"):
+        folder.restore(name)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored, measured = workspace.materialize_measured(spark.range(5), total=F.sum("id"))
     shared = workspace.shared_folder(spark).removeprefix("file:")
@@ -120,6 +131,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in stored.inputFiles())
 
 
+def test_a_scope_takes_only_its_own_scratch_tables_with_it(spark):
+    outside = workspace.materialize(spark.range(1))
+    with workspace.scratch_scope():
+        inside = workspace.materialize(spark.range(1))
+    assert all(workspace.exists(spark, path) for path in outside.inputFiles())
+    assert not any(workspace.exists(spark, path) for path in inside.inputFiles())
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from medialytics.jobs.downloads import outbox
 from medialytics.jobs.playback import bad_messages_table
 from medialytics.operators import dns
+from medialytics.operators.decisions import describe_titles
 from medialytics.sources.outbox import Outbox
 from medialytics.sources.store import UpsertTable
 from medialytics.streaming import conversion, downloads, monitoring, playback, sessions
@@ -51,12 +52,11 @@ def crash_after(owner: type, method: str):
 @pytest.fixture
 def start_downloads(spark):
     film = {"item_id": "film", "title": "Paper Kite", "release_year": 2025}
-    return partial(
-        downloads.start_downloads,
-        catalog=frame(spark, "catalog_titles", [film]),
-        viewers=frame(spark, "viewers", [{"user_id": "ana", "tracked": True}]),
-        library=frame(spark, "library_movies", [film | {"movie_id": 85}]),
+    titles = describe_titles(
+        frame(spark, "catalog_titles", [film]), frame(spark, "library_movies", [film | {"movie_id": 85}])
     )
+    viewers = frame(spark, "viewers", [{"user_id": "ana", "tracked": True}])
+    return partial(downloads.start_downloads, titles=titles, viewers=viewers)
 
 
 def test_a_late_play_revises_later_decisions_and_requests_the_movie_once(spark, out, feed, start_downloads):
@@ -67,7 +67,9 @@ def test_a_late_play_revises_later_decisions_and_requests_the_movie_once(spark,
     feed(start_downloads, [webhook(4, "2025-06-02"), webhook(5, "2025-06-02", event="PlaybackStart")])
 
     decided = downloads.decisions_table(spark, out).read()
-    assert values(decided, "event_id", "watch_count", "download") == [(1, 1, False), (2, 2, True), (3, 2, True), (4, 3, True)]
+    assert values(decided, "event_id", "watch_count", "download") == [
+        (1, 1, False), (2, 2, True), (3, 2, True), (4, 3, True)
+    ]
     assert values(outbox(spark, out).requests(), "movie_id", "event_id") == [(85, 3)]
     assert values(bad_messages_table(spark, out).read(), "event_id") == [9]
     timings = values(downloads.timings_table(spark, out).read(), "batch_id", "elapsed_ms", "on_target")
@@ -83,9 +85,14 @@ def test_a_late_event_joins_two_sessions_exactly_once(spark, out, feed):
     feed(sessions.start_sessions, early)
     assert len(spans()) == 3
     with crash_after(UpsertTable, "upsert"):
-        feed(sessions.start_sessions, [webhook(4, "2025-01-01 10:30", position=2), webhook(5, "2025-01-01 11:30:00.000001"), *early])
+        feed(
+            sessions.start_sessions,
+            [webhook(4, "2025-01-01 10:30", position=2), webhook(5, "2025-01-01 11:30:00.000001"), *early],
+        )
     feed(sessions.start_sessions, [])
-    assert spans() == [(at("2025-01-01 10:00"), 3, True), (at("2025-01-01 11:30:00.000001"), 1, True), (at("2025-09-01"), 1, True)]
+    assert spans() == [
+        (at("2025-01-01 10:00"), 3, True), (at("2025-01-01 11:30:00.000001"), 1, True), (at("2025-09-01"), 1, True)
+    ]
 
 
 def test_a_late_event_counts_but_does_not_replace_a_newer_state(spark, out, feed):
@@ -101,7 +108,9 @@ def test_a_late_event_counts_but_does_not_replace_a_newer_state(spark, out, feed
 def test_a_maximum_delay_drops_only_what_is_later_than_that(spark, out, feed):
     start = partial(playback.start_throttle, settings=StreamSettings(max_delay=timedelta(hours=1)))
     feed(start, [webhook(1, "2025-01-01 12:00:30")])
-    feed(start, [webhook(1, "2025-01-01 12:00:30"), webhook(2, "2025-01-01 12:00:10"), webhook(3, "2025-01-01 09:00:00")])
+    feed(
+        start, [webhook(1, "2025-01-01 12:00:30"), webhook(2, "2025-01-01 12:00:10"), webhook(3, "2025-01-01 09:00:00")]
+    )
     assert values(playback.throttled_events_table(spark, out).read(), "event_id", "suppressed") == [(2, 1)]
 
 
@@ -121,7 +130,9 @@ def test_a_repeated_batch_of_dns_queries_is_added_once(spark, out, feed):
     start = partial(monitoring.start_verdict_rates, rules=dns.compile_rules(frame(spark, "network_rules", allow_all)))
 
     def asked(*query_ids: int) -> list[dict]:
-        return [{"query_id": n, "ts": at("2025-12-01 10:59"), "client_ip": "10.0.0.1", "qname": "a.test"} for n in query_ids]
+        return [
+            {"query_id": n, "ts": at("2025-12-01 10:59"), "client_ip": "10.0.0.1", "qname": "a.test"} for n in query_ids
+        ]
 
     feed(start, asked(1, 2), "dns_queries")
     with crash_after(UpsertTable, "upsert"):
