@@ -10,15 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from medialytics.jobs import conversion_reports, logs, network, photo_import, photo_index
+from medialytics.jobs.conversion import import_tracker
+from medialytics.jobs.playback import load_exports
 from medialytics.operators import dns
 from medialytics.operators.decisions import describe_titles
 from medialytics.plans.index import SUBJECTS, all_queries, queries_of
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.session import build_session
 from medialytics.sources.archives import list_archives
+from medialytics.sources.database import DatabaseTable
 from medialytics.sources.logs import read_log_files
 from medialytics.sources.rules import read_rule_files
-from medialytics.sources.tables import read_table, read_tables
+from medialytics.sources.snapshots import Snapshots
+from medialytics.sources.tables import SCHEMAS, read_table, read_tables
 from medialytics.streaming import conversion, downloads, monitoring, playback, sessions
 from medialytics.streaming.runner import StreamSettings, read_arrivals
 from medialytics.workspace import materialize, new_folder
@@ -67,7 +71,13 @@ def run_query(options: argparse.Namespace) -> None:
     given = {name: value for name, value in offered.items() if value is not None}
     if unused := sorted(given.keys() - accepted.keys()):
         raise SystemExit(f"{options.query} has no use for: {', '.join(unused)}")
-    result = query(build_session(options.master), options.data, **given)
+    spark = build_session(options.master)
+    if "as_of" in accepted:
+        given.setdefault("as_of", datetime.now(UTC))
+    if "out" in accepted and not options.out:
+        given["out"] = new_folder(spark, options.query)
+        print(f"writing to {given['out']}")
+    result = query(spark, options.data, **given)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -115,6 +125,29 @@ def load_blocklists(options: argparse.Namespace) -> None:
     _print_counts(network.load_blocklists(rules, options.out), "list_name")
 
 
+def load_catalog(options: argparse.Namespace) -> None:
+    """Load the exported JSON responses in the items/, user_items/ and movies/ folders of a folder."""
+    tables = load_exports(build_session(options.master), options.folder, options.out, options.whole_files)
+    _print_counts(tables.entities(), "entity")
+
+
+def copy_tracker(options: argparse.Namespace) -> None:
+    """Copy the new rows of the conversion tracker out of a SQL database."""
+    source = DatabaseTable(build_session(options.master), options.url, options.table, options.id_column)
+    print(f"new rows: {import_tracker(source, options.out, options.readers)}")
+
+
+def take_snapshot(options: argparse.Namespace) -> None:
+    """Back up a raw table as a compressed snapshot named after the current time."""
+    spark = build_session(options.master)
+    print(Snapshots(spark, options.out).take(read_table(spark, options.data, options.table), datetime.now(UTC)))
+
+
+def restore_snapshot(options: argparse.Namespace) -> None:
+    """Check a snapshot and write its rows to a new folder."""
+    Snapshots(build_session(options.master), options.folder).restore(options.name).write.parquet(options.save)
+
+
 def watch(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     if options.job in ("downloads", "dns-rates") and not options.data:
@@ -153,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help=_DATA_HELP)
     run.add_argument("--out", help=_OUT_HELP)
     run.add_argument("--save", help="write the whole result to this new folder instead of showing its start")
-    run.add_argument("--as-of", type=_moment, help="the time to take as now, in ISO 8601")
+    run.add_argument("--as-of", type=_moment, help="an ISO 8601 time to use in place of the current one")
     run.add_argument("--limit", type=int, help="the length of a top list")
     _add_policy_options(run)
 
@@ -172,6 +205,26 @@ def _parser() -> argparse.ArgumentParser:
     folder_job(command("ingest-logs", ingest_logs))
     folder_job(command("load-blocklists", load_blocklists))
 
+    exports = folder_job(command("load-catalog", load_catalog))
+    exports.add_argument("--whole-files", action="store_true", help="each file is one response, not each line")
+
+    tracker = command("import-tracker", copy_tracker)
+    tracker.add_argument("url", help="JDBC URL of the database")
+    tracker.add_argument("table")
+    tracker.add_argument("--out", required=True, help=_OUT_HELP)
+    tracker.add_argument("--id-column", default="conversion_id", help="as the database's SQL spells it")
+    tracker.add_argument("--readers", type=int, default=8, help="connections to read with")
+
+    snapshot = command("snapshot", take_snapshot)
+    snapshot.add_argument("table", choices=SCHEMAS, metavar="TABLE")
+    snapshot.add_argument("--data", required=True, help=_DATA_HELP)
+    snapshot.add_argument("--out", required=True, help="folder of this table's snapshots")
+
+    restore = command("restore", restore_snapshot)
+    restore.add_argument("folder", help="folder of a table's snapshots")
+    restore.add_argument("name", help="the snapshot's time as yyyyMMdd_HHmmss")
+    restore.add_argument("--save", required=True, help="new folder for the rows")
+
     stream = command("watch", watch)
     stream.add_argument("job", choices=STREAMS)
     folder_job(stream)

@@ -18,16 +18,19 @@ from medialytics.workspace import materialize, materialize_measured
 DECISION_COLUMNS = ("event_id", "ts", "user_id", "item_id", "watch_count", "download", "reason", "message")
 
 
-def screen_webhooks(webhooks: DataFrame, out: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Parse the messages once, quarantine the bad ones and return the finished plays."""
+def relevant_messages(webhooks: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The parsed messages that are finished plays or faulty. Only the faulty ones keep their payload."""
     bad = F.col("error").isNotNull()
     relevant = parse_webhooks(webhooks).where(bad | playback.is_completed(policy))
-    messages, counted = materialize_measured(
-        relevant.withColumn("payload", F.when(bad, F.col("payload"))), bad=F.count_if(bad)
-    )
+    return relevant.withColumn("payload", F.when(bad, F.col("payload")))
+
+
+def screen_messages(messages: DataFrame, out: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Compute :func:`relevant_messages` once, quarantine the faulty ones and return the finished plays."""
+    messages, counted = materialize_measured(messages, bad=F.count("error"))
     if counted["bad"]:
         quarantine_messages(messages, out)
-    return playback.completed_plays(messages.where(~bad), policy)
+    return playback.completed_plays(messages.where(F.col("error").isNull()), policy)
 
 
 def decide_downloads(
@@ -37,7 +40,8 @@ def decide_downloads(
 
     Replaces ``decisions`` and ``decision_log`` below ``out``, and adds to ``bad_messages``.
     """
-    counted = playback.rolling_watch_count(screen_webhooks(webhooks, out, policy), policy)
+    plays = screen_messages(relevant_messages(webhooks, policy), out, policy)
+    counted = playback.rolling_watch_count(plays, policy)
     titles = decisions.describe_titles(catalog, policy=policy)
     decided = decisions.decide(decisions.enrich_plays(counted, titles, viewers), policy)
     stored = publish(decided.select(*DECISION_COLUMNS, "title", "tracked"), f"{out}/decisions")

@@ -2,7 +2,8 @@
 
 A window partitioned by a key alone sorts all of that key's rows in one task. Here each key is cut
 into hours. The hours are summarised first, and every hour starts from the summary of those before it,
-so a key contributes one row per hour to the only window that sees it whole.
+so a key contributes one row per hour to the only window that sees it whole. What is left for a single
+task is what one key produces in one hour.
 """
 
 from collections.abc import Callable, Sequence

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medialytics import workspace
+from medialytics.sources.store import appending
 from medialytics.sources.tables import empty_table
 
 COMMAND_NAME = "MoviesSearch"
@@ -50,4 +51,4 @@ class Outbox:
             F.col("requests.movie_id").alias("movieIds"),
             "requests",
         )
-        commands.write.mode("append").options(**_JSON_OPTIONS).json(self.path)
+        appending(commands).options(**_JSON_OPTIONS).json(self.path)

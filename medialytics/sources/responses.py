@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from medialytics.functions.logic import first_match, holds, once
 from medialytics.sources.strict_json import is_json
+from medialytics.workspace import materialize
 
 ITEM_RESPONSE = """struct<
     Id: string, Name: string, ProductionYear: int, CommunityRating: double, Genres: array<string>>"""
@@ -90,7 +91,7 @@ def _has_envelope(body: Column) -> Column:
 def _read(
     spark: SparkSession, path: str, schema: str, identified: Callable[[Column], Column], whole_files: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """Good responses as ``body``, with ``exported`` to order the files, and the rejected ones."""
+    """Parse once into good responses as ``body``, with ``exported`` to order the files, and rejected ones."""
     text = F.col("value")
     # Wrapped in an object, a response of any shape can report a value of the wrong type in "unfit".
     wrapped = F.from_json(
@@ -113,6 +114,7 @@ def _read(
         .withColumn("parsed", once(wrapped))
         .withColumn("error", error)
     )
-    good = responses.where(F.col("error").isNull()).select(body, "exported")
-    rejected = responses.where(F.col("error").isNotNull())
-    return good, rejected.select(F.col("exported.file_path").alias("source_file"), text.alias("response"), "error")
+    bad = F.col("error").isNotNull()
+    responses = materialize(responses.select(body, "exported", F.when(bad, text).alias("response"), "error"))
+    rejected = responses.where(bad).select(F.col("exported.file_path").alias("source_file"), "response", "error")
+    return responses.where(~bad).select("body", "exported"), rejected

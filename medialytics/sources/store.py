@@ -4,12 +4,13 @@ Parquet has no MERGE, and overwriting a folder in place loses it if the job dies
 here only ever add files. Each table expects one writer at a time.
 """
 
+import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,6 +71,14 @@ class Revisions:
         return workspace.exists(self.spark, f"{self.root}/{name}/{_COMPLETE}")
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder and ignores what a killed application left half-committed there.
+
+    All writes stage under attempt 0 by default, so the next one would commit those files with its own.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+
+
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """Write a whole result, such as a work list or report, as the newest revision and read it back."""
     spark = rows.sparkSession
@@ -114,12 +123,13 @@ class _Table:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if not self.day_of:
-            rows.write.mode("append").parquet(folder)
+            appending(rows).parquet(folder)
             return
         # Ranges give each task a few whole days, and split a crowded day over as many tasks as it needs.
+        # Days are ordered by hash, so that a long stretch of sparse ones is shared out as well.
         dated = rows.withColumn("day", utc_date(self.day_of))
-        balanced = dated.repartitionByRange(workspace.task_count(self.spark), "day", *self.key)
-        balanced.write.mode("append").partitionBy("day").parquet(folder)
+        balanced = dated.repartitionByRange(workspace.task_count(self.spark), F.xxhash64("day"), *self.key)
+        appending(balanced).partitionBy("day").parquet(folder)
 
 
 class AppendTable(_Table):

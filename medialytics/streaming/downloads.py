@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medialytics.functions.times import shifted
-from medialytics.jobs.downloads import outbox, screen_webhooks
+from medialytics.jobs.downloads import outbox, relevant_messages, screen_messages
 from medialytics.operators import decisions
 from medialytics.operators.joins import lookup, stack
 from medialytics.operators.logs import LATENCY_TARGET_MS
@@ -55,7 +55,7 @@ def start_downloads(
         began = time.monotonic()
         spark = batch.sparkSession
         table = decisions_table(spark, out)
-        counted = _recount(screen_webhooks(batch, out, policy), table, policy.rewatch_window)
+        counted = _recount(screen_messages(batch, out, policy), table, policy.rewatch_window)
         decided = decisions.decide(decisions.enrich_plays(counted, titles, viewers), policy)
         decided = materialize(decided.select(*table.columns, "is_local", "queue_state"))
         # Commands go first: once the decisions are stored, a repeated batch finds nothing new.
@@ -63,7 +63,7 @@ def start_downloads(
         table.upsert(decided)
         _record_timing(timings_table(spark, out), batch_id, int(1000 * (time.monotonic() - began)))
 
-    return start(webhooks, handle_batch, out, settings)
+    return start(relevant_messages(webhooks, policy), handle_batch, out, settings)
 
 
 def decisions_with_requests(spark: SparkSession, out: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from medialytics.cli import main
 from medialytics.plans.index import all_queries
 from medialytics.streaming.monitoring import decision_rates_table
+from tests import odd_tables
 from tests.support import values, webhook, write_files, write_tables, zipped
 
 
@@ -64,12 +65,22 @@ def test_jobs_on_folders_of_raw_files(cli, tmp_path, out):
         "photos/_a.jpg": "x",
         "logs/webhook_server.log": "Received playback event",
         "rules/block/a.txt": "||ads.test^",
+        "responses/items/a.json": '{"Id":\n"a"}',
+        "responses/user_items/none.json": "",
+        "responses/movies/a.json": "[]",
     }
     root = write_files(tmp_path, files)
     assert cli("import-photos", f"{root}/zips", "--out", out, "--dry-run") == ["duplicate_in_batch: 1", "upload: 1"]
     assert cli("index-folder", f"{root}/photos", "--out", out) == ["indexed: 1"]
     assert cli("ingest-logs", f"{root}/logs", "--out", out) == ["received: 1"]
     assert cli("load-blocklists", f"{root}/rules", "--out", out) == ["block/a.txt: 1"]
+    assert cli("load-catalog", f"{root}/responses", "--out", out, "--whole-files") == ["item: 1"]
+
+
+def test_a_snapshot_is_restored_by_its_printed_name(spark, cli, datasets, out):
+    (name,) = cli("snapshot", "viewers", "--data", datasets["odd"], "--out", f"{out}/snapshots")
+    cli("restore", f"{out}/snapshots", name, "--save", f"{out}/restored")
+    assert values(spark.read.parquet(f"{out}/restored"), "user_id") == sorted(odd_tables.USERS)
 
 
 def test_a_stream_of_json_files_is_watched(spark, cli, tmp_path, out):

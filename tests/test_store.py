@@ -34,6 +34,13 @@ def test_append_adds_only_missing_keys_and_lays_them_out_by_utc_day(spark, out):
     assert "PartitionFilters: []" not in executed_plan(one_day)
 
 
+def test_task_output_left_by_a_killed_append_is_not_taken_over(spark, out):
+    rows(spark, k1="a").write.parquet(f"{out}/_temporary/0/task_202501010000_0001_m_000000")
+    table = AppendTable(spark, out, SCHEMA, ["id"])
+    table.append_new(rows(spark, k1="a"))
+    assert values(table.read(), "id") == [1]
+
+
 @pytest.mark.parametrize("day_of", [None, "ts"])
 def test_upserts_and_deletes_apply_in_order(spark, out, day_of):
     table = UpsertTable(spark, out, SCHEMA, ["id"], day_of)
