@@ -130,7 +130,8 @@ def _with_habits(pairs: DataFrame) -> DataFrame:
     )
     watches = sides.withColumns({"at": F.col("first_watched_at"), "watches": F.lit(1)})
     repeats = sides.select("side", "side_id", F.col("repeated_at").alias("at"), F.lit(1).alias("repeats")).dropna()
-    so_far = running(stack([watches, repeats]), ["side", "side_id"], ["at"], {"watches": F.sum, "repeats": F.sum})
+    steps = stack([watches, repeats])
+    so_far = running(steps, ["side", "side_id"], ["at", *PAIR], {"watches": F.sum, "repeats": F.sum})
     rate = (F.coalesce("repeats", F.lit(0)) + _PRIOR_REPEATS) / (F.col("watches") - 1 + _PRIOR_WATCHES)
     habit = F.log(rate * _PRIOR_WATCHES / _PRIOR_REPEATS)
     return (

@@ -46,7 +46,7 @@ def seeders_at_play_time(
 ) -> DataFrame:
     """Each play with its title's latest seeder check at or before it."""
     checks = catalog.select("item_id", F.inline(_usable_checks())).withColumnRenamed("checked_at", "ts")
-    return as_of(plays, checks, ["item_id"], ["ts"], "check").select(
+    return as_of(plays.select("event_id", "ts", "item_id"), checks, ["item_id"], "ts", "check").select(
         "event_id",
         "ts",
         "item_id",

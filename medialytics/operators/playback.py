@@ -35,8 +35,7 @@ def completed_plays(events: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY)
 
 def rolling_watch_count(plays: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """For each play, that user's plays of that title within the rewatch window, both ends included."""
-    counted = trailing_count(plays, PAIR, "ts", policy.rewatch_window, "watch_count")
-    return counted.select("event_id", "ts", *PAIR, "watch_count")
+    return trailing_count(plays.select("event_id", "ts", *PAIR), PAIR, "ts", policy.rewatch_window, "watch_count")
 
 
 def tracked_plays(plays: DataFrame, viewers: DataFrame) -> DataFrame:

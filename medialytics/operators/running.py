@@ -1,84 +1,68 @@
-"""Running values along time, and the trailing counts and as-of joins built on them.
+"""Running values, and the trailing counts and as-of joins built on them.
 
-A window partitioned by a key alone sorts all of that key's rows in one task. Here each key is cut
-into hours. The hours are summarised first, and every hour starts from the summary of those before it,
-so a key contributes one row per hour to the only window that sees it whole. What is left for a single
-task is what one key produces in one hour.
+A window partitioned by a key alone sorts all of that key's rows in one task. Here a range shuffle first
+cuts the rows into slices of equal size, whatever their keys and times. Each slice then starts from a
+summary of the slices before it, so the only window that sees a whole key has one row per slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medialytics.functions.times import HOUR, shifted, slot_number
+from medialytics.functions.times import shifted
+from medialytics.operators.joins import stack
+from medialytics.operators.ranking import Order
+from medialytics.workspace import materialize
 
 
 def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    folds: dict[str, Callable[[str], Column]],
-    backwards: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Order, folds: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
     """Replace each column in ``folds`` by its running ``F.sum``, ``F.max`` or ``F.min`` within the key.
 
-    ``order`` starts with a timestamp column. Rows that are equal in ``order`` see each other.
+    Rows that tie in ``order`` are taken in any order, so that a crowd of them can be cut up too.
     """
-    direction = F.desc if backwards else F.asc
-    slotted = rows.withColumn("_slot", slot_number(order[0], HOUR))
-    earlier_slots = (
-        Window.partitionBy(*keys).orderBy(direction("_slot")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    ranges = rows.repartitionByRange(*keys, *order, F.xxhash64(*rows.columns))
+    # Range limits come from a sample. Storing the slices makes both readers below see the same ones.
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
-        slotted.groupBy(*keys, "_slot")
+        sliced.groupBy(*keys, "_slice")
         .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-        .withColumns({name: fold(name).over(earlier_slots) for name, fold in folds.items()})
+        .withColumns({name: fold(name).over(earlier_slices) for name, fold in folds.items()})
         .dropna(how="all", subset=list(folds))
         .withColumn("_opening", F.lit(True))
     )
-    so_far = Window.partitionBy(*keys, "_slot").orderBy(F.desc("_opening"), *map(direction, order))
-    return (
-        slotted.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
-        .where(F.col("_opening").isNull())
-        .drop("_slot", "_opening")
+    so_far = (
+        Window.partitionBy(*keys, "_slice")
+        .orderBy(F.desc("_opening"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    folded = stack([sliced, openings]).withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
+    return folded.where(F.col("_opening").isNull()).select(*rows.columns)
 
 
 def trailing_count(rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, name: str) -> DataFrame:
     """Add ``name``: how many rows of the same key lie from ``span`` before the row's time through it.
 
-    Each row adds one at its own time and takes it back just after ``span``, which turns a sliding
-    frame into a running sum that costs the same however many rows the frame holds.
+    Each row adds one at its own time, takes it back just after ``span``, and reads the sum once all
+    changes at its time are in. That costs the same however many rows lie within a span.
     """
-    expiry = shifted(time, span + timedelta(microseconds=1))
-    steps = F.array(
-        F.struct(F.col(time).alias("_at"), F.lit(1).alias("_step")),
-        F.struct(expiry.alias("_at"), F.lit(-1).alias("_step")),
-    )
-    stepped = rows.select("*", F.inline(steps)).withColumn(name, F.col("_step").cast("bigint"))
-    counted = running(stepped, keys, ["_at"], {name: F.sum})
-    return counted.where(F.col("_step") == 1).drop("_at", "_step")
+    own, expiry = F.col(time), shifted(time, span + timedelta(microseconds=1))
+    steps = [F.struct(at.alias("_at"), F.lit(change).alias(name)) for at, change in ((own, 1), (expiry, -1), (own, 0))]
+    stepped = rows.select("*", F.inline(F.array(*steps))).withColumn("_reads", F.col(name) == 0)
+    return running(stepped, keys, ["_at", "_reads"], {name: F.sum}).where("_reads").drop("_at", "_reads")
 
 
-def as_of(
-    rows: DataFrame,
-    marks: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    following: bool = False,
-) -> DataFrame:
-    """Add the struct ``name``: the last mark of the same key at or before each row, or null.
+def as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+    """Add the struct ``name``: the last mark of the same key at or before each row's time, or null.
 
-    Both sides have the ``order`` columns, and the struct holds all the mark's columns but the keys.
-    Of marks at the same position the greatest wins. With ``following`` it is the first and least
-    mark at or after the row.
+    The struct holds the mark's time and its other columns but the keys. Of simultaneous marks the
+    greatest wins.
     """
-    values = [column for column in marks.columns if column not in (*keys, *order)]
-    packed = marks.select(*keys, *order, F.struct(*order, *values).alias(name), F.lit(True).alias("_mark"))
-    merged = rows.unionByName(packed, allowMissingColumns=True)
-    filled = running(merged, keys, order, {name: F.min if following else F.max}, backwards=following)
-    return filled.where(F.col("_mark").isNull()).drop("_mark")
+    values = [column for column in marks.columns if column not in (*keys, time)]
+    packed = marks.select(*keys, time, F.struct(time, *values).alias(name), F.lit(False).alias("_reads"))
+    merged = stack([rows.withColumn("_reads", F.lit(True)), packed])
+    return running(merged, keys, [time, "_reads"], {name: F.max}).where("_reads").drop("_reads")

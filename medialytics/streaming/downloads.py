@@ -84,7 +84,7 @@ def _recount(plays: DataFrame, table: UpsertTable, window: timedelta) -> DataFra
         .groupBy("event_id", "ts", *PAIR)
         .agg(F.max("watch_count").alias("stored_count"))
     )
-    counted = trailing_count(materialize(known), PAIR, "ts", window, "watch_count")
+    counted = trailing_count(known, PAIR, "ts", window, "watch_count")
     return counted.where((F.col("ts") >= first) & ~F.col("watch_count").eqNullSafe(F.col("stored_count")))
 
 

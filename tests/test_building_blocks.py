@@ -14,7 +14,13 @@ from medialytics.session import session_settings
 from tests.support import at, components, executed_plan, frame, records, values
 
 TIMED = "id int, key string, ts timestamp"
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Keep small shuffles spread over all partitions, as large ones would be."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 def timed_rows(count: int, seed: int) -> list[dict]:
@@ -31,7 +37,7 @@ def timed_rows(count: int, seed: int) -> list[dict]:
 
 
 @pytest.mark.parametrize("span", [timedelta(), timedelta(minutes=20), timedelta(hours=3)])
-def test_trailing_count_includes_both_ends_and_ties(spark, span):
+def test_trailing_count_includes_both_ends_and_ties(spark, many_slices, span):
     rows = timed_rows(400, seed=1)
     counted = trailing_count(frame(spark, TIMED, rows), ["key"], "ts", span, "n")
     expected = [
@@ -41,27 +47,29 @@ def test_trailing_count_includes_both_ends_and_ties(spark, span):
     assert values(counted, "id", "n") == expected
 
 
-@pytest.mark.parametrize("following", [False, True])
-def test_as_of_finds_the_nearest_mark_across_empty_hours(spark, following):
+def test_simultaneous_rows_of_one_key_are_counted_by_many_tasks(spark, many_slices):
+    crowd = spark.range(20_000).withColumns({"key": F.lit("hot"), "ts": F.lit(at("2025-01-01"))})
+    counted = trailing_count(crowd, ["key"], "ts", timedelta(days=1), "n")
+    shares = values(counted.groupBy(F.spark_partition_id(), "n").count(), "n", "count")
+    assert {n for n, _ in shares} == {sum(count for _, count in shares)} == {20_000}
+    assert len(shares) > 1
+
+
+def test_as_of_finds_the_last_mark_across_slices(spark, many_slices):
     rows, marks = timed_rows(300, seed=2), timed_rows(25, seed=3)
-    joined = as_of(frame(spark, TIMED, rows), frame(spark, TIMED, marks), ["key"], ["ts"], "mark", following)
+    joined = as_of(frame(spark, TIMED, rows), frame(spark, TIMED, marks), ["key"], "ts", "mark")
 
-    def nearest(row: dict) -> int | None:
-        own = sorted((mark["ts"], mark["id"]) for mark in marks if mark["key"] == row["key"])
-        reachable = [id for ts, id in own if ts >= row["ts"]] if following else [
-            id for ts, id in own[::-1] if ts <= row["ts"]
-        ]
-        return reachable[0] if reachable else None
+    def last_mark(row: dict) -> int | None:
+        earlier = [(mark["ts"], mark["id"]) for mark in marks if mark["key"] == row["key"] and mark["ts"] <= row["ts"]]
+        return max(earlier)[1] if earlier else None
 
-    assert values(joined.withColumn("found", F.col("mark.id")), "id", "found") == [
-        (row["id"], nearest(row)) for row in rows
-    ]
+    found = values(joined.withColumn("found", F.col("mark.id")), "id", "found")
+    assert found == [(row["id"], last_mark(row)) for row in rows]
 
 
-def test_row_numbers_continue_across_slices(spark):
+def test_row_numbers_continue_across_slices(spark, many_slices):
     rows = timed_rows(500, seed=4)
-    with session_settings(spark, NO_COALESCING):
-        numbered = records(number_rows(frame(spark, TIMED, rows), ["key"], [F.desc("ts"), "id"], "n"))
+    numbered = records(number_rows(frame(spark, TIMED, rows), ["key"], [F.desc("ts"), "id"], "n"))
     for key in ("hot", "cold", None):
         ordered = sorted(
             (row for row in numbered if row["key"] == key), key=lambda row: (-row["ts"].timestamp(), row["id"])
@@ -101,12 +109,11 @@ def test_lookup_matches_null_with_null(spark):
     assert values(lookup(rows, table, ["key"]), "key", "found") == [(None, 2), ("", None), ("a", 1)]
 
 
-def test_components_of_a_long_path_a_hub_and_noise_spread_over_partitions(spark):
+def test_components_of_a_long_path_a_hub_and_noise_spread_over_partitions(spark, many_slices):
     draw = random.Random(5)
     path = draw.sample(range(300), 300)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(400, 700)), (2000, 2000)]
     edges += [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(200)]
     scattered = spark.createDataFrame(edges * 2, "left long, right long").repartition(8)
-    with session_settings(spark, NO_COALESCING):
-        found = values(graph.connected_components(scattered), "node", "root")
+    found = values(graph.connected_components(scattered), "node", "root")
     assert found == sorted((node, root) for node, root in components(edges).items() if node != root)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from medialytics.plans.index import all_queries
 from medialytics.session import session_settings
@@ -13,13 +14,21 @@ LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMeta
 
 
 @pytest.fixture
-def plan_of(spark, datasets):
-    """A query's plan as it would be if no table were small enough to broadcast."""
+def plan_of(spark, datasets, monkeypatch):
+    """The plans of a query and its intermediate tables, as if no table were small enough to broadcast."""
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(executed_plan(writer._df))
+        write(writer, path)
 
     def plan(name: str) -> str:
         with session_settings(spark, LARGE_TABLES):
-            return executed_plan(QUERIES[name](spark, datasets["sf0.001"]))
+            plans.append(executed_plan(QUERIES[name](spark, datasets["sf0.001"])))
+        return "\n".join(plans)
 
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return plan
 
 
@@ -39,10 +48,10 @@ def test_webhooks_are_read_and_parsed_once_for_a_decision(plan_of):
     assert len(scans(plan, "playback_webhooks")) == plan.count("parseJson") == 1
 
 
-def test_a_window_over_all_plays_is_cut_by_time(plan_of):
+def test_the_window_over_all_plays_is_cut_into_slices(plan_of):
     windows = re.findall(r"Window \[.*", plan_of("rolling_watch_count"))
-    over_plays, over_hourly_totals = (re.search(r"\], \[(user_id.*?)\], \[", window)[1] for window in windows)
-    assert "_slot" in over_plays and "_slot" not in over_hourly_totals
+    over_plays, over_slice_totals = (re.search(r"\], \[(user_id.*?)\], \[", window)[1] for window in windows)
+    assert "_slice" in over_plays and "_slice" not in over_slice_totals
 
 
 @pytest.mark.parametrize(
