@@ -13,7 +13,7 @@ from medialytics.sources.outbox import Outbox
 from medialytics.sources.store import UpsertTable, publish
 from medialytics.sources.tables import SCHEMAS
 from medialytics.sources.webhooks import parse_webhooks
-from medialytics.workspace import materialize, materialize_measured
+from medialytics.workspace import materialize
 
 DECISION_COLUMNS = ("event_id", "ts", "user_id", "item_id", "watch_count", "download", "reason", "message")
 
@@ -25,14 +25,6 @@ def relevant_messages(webhooks: DataFrame, policy: DownloadPolicy = DEFAULT_POLI
     return relevant.withColumn("payload", F.when(bad, F.col("payload")))
 
 
-def screen_messages(messages: DataFrame, out: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Compute :func:`relevant_messages` once, quarantine the faulty ones and return the finished plays."""
-    messages, counted = materialize_measured(messages, bad=F.count("error"))
-    if counted["bad"]:
-        quarantine_messages(messages, out)
-    return playback.completed_plays(messages.where(F.col("error").isNull()), policy)
-
-
 def decide_downloads(
     webhooks: DataFrame, catalog: DataFrame, viewers: DataFrame, out: str, policy: DownloadPolicy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -40,7 +32,9 @@ def decide_downloads(
 
     Replaces ``decisions`` and ``decision_log`` below ``out``, and adds to ``bad_messages``.
     """
-    plays = screen_messages(relevant_messages(webhooks, policy), out, policy)
+    messages = materialize(relevant_messages(webhooks, policy))
+    quarantine_messages(messages, out)
+    plays = playback.completed_plays(messages.where(F.col("error").isNull()), policy)
     counted = playback.rolling_watch_count(plays, policy)
     titles = decisions.describe_titles(catalog, policy=policy)
     decided = decisions.decide(decisions.enrich_plays(counted, titles, viewers), policy)

@@ -93,6 +93,11 @@ def is_chosen() -> Column:
     return F.col("download") & F.col("tracked")
 
 
+def is_requestable() -> Column:
+    """Whether a title has a managed movie that is neither local nor queued."""
+    return F.col("movie_id").isNotNull() & ~F.col("is_local") & ~is_queued()
+
+
 def chosen_titles(decisions: DataFrame) -> DataFrame:
     """The earliest decision that asks for each title."""
     chosen = decisions.where(is_chosen()).select("item_id", "event_id", "ts", "reason")
@@ -100,9 +105,8 @@ def chosen_titles(decisions: DataFrame) -> DataFrame:
 
 
 def pending_downloads(chosen: DataFrame) -> DataFrame:
-    """From chosen decisions with their movie's facts, the earliest per movie that is neither local nor queued."""
-    wanted = chosen.where(F.col("movie_id").isNotNull() & ~F.col("is_local") & ~is_queued())
-    earliest = first_per_key(wanted, ["movie_id"], ["ts", "event_id"])
+    """From chosen decisions with their movie's facts, the earliest for each movie that can be requested."""
+    earliest = first_per_key(chosen.where(is_requestable()), ["movie_id"], ["ts", "event_id"])
     return earliest.select("movie_id", "event_id", F.col("ts").alias("requested_at"), "reason")
 
 

@@ -191,6 +191,13 @@ class UpsertTable(_Table):
             rows = rows.unionByName(changes)
         return rows.where(F.col("_deleted").isNull()).select(*self.columns)
 
+    def read_all_versions(self, where: Column | None = None) -> DataFrame:
+        """The rows along with versions since replaced or dropped; a plain scan, unlike :meth:`read`."""
+        folders = self.revisions.current()
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self._scan(folders, self.schema, where).select(*self.columns)
+
     def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, label: str = _CHANGES) -> None:
         """Drop the stored rows in ``deletes``, then store ``rows`` by key, as one atomic step."""
         rows = rows.select(*self.columns)

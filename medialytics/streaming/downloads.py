@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from medialytics.functions.times import shifted
-from medialytics.jobs.downloads import outbox, relevant_messages, screen_messages
+from medialytics.functions.times import micros
+from medialytics.jobs.downloads import outbox, relevant_messages
+from medialytics.jobs.playback import quarantine_messages
 from medialytics.operators import decisions
 from medialytics.operators.joins import lookup, stack
 from medialytics.operators.logs import LATENCY_TARGET_MS
@@ -21,7 +22,7 @@ from medialytics.operators.running import trailing_count
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.store import UpsertTable
 from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings, start
-from medialytics.workspace import materialize
+from medialytics.workspace import materialize_measured
 
 
 def decisions_table(spark: SparkSession, out: str) -> UpsertTable:
@@ -51,17 +52,29 @@ def start_downloads(
     ``titles`` is ``describe_titles`` with a library. Every batch reads it, so it is best materialized.
     """
 
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        began = time.monotonic()
-        spark = batch.sparkSession
-        table = decisions_table(spark, out)
-        counted = _recount(screen_messages(batch, out, policy), table, policy.rewatch_window)
+    def decide_plays(plays: DataFrame, first: int, last: int) -> None:
+        table = decisions_table(plays.sparkSession, out)
+        counted = _recount(plays, first, last, table, policy.rewatch_window)
         decided = decisions.decide(decisions.enrich_plays(counted, titles, viewers), policy)
-        decided = materialize(decided.select(*table.columns, "is_local", "queue_state"))
+        decided, measured = materialize_measured(
+            decided.select(*table.columns, "is_local", "queue_state"),
+            wanted=F.count_if(decisions.is_chosen() & decisions.is_requestable()),
+        )
         # Commands go first: once the decisions are stored, a repeated batch finds nothing new.
-        outbox(spark, out).issue(decisions.pending_downloads(decided.where(decisions.is_chosen())))
+        if measured["wanted"]:
+            outbox(plays.sparkSession, out).issue(decisions.pending_downloads(decided.where(decisions.is_chosen())))
         table.upsert(decided)
-        _record_timing(timings_table(spark, out), batch_id, int(1000 * (time.monotonic() - began)))
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        began = time.monotonic()
+        is_play = F.col("error").isNull()
+        played = F.when(is_play, F.unix_micros("ts"))
+        messages, measured = materialize_measured(batch, bad=F.count("error"), first=F.min(played), last=F.max(played))
+        if measured["bad"]:
+            quarantine_messages(messages, out)
+        if measured["first"] is not None:
+            decide_plays(messages.where(is_play), measured["first"], measured["last"])
+        _record_timing(timings_table(batch.sparkSession, out), batch_id, int(1000 * (time.monotonic() - began)))
 
     return start(relevant_messages(webhooks, policy), handle_batch, out, settings)
 
@@ -74,18 +87,23 @@ def decisions_with_requests(spark: SparkSession, out: str) -> DataFrame:
     return decided.withColumn("requested_movie_id", movie_id).drop("tracked", "movie_id", "requested")
 
 
-def _recount(plays: DataFrame, table: UpsertTable, window: timedelta) -> DataFrame:
-    """The new plays with their watch counts, and the stored plays whose counts they raise."""
-    span = plays.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
-    nearby = table.read(F.col("ts").between(shifted(first, -window), shifted(last, window)))
+def _recount(plays: DataFrame, first: int, last: int, table: UpsertTable, window: timedelta) -> DataFrame:
+    """The new plays with their watch counts, and the stored plays whose counts they raise.
+
+    ``first`` and ``last`` are the times of the earliest and latest new play, in microseconds.
+    """
+    earliest, start, latest = (
+        F.timestamp_micros(F.lit(moment)) for moment in (first - micros(window), first, last + micros(window))
+    )
+    nearby = table.read_all_versions(F.col("ts").between(earliest, latest))
+    # Counts only rise, so the greatest is the current one. Grouping also drops redeliveries.
     known = (
         stack([plays, lookup(nearby, plays.select(*PAIR).distinct(), PAIR, "left_semi")])
         .groupBy("event_id", "ts", *PAIR)
         .agg(F.max("watch_count").alias("stored_count"))
     )
     counted = trailing_count(known, PAIR, "ts", window, "watch_count")
-    return counted.where((F.col("ts") >= first) & ~F.col("watch_count").eqNullSafe(F.col("stored_count")))
+    return counted.where((F.col("ts") >= start) & ~F.col("watch_count").eqNullSafe(F.col("stored_count")))
 
 
 def _record_timing(timings: UpsertTable, batch_id: int, elapsed_ms: int) -> None:

@@ -118,5 +118,6 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """The Hadoop file system and path objects for ``path``, with the session's credentials."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
