@@ -154,10 +154,12 @@ def watch(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.job} needs --data for the tables that do not stream")
     spark = build_session(options.master)
     table, start = STREAMS[options.job]
+    if "policy" in inspect.signature(start).parameters:
+        start = partial(start, policy=_policy(options))
     if options.job == "downloads":
         catalog, viewers, library = read_tables(spark, options.data, "catalog_titles", "viewers", "library_movies")
         titles = materialize(describe_titles(catalog, library, _policy(options)))
-        start = partial(start, titles=titles, viewers=viewers, policy=_policy(options))
+        start = partial(start, titles=titles, viewers=viewers)
     elif options.job == "dns-rates":
         start = partial(start, rules=dns.compile_rules(read_table(spark, options.data, "network_rules")))
     arrivals = read_arrivals(spark, options.folder, table, options.format)

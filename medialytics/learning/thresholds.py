@@ -65,10 +65,16 @@ def tune_thresholds(
     prompted: DataFrame,
     viewers: DataFrame,
     as_of: datetime,
+    last_tuned: datetime | None = None,
     tuning: Tuning = DEFAULT_TUNING,
     policy: DownloadPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """One row per tracked user: the evidence, the threshold in force and the one to use from now on."""
+    """One row per tracked user: the evidence, the threshold in force and the one to use from now on.
+
+    Downloads from before ``last_tuned`` were made under older thresholds, and do not move them again.
+    """
+    if last_tuned:
+        prompted = prompted.where(F.col("imported_at") > F.lit(last_tuned))
     used = F.col("used")
     evidence = (
         prompted.where(used | (F.col("imported_at") <= shifted(F.lit(as_of), -tuning.grace)))

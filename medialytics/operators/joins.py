@@ -20,6 +20,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], block_rows: int = 256) -> DataFrame:
+    """An inner join for keys that may have many rows on both sides.
+
+    Such a key can be small to shuffle and still huge to join, which adaptive execution does not see. So
+    its rows in ``table`` are salted into blocks, and its ``rows`` are copied to each block. A task's
+    output then stays in proportion to its input.
+    """
+    sizes = table.groupBy(*on).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    salted = lookup(table, sizes, on).withColumn("_block", F.pmod(F.xxhash64(*table.columns), "_blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    copied = lookup(rows, sizes, on, "inner").withColumn("_block", every_block)
+    return lookup(copied.drop("_blocks"), salted.drop("_blocks"), [*on, "_block"], "inner").drop("_block")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts by column name; a column that a part lacks is null there."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

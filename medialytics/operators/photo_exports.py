@@ -29,7 +29,7 @@ def readable_members(entries: DataFrame) -> DataFrame:
 
 def damaged_entries(entries: DataFrame) -> DataFrame:
     """The archives and members that could not be read, with the reason."""
-    return entries.where(F.col("damage").isNotNull()).select(*ARCHIVE_COLUMNS, "member_path", "damage")
+    return entries.where(F.col("damage").isNotNull()).select(*ARCHIVE_COLUMNS, "member_path", "damage").distinct()
 
 
 def media_members(members: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from medialytics.functions.logic import once
 from medialytics.functions.text import folded
 from medialytics.functions.times import utc_date
+from medialytics.operators.joins import fan_out
 from medialytics.operators.ranking import top_per_key
 
 # The ways in which a user can come to see an asset, the most direct first.
@@ -112,7 +113,7 @@ def visible_assets(assets: DataFrame, viewers: DataFrame) -> DataFrame:
         "asset_id", "route", F.explode(F.array_distinct("subjects")).alias("subject")
     )
     return (
-        offers.join(grants, ["route", "subject"])
+        fan_out(offers, grants.dropna(), ["route", "subject"])
         .groupBy("user_id", "asset_id")
         .agg(F.get(routes, F.min("route")).alias("via"))
     )

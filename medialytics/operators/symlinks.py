@@ -34,7 +34,8 @@ def broken_symlinks(listing: DataFrame, mount: CloudMount = DEFAULT_MOUNT) -> Da
     """Links whose target is gone, with a new target where the mount's change of layout explains it."""
     existing = existing_paths(listing, mount).select("target")
     broken = lookup(link_targets(listing), existing, ["target"], "left_anti")
-    repairs = existing.select(F.col("target").alias("moved"), F.col("target").alias("proposed_target"))
+    mounted = existing.where(F.col("target").startswith(mount.mount_point))
+    repairs = mounted.select(F.col("target").alias("moved"), F.col("target").alias("proposed_target"))
     return lookup(broken.withColumn("moved", mount.moved_path(F.col("target"))), repairs, ["moved"]).drop("moved")
 
 

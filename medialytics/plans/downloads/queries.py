@@ -147,13 +147,14 @@ def tune_watch_thresholds(
     data_dir: str,
     out: str | None = None,
     as_of: datetime = AS_OF,
+    last_tuned: datetime | None = None,
     policy: DownloadPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Raise the rewatch threshold of users whose downloads lie unused, and lower it for those who use them."""
     catalog, library, viewers = read_tables(spark, data_dir, "catalog_titles", "library_movies", "viewers")
     completed = completed_history(spark, data_dir, policy)
     prompted = thresholds.prompted_downloads(completed, catalog, library, as_of, policy)
-    tuned = thresholds.tune_thresholds(prompted, viewers, as_of, policy=policy)
+    tuned = thresholds.tune_thresholds(prompted, viewers, as_of, last_tuned, policy=policy)
     return publish(tuned, f"{out or new_folder(spark, 'thresholds')}/watch_thresholds")
 
 

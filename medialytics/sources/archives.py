@@ -1,8 +1,8 @@
 """Zipped photo exports, opened inside the tasks.
 
 An archives DataFrame has ``archive_id``, ``owner_id``, ``export_account`` and ``archive_name``, and
-either ``zip_bytes`` or the columns that :func:`list_archives` gives. Members are streamed, and only
-their descriptions are shuffled.
+either ``zip_bytes`` or the columns that :func:`list_archives` gives. Members are streamed. Large exports
+belong in files, because then only paths and descriptions are ever shuffled.
 """
 
 import errno
@@ -64,8 +64,8 @@ def list_archives(spark: SparkSession, folder: str, split_bytes: int = 256 << 20
 def scan_entries(archives: DataFrame, hook: FileHook | None = None) -> DataFrame:
     """One row per member, with its checksum and, for sidecars, its ``content``.
 
-    A member that cannot be extracted has the reason in ``damage``. So has the single row, without a
-    member, of an archive that cannot be opened. A ``hook`` is run on every readable media member.
+    A member that cannot be extracted has the reason in ``damage``. So has a row without a member for
+    each split of an archive that cannot be opened. A ``hook`` is run on every readable media member.
     """
     schema = f"{ENTRY_SCHEMA}, {hook.result_columns}" if hook else ENTRY_SCHEMA
     return map_records(archives, partial(_scan, run_hook=hook.guarded() if hook else None), schema)
@@ -100,9 +100,7 @@ def _scan(archives: Iterator[dict], run_hook: Callable | None) -> Iterator[dict]
                     if start <= offset < end and not entry.is_dir():
                         yield origin | {"entry_no": entry_no} | _describe(archive, opened, entry, run_hook)
         except Exception as failure:
-            damage = _damage(archive, failure)
-            if start == 0:
-                yield origin | {"damage": damage}
+            yield origin | {"damage": _damage(archive, failure)}
 
 
 def _describe(archive: dict, opened: zipfile.ZipFile, entry: zipfile.ZipInfo, run_hook: Callable | None) -> dict:
@@ -111,7 +109,7 @@ def _describe(archive: dict, opened: zipfile.ZipFile, entry: zipfile.ZipInfo, ru
     try:
         content = opened.read(entry) if kind == "sidecar" else None
         with opened.open(entry) if content is None else io.BytesIO(content) as file:
-            member |= sha256(file) | {"size_bytes": file.seek(0, io.SEEK_END), "content": content}
+            member |= sha256(file) | {"size_bytes": entry.file_size, "content": content}
     except Exception as failure:
         return member | {"damage": _damage(archive, failure, entry)}
     if run_hook and kind == "media":

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from medialytics import workspace
 from medialytics.functions.paths import after_prefix
-from medialytics.operators.hooks import FileHook, map_records
+from medialytics.operators.hooks import READ_BYTES, FileHook, map_records
 from medialytics.operators.joins import stack
 
 _ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes bigint, modified_micros bigint"
@@ -71,7 +71,10 @@ def open_file(path: str) -> BinaryIO:
 
 def sha256(file: BinaryIO) -> dict:
     """The ``checksum`` of a file of any size."""
-    return {"checksum": hashlib.file_digest(file, "sha256").hexdigest()}
+    digest = hashlib.sha256()
+    while block := file.read(READ_BYTES):
+        digest.update(block)
+    return {"checksum": digest.hexdigest()}
 
 
 CHECKSUM = FileHook(sha256, "checksum string")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medialytics.operators import graph
-from medialytics.operators.joins import lookup
+from medialytics.operators.joins import fan_out, lookup
 from medialytics.operators.ranking import number_rows, top_per_key
 from medialytics.operators.running import as_of, trailing_count
 from medialytics.session import session_settings
@@ -109,6 +109,13 @@ def test_lookup_matches_null_with_null(spark):
     assert values(lookup(rows, table, ["key"]), "key", "found") == [(None, 2), ("", None), ("a", 1)]
 
 
+def test_fan_out_pairs_every_row_of_a_crowded_key_exactly_once(spark):
+    rows, table = timed_rows(30, seed=6), timed_rows(40, seed=7)
+    others = frame(spark, TIMED, table).select("key", F.col("id").alias("other"))
+    pairs = values(fan_out(frame(spark, TIMED, rows), others, ["key"], block_rows=3), "id", "other")
+    assert pairs == [(row["id"], other["id"]) for row in rows for other in table if row["key"] == other["key"]]
+
+
 def test_components_of_a_long_path_a_hub_and_noise_spread_over_partitions(spark, many_slices):
     draw = random.Random(5)
     path = draw.sample(range(300), 300)

@@ -125,3 +125,4 @@ def test_thresholds_move_one_step_towards_how_downloads_were_used(spark, tmp_pat
     updated = thresholds.apply_thresholds(read_table(spark, data, "viewers"), tune_watch_thresholds(spark, data))
     expected = {"wasteful": 3, "at the top": 5, "keen": 1, "mixed": 2, "one miss": 2, "latecomer": 2, "guest": None}
     assert dict(values(updated, "user_id", "watch_threshold")) == expected
+    assert set(values(tune_watch_thresholds(spark, data, last_tuned=at("2025-08-01")), "action")) == {"keep"}
