@@ -21,7 +21,7 @@ DECISION_COLUMNS = ("event_id", "ts", "user_id", "item_id", "watch_count", "down
 def relevant_messages(webhooks: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """The parsed messages that are finished plays or faulty. Only the faulty ones keep their payload."""
     bad = F.col("error").isNotNull()
-    relevant = parse_webhooks(webhooks).where(bad | playback.is_completed(policy))
+    relevant = parse_webhooks(webhooks, details=()).where(bad | playback.is_completed(policy))
     return relevant.withColumn("payload", F.when(bad, F.col("payload")))
 
 

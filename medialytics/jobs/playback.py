@@ -30,12 +30,14 @@ def events_table(spark: SparkSession, out: str) -> AppendTable:
 
 def bad_messages_table(spark: SparkSession, out: str) -> AppendTable:
     """Messages that failed validation, with the error and the raw payload."""
-    return AppendTable(spark, f"{out}/bad_messages", f"{EVENT_SCHEMA}, error string, payload string", ["event_id"])
+    schema = "event_id bigint, ts timestamp, error string, payload string"
+    return AppendTable(spark, f"{out}/bad_messages", schema, ["event_id"])
 
 
 def quarantine_messages(parsed: DataFrame, out: str) -> None:
     """Set aside the faulty rows of parsed webhooks, once each."""
-    bad_messages_table(parsed.sparkSession, out).append_new(parsed.where(F.col("error").isNotNull()).distinct())
+    table = bad_messages_table(parsed.sparkSession, out)
+    table.append_new(parsed.where(F.col("error").isNotNull()).select(*table.columns).distinct())
 
 
 def ingest_webhooks(webhooks: DataFrame, out: str) -> DataFrame:
@@ -46,7 +48,8 @@ def ingest_webhooks(webhooks: DataFrame, out: str) -> DataFrame:
     with cached(parsed.distinct()) as messages:
         events_table(spark, out).append_new(messages.where(valid))
         quarantine_messages(messages, out)
-    return stack([events_table(spark, out).read(), bad_messages_table(spark, out).read().drop("payload")])
+    quarantined = parse_webhooks(bad_messages_table(spark, out).read())
+    return stack([events_table(spark, out).read(), quarantined.drop("payload")])
 
 
 def history_table(spark: SparkSession, out: str) -> UpsertTable:
@@ -67,7 +70,7 @@ def sync_history(lookups: DataFrame, out: str) -> None:
     if table.exists():
         version = F.struct("fetched_at", "lookup_id")
         plays = materialize(plays)
-        stored = table.read(table.days_of(plays)).select(*table.key, version.alias("stored"))
+        stored = table.read(table.touched_by(plays)).select(*table.key, version.alias("stored"))
         plays = materialize(
             plays.join(stored, list(table.key), "left").where(F.col("stored").isNull() | (version > F.col("stored")))
         )

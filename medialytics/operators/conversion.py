@@ -45,7 +45,7 @@ def failed_check(size_range_pct: tuple[int, int] = SIZE_RANGE_PCT) -> Column:
     return first_match({name: ~holds(check) for name, check in checks.items()})
 
 
-def judge_attempts(attempts: DataFrame) -> DataFrame:
+def verify_attempts(attempts: DataFrame) -> DataFrame:
     """Each attempt's plan and failed check, and whether it makes the original safe to delete."""
     remux = F.col("plan") == "remux"
     return (
@@ -59,7 +59,7 @@ def file_outcomes(attempts: DataFrame) -> DataFrame:
     """One row per file, judged by its latest attempt."""
     verdict = ("plan", "failed_check", "delete_original")
     files = (
-        judge_attempts(attempts)
+        verify_attempts(attempts)
         .groupBy("file_path")
         .agg(
             F.max(F.struct("attempted_at", "conversion_id", *verdict)).alias("latest"),

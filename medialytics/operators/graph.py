@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from medialytics.operators.joins import lookup
 from medialytics.workspace import materialize
 
-_EDGES_PER_CONTRACTION = 1_000_000
+_EDGES_PER_COLLAPSE = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is not itself a root.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a logarithmic
-    number of passes and only ever aggregate a node's neighbours. After each pass, tasks contract the
+    number of passes and only ever aggregate a node's neighbours. After each pass, tasks collapse the
     edges they hold anyway, so components that lie within a partition are finished at once.
     """
-    stars = materialize(_contract(edges.select(F.col("left").alias("node"), F.col("right").alias("root"))))
+    stars = materialize(_collapse(edges.select(F.col("left").alias("node"), F.col("right").alias("root"))))
     while not _is_star_forest(stars):
-        stars = materialize(_contract(_small_star(materialize(_large_star(stars)))))
+        stars = materialize(_collapse(_small_star(materialize(_large_star(stars)))))
     return stars
 
 
@@ -39,7 +39,7 @@ def component_labels(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return labels
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame) -> DataFrame:
     """Replace each bounded run of edges by stars that connect the same nodes."""
 
     def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -49,17 +49,17 @@ def _contract(edges: DataFrame) -> DataFrame:
         leaves = np.flatnonzero(roots != np.arange(len(nodes)))
         return pa.RecordBatch.from_pydict({"node": nodes[leaves], "root": nodes[roots[leaves]]}, table.schema)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= _EDGES_PER_CONTRACTION:
+            if sum(map(len, held)) >= _EDGES_PER_COLLAPSE:
                 yield stars(held)
                 held = []
         if held:
             yield stars(held)
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(collapse, edges.schema)
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

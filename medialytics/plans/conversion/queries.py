@@ -18,8 +18,8 @@ def convert_on_import(spark: SparkSession, data_dir: str, out: str | None = None
 
 def verify_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single attempt with its plan and first failed check, to trace why an original was kept."""
-    judged = conversion.judge_attempts(_attempts(spark, data_dir))
-    return judged.select("conversion_id", "attempted_at", "file_path", "plan", "failed_check", "delete_original")
+    verified = conversion.verify_attempts(_attempts(spark, data_dir))
+    return verified.select("conversion_id", "attempted_at", "file_path", "plan", "failed_check", "delete_original")
 
 
 def stream_conversion_imports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

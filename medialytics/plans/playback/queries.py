@@ -58,12 +58,14 @@ def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_client_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each event came from the home network, the private mesh network or elsewhere."""
-    return playback.classify_networks(valid_deliveries(read_table(spark, data_dir, "playback_webhooks")))
+    webhooks = read_table(spark, data_dir, "playback_webhooks")
+    return playback.classify_networks(valid_deliveries(webhooks, details=["client_ip"]))
 
 
 def user_watch_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how each user watches: by weekday, hour, client and play method."""
-    return playback.watch_patterns(valid_deliveries(read_table(spark, data_dir, "playback_webhooks"), STOP))
+    webhooks = read_table(spark, data_dir, "playback_webhooks")
+    return playback.watch_patterns(valid_deliveries(webhooks, STOP, details=["client", "play_method"]))
 
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:

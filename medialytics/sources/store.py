@@ -106,10 +106,11 @@ class _Table:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def days_of(self, rows: DataFrame) -> Column:
-        """A filter for ``read`` that skips the day folders which ``rows`` do not touch."""
+    def touched_by(self, rows: DataFrame) -> Column:
+        """A filter for ``read`` that skips the days, or else the range of keys, that ``rows`` do not touch."""
         if not self.day_of:
-            return F.lit(True)
+            leading = F.col(self.key[0])
+            return leading.between(*rows.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
         days = rows.select(utc_date(self.day_of).alias("day")).distinct().collect()
         return F.col("day").isin([row.day for row in days])
 
@@ -125,10 +126,12 @@ class _Table:
         if not self.day_of:
             appending(rows).parquet(folder)
             return
+        # On a cluster, adaptive execution sizes the files. Locally, making the folders is worth every core.
+        tasks = [workspace.task_count(self.spark)] if workspace.is_local(self.spark) else []
         # Ranges give each task a few whole days, and split a crowded day over as many tasks as it needs.
         # Days are ordered by hash, so that a long stretch of sparse ones is shared out as well.
         dated = rows.withColumn("day", utc_date(self.day_of))
-        balanced = dated.repartitionByRange(workspace.task_count(self.spark), F.xxhash64("day"), *self.key)
+        balanced = dated.repartitionByRange(*tasks, F.xxhash64("day"), *self.key)
         appending(balanced).partitionBy("day").parquet(folder)
 
 
@@ -160,7 +163,7 @@ class AppendTable(_Table):
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so a rerun only completes what is missing."""
         if workspace.exists(self.spark, self.path):
-            rows = lookup(rows, self.read(self.days_of(rows)).select(*self.key), self.key, "left_anti")
+            rows = lookup(rows, self.read(self.touched_by(rows)).select(*self.key), self.key, "left_anti")
         self.append(rows)
 
 

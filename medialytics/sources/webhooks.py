@@ -1,5 +1,7 @@
 """Playback webhooks: from delivered JSON messages to typed events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,14 @@ PAYLOAD_SCHEMA = {
     "device": ("Session.DeviceName", "string"),
 }
 
+# Columns that no rule depends on. Decoding them takes a quarter of the time, so callers ask for them.
+DETAILS = ("user_name", "play_method", "client_ip", "client", "device")
+
 
-def parse_webhooks(webhooks: DataFrame) -> DataFrame:
+def parse_webhooks(webhooks: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
     """Type every delivery and name its first fault in ``error``. Redeliveries are still separate rows."""
-    typed = with_fields(webhooks.select("event_id", "ts", "payload"), F.col("payload"), PAYLOAD_SCHEMA)
+    schema = {name: field for name, field in PAYLOAD_SCHEMA.items() if name in details or name not in DETAILS}
+    typed = with_fields(webhooks.select("event_id", "ts", "payload"), F.col("payload"), schema)
     error = first_match(
         {
             "malformed": ~F.col("is_object"),
@@ -39,13 +45,13 @@ def parse_webhooks(webhooks: DataFrame) -> DataFrame:
     return typed.withColumn("error", error).drop("is_object")
 
 
-def valid_deliveries(webhooks: DataFrame, event: str | None = None) -> DataFrame:
+def valid_deliveries(webhooks: DataFrame, event: str | None = None, details: Sequence[str] = ()) -> DataFrame:
     """The deliveries without a fault, optionally of one event type. Redeliveries are still separate rows.
 
-    Callers pick their columns and then drop the copies, so only those columns are decoded and shuffled.
+    Callers pick their columns and then drop the copies, so only those columns are shuffled.
     """
     if event:
         # A message of this type spells out the name, unless it hides it in escapes. Others skip the parser.
         webhooks = webhooks.where(F.col("payload").contains(event) | F.col("payload").contains("\\u"))
-    valid = parse_webhooks(webhooks).where(F.col("error").isNull()).drop("payload", "error")
+    valid = parse_webhooks(webhooks, details).where(F.col("error").isNull()).drop("payload", "error")
     return valid.where(F.col("event") == event) if event else valid

@@ -92,7 +92,7 @@ def _recount(plays: DataFrame, first: int, last: int, table: UpsertTable, window
 
     ``first`` and ``last`` are the times of the earliest and latest new play, in microseconds.
     """
-    earliest, start, latest = (
+    earliest, first_new, latest = (
         F.timestamp_micros(F.lit(moment)) for moment in (first - micros(window), first, last + micros(window))
     )
     nearby = table.read_all_versions(F.col("ts").between(earliest, latest))
@@ -103,7 +103,7 @@ def _recount(plays: DataFrame, first: int, last: int, table: UpsertTable, window
         .agg(F.max("watch_count").alias("stored_count"))
     )
     counted = trailing_count(known, PAIR, "ts", window, "watch_count")
-    return counted.where((F.col("ts") >= start) & ~F.col("watch_count").eqNullSafe(F.col("stored_count")))
+    return counted.where((F.col("ts") >= first_new) & ~F.col("watch_count").eqNullSafe(F.col("stored_count")))
 
 
 def _record_timing(timings: UpsertTable, batch_id: int, elapsed_ms: int) -> None:

@@ -12,6 +12,8 @@ from medialytics.sources.store import UpsertTable
 from medialytics.sources.tables import SCHEMAS
 from medialytics.workspace import scratch_scope, task_count
 
+_SPLIT_BYTES = 128 << 20
+
 # State grows with the keys seen, so it is kept on the executors' disks and not on their heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,12 +45,13 @@ def duration(span: timedelta) -> str:
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
-def read_arrivals(
-    spark: SparkSession, inbox: str, table: str, file_format: str = "parquet", batch_bytes: int = 1 << 30
-) -> DataFrame:
-    """The files that arrive in ``inbox`` as a stream with a raw table's declared schema."""
+def read_arrivals(spark: SparkSession, inbox: str, table: str, file_format: str = "parquet") -> DataFrame:
+    """The files that arrive in ``inbox`` as a stream with a raw table's declared schema.
+
+    A backlog is worked off in batches of one full split per task.
+    """
     reader = spark.readStream.format(file_format).schema(SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes).load(inbox)
+    return reader.option("maxBytesPerTrigger", task_count(spark) * _SPLIT_BYTES).load(inbox)
 
 
 def once_each(rows: DataFrame, id_column: str, time: str, settings: StreamSettings) -> DataFrame:

@@ -11,13 +11,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 _scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines see: ``spark.checkpoint.dir``, or a temporary one in local mode."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _is_local(spark):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="medialytics-"))
     return context.getCheckpointDir()
@@ -78,7 +83,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that costs much more than its input's size suggests."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -113,10 +118,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``, with the session's credentials."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

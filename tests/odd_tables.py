@@ -227,9 +227,8 @@ def _logs(draw: random.Random) -> list[dict]:
         "http://Films.test./a", "https://u:p@films.test:80?x", "http://films.test#@x", "http://a.films.test", "http://"
     ]
     urls += ["HTTP://films.test", "ftp://films.test", "/films.test", "", "http://[::1]:80/", "http://photos.test url=x"]
-    lines += [
-        ("access.log.2", f"request url={url} status=200") for url in urls
-    ] + [("access.log", "url=http://films.test")]
+    lines += [("access.log.2", f"request url={url} status=200") for url in urls]
+    lines.append(("access.log", "url=http://films.test"))
 
     for service, failing in (("db", 0.8), ("cache", 0.6), ("dead", 1.0)):
         for _ in range(120):
@@ -295,9 +294,8 @@ def _listings(draw: random.Random) -> list[dict]:
 
     def described(path: str, kind: str) -> dict:
         sizes, times = [999, 1000, 7 * 10**12, None], [START, START + TICK, START - TICK, None]
-        return {"file_path": path, "kind": kind, "link_target": links.get(path)} | _pick(
-            draw, size_bytes=sizes, modified_at=times
-        )
+        entry = {"file_path": path, "kind": kind, "link_target": links.get(path)}
+        return entry | _pick(draw, size_bytes=sizes, modified_at=times)
 
     return _with_repeats(
         draw, [described(path, "file") for path in files] + [described(path, "link") for path in links]
@@ -317,9 +315,8 @@ def _archives(draw: random.Random) -> list[dict]:
         json.dumps({"taken": taken, "geo": place}).encode()
         for taken, place in product([1_700_000_000, -5, 0, 1.5, "17", True, None], places)
     ]
-    sidecars += [
-        b"", b"[]", b"{}", b'{"taken": 1', b'{"taken": 1} x', b'{"title": "\xff"}', '{"taken": 1}'.encode("utf-16")
-    ] * 3
+    not_utf8 = [b'{"title": "\xff"}', '{"taken": 1}'.encode("utf-16")]
+    sidecars += [b"", b"[]", b"{}", b'{"taken": 1', b'{"taken": 1} x', *not_utf8] * 3
 
     def members() -> list[tuple[str, bytes]]:
         paths = [draw.choice(folders) + draw.choice(names) for _ in range(30)]
@@ -340,9 +337,8 @@ def _assets(draw: random.Random) -> list[dict]:
     def detection() -> dict:
         return _pick(draw, label=["car", " Car", "DOG ", "dog", "cart", " ", None], score=[0.1, 0.69, 0.7, 0.9, None])
 
-    checksums = [
-        hashlib.sha256(content).hexdigest() for content in CONTENTS[:4]
-    ] * 4 + [f"{n:064x}" for n in range(300)]
+    checksums = [hashlib.sha256(content).hexdigest() for content in CONTENTS[:4]] * 4
+    checksums += [f"{number:064x}" for number in range(300)]
     moments = [
         at("2024-01-01") - TICK, at("2024-01-01"), at("2025-01-01") - TICK, at("2025-01-01"), at("1969-12-31 23:00")
     ]
@@ -382,20 +378,16 @@ def _dns_queries(draw: random.Random) -> list[dict]:
 def _rules(draw: random.Random) -> list[dict]:
     files = {
         "block/hosts.txt": [
-            *(
-                "0.0.0.0 ads.test two.test bad..test # three.test",
-                "127.0.0.1\tADS.test.\r",
-                "0.0.0.0 0.0.0.0",
-                "0.0.0.0",
-            ),
-            *(
-                "127.0.0.1 localhost",
-                "10.0.0.1 other.test",
-                "0.0.0.0 ||x.test^",
-                "0.0.0.0 wide.test a.lan",
-                "# no.test",
-                "",
-            ),
+            "0.0.0.0 ads.test two.test bad..test # three.test",
+            "127.0.0.1\tADS.test.\r",
+            "0.0.0.0 0.0.0.0",
+            "0.0.0.0",
+            "127.0.0.1 localhost",
+            "10.0.0.1 other.test",
+            "0.0.0.0 ||x.test^",
+            "0.0.0.0 wide.test a.lan",
+            "# no.test",
+            "",
         ],
         "block/filter.txt": [
             *("||wide.test^", "||in.wide.test.^", "||a.ads.test^", "wide.test", "! ||no.test^", "@@||no.test^", "||^"),
@@ -406,21 +398,17 @@ def _rules(draw: random.Random) -> list[dict]:
         "block/void.txt": ["# nothing"],
         "blocklist.txt": ["no.test"],
         "ranges.conf": [
-            *(
-                "10.0.0.0/8 allow",
-                "10.2.9.9/16\trefuse",
-                " 10.2.7.0/24 allow # staff",
-                "10.3.0.0/16 allow",
-                "10.3.0.0/16 refuse",
-            ),
+            "10.0.0.0/8 allow",
+            "10.2.9.9/16\trefuse",
+            " 10.2.7.0/24 allow # staff",
+            "10.3.0.0/16 allow",
+            "10.3.0.0/16 refuse",
             *("0.0.0.0/0 refuse", "255.255.255.255/32 allow", "192.168.0.0/16 allow\r", "127.0.0.0/33 allow"),
-            *(
-                "127.0.0.0/8 Allow",
-                "127.0.0.0/8 allow now",
-                "127.00.0.0/8 allow",
-                "127.0.0.1 allow",
-                "100.64.0.0/10 allow",
-            ),
+            "127.0.0.0/8 Allow",
+            "127.0.0.0/8 allow now",
+            "127.00.0.0/8 allow",
+            "127.0.0.1 allow",
+            "100.64.0.0/10 allow",
         ],
         "rewrites.conf": [
             "*.lan 1.1.1.1", "*.LAN 2.2.2.2", "*.lab.lan 3.3.3.3", "Printer.lab.lan Host.lan", "lone.test", "a b c"

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from contextlib import suppress
 from datetime import UTC, datetime
 
-MEDIA_ENDINGS = (".jpg", ".jpeg", ".png", ".heic", ".mp4", ".mov")
+ENDINGS = {"media": (".jpg", ".jpeg", ".png", ".heic", ".mp4", ".mov"), "sidecar": ".json", "other": ""}
 
 
 def grouped(rows: Iterable[dict], *keys: str) -> list[tuple[dict, list[dict]]]:
@@ -29,9 +29,7 @@ def members(archives: list[dict]) -> list[dict]:
                 name = entry.filename
                 with suppress(zipfile.BadZipFile, zlib.error):
                     content = opened.read(entry)
-                    kind = "media" if name.lower().endswith(
-                        MEDIA_ENDINGS
-                    ) else "sidecar" if name.lower().endswith(".json") else "other"
+                    kind = next(kind for kind, endings in ENDINGS.items() if name.lower().endswith(endings))
                     found[archive["owner_id"], archive["export_account"], name] = archive | {
                         "member_path": name,
                         "kind": kind,

@@ -20,6 +20,9 @@ from medialytics.sources.tables import SCHEMAS
 
 JPEG = b"\xff\xd8\xff\xe0%b\xff\xd9"
 
+# Under these settings small tables are joined the way large ones are.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

@@ -11,7 +11,7 @@ from medialytics.operators.joins import fan_out, lookup
 from medialytics.operators.ranking import number_rows, top_per_key
 from medialytics.operators.running import as_of, trailing_count
 from medialytics.session import session_settings
-from tests.support import at, components, executed_plan, frame, records, values
+from tests.support import NO_BROADCASTS, at, components, executed_plan, frame, records, values
 
 TIMED = "id int, key string, ts timestamp"
 
@@ -92,7 +92,7 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregates(spark):
     facts = spark.range(0, 200_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
     sizes = facts.groupBy("key").count()
     tiny_limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        **NO_BROADCASTS,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -22,9 +22,8 @@ def test_the_mirror_gains_what_changed_and_loses_nothing(spark, tmp_path, out):
     ]
     data = write_tables(tmp_path, file_listings=listing)
     queries.mirror_photo_library(spark, data, out, "/up/", "/mirror/")
-    assert values(
-        read_published(spark, f"{out}/copy_list"), "relative_path", "size_bytes"
-    ) == [("grown", 2), ("new", 1)]
+    to_copy = values(read_published(spark, f"{out}/copy_list"), "relative_path", "size_bytes")
+    assert to_copy == [("grown", 2), ("new", 1)]
     again = queries.mirror_photo_library(spark, data, out, "/up/", "/mirror/")
     assert values(again, "status") == ["backup_only", "same", "same", "same"]
     assert read_published(spark, f"{out}/copy_list").isEmpty()

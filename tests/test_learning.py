@@ -19,9 +19,8 @@ from tests.support import at, records, run_sql, values, write_tables
 
 def play_times(data: str) -> dict[tuple[str, str], list]:
     times = defaultdict(list)
-    for play in run_sql(
-        data, f"FROM ({sql.statement('sync_watch_history')}) WHERE percent_watched >= 90 ORDER BY played_at"
-    ).to_pylist():
+    completed = f"FROM ({sql.statement('sync_watch_history')}) WHERE percent_watched >= 90 ORDER BY played_at"
+    for play in run_sql(data, completed).to_pylist():
         times[play["user_id"], play["item_id"]].append(play["played_at"])
     return times
 
@@ -73,15 +72,11 @@ def test_recommendations_are_the_best_unseen_titles_and_keep_up_with_popularity(
     }
     watchers = Counter(item for _, item in seen)
     chart = sorted(watchers, key=lambda item: (-watchers[item], item))
+    prior = preferences.PRIOR_TITLES
     hits = popular_hits = 0
     for user, items in recommended.items():
         scores = [
-            (
-                -(
-                    tastes.get((user, genre), 0) * in_genre + preferences.PRIOR_TITLES * share
-                ) / (tastes[user, None] + preferences.PRIOR_TITLES),
-                item,
-            )
+            (-(tastes.get((user, genre), 0) * in_genre + prior * share) / (tastes[user, None] + prior), item)
             for item, genre, share, in_genre in titles
             if (user, item) not in seen
         ]

@@ -39,9 +39,8 @@ def test_verdicts_from_plain_rule_files_are_stored_once(spark, tmp_path, out):
     assert values(verdicts, "domain", "verdict", "answer") == sorted(
         (name, *verdict) for name, verdict in expected.items()
     )
-    assert values(
-        read_published(spark, f"{out}/unusable_rules"), "rule_file", "line_no"
-    ) == [("ranges.conf", 2), ("rewrites.conf", 2)]
+    unusable = values(read_published(spark, f"{out}/unusable_rules"), "rule_file", "line_no")
+    assert unusable == [("ranges.conf", 2), ("rewrites.conf", 2)]
 
 
 def test_reloading_a_list_replaces_only_its_own_entries(spark, tmp_path, out):

@@ -115,6 +115,5 @@ def test_only_the_members_of_albums_that_exist_are_written(spark, out):
     ]
     albums = photo_index.build_smart_albums(frame(spark, "photo_assets", assets), out)
     assert values(albums, "label", "assets", "cover_asset_id") == [("dog", 3, 0)]
-    assert values(
-        read_published(spark, f"{out}/smart_album_members"), "label", "asset_id"
-    ) == [("dog", n) for n in range(3)]
+    members = values(read_published(spark, f"{out}/smart_album_members"), "label", "asset_id")
+    assert members == [("dog", n) for n in range(3)]

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrameWriter
 
 from medialytics.plans.index import all_queries
 from medialytics.session import session_settings
-from tests.support import executed_plan
+from tests.support import NO_BROADCASTS, executed_plan
 
 QUERIES = all_queries()
-LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+LARGE_TABLES = {**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "2000"}
 
 
 @pytest.fixture

@@ -185,6 +185,5 @@ def test_an_index_of_few_photos_returns_them_all(spark, out):
         [{"user_id": "ana", "search_no": 1, "probe": [2, 0]}],
     )
     VectorIndex(spark, out).build(vectors, searches, k=1)
-    assert values(
-        VectorIndex(spark, out).search(searches), "place", "asset_id", "similarity"
-    ) == [(1, 1, 1.0), (2, 2, -1.0)]
+    found = values(VectorIndex(spark, out).search(searches), "place", "asset_id", "similarity")
+    assert found == [(1, 1, 1.0), (2, 2, -1.0)]

@@ -29,7 +29,7 @@ def test_append_adds_only_missing_keys_and_lays_them_out_by_utc_day(spark, out):
     table.append_new(rows(spark, k2="other", k3="c"))
     assert values(spark.read.parquet(out), "id", "text") == [(1, "a"), (2, "b"), (3, "c")]
     assert sorted(path.name for path in Path(out).glob("day=*")) == [f"day=2025-03-0{day}" for day in (1, 2, 3)]
-    one_day = table.read(table.days_of(rows(spark, k2="")))
+    one_day = table.read(table.touched_by(rows(spark, k2="")))
     assert values(one_day, "id") == [2]
     assert "PartitionFilters: []" not in executed_plan(one_day)
 
