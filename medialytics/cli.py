@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -46,6 +47,8 @@ _OUT_HELP = "folder for the job's tables; reuse it to continue from an earlier r
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command they name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("medialytics").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -71,13 +74,9 @@ def run_query(options: argparse.Namespace) -> None:
     given = {name: value for name, value in offered.items() if value is not None}
     if unused := sorted(given.keys() - accepted.keys()):
         raise SystemExit(f"{options.query} has no use for: {', '.join(unused)}")
-    spark = build_session(options.master)
     if "as_of" in accepted:
         given.setdefault("as_of", datetime.now(UTC))
-    if "out" in accepted and not options.out:
-        given["out"] = new_folder(spark, options.query)
-        print(f"writing to {given['out']}")
-    result = query(spark, options.data, **given)
+    result = query(build_session(options.master), options.data, **given)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -19,7 +19,10 @@ def ipv4_number(address: Column) -> Column:
 
 
 def in_network(number: Column, cidr: str) -> Column:
-    """Whether an address number lies in a CIDR range, first and last address included."""
+    """Whether an address number lies in a range, given as ``192.168.0.0/16`` or as ``192.168.``."""
+    if cidr.endswith("."):
+        octets = cidr.count(".")
+        cidr = f"{cidr}{'.'.join('0' * (4 - octets))}/{8 * octets}"
     network = IPv4Network(cidr)
     return number.between(int(network.network_address), int(network.broadcast_address))
 

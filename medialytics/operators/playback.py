@@ -44,7 +44,7 @@ def tracked_plays(plays: DataFrame, viewers: DataFrame) -> DataFrame:
 
 
 def classify_networks(events: DataFrame, networks: Mapping[str, str] = NETWORKS) -> DataFrame:
-    """Label each event with the first of the named CIDR ranges that holds its client, else ``remote``."""
+    """Label each event with the first of the named ranges that holds its client, else ``remote``."""
     clients = events.select("event_id", "user_id", "client_ip").distinct()
     numbered = clients.withColumn("_address", ipv4_number(F.col("client_ip")))
     rules = {label: in_network(F.col("_address"), cidr) for label, cidr in networks.items()}

@@ -4,6 +4,7 @@ Parquet has no MERGE, and overwriting a folder in place loses it if the job dies
 here only ever add files. Each table expects one writer at a time.
 """
 
+import logging
 import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from medialytics.operators.ranking import first_per_key
 from medialytics.session import session_settings
 from medialytics.sources.tables import empty_table
 
+logger = logging.getLogger(__name__)
+
 _FULL = "full"
 _CHANGES = "changes"
 _COMPLETE = "_SUCCESS"
@@ -42,6 +45,7 @@ class Revisions:
         yield folder
         # Spark leaves the same marker after a write, unless the cluster has that turned off.
         workspace.touch(self.spark, f"{folder}/{_COMPLETE}")
+        logger.info("wrote %s", folder)
 
     def current(self) -> list[str]:
         """The newest complete full revision and the complete ones after it, oldest first."""
@@ -159,6 +163,7 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame) -> None:
         """Add rows that the caller knows to be new."""
         self._write(rows.select(*self.columns), self.path)
+        logger.info("appended to %s", self.path)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so a rerun only completes what is missing."""

@@ -12,9 +12,8 @@ from tests.support import values, webhook, write_files, write_tables, zipped
 
 
 @pytest.fixture
-def cli(spark, capsys, monkeypatch):
+def cli(spark, capsys):
     """Run a command and return the lines it printed."""
-    monkeypatch.setattr("medialytics.cli.build_session", lambda master: spark)
 
     def run(*arguments: str) -> list[str]:
         main(arguments)

@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from medialytics.cli import main
 from medialytics.jobs import conversion as jobs
 from medialytics.jobs.conversion_reports import HEADINGS, ConversionReports, read_report
 from medialytics.sources.database import DatabaseTable
@@ -109,6 +110,12 @@ def test_readers_get_equal_shares_of_bunched_ids(tracker):
     assert values(shares, "count") == [100] * 4
 
 
+def test_the_command_line_imports_the_tracker(out, tracker, capsys):
+    insert(tracker, [attempt(1, "a")])
+    main(["import-tracker", tracker.url, tracker.name, "--id-column", tracker.id_column, "--out", out])
+    assert capsys.readouterr().out == "new rows: 1\n"
+
+
 def test_a_row_slipped_in_below_the_highest_id_fails_the_count_check(out, tracker):
     insert(tracker, [attempt(5, "a")])
     jobs.import_tracker(tracker, out)

@@ -48,6 +48,14 @@ def test_a_play_is_finished_from_exactly_ninety_percent(spark):
     assert values(plays, "event_id", "percent_watched") == [(1, 90.0), (6, pytest.approx(90.0))]
 
 
+def test_networks_can_be_given_as_ranges_or_as_leading_octets(spark):
+    clients = ["100.64.9.9", "100.65.0.0", "100.640.0.1", "10.255.0.1"]
+    webhooks = frame(spark, "playback_webhooks", [webhook(n, NOON, client_ip=ip) for n, ip in enumerate(clients)])
+    networks = {"narrow": "100.64.", "wide": "100.64.0.0/10", "office": "10."}
+    labelled = playback.classify_networks(valid_deliveries(webhooks, details=["client_ip"]), networks)
+    assert values(labelled, "event_id", "network") == list(enumerate(["narrow", "wide", "remote", "office"]))
+
+
 def test_ingest_keeps_raw_payloads_in_quarantine_and_can_be_rerun(spark, out):
     first = [webhook(1, NOON), webhook(1, NOON), webhook(2, NOON, "{cut")]
     jobs.ingest_webhooks(frame(spark, "playback_webhooks", first), out)
