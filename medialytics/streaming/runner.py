@@ -1,9 +1,11 @@
 """What all streaming jobs share: the file source, dropping redeliveries, and starting a query."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,7 +57,17 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, file_format: str
 
 
 def once_each(rows: DataFrame, id_column: str, time: str, settings: StreamSettings) -> DataFrame:
-    """Drop the rows whose id has been seen before, in this batch or an earlier one."""
+    """Drop the rows whose id has been seen before, in this batch or an earlier one.
+
+    Unlike a batch, a stream does not combine copies before it shuffles them. So each task thins out its
+    own first, or a message that is redelivered without end would swamp the one task that holds its id.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    rows = rows.mapInArrow(thin, rows.schema)
     if settings.max_delay is None:
         return rows.dropDuplicates([id_column])
     return rows.withWatermark(time, duration(settings.max_delay)).dropDuplicates([id_column, time])
