@@ -5,6 +5,7 @@ here only ever add files. Each table expects one writer at a time.
 """
 
 import logging
+import math
 import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ from medialytics.sources.tables import empty_table
 logger = logging.getLogger(__name__)
 
 _FULL = "full"
+_FROM = "from-"
 _CHANGES = "changes"
 _COMPLETE = "_SUCCESS"
 _MAX_REVISIONS = 64
@@ -32,7 +34,10 @@ _MAX_REVISIONS = 64
 
 @dataclass(frozen=True)
 class Revisions:
-    """Numbered folders ``revision=N-LABEL`` below a root. One counts once it is marked complete."""
+    """Numbered folders ``revision=N-LABEL`` below a root. One counts once it is marked complete.
+
+    A revision labelled ``full`` stands for all before it, and one labelled ``from-M`` for those from M on.
+    """
 
     spark: SparkSession
     root: str
@@ -40,23 +45,32 @@ class Revisions:
     @contextmanager
     def new(self, label: str = _FULL) -> Iterator[str]:
         """A folder that sorts after every earlier attempt, marked complete if the block ends normally."""
-        numbers = [int(name.removeprefix("revision=").partition("-")[0]) for name in self._names()]
-        folder = f"{self.root}/revision={max(numbers, default=0) + 1:09d}-{label}"
+        number = max(map(_number, self._names()), default=0) + 1
+        folder = f"{self.root}/revision={number:09d}-{label}"
         yield folder
         # Spark leaves the same marker after a write, unless the cluster has that turned off.
         workspace.touch(self.spark, f"{folder}/{_COMPLETE}")
         logger.info("wrote %s", folder)
 
     def current(self) -> list[str]:
-        """The newest complete full revision and the complete ones after it, oldest first."""
-        folders = []
+        """The complete revisions that no later one stands for, oldest first."""
+        folders, covered_from = [], math.inf
         for name in reversed(self._names()):
-            if self._is_complete(name):
+            if _number(name) < covered_from and self._is_complete(name):
                 folders.insert(0, f"{self.root}/{name}")
-                if name.endswith(f"-{_FULL}"):
+                label = name.partition("-")[2]
+                if label == _FULL:
                     break
+                if label.startswith(_FROM):
+                    covered_from = int(label.removeprefix(_FROM))
         return folders
 
+    def superseded(self) -> list[str]:
+        """The folders that no new read will use, for the owner of the storage to expire."""
+        current = self.current()
+        folders = (f"{self.root}/{name}" for name in self._names())
+        return [folder for folder in folders if current and folder < current[-1] and folder not in current]
+
     def latest(self) -> str:
         """The newest complete revision."""
         folders = self.current()
@@ -75,6 +89,10 @@ class Revisions:
         return workspace.exists(self.spark, f"{self.root}/{name}/{_COMPLETE}")
 
 
+def _number(revision: str) -> int:
+    return int(revision.rpartition("revision=")[2].partition("-")[0])
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds files to a folder and ignores what a killed application left half-committed there.
 
@@ -188,15 +206,11 @@ class UpsertTable(_Table):
         folders = self.revisions.current()
         if not folders:
             return empty_table(self.spark, self.schema)
-        stored_schema = f"{self.schema}, _deleted boolean, revision string"
         base, *later = folders
-        rows = self._scan([base], stored_schema, where)
+        rows = self._newest([base], where)
         if later:
-            changes = self._scan(later, stored_schema, where)
-            rows = lookup(rows, changes.select(*self.key), self.key, "left_anti")
-            if len(later) > 1:
-                changes = first_per_key(changes, self.key, [F.desc("revision"), F.asc_nulls_first("_deleted")])
-            rows = rows.unionByName(changes)
+            changed_keys = self._scan(later, self.schema, where).select(*self.key)
+            rows = lookup(rows, changed_keys, self.key, "left_anti").unionByName(self._newest(later, where))
         return rows.where(F.col("_deleted").isNull()).select(*self.columns)
 
     def read_all_versions(self, where: Column | None = None) -> DataFrame:
@@ -214,8 +228,8 @@ class UpsertTable(_Table):
             rows = rows.unionByName(removed, allowMissingColumns=True)
         with self.revisions.new(label) as folder:
             self._write(rows, folder)
-        if len(self.revisions.current()) > _MAX_REVISIONS:
-            self.compact()
+        if len(folders := self.revisions.current()) > _MAX_REVISIONS:
+            self._fold_recent(folders)
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert only the rows that differ from the stored ones, so a rerun writes no data."""
@@ -231,8 +245,26 @@ class UpsertTable(_Table):
         self.upsert(self._changed(rows, stored), gone)
 
     def compact(self) -> None:
-        """Fold all revisions into one. Older folders are then never read again and may be expired."""
+        """Fold all revisions into one, after which a read is a plain scan."""
         self.replace(self.read())
 
+    def _fold_recent(self, folders: list[str]) -> None:
+        """Fold the newest revisions into one. An older one is rewritten only once the later ones outweigh it."""
+        sizes = [workspace.size_bytes(self.spark, folder) for folder in folders]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = min([*outweighed, len(folders) - 2])
+        if not first:
+            self.compact()
+            return
+        with self.revisions.new(f"{_FROM}{_number(folders[first])}") as folder:
+            self._write(self._newest(folders[first:], None), folder)
+
+    def _newest(self, folders: list[str], where: Column | None) -> DataFrame:
+        """The last word of some revisions on each key, which may be that it is ``_deleted``."""
+        rows = self._scan(folders, f"{self.schema}, _deleted boolean, revision string", where)
+        if len(folders) > 1:
+            rows = first_per_key(rows, self.key, [F.desc("revision"), F.asc_nulls_first("_deleted")])
+        return rows.drop("revision")
+
     def _changed(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         return lookup(rows.select(*self.columns), stored, self.columns, "left_anti")

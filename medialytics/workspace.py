@@ -101,9 +101,13 @@ def touch(spark: SparkSession, path: str) -> None:
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
+    listed = filesystem.listStatus(location) if filesystem.exists(location) else []
+    if not len(listed):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # Fetched as one text, "{path,path}", so that thousands of names are not thousands of calls.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+    text = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{text[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def size_bytes(spark: SparkSession, path: str) -> int:
@@ -120,5 +124,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for ``path``, with the session's credentials."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -35,4 +35,4 @@ def datasets(spark, tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def out(tmp_path) -> str:
     """A job's output folder, with characters that a URI would have to escape."""
-    return str(tmp_path / "job out+é")
+    return str(tmp_path / "job out+é,1")

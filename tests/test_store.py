@@ -1,5 +1,6 @@
 """Stored tables, snapshots and the shared folder: reruns, interrupted writes and layout."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -82,6 +83,21 @@ def test_many_revisions_are_folded_and_their_labels_remembered(spark, out, monke
     assert table.revisions.holds("batch-2") and not table.revisions.holds("batch-3")
 
 
+@pytest.mark.parametrize("day_of", [None, "ts"])
+def test_folding_small_revisions_leaves_a_large_one_alone(spark, out, monkeypatch, day_of):
+    monkeypatch.setattr(store, "_MAX_REVISIONS", 3)
+    table = UpsertTable(spark, out, SCHEMA, ["id"], day_of)
+    table.replace(rows(spark, k1="a", k2="b", k9=random.Random(0).randbytes(100_000).hex()))
+    (large,) = table.revisions.current()
+    table.upsert(rows(spark, k3="c"), deletes=rows(spark, k1="a"))
+    for text in "defg":
+        table.upsert(rows(spark, k2=text))
+    assert table.revisions.current()[0] == large and len(table.revisions.current()) <= 3
+    assert values(table.read(F.col("id") < 9), "id", "text") == [(2, "g"), (3, "c")]
+    in_use_or_not = sorted(table.revisions.current() + table.revisions.superseded())
+    assert in_use_or_not == sorted(map(str, Path(out).iterdir()))
+
+
 def test_publishing_again_replaces_the_result(spark, out):
     with pytest.raises(FileNotFoundError):
         read_published(spark, out)
