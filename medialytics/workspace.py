@@ -8,6 +8,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from medialytics.session import session_settings
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -37,11 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table on shared storage and read it back.
 
     This cuts the lineage, and tells the planner the true size, so it broadcasts only what is small.
+    The shuffle files behind the table are freed at once, so a job of many steps needs the disk of its largest.
     The scratch folder is made here, and goes away with its :func:`scratch_scope` or the application.
     """
     spark = rows.sparkSession
     scratch = new_folder(spark, "scratch")
-    rows.write.parquet(scratch)
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(scratch)
     filesystem, location = _locate(spark, scratch)
     filesystem.deleteOnExit(location)
     if (made := _scoped_scratch.get()) is not None:
