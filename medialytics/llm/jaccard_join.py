@@ -64,8 +64,8 @@ def similar_pairs(
     scheme = _scheme(shingle_words, threshold)
     summaries, hopeful = screen(documents, scheme)
     sets = _shingle_sets(documents, hopeful, scheme)
-    entries = _bucket_entries(sets, scheme).withColumn("stray", F.lit(True))
-    blocks, placed = _blocks(entries, sets, block_shingles)
+    entries = _with_homes(_bucket_entries(sets, scheme), sets)
+    blocks, placed = _blocks(entries.withColumn("stray", F.lit(True)), sets, block_shingles)
     links = _compare(_tiles_of_strays(placed), blocks, scheme, every_link=True).distinct()
     for side in ("left", "right"):
         ids = hopeful.select(F.col("set_id").alias(side), F.col("key.doc_id").alias(f"{side}_id"))
@@ -84,17 +84,18 @@ def _scheme(shingle_words: int, threshold: float) -> PartEnum:
 def _components(documents: DataFrame, scheme: PartEnum, block_shingles: int) -> DataFrame:
     """For every row: its ``key``, ``n_shingles``, and ``leader``, the first key of its component.
 
-    First each block meets only the first block of each of its buckets, which joins most of what belongs
-    together at linear cost. A set is then a stray in a bucket if it lies outside that bucket's largest
-    component. Only a link with a stray can change the components, and all of those are tried.
+    First each block meets only the first block of each of its buckets. That settles the buckets of one or two
+    blocks, and joins most of what belongs together in the others, at linear cost. There, a set is a stray if it
+    lies outside the bucket's largest component. Only a link with a stray can change the components, and all of
+    those are tried.
     """
     summaries, hopeful = screen(documents, scheme)
     sets = _shingle_sets(documents, hopeful, scheme)
-    entries = _bucket_entries(sets, scheme)
+    entries = _with_homes(_bucket_entries(sets, scheme), sets)
     blocks, placed = _blocks(entries.withColumn("stray", F.lit(False)), sets, block_shingles)
-    firsts = placed.groupBy("bucket").agg(F.min("block").alias("other"))
+    firsts = placed.groupBy("bucket").agg(F.min("block").alias("other"), F.count("*").alias("blocks"))
     roots = _roots(_compare(lookup(placed, firsts, ["bucket"]), blocks, scheme))
-    unsettled = _unsettled(entries, roots)
+    unsettled = _unsettled(lookup(entries, firsts.where(F.col("blocks") > 2), ["bucket"], "semi"), roots)
     if not unsettled.isEmpty():
         blocks, placed = _blocks(unsettled, sets, block_shingles)
         roots = _roots(_compare(_tiles_of_strays(placed), blocks, scheme).union(roots))
@@ -161,17 +162,28 @@ def _bucket_entries(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     return materialize(needed.select("bucket", "set_id").distinct())
 
 
+def _with_homes(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Store the entries with their set's ``weight`` and ``home``: the largest bucket of any set that it meets.
+
+    A family of near copies is spread over many overlapping buckets, and this way still has one home.
+    """
+    sizes = entries.groupBy("bucket").agg(F.struct(F.count("*"), "bucket").alias("home"))
+    own = lookup(entries, sizes, ["bucket"]).groupBy("set_id").agg(F.max("home").alias("home"))
+    nearby = entries.join(own, "set_id").groupBy("bucket").agg(F.max("home").alias("home"))
+    home = F.max("home").over(Window.partitionBy("set_id"))["bucket"]
+    weighed = lookup(entries, nearby, ["bucket"]).join(sets.select("set_id", "weight"), "set_id")
+    return materialize(weighed.withColumn("home", home))
+
+
 def _blocks(entries: DataFrame, sets: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
     """The sets with their ``block``, and a stored table of each ``bucket``'s blocks and whether they hold a ``stray``.
 
-    Sets share a block if they have the same largest bucket. Strays have blocks of their own.
+    The sets of a home fill as few blocks as they can. Strays have blocks of their own.
     """
-    sized = lookup(entries, entries.groupBy("bucket").count(), ["bucket"])
-    home = F.xxhash64(F.max(F.struct("count", "bucket")), F.max("stray")).alias("home")
-    homes = sized.groupBy("set_id").agg(home).join(sets.select("set_id", "weight"), "set_id")
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("parts"))
+    members = entries.groupBy("set_id", "weight").agg(F.xxhash64(F.max("home"), F.max("stray")).alias("home"))
+    parts = members.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
-    blocks = materialize(lookup(homes, parts, ["home"]).select("set_id", block))
+    blocks = materialize(lookup(members, parts, ["home"]).select("set_id", block))
     placed = entries.join(blocks, "set_id").groupBy("bucket", "block").agg(F.max("stray").alias("stray"))
     return sets.drop("weight").join(blocks, "set_id"), materialize(placed)
 
@@ -237,4 +249,4 @@ def _unsettled(entries: DataFrame, roots: DataFrame) -> DataFrame:
         .where(F.col("components") > 1)
     )
     stray = (F.col("root") != F.col("largest")).alias("stray")
-    return materialize(lookup(rooted, divided, ["bucket"], "inner").select("bucket", "set_id", stray))
+    return materialize(lookup(rooted, divided, ["bucket"], "inner").select(*entries.columns, stray))
