@@ -1,13 +1,12 @@
 """A stored index for approximate search over all owners' photos.
 
 The embeddings are clustered into cells and stored by cell. A search is compared only with the cells
-whose centres lie closest to it. How many that must be depends on the data, so it is measured when the
-index is built, against exact answers for some example searches.
+whose centres lie closest to it.
 """
 
-import math
+import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,45 +18,46 @@ from pyspark.sql import functions as F
 
 from medialytics import workspace
 from medialytics.operators.photo_search import SEARCH, best_matches
-from medialytics.operators.ranking import top_per_key
 from medialytics.operators.similarity import as_matrix, unit_rows
 from medialytics.sources.store import Revisions
 
-# These two limits bound everything that is collected or sent to every task: 8 MB of centres at most.
-MAX_CELLS = 16_384
-TUNING_SEARCHES = 256
-
-_TRAINING_ROWS_PER_CELL = 64
 _VECTORS_PER_TILE = 8192
 _SEARCHES_PER_TILE = 512
 _VECTOR_SCHEMA = "asset_id bigint, embedding array<float>, cell int"
-_CELL_SCHEMA = "cell int, centre array<double>, vectors bigint, probes int"
+_CELL_SCHEMA = "cell int, centre array<double>, vectors bigint"
 _MATCH_SCHEMA = "user_id string, search_no int, asset_id bigint, similarity double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """An index stored at ``path``. Rebuilding it does not disturb searches of the earlier one."""
+    """An index stored at ``path``. Rebuilding it does not disturb searches of the earlier one.
+
+    It is built with ``cells`` cells, for which the square root of the number of vectors is a good choice. Only
+    one row for each cell is ever collected or broadcast. A search visits ``probes`` of them, and
+    :meth:`recall` tells whether those are enough.
+    """
 
     spark: SparkSession
     path: str
+    cells: int = 128
+    probes: int = 16
 
-    def build(self, vectors: DataFrame, examples: DataFrame, k: int = 10, recall: float = 0.97) -> None:
-        """Index all ``vectors``, tuned so that searches like ``examples`` find ``recall`` of their best ``k``."""
+    def build(self, vectors: DataFrame) -> None:
+        """Cluster all ``vectors`` and store them by cell."""
         vectors = vectors.select("asset_id", "embedding")
-        centres = _train_centres(vectors)
+        centres = _train_centres(vectors, self.cells)
         with Revisions(self.spark, self.path).new() as folder:
             # Sorted by cell, the files' statistics let a search skip the cells that it does not visit.
             placed = _place(vectors, centres).hint("rebalance", "cell").sortWithinPartitions("cell")
             placed.write.parquet(f"{folder}/vectors")
-            cells = _describe_cells(self._vectors(folder), centres, examples, k, recall)
+            cells = _describe_cells(self._vectors(folder), centres)
             self.spark.createDataFrame(cells, _CELL_SCHEMA).write.parquet(f"{folder}/cells")
 
     def search(self, searches: DataFrame, k: int = 10) -> DataFrame:
         """``k`` assets for each search, or all if there are fewer, with their exact cosines."""
         folder = Revisions(self.spark, self.path).latest()
         cells = self.spark.read.schema(_CELL_SCHEMA).parquet(f"{folder}/cells")
-        visits = workspace.materialize(_route(searches, cells.toArrow().sort_by("cell"), k))
+        visits = workspace.materialize(_route(searches, cells.toArrow().sort_by("cell"), self.probes, k))
         # A crowded cell is cut on both sides, so no task holds more than one block of each.
         blocks = cells.join(visits.groupBy("cell").count(), "cell").select(
             "cell",
@@ -76,6 +76,12 @@ class VectorIndex:
         vector_tiles = _tiles(vectors, visited, F.xxhash64("asset_id"), "vector", "search")
         return best_matches(search_tiles.cogroup(vector_tiles).applyInArrow(match, _MATCH_SCHEMA), k)
 
+    def recall(self, searches: DataFrame, k: int = 10) -> float | None:
+        """The share of these searches' true best ``k`` that the index finds. This costs a visit to every cell."""
+        found = self.search(searches, k).select(*SEARCH, "asset_id", F.lit(1).alias("found"))
+        exact = replace(self, probes=sys.maxsize).search(searches, k).join(found, [*SEARCH, "asset_id"], "left")
+        return exact.agg(F.try_divide(F.count("found"), F.count("*"))).first()[0]
+
     def _vectors(self, folder: str) -> DataFrame:
         return self.spark.read.schema(_VECTOR_SCHEMA).parquet(f"{folder}/vectors")
 
@@ -93,24 +99,18 @@ def _tiles(rows: DataFrame, visited: pa.Table, identity: Column, own: str, other
     )
 
 
-def _describe_cells(stored: DataFrame, centres: np.ndarray, examples: DataFrame, k: int, recall: float) -> pa.Table:
-    """The cells that hold vectors, with their centres and sizes, and how many of them a search visits."""
+def _describe_cells(stored: DataFrame, centres: np.ndarray) -> pa.Table:
+    """The cells that hold vectors, with their centres and sizes."""
     sizes = stored.groupBy("cell").count().toArrow().sort_by("cell")
     cells = sizes["cell"].to_numpy()
-    probes = _tune_probes(stored, examples, cells, centres[cells], k, recall)
-    return pa.table(
-        {"cell": cells, "centre": centres[cells].tolist(), "vectors": sizes["count"], "probes": [probes] * len(cells)}
-    )
+    return pa.table({"cell": cells, "centre": centres[cells].tolist(), "vectors": sizes["count"]})
 
 
-def _train_centres(vectors: DataFrame) -> np.ndarray:
-    """Unit centres for about as many cells as there are vectors in a cell."""
-    total = vectors.count()
-    if not total:
+def _train_centres(vectors: DataFrame, cells: int) -> np.ndarray:
+    """The unit centres of at most ``cells`` clusters of the vectors' directions."""
+    if vectors.isEmpty():
         return np.empty((0, 0))
-    cells = min(MAX_CELLS, max(2, math.isqrt(total)))
-    share = min(1.0, cells * _TRAINING_ROWS_PER_CELL / total)
-    training = vectors.sample(share, seed=0).select(array_to_vector("embedding").alias("raw"))
+    training = vectors.select(array_to_vector("embedding").alias("raw"))
     directions = Normalizer(inputCol="raw", outputCol="features").transform(training)
     centres = np.array(KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(directions).clusterCenters())
     # Opposite vectors can average to zero.
@@ -135,15 +135,15 @@ def _cell_order(probes: pa.Array, centres: np.ndarray) -> np.ndarray:
     return np.argsort(-as_matrix(probes) @ centres.T, axis=1, kind="stable")
 
 
-def _route(searches: DataFrame, cells: pa.Table, k: int) -> DataFrame:
-    """Each search once per cell to visit: the tuned number, or more if those hold fewer than ``k`` vectors."""
+def _route(searches: DataFrame, cells: pa.Table, probes: int, k: int) -> DataFrame:
+    """Each search once per cell to visit: ``probes`` of them, or more if those hold fewer than ``k`` vectors."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             if len(cells):
                 order = _cell_order(batch["probe"], as_matrix(cells["centre"]))
                 sizes = cells["vectors"].to_numpy()[order]
-                wanted = (np.arange(len(cells)) < cells["probes"][0].as_py()) | (sizes.cumsum(axis=1) - sizes < k)
+                wanted = (np.arange(len(cells)) < probes) | (sizes.cumsum(axis=1) - sizes < k)
                 yield batch.take(np.nonzero(wanted)[0]).append_column(
                     "cell", pa.array(cells["cell"].to_numpy()[order[wanted]])
                 )
@@ -165,24 +165,3 @@ def _nearest(probes: pa.ChunkedArray, held: pa.Table | pa.RecordBatch, k: int) -
     # A matrix product rounds by position. Pair by pair, equal vectors score the same in every tile.
     left, right = asked[rows], vectors[columns]
     return rows, by_id[columns], (left * right).sum(1) / np.sqrt((left * left).sum(1) * (right * right).sum(1))
-
-
-def _tune_probes(
-    stored: DataFrame, examples: DataFrame, cells: np.ndarray, centres: np.ndarray, k: int, recall: float
-) -> int:
-    """The fewest cells to visit for ``recall`` on the examples; all of them if there is nothing to go by."""
-    probes = examples.orderBy(F.xxhash64(*SEARCH), *SEARCH).limit(TUNING_SEARCHES).toArrow()["probe"]
-    if not len(probes) or not len(cells):
-        return len(cells)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, columns, cosines = _nearest(probes, batch, k)
-            found = batch.select(["asset_id", "cell"]).take(columns)
-            yield found.append_column("example", pa.array(rows)).append_column("similarity", pa.array(cosines))
-
-    scored = stored.mapInArrow(scan, "asset_id bigint, cell int, example bigint, similarity double")
-    truth = top_per_key(scored, ["example"], [F.desc("similarity"), "asset_id"], k).toArrow()
-    turn_of_cell = np.argsort(_cell_order(probes, centres), axis=1)
-    turns = turn_of_cell[truth["example"].to_numpy(), np.searchsorted(cells, truth["cell"].to_numpy())]
-    return int(np.quantile(turns, recall, method="higher")) + 1

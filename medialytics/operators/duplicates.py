@@ -12,7 +12,7 @@ from medialytics.operators.photo_search import photo_vectors
 from medialytics.operators.similarity import Similarity, similar_pairs, spanning_links
 from medialytics.workspace import materialize, task_count
 
-NEAR_COPY = Similarity(threshold=0.98)
+NEAR_COPY = Similarity(threshold=0.98, planes=20)
 
 _COPIES_PER_ROW = 256
 
@@ -28,23 +28,26 @@ def near_duplicates(assets: DataFrame, similarity: Similarity = NEAR_COPY) -> Da
     own_pairs = repeated.select(
         "owner_id", F.col("id").alias("left"), F.col("id").alias("right"), F.lit(1.0).alias("similarity")
     )
-    pairs = similar_pairs(points.drop("copies"), similarity).unionByName(own_pairs)
+    pairs = similar_pairs(points, similarity).unionByName(own_pairs)
 
     # A point's copies are packed into short rows, so that the pairs of a large set spread over many tasks.
-    pack = F.pmod(F.xxhash64("asset_id"), F.ceil(F.col("copies") / _COPIES_PER_ROW))
+    repeated = repeated.withColumn("packs", F.ceil(F.col("copies") / _COPIES_PER_ROW))
     packs = materialize(
         lookup(vectors, repeated, ["owner_id", "embedding"], "inner")
-        .groupBy("id", pack)
+        .groupBy("id", F.pmod(F.xxhash64("asset_id"), "packs").alias("pack"))
         .agg(F.collect_list("asset_id").alias("assets"))
-        .select("id", "assets")
     )
     for side in ("left", "right"):
-        pairs = lookup(pairs, packs.withColumnRenamed("id", side), [side])
+        pairs = lookup(pairs, repeated.select("id", "packs").toDF(side, f"{side}_packs"), [side])
+    for side in ("left", "right"):
+        each_pack = F.explode(F.sequence(F.lit(0), F.coalesce(f"{side}_packs", F.lit(1)) - 1))
+        own = packs.toDF(side, f"{side}_pack", "assets")
+        pairs = lookup(pairs.withColumn(f"{side}_pack", each_pack), own, [side, f"{side}_pack"])
         pairs = pairs.withColumn(f"{side}_assets", F.coalesce("assets", F.array(side))).drop("assets")
+        pairs = pairs.repartition(task_count(assets.sparkSession), "left", "right", "left_pack", f"{side}_pack")
     one, other = F.col("one"), F.col("other")
     return (
-        pairs.repartition(task_count(assets.sparkSession), F.get("left_assets", 0), F.get("right_assets", 0))
-        .withColumn("one", F.explode("left_assets"))
+        pairs.withColumn("one", F.explode("left_assets"))
         .withColumn("other", F.explode("right_assets"))
         .where((F.col("left") != F.col("right")) | (one < other))
         .select(F.least(one, other).alias("asset_a"), F.greatest(one, other).alias("asset_b"), "owner_id", "similarity")
@@ -57,7 +60,7 @@ def duplicate_groups(assets: DataFrame, similarity: Similarity = NEAR_COPY) -> D
     points = _distinct_points(vectors)
     links = stack(
         [
-            spanning_links(points.drop("copies"), similarity),
+            spanning_links(points, similarity),
             _links_to_first(vectors, points, "embedding"),
             _links_to_first(assets, _first_copies(assets, "checksum"), "checksum"),
         ]

@@ -1,67 +1,21 @@
 """Grouping each owner's faces into people, without labels."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medialytics.operators.graph import component_labels, connected_components
-from medialytics.operators.joins import lookup
+from medialytics.operators.graph import connected_components
 from medialytics.operators.photo_search import face_vectors
-from medialytics.operators.similarity import (
-    Similarity,
-    apply_to_tiles,
-    as_matrix,
-    cut_into_blocks,
-    hash_buckets,
-    spanning_links,
-    split_by_population,
-    unit_rows,
-)
-from medialytics.workspace import materialize
+from medialytics.operators.similarity import Similarity, spanning_links
 
-# One person's faces are linked many times over, so single links may be missed fairly often.
-SAME_PERSON = Similarity(threshold=0.8, miss_rate=0.1)
-
-_FACE = ("asset_id", "face_no", "owner_id")
+SAME_PERSON = Similarity(threshold=0.8, planes=10)
 
 
 def group_faces(assets: DataFrame, similarity: Similarity = SAME_PERSON) -> DataFrame:
     """Label each face with a ``person_id``, which is that person's least ``ASSET:FACE``.
 
-    Faces are one person if a chain of close faces connects them. An owner with too many faces for one
-    block is grouped block by block, and the groups are then linked by their mean faces, so someone who
-    is in a third of all photos is reduced to a few points before the search across blocks.
+    Faces are one person if a chain of matching faces connects them.
     """
     faces = face_vectors(assets).withColumn("id", F.format_string("%d:%d", "asset_id", "face_no"))
-    small, large = split_by_population(faces, similarity)
-    people = _group_blocks(small, ["owner_id"], similarity).select(*_FACE, F.col("id").alias("person_id"))
-    if large is None:
-        return people
-
-    blocks = cut_into_blocks(hash_buckets(large, similarity, bands=1), similarity)
-    fragments = materialize(_group_blocks(blocks, ["owner_id", "bucket", "block"], similarity))
-    means = fragments.where(F.col("embedding").isNotNull()).select("owner_id", "id", "embedding")
-    roots = connected_components(spanning_links(means, similarity).hint("rebalance", "owner_id"))
-    linked = lookup(fragments, roots.withColumnRenamed("node", "id"), ["id"])
-    return people.unionByName(linked.select(*_FACE, F.coalesce("root", "id").alias("person_id")))
-
-
-def _group_blocks(faces: DataFrame, block: list[str], similarity: Similarity) -> DataFrame:
-    """Give each face its group's least ``id``. That face also gets the group's mean ``embedding``."""
-
-    def group(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        vectors = unit_rows(as_matrix(tile["embedding"]))
-        close = np.triu(vectors @ vectors.T >= similarity.threshold, 1)
-        roots = component_labels(len(tile), *np.nonzero(close))
-        sums = np.zeros_like(vectors)
-        np.add.at(sums, roots, vectors)
-        offsets = np.arange(len(tile) + 1, dtype=np.int32) * vectors.shape[1]
-        means = pa.ListArray.from_arrays(
-            offsets, sums.astype(np.float32).ravel(), mask=pa.array(roots != np.arange(len(tile)))
-        )
-        return tile.select(_FACE).append_column("id", tile["id"].take(roots)).append_column("embedding", means)
-
-    schema = "asset_id bigint, face_no int, owner_id string, id string, embedding array<float>"
-    return apply_to_tiles(faces, block, group, schema)
+    roots = connected_components(spanning_links(faces, similarity).hint("rebalance", "owner_id"))
+    linked = faces.join(roots.withColumnRenamed("node", "id"), "id", "left")
+    return linked.select("asset_id", "face_no", "owner_id", F.coalesce("root", "id").alias("person_id"))

@@ -1,12 +1,12 @@
 """Finding similar vectors within each owner's collection, however large that is.
 
-Points have ``owner_id``, a unique ``id`` and an ``embedding``. They are compared in tiles of bounded
-size, one matrix product each, and only matches leave the task.
+Points have ``owner_id``, a unique ``id`` and an ``embedding``. Two of them match if their cosine reaches a
+threshold and, in at least one of several bands of fixed random hyperplanes, no plane separates them (Charikar
+2002). That depends on the two vectors alone. Sizes only decide how the work is cut up:
 
-* An owner who fits in one block is one tile, and the result is exact.
-* A larger owner is hashed into buckets by random hyperplanes (Charikar 2002). The number of planes
-  grows with the owner to keep buckets small, and the number of bands with it to keep misses rare.
-* A bucket that is still too large, such as a long burst of near copies, is cut into blocks that meet
+* Points that agree in a band go to the same bucket. An owner has buckets in proportion to its points.
+* A bucket is compared as one tile, with one matrix product, and only matches leave the task.
+* A bucket that is too large for that, such as a long burst of near copies, is cut into blocks that meet
   in separate tiles. No candidate is dropped.
 """
 
@@ -25,28 +25,36 @@ from medialytics.workspace import materialize, materialize_measured, task_count
 
 BUCKET = ("owner_id", "bucket")
 
+_BUCKETS_PER_BLOCK = 4
+_CONNECTING_BANDS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
     """The cosine from which two points match, and how the search for them is cut up.
 
-    ``miss_rate`` is the chance that a large owner's pair right at the threshold shares no bucket;
-    closer pairs are missed less often.
+    ``miss_rate`` is the chance that a pair right at the threshold agrees in no band; closer pairs are missed
+    less often. More ``planes`` in a band keep more strangers apart, and need more bands. ``block_rows``
+    bounds a tile and never changes a result.
     """
 
     threshold: float
+    planes: int
     miss_rate: float = 0.005
     block_rows: int = 2048
 
-    def planes(self, population: int) -> int:
-        """Hyperplanes per band, for buckets of about an eighth of a block."""
-        return max(1, math.ceil(math.log2(8 * population / self.block_rows)))
-
-    def bands(self, planes: int) -> int:
+    @property
+    def bands(self) -> int:
         """Independent bands needed to stay within the miss rate."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** planes
+        together = (1 - math.acos(self.threshold) / math.pi) ** self.planes
         return 1 if together == 1 else math.ceil(math.log(self.miss_rate) / math.log1p(-together))
 
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and band, a number that tells the band and the vector's side of each of its planes."""
+        normals = np.random.default_rng(0).standard_normal((vectors.shape[1], self.bands * self.planes))
+        sides = (vectors @ normals > 0).reshape(len(vectors), self.bands, self.planes)
+        return sides @ (1 << np.arange(self.planes)) + (np.arange(self.bands) << self.planes)
+
 
 def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors as rows of doubles."""
@@ -70,73 +78,49 @@ def apply_to_tiles(
 
 def similar_pairs(points: DataFrame, similarity: Similarity) -> DataFrame:
     """Matching points once each: ``owner_id``, ``left`` below ``right``, and their ``similarity``."""
-    small, large = split_by_population(points, similarity)
-    pairs = _compare(_one_block(small), similarity)
-    if large is None:
-        return pairs
-    blocks = cut_into_blocks(hash_buckets(large, similarity), similarity)
+    blocks, _ = _cut_into_blocks(_hash_buckets(points, similarity), similarity)
     found = _compare(_tiles(blocks, F.col("blocks")), similarity)
-    return pairs.unionByName(found.groupBy("owner_id", "left", "right").agg(F.max("similarity").alias("similarity")))
+    return found.groupBy("owner_id", "left", "right").agg(F.max("similarity").alias("similarity"))
 
 
 def spanning_links(points: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough ``left``, ``right`` links to connect the same points as :func:`similar_pairs` would.
 
-    A tile returns a spanning forest in place of its pairs. In an oversized bucket each block is first
-    compared with itself. Blocks differ from band to band, which is enough to connect a dense burst,
-    and then only the points outside the bucket's largest component meet the other blocks.
+    A tile returns a spanning forest in place of its pairs. In the oversized buckets of a few bands each block
+    is first compared with itself. Blocks differ from band to band, which is enough to connect a dense burst.
+    Then, in all bands, only the points outside a bucket's largest component meet the other blocks.
     """
-    small, large = split_by_population(points, similarity)
-    links = _compare(_one_block(small), similarity, spanning=True)
-    if large is None:
-        return links
-    blocks = cut_into_blocks(hash_buckets(large, similarity), similarity)
-    within = materialize(_compare(_own_tiles(blocks), similarity, spanning=True))
-    oversized = blocks.where(F.col("blocks") > 1).drop("block", "blocks")
-    if oversized.isEmpty():
-        return links.unionByName(within)
+    blocks, any_oversized = _cut_into_blocks(_hash_buckets(points, similarity), similarity)
+    first_pass = blocks.where((F.col("blocks") == 1) | (F.col("turn") < _CONNECTING_BANDS))
+    within = _compare(_own_tiles(first_pass), similarity, spanning=True)
+    if not any_oversized:
+        return within
+    within, oversized = materialize(within), blocks.where(F.col("blocks") > 1).drop("block", "blocks")
     across = _compare(_unsettled_tiles(oversized, connected_components(within), similarity), similarity, spanning=True)
-    return links.unionByName(within).unionByName(across)
+    return within.unionByName(across)
 
 
-def split_by_population(points: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame | None]:
-    """The points of owners who fit in one block, and those of the others, if any, with their ``population``."""
-    populations = points.groupBy("owner_id").agg(F.count("*").alias("population"))
-    crowded, counted = materialize_measured(
-        populations.where(F.col("population") > similarity.block_rows), owners=F.count("*")
-    )
-    if not counted["owners"]:
-        return points, None
-    return lookup(points, crowded, ["owner_id"], "left_anti"), lookup(points, crowded, ["owner_id"], "inner")
+def _hash_buckets(points: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each point once in every ``bucket`` that one of its codes falls into; ``turn`` numbers those from 0."""
 
+    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("codes", pa.array(list(similarity.codes(as_matrix(batch["embedding"])))))
 
-def hash_buckets(points: DataFrame, similarity: Similarity, bands: int | None = None) -> DataFrame:
-    """Each point once per band, in the ``bucket`` given by the band and its side of each hyperplane."""
+    points = points.select("owner_id", "id", "embedding")
+    full_blocks = F.floor(F.count("*") / similarity.block_rows)
+    owners = points.groupBy("owner_id").agg((1 + full_blocks * similarity.bands * _BUCKETS_PER_BLOCK).alias("buckets"))
+    coded = lookup(points.mapInArrow(add_codes, f"{points.schema.toDDL()}, codes array<bigint>"), owners, ["owner_id"])
+    buckets = F.array_distinct(F.transform("codes", lambda code: F.pmod(F.xxhash64(code), "buckets")))
+    return materialize(coded.select(*points.columns, F.posexplode(buckets).alias("turn", "bucket")))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = as_matrix(batch["embedding"])
-            populations, owner_of = np.unique(batch["population"].to_numpy(), return_inverse=True)
-            planes_of = np.array([similarity.planes(population) for population in populations])[owner_of]
-            for planes in np.unique(planes_of).tolist():
-                rows = np.flatnonzero(planes_of == planes)
-                chosen = batch.take(rows)
-                for band in range(bands or similarity.bands(planes)):
-                    normals = np.random.default_rng(band).standard_normal((planes, vectors.shape[1]))
-                    sides = (vectors[rows] @ normals.T > 0) @ (1 << np.arange(planes))
-                    yield chosen.append_column("bucket", pa.array(sides + (band << planes)))
-
-    return materialize(points.mapInArrow(assign, f"{points.schema.toDDL()}, bucket bigint"))
-
-
-def cut_into_blocks(bucketed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add each point's ``block``, and the number of ``blocks`` in its bucket."""
+
+def _cut_into_blocks(bucketed: DataFrame, similarity: Similarity) -> tuple[DataFrame, bool]:
+    """Add each point's ``block`` and the number of ``blocks`` in its bucket, and say if any bucket has several."""
     sizes = bucketed.groupBy(*BUCKET).agg(_blocks_for(F.count("*"), similarity).alias("blocks"))
-    return (
-        lookup(bucketed, materialize(sizes.where(F.col("blocks") > 1)), BUCKET)
-        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", _scatter(F.col("blocks")))
-    )
+    oversized, counted = materialize_measured(sizes.where(F.col("blocks") > 1), buckets=F.count("*"))
+    sized = lookup(bucketed, oversized, BUCKET).withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    return sized.withColumn("block", _scatter(F.col("blocks"))), counted["buckets"] > 0
 
 
 def _blocks_for(rows: Column, similarity: Similarity) -> Column:
@@ -147,10 +131,6 @@ def _scatter(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "id"), blocks)
 
 
-def _one_block(points: DataFrame) -> DataFrame:
-    return _own_tiles(points.withColumns({"bucket": F.lit(0), "block": F.lit(0)}))
-
-
 def _own_tiles(blocks: DataFrame) -> DataFrame:
     return blocks.withColumns({"low": F.col("block"), "high": F.col("block")})
 
@@ -188,12 +168,15 @@ def _compare(tiles: DataFrame, similarity: Similarity, spanning: bool = False) -
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
-        vectors = unit_rows(as_matrix(tile["embedding"]))
+        embeddings = as_matrix(tile["embedding"])
+        vectors = unit_rows(embeddings)
         low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
         cosines = vectors[low] @ vectors[high].T
         rows, columns = np.nonzero(cosines >= similarity.threshold)
         if tile["low"][0] == tile["high"][0]:
             rows, columns = rows[rows < columns], columns[rows < columns]
+        agree = _agree_in_a_band(similarity.codes(embeddings), low[rows], high[columns])
+        rows, columns = rows[agree], columns[agree]
         left, right = np.minimum(low[rows], high[columns]), np.maximum(low[rows], high[columns])
         if spanning:
             roots = component_labels(len(tile), left, right)
@@ -207,3 +190,13 @@ def _compare(tiles: DataFrame, similarity: Similarity, spanning: bool = False) -
     id_type = tiles.schema["id"].dataType.simpleString()
     schema = f"owner_id string, left {id_type}, right {id_type}" + ("" if spanning else ", similarity double")
     return apply_to_tiles(tiles.select(*tile, "block", "id", "embedding"), tile, compare, schema)
+
+
+def _agree_in_a_band(codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs share a code. The others lie in one bucket by chance, and must not match because of that."""
+    apart = np.arange(len(left))
+    for band in codes.T:
+        apart = apart[band[left[apart]] != band[right[apart]]]
+    agree = np.ones(len(left), bool)
+    agree[apart] = False
+    return agree

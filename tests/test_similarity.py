@@ -13,7 +13,7 @@ from medialytics.plans.photos import queries
 from medialytics.sources.tables import read_table
 from tests.support import components, frame, raw_rows, records, values
 
-# Blocks so small that the owners in these tables take the path of a very large one.
+# Blocks so small that the owners in these tables are cut up like a very large one.
 SMALL_BLOCKS = 24
 
 
@@ -53,21 +53,20 @@ def assert_groups_follow(pairs, assets: list[dict], groups) -> None:
     )
 
 
-@pytest.mark.parametrize(
-    "dataset, block_rows, least_recall",
-    [("odd", 2048, 1), ("odd", SMALL_BLOCKS, 0.95), ("sf0.1", 2048, 1), ("sf0.1", 128, 0.95)],
-)
-def test_near_copies_and_their_groups(spark, datasets, dataset, block_rows, least_recall):
+@pytest.mark.parametrize("dataset, block_rows", [("odd", SMALL_BLOCKS), ("sf0.1", 64)])
+def test_near_copies_and_their_groups_whatever_the_block_size(spark, datasets, dataset, block_rows):
     rows, assets = raw_rows(datasets[dataset], "photo_assets"), read_table(spark, datasets[dataset], "photo_assets")
-    settings = replace(duplicates.NEAR_COPY, block_rows=block_rows)
+    in_small_blocks = replace(duplicates.NEAR_COPY, block_rows=block_rows)
     truth = true_pairs(rows)
-    found = values(duplicates.near_duplicates(assets, settings), "asset_a", "asset_b", "similarity")
+    found = values(duplicates.near_duplicates(assets), "asset_a", "asset_b", "similarity")
     pairs = {(a, b) for a, b, _ in found}
 
-    assert len(pairs) == len(found) >= least_recall * len(truth)
+    assert len(pairs) == len(found) >= 0.99 * len(truth)
     assert all(cosine == pytest.approx(truth[a, b], abs=1e-12) for a, b, cosine in found)
     assert {pair for pair, cosine in truth.items() if cosine > 1 - 1e-12} <= pairs
-    assert_groups_follow(pairs, rows, duplicates.duplicate_groups(assets, settings))
+    assert values(duplicates.near_duplicates(assets, in_small_blocks), "asset_a", "asset_b") == sorted(pairs)
+    for settings in (duplicates.NEAR_COPY, in_small_blocks):
+        assert_groups_follow(pairs, rows, duplicates.duplicate_groups(assets, settings))
 
 
 def burst_assets(count: int) -> list[dict]:
@@ -105,7 +104,7 @@ def test_all_pairs_of_many_identical_photos_are_returned(spark):
     assert pairs.count() == pairs.distinct().count() == 600 * 599 // 2
 
 
-@pytest.mark.parametrize("dataset, block_rows", [("odd", 2048), ("odd", SMALL_BLOCKS), ("sf0.1", 2048), ("sf0.1", 128)])
+@pytest.mark.parametrize("dataset, block_rows", [("odd", SMALL_BLOCKS), ("sf0.1", 64)])
 def test_close_faces_share_a_person_and_distant_ones_do_not(spark, datasets, dataset, block_rows):
     expected = [
         (asset["asset_id"], number, asset["owner_id"], face["embedding"])
@@ -114,9 +113,11 @@ def test_close_faces_share_a_person_and_distant_ones_do_not(spark, datasets, dat
         if face and usable(face["embedding"], 32)
     ]
     *identities, vectors = zip(*sorted(expected))
-    settings = replace(faces.SAME_PERSON, block_rows=block_rows)
-    grouped = faces.group_faces(read_table(spark, datasets[dataset], "photo_assets"), settings)
-    *found, people = zip(*values(grouped, "asset_id", "face_no", "owner_id", "person_id"))
+    assets, columns = read_table(spark, datasets[dataset], "photo_assets"), ("asset_id", "face_no", "owner_id")
+    grouped = values(faces.group_faces(assets), *columns, "person_id")
+    in_small_blocks = faces.group_faces(assets.repartition(5), replace(faces.SAME_PERSON, block_rows=block_rows))
+    assert values(in_small_blocks, *columns, "person_id") == grouped
+    *found, people = zip(*grouped)
     assert found == identities
 
     close, same_owner, same_person = cosines(vectors, vectors), equal_pairs(identities[2]), equal_pairs(people)
@@ -125,11 +126,13 @@ def test_close_faces_share_a_person_and_distant_ones_do_not(spark, datasets, dat
     assert (close[same_person] < 0.5).mean() <= 0.05
 
 
-def test_face_groups_do_not_depend_on_partitioning(spark, datasets):
-    assets = read_table(spark, datasets["sf0.01"], "photo_assets")
-    settings = replace(faces.SAME_PERSON, block_rows=SMALL_BLOCKS)
-    first, second = (faces.group_faces(rows, settings) for rows in (assets, assets.repartition(5)))
-    assert values(first, *first.columns) == values(second, *second.columns)
+@pytest.mark.parametrize("population", [6, 2049])
+def test_a_chain_of_faces_is_one_person_however_many_strangers_there_are(spark, population):
+    vectors = np.random.default_rng(2).standard_normal((population, 32))
+    vectors[:6] = [[np.cos(angle), np.sin(angle), *[0] * 30] for angle in np.radians(30 * np.arange(6))]
+    rows = [{"asset_id": n, "owner_id": "ana", "faces": [{"embedding": own}]} for n, own in enumerate(vectors.tolist())]
+    chain = faces.group_faces(frame(spark, "photo_assets", rows)).where("asset_id < 6")
+    assert values(chain, "person_id") == ["0:1"] * 6
 
 
 def assert_good_answers(data: str, answers: list[dict]) -> None:
@@ -165,7 +168,7 @@ def test_the_index_finds_nearly_all_of_the_best_photos(spark, datasets, dataset)
 def test_a_stored_index_answers_later_searches_with_crowded_cells_cut_into_tiles(spark, datasets, out, monkeypatch):
     assets, viewers = (read_table(spark, datasets["odd"], name) for name in ("photo_assets", "viewers"))
     searches = photo_search.saved_searches(viewers, "text", 64)
-    VectorIndex(spark, out).build(photo_search.photo_vectors(assets), searches)
+    VectorIndex(spark, out).build(photo_search.photo_vectors(assets))
     whole = values(VectorIndex(spark, out).search(searches), "user_id", "search_no", "place", "asset_id")
 
     monkeypatch.setattr(vector_index, "_VECTORS_PER_TILE", 7)
@@ -175,6 +178,14 @@ def test_a_stored_index_answers_later_searches_with_crowded_cells_cut_into_tiles
     assert values(tiled, "user_id", "search_no", "place", "asset_id") == whole
 
 
+def test_recall_shows_when_a_search_visits_too_few_cells(spark, out):
+    scattered = np.random.default_rng(0).standard_normal((400, 16)).tolist()
+    vectors = frame(spark, "photo_assets", [{"asset_id": n, "embedding": own} for n, own in enumerate(scattered)])
+    searches = vectors.selectExpr("'ana' AS user_id", "int(asset_id) AS search_no", "embedding AS probe")
+    VectorIndex(spark, out, cells=8).build(vectors)
+    assert VectorIndex(spark, out, probes=1).recall(searches) < VectorIndex(spark, out, probes=8).recall(searches) == 1
+
+
 def test_an_index_of_few_photos_returns_them_all(spark, out):
     vectors = frame(
         spark, "photo_assets", [{"asset_id": 1, "embedding": [1, 0]}, {"asset_id": 2, "embedding": [-1, 0]}]
@@ -184,6 +195,6 @@ def test_an_index_of_few_photos_returns_them_all(spark, out):
         "user_id string, search_no int, probe array<float>",
         [{"user_id": "ana", "search_no": 1, "probe": [2, 0]}],
     )
-    VectorIndex(spark, out).build(vectors, searches, k=1)
-    found = values(VectorIndex(spark, out).search(searches), "place", "asset_id", "similarity")
+    VectorIndex(spark, out).build(vectors)
+    found = values(VectorIndex(spark, out, probes=1).search(searches), "place", "asset_id", "similarity")
     assert found == [(1, 1, 1.0), (2, 2, -1.0)]
