@@ -1,7 +1,8 @@
 """Exported JSON responses of the media server, the movie manager and the history service.
 
 A file holds one response per line or, with ``whole_files``, a single response. Unknown fields are
-ignored. A response that does not parse against its schema, or lacks an id, is rejected whole.
+ignored, and of repeated ones the last counts. A response that does not parse against its schema, or lacks
+an id, is rejected whole.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medialytics.functions.logic import first_match, holds, once
-from medialytics.sources.strict_json import is_json
+from medialytics.sources.strict_json import is_json, parse_standard
 from medialytics.workspace import materialize
 
 ITEM_RESPONSE = """struct<
@@ -94,10 +95,11 @@ def _read(
     """Parse once into good responses as ``body``, with ``exported`` to order the files, and rejected ones."""
     text = F.col("value")
     # Wrapped in an object, a response of any shape can report a value of the wrong type in "unfit".
-    wrapped = F.from_json(
+    wrapped = parse_standard(
         F.concat(F.lit('{"body":'), text, F.lit("}")),
         f"body {schema}, unfit string",
-        {"columnNameOfCorruptRecord": "unfit", "timeZone": "UTC"},
+        columnNameOfCorruptRecord="unfit",
+        timeZone="UTC",
     )
     body = F.col("parsed.body")
     error = first_match(

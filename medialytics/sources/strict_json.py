@@ -2,6 +2,10 @@
 
 ``from_json`` forgives text after the document and turns numbers into strings. Messages from outside
 deserve neither, so they are parsed to a variant and cast to a declared schema that keeps JSON types.
+
+The variant parser also refuses some valid JSON: repeated keys, and huge or deeply nested values. Only the
+texts that it refuses are read a second time, by a parser that skips what the schema does not ask for. Of
+repeated keys, the last counts.
 """
 
 from collections.abc import Mapping
@@ -15,11 +19,27 @@ from medialytics.functions.logic import holds, once
 # What each JSON type is first cast to. Every value casts to text, but only strings cast to binary.
 _CARRIERS = {"string": "binary", "integer": "variant", "number": "variant"}
 
+# Options under which ``from_json`` takes standard JSON only, of any size and depth.
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"} | dict.fromkeys(
+    ("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)
+)
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+# Group 1 is any string but a long name, and groups 2 and 3 are the quotes of a long name.
+_STRINGS = rf'("(?:[^"\\]|\\.){{0,999}}+"|"{_STRING_BODY}"(?!\s*+:))|("){_STRING_BODY}(")'
+_LONGEST_NAME = 50_000
+
+
+def parse_standard(text: Column, schema: str, **options: str) -> Column:
+    """``from_json`` without its extensions and limits. No option lifts that on names, so long ones are emptied."""
+    shortened = F.when(F.octet_length(text) > _LONGEST_NAME, F.regexp_replace(text, _STRINGS, "$1$2$3"))
+    return F.from_json(shortened.otherwise(text), schema, _STANDARD_JSON | options)
+
 
 def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value, without repeated keys."""
+    """Whether ``text`` is exactly one JSON value: nothing else can stand both after a name and in an array."""
     seal = F.xxhash64(text)
-    return holds(F.try_variant_get(_sealed(text, seal), "$[1]._seal", "bigint") == seal)
+    parts = ['{"named":', text, ',"listed":[', text, '],"seal":', seal.cast("string"), "}"]
+    return holds(parse_standard(F.concat(*map(F.lit, parts)), "seal bigint")["seal"] == seal)
 
 
 def with_fields(rows: DataFrame, text: Column, schema: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -28,14 +48,17 @@ def with_fields(rows: DataFrame, text: Column, schema: Mapping[str, tuple[str, s
     The schema gives each column's dotted path and JSON type: ``string``, ``integer`` or ``number``.
     A value that is absent or of another type is null.
     """
-    carriers = {path: _CARRIERS[json_type] for path, json_type in schema.values()} | {"_seal": "bigint"}
-    pair = F.try_variant_get(_sealed(text, F.col("_seal")), "$", f"array<{_struct_of(carriers)}>")
+    carriers = {path: _CARRIERS[json_type] for path, json_type in schema.values()}
+    sealed_type = _struct_of(carriers | {"_seal": "bigint"})
+    pair = F.try_variant_get(_sealed(text, F.col("_seal")), "$", f"array<{sealed_type}>")
     intact = F.get("_pair", 1)["_seal"] == F.col("_seal")
+    known = _struct_of({path: "variant" for path, _ in schema.values()})
+    reread = F.when(text.rlike(r"\A\s*\{") & is_json(text), parse_standard(text, known)).try_cast(_struct_of(carriers))
     fields = [_typed(F.col(f"_document.{path}"), json_type).alias(name) for name, (path, json_type) in schema.items()]
     return (
         rows.withColumn("_seal", F.xxhash64(text))
         .withColumn("_pair", once(pair))
-        .withColumn("_document", F.when(intact, F.get("_pair", 0)))
+        .withColumn("_document", F.when(intact, F.get("_pair", 0).dropFields("_seal")).otherwise(reread))
         .withColumn("_fields", once(F.struct(F.col("_document").isNotNull().alias("is_object"), *fields)))
         .select(*rows.columns, "_fields.*")
     )

@@ -32,6 +32,21 @@ def test_the_first_fault_is_named(spark):
     assert dict(values(parsed, "payload", "error")) == expected
 
 
+def test_every_complete_object_is_read_whatever_its_unknown_fields_hold(spark):
+    opening = json.dumps(message(position=95) | {"Session": [1], "User": {"Name": 5}})[:-1]
+    repeated = f'{opening}, "X": 1, "X": 1'
+    extras = ['"Y": {"a": 1, "a": 2}', f'"Y": "{"y" * 21_000_000}"', f'"{"y" * 60_000}": 1', f'"Y": {"9" * 5000}']
+    extras.append(f'"Y": {"[" * 3000}{"]" * 3000}')
+    valid = [f"{repeated}}}", *(f"{opening}, {extra}}}" for extra in extras), f'{{"UserId": "other", {repeated[1:]}}}']
+    endings = ["} x", "}}", "},{}", '},"a":1', "", ', "Y": NaN}', ", 'Y': 1}", ', "Item": {"a": tru}}', ', "Y": "\\q"}']
+    payloads = [*valid, *(repeated + ending for ending in endings), f"[{repeated}}}]"]
+    webhooks = frame(spark, "playback_webhooks", [webhook(n, NOON, payload) for n, payload in enumerate(payloads)])
+    assert values(parse_webhooks(webhooks), "event_id", "error", "user_id", "user_name", "position_ticks") == [
+        (n, None, "ana", None, 95) if n < len(valid) else (n, "malformed", None, None, None)
+        for n in range(len(payloads))
+    ]
+
+
 def test_a_play_is_finished_from_exactly_ninety_percent(spark):
     huge = 9 * 10**18
     deliveries = [
@@ -114,7 +129,7 @@ def test_reloading_exports_replaces_rows_and_sets_bad_responses_aside(spark, tmp
     assert errors == ["malformed"] * 2 + ["missing_id"] * 2 + ["wrong_type"] * 3
 
     second = {
-        "items/1.json": '{"Id": "a", "Name": "New"}',
+        "items/1.json": '{"Id": "a", "Name": "Not this", "X": 1, "X": 2, "Name": "New"}',
         "user_items/1.json": user_item("2025-01-01T00:00:00Z", 5),
         "movies/1.json": '[{"id": 1, "hasFile": true}]',
     }
