@@ -82,9 +82,12 @@ def unusable_lines(rules: DataFrame) -> DataFrame:
 
 
 def _tokenized(rules: DataFrame) -> DataFrame:
-    """Add each line's ``tokens`` up to its comment, which starts at a ``#`` that begins a token."""
-    text = F.when(_is_blocklist(), F.lower("rule_text")).otherwise(F.col("rule_text"))
-    uncommented = F.regexp_replace(text, r"(?s)(\A|\s)#.*", "")
+    """Add each line's ``tokens`` up to its ``#`` comment.
+
+    In a blocklist the ``#`` must begin a token, since ``NAME##SELECTOR`` hides part of a page and blocks nothing.
+    """
+    in_list = F.regexp_replace(F.lower("rule_text"), r"(?s)(\A|\s)#.*", "")
+    uncommented = F.when(_is_blocklist(), in_list).otherwise(F.substring_index("rule_text", "#", 1))
     return rules.withColumn("tokens", once(F.regexp_extract_all(uncommented, F.lit(r"[^ \t\r]+"), 0)))
 
 
