@@ -10,9 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from medialytics.jobs import conversion_reports, logs, network, photo_import, photo_index
+from medialytics.jobs import conversion_reports, logs, network, photo_import, photo_index, thumbnails
 from medialytics.jobs.conversion import import_tracker
-from medialytics.jobs.playback import load_exports
+from medialytics.jobs.playback import load_exports, load_history
 from medialytics.operators import dns
 from medialytics.operators.decisions import describe_titles
 from medialytics.plans.index import SUBJECTS, all_queries, queries_of
@@ -40,7 +40,7 @@ STREAMS = {
     "dns-rates": ("dns_queries", monitoring.start_verdict_rates),
 }
 
-_DATA_HELP = "folder with the raw tables as NAME.parquet"
+_DATA_HELP = "folder with the raw tables as NAME.parquet, or with what the loading jobs stored"
 _OUT_HELP = "folder for the job's tables; reuse it to continue from an earlier run"
 
 
@@ -69,6 +69,8 @@ def run_query(options: argparse.Namespace) -> None:
         "out": options.out,
         "as_of": options.as_of,
         "limit": options.limit,
+        "last_tuned": options.last_tuned,
+        "reconcile": options.reconcile or None,
         "policy": None if policy == DEFAULT_POLICY else policy,
     }
     given = {name: value for name, value in offered.items() if value is not None}
@@ -106,6 +108,19 @@ def import_photos(options: argparse.Namespace) -> None:
     _print_counts(actions, "action")
 
 
+def import_folder(options: argparse.Namespace) -> None:
+    """Upload plain photo folders, laid out as OWNER/PATH, into a library."""
+    spark = build_session(options.master)
+    files = photo_import.folder_files(spark, options.folder)
+    _print_counts(photo_import.import_files(files, photo_import.PhotoLibrary(spark, options.out)), "action")
+
+
+def make_thumbnails(options: argparse.Namespace) -> None:
+    """Make the previews that a library's imported files lack."""
+    library = photo_import.PhotoLibrary(build_session(options.master), options.library)
+    _print_counts(thumbnails.make_thumbnails(library, options.size_limit).fillna({"error": "stored"}), "error")
+
+
 def index_folder(options: argparse.Namespace) -> None:
     """Index the photos and videos of a folder tree in place."""
     index = photo_index.index_folder(build_session(options.master), options.folder, options.out)
@@ -114,7 +129,7 @@ def index_folder(options: argparse.Namespace) -> None:
 
 def ingest_logs(options: argparse.Namespace) -> None:
     """Load a folder of plain log files into typed tables."""
-    lines = read_log_files(build_session(options.master), options.folder)
+    lines = read_log_files(build_session(options.master), options.folder, options.log_name)
     _print_counts(logs.ingest_logs(lines, options.out), "kind")
 
 
@@ -130,6 +145,12 @@ def load_catalog(options: argparse.Namespace) -> None:
     _print_counts(tables.entities(), "entity")
 
 
+def load_history_responses(options: argparse.Namespace) -> None:
+    """Merge a folder of the history service's JSON responses into the watch history."""
+    plays = load_history(build_session(options.master), options.folder, options.out, options.whole_files)
+    _print_counts(plays, "status")
+
+
 def copy_tracker(options: argparse.Namespace) -> None:
     """Copy the new rows of the conversion tracker out of a SQL database."""
     source = DatabaseTable(build_session(options.master), options.url, options.table, options.id_column)
@@ -162,7 +183,7 @@ def watch(options: argparse.Namespace) -> None:
     elif options.job == "dns-rates":
         start = partial(start, rules=dns.compile_rules(read_table(spark, options.data, "network_rules")))
     arrivals = read_arrivals(spark, options.folder, table, options.format)
-    start(arrivals, options.out, settings=StreamSettings(options.every, options.max_delay)).awaitTermination()
+    start(arrivals, options.out, settings=StreamSettings(options.every)).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -189,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="write the whole result to this new folder instead of showing its start")
     run.add_argument("--as-of", type=_moment, help="an ISO 8601 time to use in place of the current one")
     run.add_argument("--limit", type=int, help="the length of a top list")
+    run.add_argument("--last-tuned", type=_moment, help="when the thresholds in force were last tuned")
+    run.add_argument("--reconcile", action="store_true", help="trust the scan of the mirror over the copies booked")
     _add_policy_options(run)
 
     conversions = command("conversions", report_conversions)
@@ -203,11 +226,19 @@ def _parser() -> argparse.ArgumentParser:
     photos.add_argument("--skip-duplicates", action=argparse.BooleanOptionalAction, default=True)
 
     folder_job(command("index-folder", index_folder))
-    folder_job(command("ingest-logs", ingest_logs))
+    folder_job(command("import-folder", import_folder))
     folder_job(command("load-blocklists", load_blocklists))
 
-    exports = folder_job(command("load-catalog", load_catalog))
-    exports.add_argument("--whole-files", action="store_true", help="each file is one response, not each line")
+    previews = command("thumbnails", make_thumbnails)
+    previews.add_argument("library", help="folder that photos were imported into")
+    previews.add_argument("--size-limit", type=int, default=32, help="the longer side, in pixels")
+
+    log_files = folder_job(command("ingest-logs", ingest_logs))
+    log_files.add_argument("--log-name", help="the log that all files belong to, if they are not named after it")
+
+    for name, load in (("load-catalog", load_catalog), ("load-history", load_history_responses)):
+        exports = folder_job(command(name, load))
+        exports.add_argument("--whole-files", action="store_true", help="each file is one response, not each line")
 
     tracker = command("import-tracker", copy_tracker)
     tracker.add_argument("url", help="JDBC URL of the database")
@@ -232,7 +263,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help=_DATA_HELP)
     stream.add_argument("--format", choices=("parquet", "json"), default="parquet")
     stream.add_argument("--every", type=_seconds, help="keep running, with a batch every so many seconds")
-    stream.add_argument("--max-delay", type=_seconds, help="drop rows that are more seconds late than this")
     _add_policy_options(stream)
     return parser
 

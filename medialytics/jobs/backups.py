@@ -10,7 +10,7 @@ from medialytics.functions.numbers import readable_size
 from medialytics.functions.times import run_stamp
 from medialytics.operators import backups
 from medialytics.operators.listings import entries_below
-from medialytics.sources.store import UpsertTable, publish
+from medialytics.sources.store import Revisions, UpsertTable, publish
 
 ENTRY_SCHEMA = "relative_path string, kind string, size_bytes bigint, modified_at timestamp"
 
@@ -20,6 +20,19 @@ def mirror_table(spark: SparkSession, out: str) -> UpsertTable:
     return UpsertTable(spark, f"{out}/mirror_listing", ENTRY_SCHEMA, ["relative_path"])
 
 
+def reconcile_mirror(scanned: DataFrame, mirror: UpsertTable, out: str, force: bool = False) -> None:
+    """Make the mirror's listing equal to a scan of the mirror, so that files lost from it are copied again.
+
+    The scan that the last run used predates the copies booked since. It is passed over unless ``force`` is set.
+    """
+    scans = Revisions(mirror.spark, f"{out}/mirror_scans")
+    entries, digest = scanned.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64(*mirror.columns))).first()
+    label = f"scan-{entries}-{digest}"
+    if force or not scans.settled() or not scans.latest().endswith(label):
+        with scans.new(label):
+            mirror.match(scanned)
+
+
 def update_mirror(source: DataFrame, mirror: UpsertTable, out: str) -> DataFrame:
     """Write ``mirror_plan`` and ``copy_list``, then book the copies in the mirror's listing."""
     plan = publish(backups.mirror_plan(source, mirror.read()), f"{out}/mirror_plan")

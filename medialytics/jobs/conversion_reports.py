@@ -38,7 +38,7 @@ class ConversionReports:
     @cached_property
     def scores(self) -> DataFrame:
         """The numbers behind the two release group reports."""
-        return conversion.release_group_scores(self._attempts)
+        return materialize(conversion.release_group_scores(self._attempts))
 
     def write(self, out: str, names: Sequence[str] = tuple(HEADINGS)) -> None:
         """Write the named reports as text below ``out``, in folders ``report=NAME``."""

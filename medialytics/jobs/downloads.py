@@ -1,22 +1,28 @@
 """Acting on the download policy: record decisions, request movies, free disk space."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medialytics.functions.times import shifted
 from medialytics.jobs.playback import quarantine_messages
-from medialytics.operators import decisions, movies, playback
-from medialytics.operators.joins import lookup
+from medialytics.operators import decisions, movies, playback, requests
+from medialytics.operators.joins import lookup, stack
+from medialytics.operators.ranking import first_per_key
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
+from medialytics.sources.logs import DECISION_LOG
 from medialytics.sources.outbox import Outbox
-from medialytics.sources.store import UpsertTable, publish
-from medialytics.sources.tables import SCHEMAS
+from medialytics.sources.store import Revisions, UpsertTable, publish
+from medialytics.sources.tables import SCHEMAS, empty_table
 from medialytics.sources.webhooks import parse_webhooks
 from medialytics.workspace import materialize
 
 DECISION_COLUMNS = ("event_id", "ts", "user_id", "item_id", "watch_count", "download", "reason", "message")
 
+# The requests made here have ids from this one up, far from those that the movie manager gives out.
+_FIRST_OWN_ID = 2**62
+
 
 def relevant_messages(webhooks: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """The parsed messages that are finished plays or faulty. Only the faulty ones keep their payload."""
@@ -34,12 +40,20 @@ def decide_downloads(
     """
     messages = materialize(relevant_messages(webhooks, policy))
     quarantine_messages(messages, out)
-    plays = playback.completed_plays(messages.where(F.col("error").isNull()), policy)
-    counted = playback.rolling_watch_count(plays, policy)
+    return decide_events(messages.where(F.col("error").isNull()), catalog, viewers, out, policy)
+
+
+def decide_events(
+    events: DataFrame, catalog: DataFrame, viewers: DataFrame, out: str, policy: DownloadPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """From valid events to one decision per finished play. Replaces ``decisions`` and ``decision_log``."""
+    counted = playback.rolling_watch_count(playback.completed_plays(events, policy), policy)
     titles = decisions.describe_titles(catalog, policy=policy)
     decided = decisions.decide(decisions.enrich_plays(counted, titles, viewers), policy)
     stored = publish(decided.select(*DECISION_COLUMNS, "title", "tracked"), f"{out}/decisions")
-    publish(decisions.decision_log_lines(stored.sortWithinPartitions("ts", "event_id")), f"{out}/decision_log", "text")
+    lines = decisions.decision_log_lines(stored.sortWithinPartitions("ts", "event_id"))
+    with Revisions(events.sparkSession, f"{out}/decision_log").new() as folder:
+        lines.write.text(f"{folder}/{DECISION_LOG}")
     return stored
 
 
@@ -57,7 +71,39 @@ def issue_commands(
     managed = materialize(movies.movies_of_titles(catalog, library, policy))
     commands.issue(decisions.pending_downloads(chosen.join(managed, "item_id")))
     publish(decisions.unmanaged_titles(chosen, managed, catalog), f"{out}/unmanaged_titles")
-    return commands.requests()
+    return commands.requests().drop("user_id", "cause", "attempt")
+
+
+def requests_table(spark: SparkSession, out: str) -> UpsertTable:
+    """The download history: the requests that were loaded, and those made here."""
+    return UpsertTable(spark, f"{out}/download_history", SCHEMAS["download_history"], ["request_id"])
+
+
+def record_requests(reported: DataFrame, out: str) -> None:
+    """Merge requests, or what became of them, into the download history. A stale report undoes no outcome."""
+    table = requests_table(reported.sparkSession, out)
+    versions = stack([reported.withColumn("reported", F.lit(True)), table.read(among=reported.select("request_id"))])
+    furthest_first = [F.isnull("removed_at"), F.isnull("ended_at"), F.desc("reported")]
+    table.upsert_changed(first_per_key(versions, table.key, furthest_first))
+
+
+def manage_requests(chosen: DataFrame, out: str) -> DataFrame:
+    """Request the chosen movies that the download history allows, and return each movie's newest request.
+
+    Commands go first. The history then takes from the outbox whatever it lacks, so a run that is stopped in
+    between is completed by the next.
+    """
+    spark = chosen.sparkSession
+    table, commands = requests_table(spark, out), outbox(spark, out)
+    commands.issue(requests.next_requests(chosen, table.read()))
+    own_id = _FIRST_OWN_ID + F.shiftrightunsigned(F.xxhash64("movie_id", "attempt"), 2)
+    latest = table.read().groupBy("movie_id").agg(F.max("requested_at").alias("latest"))
+    unbooked = commands.requests().withColumn("request_id", own_id).join(table.read(), "request_id", "left_anti")
+    # A request must be its movie's latest, even if the times of the earlier ones are out of order.
+    booked_at = F.greatest("requested_at", shifted("latest", timedelta(microseconds=1)))
+    queued = lookup(unbooked, latest, ["movie_id"]).withColumns({"requested_at": booked_at, "state": F.lit("queued")})
+    table.upsert(stack([queued, empty_table(spark, table.schema)]))
+    return first_per_key(commands.requests().drop("command_name"), ["movie_id"], [F.desc("attempt")])
 
 
 def library_table(spark: SparkSession, out: str) -> UpsertTable:
@@ -67,12 +113,12 @@ def library_table(spark: SparkSession, out: str) -> UpsertTable:
 
 
 def refresh_library(library: DataFrame, out: str) -> None:
-    """Bring the stored copy up to date. An evicted movie stays evicted until it is imported anew."""
+    """Make the stored copy equal to ``library``, but that an evicted movie stays evicted until it is imported anew."""
     table = library_table(library.sparkSession, out)
     evicted = F.col("evicted_at").isNotNull()
     booked = table.read().where(evicted).select("movie_id", "imported_at", "evicted_at")
     merged = lookup(library, booked, ["movie_id", "imported_at"])
-    table.upsert_changed(merged.withColumn("has_file", F.col("has_file") & ~evicted))
+    table.match(merged.withColumn("has_file", F.col("has_file") & ~evicted))
 
 
 def evict_idle_movies(

@@ -1,4 +1,4 @@
-"""Importing zipped photo exports into a stored library."""
+"""Importing zipped photo exports and plain folders into a stored library."""
 
 from dataclasses import dataclass
 
@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medialytics.functions.paths import file_name
+from medialytics.functions.text import has_extension
 from medialytics.operators import photo_exports as exports
 from medialytics.operators.joins import lookup, stack
 from medialytics.operators.photo_exports import CONTENT, MEMBER
 from medialytics.operators.ranking import first_per_key, number_rows
-from medialytics.sources.archives import CHUNK_SCHEMA, extract_chunks, list_chunks, scan_entries
+from medialytics.sources.archives import (
+    CHUNK_SCHEMA,
+    MEDIA_EXTENSIONS,
+    extract_chunks,
+    list_chunks,
+    read_chunks,
+    scan_entries,
+)
+from medialytics.sources.file_tree import CHECKSUM, apply_file_hook, list_files
+from medialytics.sources.staging import fetch_files, stage
 from medialytics.sources.store import AppendTable, UpsertTable, publish
 from medialytics.sources.tables import SCHEMAS, empty_table
 from medialytics.workspace import materialize, materialize_measured
@@ -50,6 +60,10 @@ class PhotoLibrary:
         """Store assets; the columns they lack are null."""
         self.assets.upsert(stack([assets, empty_table(self.spark, ASSET_SCHEMA)]))
 
+    def imported(self) -> DataFrame:
+        """The assets that an import added, and whose bytes are therefore stored here."""
+        return self.assets.read().where(F.col("member_path").isNotNull())
+
     def contents(self) -> DataFrame:
         """One row per owner and checksum: the first asset's origin, time and place, and all albums."""
         assets = self.assets.read()
@@ -68,19 +82,14 @@ class PhotoLibrary:
             F.coalesce("albums", F.array()).alias("albums"),
         )
 
-    def read_files(self, checksums: DataFrame) -> DataFrame:
-        """``checksum`` and whole ``content`` of the stored files asked for."""
-        chunks = self.originals.read_matching(checksums.select("checksum"))
-        whole = F.octet_length("content") == F.col("size_bytes")
-        ordered = F.sort_array(F.collect_list(F.struct("chunk_no", "content")))["content"]
-        joined = F.aggregate(ordered, F.lit(b""), lambda file, chunk: F.concat(file, chunk))
-        split_files = chunks.where(~whole).groupBy("checksum").agg(joined.alias("content"))
-        return chunks.where(whole).select("checksum", "content").unionByName(split_files)
+    def read_files(self, checksums: DataFrame, starting_with: bytes = b"") -> DataFrame:
+        """``checksum`` and ``content`` of the stored files asked for, as :func:`fetch_files` gives them."""
+        return fetch_files(self.originals.locate(checksums.select("checksum").distinct()), starting_with)
 
 
-def unpack(archives: DataFrame, out: str | None = None) -> DataFrame:
+def unpack(archives: DataFrame, out: str | None = None, sidecars: bool = False) -> DataFrame:
     """Open each archive once and return the members. What is unreadable goes to ``damaged_entries`` in ``out``."""
-    entries = materialize(scan_entries(archives))
+    entries = materialize(scan_entries(archives, sidecars=sidecars))
     if out:
         publish(exports.damaged_entries(entries), f"{out}/damaged_entries")
     return exports.readable_members(entries)
@@ -99,18 +108,60 @@ def import_exports(
     a stopped import is resumed by running it again. With ``skip_duplicates`` off, copies become assets
     of their own, though a member is still imported only once. A dry run leaves the library untouched.
     """
-    members = unpack(archives, None if dry_run else library.path)
+    members = unpack(archives, None if dry_run else library.path, sidecars=True)
     plan = materialize(_plan(exports.attach_sidecars(members), library.assets.read(), skip_duplicates))
     if not dry_run:
         uploads = plan.where(F.col("action") == "upload")
-        _store_originals(archives, uploads, library)
-        _add_assets(uploads, library)
-        placed = _verified_assets(plan, library)
+        missing = _missing_chunks(uploads, ["archive_id", "entry_no"], library)
+        library.originals.append(extract_chunks(archives, missing))
+        _add_assets(uploads.select(*MEMBER, "checksum", "modified_at", "taken_at", "lat", "lon"), library)
+        placed = _verified_assets(plan.select(*CONTENT, exports.album_name().alias("album")).distinct(), library)
         if create_albums:
             library.album_members.append_new(placed.where(F.col("album").isNotNull()))
     return plan.select(*MEMBER, "checksum", "action", "existing_asset_id")
 
 
+def folder_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files of a tree laid out as ``OWNER/PATH``, hidden and empty ones too, for :func:`import_files`."""
+    parts = F.split("relative_path", "/", 2)
+    misplaced = F.raise_error(F.concat("path", F.lit(" is not in an OWNER folder")))
+    return apply_file_hook(list_files(spark, root), CHECKSUM).withColumns(
+        {
+            "file_id": F.xxhash64("relative_path"),
+            "owner_id": F.get(parts, 0),
+            "file_path": F.coalesce(F.get(parts, 1), misplaced),
+            "offset": F.lit(0),
+        }
+    )
+
+
+def table_files(files: DataFrame) -> DataFrame:
+    """The rows of ``photo_files``, with their bytes staged, for :func:`import_files`."""
+    described = {"checksum": F.sha2("content", 256), "error": F.when(F.isnull("content"), "no content")}
+    return stage(files.withColumns(described), "content")
+
+
+def import_files(files: DataFrame, library: PhotoLibrary) -> DataFrame:
+    """Upload each owner's new photos and videos, and return every file's ``action`` and the asset that holds it.
+
+    Media that cannot be read are listed in ``unreadable_files``. As with exports, bytes are stored before
+    assets, and a stopped import is resumed by running it again.
+    """
+    files, described = materialize(files), ("file_id", "owner_id", "file_path")
+    is_media, is_readable = has_extension("file_path", MEDIA_EXTENSIONS), F.col("checksum").isNotNull()
+    publish(files.where(is_media & ~is_readable).select(*described, "error"), f"{library.path}/unreadable_files")
+    media = files.where(is_media & is_readable)
+    plan = materialize(exports.import_plan(media, library.assets.read(), ["file_path", "file_id"]))
+    uploads = plan.where(F.col("action") == "upload")
+    library.originals.append(read_chunks(_missing_chunks(uploads, ["file_id"], library)))
+    named = (F.col("file_path").alias("member_path"), F.col("modified_at").alias("taken_at"))
+    _add_assets(uploads.select("owner_id", *named, "checksum", "modified_at"), library)
+    why_skipped = F.when(is_media, "unreadable").otherwise("ignored")
+    skipped = files.where(~(is_media & is_readable)).withColumn("action", why_skipped)
+    handled = stack([_verified_assets(plan, library), skipped])
+    return handled.select(*described, "checksum", "action", "asset_id", "taken_at")
+
+
 def _plan(media: DataFrame, assets: DataFrame, skip_duplicates: bool) -> DataFrame:
     plan = exports.import_plan(media, assets)
     if skip_duplicates:
@@ -120,24 +171,23 @@ def _plan(media: DataFrame, assets: DataFrame, skip_duplicates: bool) -> DataFra
 
 
 def _verified_assets(media: DataFrame, library: PhotoLibrary) -> DataFrame:
-    """Each exported file and album with its asset, read back from the library. Fails if any has none."""
-    assets = library.assets.read().groupBy(*CONTENT).agg(F.min("asset_id").alias("asset_id"))
-    exported = media.select(*CONTENT, exports.album_name().alias("album")).distinct()
-    placed, counted = materialize_measured(lookup(exported, assets, CONTENT), missing=F.count_if(F.isnull("asset_id")))
+    """Add ``asset_id`` and ``taken_at`` of each file's first asset, as read back. Fails if any has none."""
+    first = F.min(F.struct("asset_id", "taken_at")).alias("first")
+    assets = library.assets.read().groupBy(*CONTENT).agg(first).select(*CONTENT, "first.*")
+    placed, counted = materialize_measured(lookup(media, assets, CONTENT), missing=F.count_if(F.isnull("asset_id")))
     if counted["missing"]:
-        raise RuntimeError(f"{counted['missing']} exported files did not reach {library.path}")
+        raise RuntimeError(f"{counted['missing']} files did not reach {library.path}")
     return placed
 
 
-def _store_originals(archives: DataFrame, uploads: DataFrame, library: PhotoLibrary) -> None:
-    """Work out the missing chunks from descriptions alone, so that file contents are never shuffled."""
-    sources = first_per_key(uploads, ["checksum"], ["archive_id", "entry_no"])
-    missing = list_chunks(sources).join(library.originals.read(), ["checksum", "chunk_no"], "left_anti")
-    library.originals.append(extract_chunks(archives, missing))
+def _missing_chunks(uploads: DataFrame, order: list[str], library: PhotoLibrary) -> DataFrame:
+    """Work out what to store from descriptions alone, so that file contents are never shuffled."""
+    sources = first_per_key(uploads, ["checksum"], order)
+    return list_chunks(sources).join(library.originals.read(), ["checksum", "chunk_no"], "left_anti")
 
 
-def _add_assets(uploads: DataFrame, library: PhotoLibrary) -> None:
+def _add_assets(described: DataFrame, library: PhotoLibrary) -> None:
+    """Add assets under new ids, in the order of their columns."""
     highest = library.assets.read().agg(F.max("asset_id")).first()[0] or 0
-    described = uploads.select(*MEMBER, "checksum", "modified_at", "taken_at", "lat", "lon")
-    numbered = number_rows(described, [], MEMBER, "asset_id")
+    numbered = number_rows(described, [], described.columns, "asset_id")
     library.add(numbered.withColumns({"asset_id": F.col("asset_id") + highest, "file_name": file_name("member_path")}))

@@ -86,8 +86,7 @@ def index_content(library: PhotoLibrary, models: VisionModels) -> DataFrame:
     table = findings_table(library)
     this_version = F.col("model_version") == models.version
     succeeded = F.col("error").isNull()
-    imported = library.assets.read().where(F.col("member_path").isNotNull())
-    photos = imported.where(has_extension("file_name", PHOTO_EXTENSIONS) & ~holds(this_version))
+    photos = library.imported().where(has_extension("file_name", PHOTO_EXTENSIONS) & ~holds(this_version))
     photos = workspace.materialize(photos.drop("model_version", *FINDINGS))
 
     analysed = table.read(this_version).where(succeeded)

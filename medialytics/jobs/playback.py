@@ -78,6 +78,20 @@ def sync_history(lookups: DataFrame, out: str) -> None:
     untimed_plays_table(spark, out).append_new(history.listed_plays(lookups).where(F.col("played_at").isNull()))
 
 
+def load_history(spark: SparkSession, folder: str, out: str, whole_files: bool = False) -> DataFrame:
+    """Merge a folder of the history service's responses into the history, and say what became of each play.
+
+    Responses that cannot be used go to ``bad_history_responses``.
+    """
+    lookups, rejected = responses.read_watch_history(spark, folder, whole_files)
+    schema = "source_file string, response string, error string"
+    AppendTable(spark, f"{out}/bad_history_responses", schema, ["source_file", "response"]).append_new(rejected)
+    lookups = materialize(first_per_key(lookups, ["lookup_id"], [F.desc("fetched_at"), *PAIR, "plays"]))
+    sync_history(lookups, out)
+    table = history_table(spark, out)
+    return history.account_for_plays(lookups, table.read(table.touched_by(history.listed_plays(lookups))))
+
+
 class CatalogTables(NamedTuple):
     """What the media server and the movie manager last said about titles, users' titles and movies."""
 

@@ -10,9 +10,10 @@ from medialytics.functions.logic import first_match, holds
 from medialytics.functions.times import shifted
 from medialytics.operators.catalog import title_facts
 from medialytics.operators.decisions import is_instant_download
-from medialytics.operators.history import watch_counts
 from medialytics.operators.joins import lookup
 from medialytics.operators.movies import downloads, movies_of_titles
+from medialytics.operators.playback import PAIR
+from medialytics.operators.running import trailing_count
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 
 
@@ -28,7 +29,7 @@ class Tuning:
     lower_above: float = 0.7
     lowest: int = 1
     highest: int = 5
-    # An unused download counts against its user only once it has been on disk this long.
+    # A download counts, as used or unused, once it has been on disk this long.
     grace: timedelta = timedelta(days=30)
 
 
@@ -39,25 +40,29 @@ def prompted_downloads(
     completed: DataFrame,
     catalog: DataFrame,
     library: DataFrame,
+    viewers: DataFrame,
     as_of: datetime,
     policy: DownloadPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Each download with the users who had finished it by its import, and whether they ``used`` it after.
+    """Each download with the tracked users who prompted it, and whether they ``used`` it after its import.
 
+    A user prompted it if, by the import, their plays within the rewatch window had reached their threshold.
     Titles that are downloaded on any first watch say nothing about a threshold and are left out.
     """
     local = downloads(library, policy)
     titles = title_facts(catalog, policy).where(~is_instant_download(policy))
     files = local.select("movie_id", "imported_at", "size_bytes")
     movies = lookup(movies_of_titles(titles, local, policy), files, ["movie_id"])
-    watched = watch_counts(completed.where(F.col("played_at") <= F.lit(as_of)))
+    plays = completed.where(F.col("played_at") <= F.lit(as_of)).select(*PAIR, "played_at")
+    plays = lookup(plays, _current_thresholds(viewers, policy), ["user_id"], "inner")
+    plays = lookup(plays, movies.select("item_id", *files.columns), ["item_id"], "inner")
+    later, enough = F.col("played_at") > F.col("imported_at"), F.col("watch_count") >= F.col("current_threshold")
     return (
-        lookup(watched, movies, ["item_id"], "inner")
-        .groupBy("user_id", "movie_id", "imported_at", "size_bytes")
-        .agg(F.min("first_watched_at").alias("first"), F.max("last_watched_at").alias("last"))
-        .where(F.col("first") <= F.col("imported_at"))
-        .withColumn("used", F.col("last") > F.col("imported_at"))
-        .drop("first", "last")
+        trailing_count(plays, PAIR, "played_at", policy.rewatch_window, "watch_count")
+        .groupBy("user_id", *files.columns)
+        .agg(F.bool_or(enough & ~later).alias("prompted"), F.bool_or(later).alias("used"))
+        .where("prompted")
+        .drop("prompted")
     )
 
 
@@ -71,13 +76,14 @@ def tune_thresholds(
 ) -> DataFrame:
     """One row per tracked user: the evidence, the threshold in force and the one to use from now on.
 
-    Downloads from before ``last_tuned`` were made under older thresholds, and do not move them again.
+    The evidence is the downloads whose grace ended after ``last_tuned`` and by ``as_of``, so successive runs
+    count each download exactly once.
     """
+    used, matured = F.col("used"), shifted("imported_at", tuning.grace)
     if last_tuned:
-        prompted = prompted.where(F.col("imported_at") > F.lit(last_tuned))
-    used = F.col("used")
+        prompted = prompted.where(matured > F.lit(last_tuned))
     evidence = (
-        prompted.where(used | (F.col("imported_at") <= shifted(F.lit(as_of), -tuning.grace)))
+        prompted.where(matured <= F.lit(as_of))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("downloads"),
@@ -94,8 +100,7 @@ def tune_thresholds(
         0,
     )
     return (
-        viewers.where(holds("tracked"))
-        .select("user_id", F.coalesce("watch_threshold", F.lit(policy.watch_threshold)).alias("current_threshold"))
+        _current_thresholds(viewers, policy)
         .join(evidence, "user_id", "left")
         .fillna(0)
         .withColumn("use_rate", (F.col("used_downloads") + 1) / (F.col("downloads") + 2))
@@ -108,3 +113,8 @@ def apply_thresholds(viewers: DataFrame, tuned: DataFrame) -> DataFrame:
     """The viewers with their new thresholds, ready for deciding with overrides."""
     both = viewers.join(tuned.select("user_id", "new_threshold"), "user_id", "left")
     return both.withColumn("watch_threshold", F.coalesce("new_threshold", "watch_threshold")).drop("new_threshold")
+
+
+def _current_thresholds(viewers: DataFrame, policy: DownloadPolicy) -> DataFrame:
+    current = F.coalesce("watch_threshold", F.lit(policy.watch_threshold)).alias("current_threshold")
+    return viewers.where(holds("tracked")).select("user_id", current)

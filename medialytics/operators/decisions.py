@@ -58,7 +58,10 @@ def decide(enriched: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> Data
 
 
 def decide_with_overrides(enriched: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Decide under the title's manual rule, then the user's excluded genres, then the user's threshold."""
+    """Decide under the title's manual rule, then the user's excluded genres, then the user's threshold.
+
+    Adds ``reason``, ``download``, and whether that is ``changed`` from the decision without overrides.
+    """
     reason = first_match(
         {
             "title_always": F.col("manual_rule") == "always",
@@ -69,9 +72,7 @@ def decide_with_overrides(enriched: DataFrame, policy: DownloadPolicy = DEFAULT_
     )
     download = ~F.col("reason").isin("title_never", "genre_excluded", STREAM_ONLY)
     by_default = _reason(policy, policy.watch_threshold) != STREAM_ONLY
-    return enriched.withColumn("reason", reason).select(
-        "event_id", *PAIR, download.alias("download"), "reason", (download != by_default).alias("changed")
-    )
+    return enriched.withColumn("reason", reason).withColumns({"download": download, "changed": download != by_default})
 
 
 def retention_tiers(enriched: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -118,12 +119,12 @@ def unmanaged_titles(chosen: DataFrame, movies: DataFrame, catalog: DataFrame) -
 
 
 def decision_log_lines(decisions: DataFrame) -> DataFrame:
-    """One dated line per decision, in the form that the log reports read."""
-    title = F.regexp_replace(F.coalesce("title", "item_id"), r"[\r\n]+", " ")
+    """One dated line per decision, in the form that the log reports read. No title can pass for a trigger."""
+    title = F.regexp_replace(F.coalesce("title", "item_id"), TRIGGERED.replace(" ", r"\s+"), TRIGGERED.lower())
     triggered = F.concat(F.lit(f"{TRIGGERED}: "), title, F.lit(ITEM_MARKER), "item_id")
     outcome = F.when(F.col("download"), triggered).otherwise(F.concat(F.lit(f"{REJECTED}: "), title))
     line = F.concat(utc_text("ts"), F.lit(" INFO "), outcome, F.lit(f" - {REASON_MARKER}"), "message")
-    return decisions.select(line.alias("value"))
+    return decisions.select(F.regexp_replace(line, r"[\r\n]+", " ").alias("value"))
 
 
 def storage_savings(decisions: DataFrame) -> DataFrame:

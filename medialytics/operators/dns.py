@@ -79,9 +79,13 @@ def client_access(queries: DataFrame, ranges: DataFrame) -> DataFrame:
 def verdicts(queries: DataFrame, rules: DnsRules) -> DataFrame:
     """One row per query: refused, invalid, rewritten, blocked or forwarded, with the rule and answer."""
     asked = normal_queries(queries)
-    allowed = _best_ranges(asked, rules.ranges).where("allowed").select("client_ip", "allowed")
+    # One pass finds both the distinct clients and the distinct domains.
+    fields = ["client_ip", "domain"]
+    seen = materialize(asked.unpivot([], fields, "field", "value").distinct())
+    clients, domains = (seen.where(F.col("field") == name).select("value").toDF(name) for name in fields)
+    allowed = _best_ranges(clients, rules.ranges).where("allowed").select("client_ip", "allowed")
     precedence = [F.col("action") != "rewritten", "below", F.length("name").desc()]
-    winners = first_per_key(_matching_rules(asked.select("domain").distinct(), rules), ["domain"], precedence)
+    winners = first_per_key(_matching_rules(domains, rules), ["domain"], precedence)
     winners = winners.select("domain", "action", "matched_rule", "answer")
 
     refused = F.col("allowed").isNull()

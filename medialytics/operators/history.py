@@ -31,6 +31,21 @@ def history_plays(lookups: DataFrame) -> DataFrame:
     return newest_versions(listed_plays(lookups).where(F.col("played_at").isNotNull()))
 
 
+def account_for_plays(lookups: DataFrame, history: DataFrame) -> DataFrame:
+    """Every element of every lookup, numbered from 1, as ``kept`` in the history, ``superseded`` or ``undated``.
+
+    A lookup without plays has one ``empty`` row, numbered 0.
+    """
+    listed = lookups.select("*", F.posexplode_outer("plays").alias("position", "play"))
+    play_no = F.coalesce(F.col("position") + 1, F.lit(0)).alias("play_no")
+    elements = listed.select("lookup_id", play_no, *PAIR, "fetched_at", "play.*")
+    chosen = history.select("lookup_id", play_no, F.lit(True).alias("chosen"))
+    status = first_match(
+        {"empty": F.col("play_no") == 0, "undated": F.col("played_at").isNull(), "kept": F.col("chosen")}, "superseded"
+    )
+    return elements.join(chosen, ["lookup_id", "play_no"], "left").select(*elements.columns, status.alias("status"))
+
+
 def completed_history(history: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """The history plays that reached the completion mark."""
     return history.where(F.col("percent_watched") >= policy.completion_pct)

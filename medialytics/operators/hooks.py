@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from medialytics.sources import png
+
 READ_BYTES = 1 << 20
 
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 32 << 20
 
-# Leading bytes of the media formats, and the bytes that close a JPEG.
+# The bytes that open and close a JPEG.
 _JPEG_START = bytes.fromhex("FF D8 FF")
 _JPEG_END = bytes.fromhex("FF D9")
-_PNG_START = bytes.fromhex("89 50 4E 47 0D 0A 1A 0A")
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ def sniff_media(file: BinaryIO) -> dict:
         if not tail.endswith(_JPEG_END):
             raise ValueError("truncated")
         return {"media_format": "jpeg"}
-    if head == _PNG_START:
+    if head == png.SIGNATURE:
         return {"media_format": "png"}
     if head[4:] == b"ftyp":
         return {"media_format": "iso_media"}

@@ -31,9 +31,9 @@ def is_queued() -> Column:
 
 def movies_of_titles(catalog: DataFrame, library: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per catalog title that the library has: the matching movie with the lowest id."""
-    movies = first_per_key(_named(library), NAME, ["movie_id"])
+    movies = first_per_key(named(library), NAME, ["movie_id"])
     facts = movies.select(*NAME, "movie_id", "tags", "queue_state", is_local(policy).alias("is_local"))
-    return lookup(_named(catalog).select("item_id", *NAME), facts, NAME, "inner").drop(*NAME)
+    return lookup(named(catalog).select("item_id", *NAME), facts, NAME, "inner").drop(*NAME)
 
 
 def missing_media(library: DataFrame) -> DataFrame:
@@ -105,7 +105,8 @@ def stalled_downloads(triggers: DataFrame, movies: DataFrame) -> DataFrame:
     return stalled.select("item_id", "movie_id", "triggers", "last_triggered_at", cause.alias("cause"))
 
 
-def _named(titles: DataFrame) -> DataFrame:
+def named(titles: DataFrame) -> DataFrame:
+    """The catalog titles or library movies that have a title and a year, with the ``NAME`` columns to meet on."""
     return titles.withColumn("_title", folded("title")).dropna(subset=list(NAME))
 
 
@@ -118,7 +119,7 @@ def _with_usage(movies: DataFrame, catalog: DataFrame, completed: DataFrame) ->
         F.count("*").alias("plays"), F.max("played_at").alias("last_played_at")
     )
     per_name = (
-        _named(catalog)
+        named(catalog)
         .join(per_title, "item_id", "left")
         .groupBy(*NAME)
         .agg(

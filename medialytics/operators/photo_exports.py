@@ -1,5 +1,7 @@
 """From the entries of zipped exports to media with metadata, albums and an import plan."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ CONTENT = ("owner_id", "checksum")
 
 SIDECAR_SCHEMA = {"taken": ("taken", "integer"), "lat": ("geo.lat", "number"), "lon": ("geo.lon", "number")}
 
-# The first and last second of the years 1 to 9999.
-_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+# The first and last whole second that a timestamp can hold.
+_EPOCH_SECONDS = (-(2**63 // 10**6), 2**63 // 10**6)
 
 
 def readable_members(entries: DataFrame) -> DataFrame:
@@ -82,9 +84,9 @@ def albums_from_folders(media: DataFrame) -> DataFrame:
     )
 
 
-def import_plan(media: DataFrame, assets: DataFrame) -> DataFrame:
-    """Add ``action`` and ``existing_asset_id``: each owner's new content is uploaded exactly once."""
-    place = F.struct("export_account", "member_path")
+def import_plan(media: DataFrame, assets: DataFrame, order: Sequence[str] = MEMBER) -> DataFrame:
+    """Add ``action`` and ``existing_asset_id``: an owner's new content is uploaded once, from its first copy."""
+    place = F.struct(*order)
     present = assets.groupBy(*CONTENT).agg(F.min("asset_id").alias("existing_asset_id"))
     contents = media.groupBy(*CONTENT).agg(F.min(place).alias("first_copy")).join(present, list(CONTENT), "left")
     action = first_match(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from medialytics.jobs import conversion as jobs
 from medialytics.jobs.conversion_reports import ConversionReports
 from medialytics.operators import conversion
+from medialytics.plans.inputs import conversion_attempts
 from medialytics.sources.tables import read_table
 from medialytics.streaming import conversion as live
 from medialytics.streaming.backfill import backfill
@@ -13,12 +14,12 @@ from medialytics.workspace import new_folder
 
 def convert_on_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """For each imported video: remux or skip, the first failed check, and whether the original may go."""
-    return jobs.record_outcomes(_attempts(spark, data_dir), out or new_folder(spark, "outcomes"))
+    return jobs.record_outcomes(conversion_attempts(spark, data_dir), out or new_folder(spark, "outcomes"))
 
 
 def verify_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single attempt with its plan and first failed check, to trace why an original was kept."""
-    verified = conversion.verify_attempts(_attempts(spark, data_dir))
+    verified = conversion.verify_attempts(conversion_attempts(spark, data_dir))
     return verified.select("conversion_id", "attempted_at", "file_path", "plan", "failed_check", "delete_original")
 
 
@@ -32,37 +33,33 @@ def stream_conversion_imports(spark: SparkSession, data_dir: str, out: str | Non
 def scan_library_for_conversion(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Find all MKV files on local disk, and say which still need converting or cleaning up."""
     listing = read_table(spark, data_dir, "file_listings")
-    return jobs.scan_library(listing, _attempts(spark, data_dir), out or new_folder(spark, "library-scan"))
+    return jobs.scan_library(listing, conversion_attempts(spark, data_dir), out or new_folder(spark, "library-scan"))
 
 
 def conversion_quality_report(
     spark: SparkSession, data_dir: str, out: str | None = None, zone: str = "UTC"
 ) -> DataFrame:
     """Write all six conversion reports, and return the overall, success, HDR and daily figures."""
-    reports = ConversionReports(_attempts(spark, data_dir), zone)
+    reports = ConversionReports(conversion_attempts(spark, data_dir), zone)
     reports.write(out or new_folder(spark, "conversion-reports"))
     return reports.figures
 
 
 def release_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracker rows per release group."""
-    return conversion.release_group_counts(_attempts(spark, data_dir))
+    return conversion.release_group_counts(conversion_attempts(spark, data_dir))
 
 
 def hdr_reliability_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success rate per release group and HDR type, with subtotals and a grand total."""
-    return conversion.hdr_reliability_by_group(_attempts(spark, data_dir))
+    return conversion.hdr_reliability_by_group(conversion_attempts(spark, data_dir))
 
 
 def release_group_scores(spark: SparkSession, data_dir: str, min_files: int = 5) -> DataFrame:
     """Score release groups by how reliably their files convert, and say which to prefer or avoid."""
-    return conversion.release_group_scores(_attempts(spark, data_dir), min_files)
+    return conversion.release_group_scores(conversion_attempts(spark, data_dir), min_files)
 
 
 def recent_conversions(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The newest rows of the conversion tracker."""
-    return conversion.recent_conversions(_attempts(spark, data_dir), limit)
-
-
-def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "conversion_attempts")
+    return conversion.recent_conversions(conversion_attempts(spark, data_dir), limit)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from medialytics.jobs import downloads as jobs
 from medialytics.learning import thresholds
 from medialytics.operators import catalog as titles
-from medialytics.operators import decisions, logs, movies, playback
-from medialytics.plans.inputs import AS_OF, completed_history, finished_plays
+from medialytics.operators import decisions, logs, movies, playback, requests
+from medialytics.plans.inputs import AS_OF, completed_history, finished_plays, log_lines, stored_events
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
-from medialytics.sources.store import publish
+from medialytics.sources.store import publish, read_published
 from medialytics.sources.tables import read_table, read_tables
 from medialytics.streaming import downloads as live
 from medialytics.streaming.backfill import backfill
@@ -22,8 +22,10 @@ def smart_download_decisions(
     spark: SparkSession, data_dir: str, out: str | None = None, policy: DownloadPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Decide for every finished play whether its title deserves local storage, and why."""
-    inputs = read_tables(spark, data_dir, "playback_webhooks", "catalog_titles", "viewers")
-    return jobs.decide_downloads(*inputs, out or new_folder(spark, "decisions"), policy).select(*jobs.DECISION_COLUMNS)
+    rest = (*read_tables(spark, data_dir, "catalog_titles", "viewers"), out or new_folder(spark, "decisions"), policy)
+    if (events := stored_events(spark, data_dir)) is not None:
+        return jobs.decide_events(events, *rest).select(*jobs.DECISION_COLUMNS)
+    return jobs.decide_downloads(read_table(spark, data_dir, "playback_webhooks"), *rest).select(*jobs.DECISION_COLUMNS)
 
 
 def issue_download_commands(
@@ -31,21 +33,44 @@ def issue_download_commands(
 ) -> DataFrame:
     """Put a search command in the outbox for each chosen movie that is neither local nor queued."""
     catalog, library = read_tables(spark, data_dir, "catalog_titles", "library_movies")
-    decided = decisions.decide(_enriched_plays(spark, data_dir, policy), policy)
+    decided = decisions.decide(_enriched_plays(spark, data_dir, policy, guests=False), policy)
     return jobs.issue_commands(decided, catalog, library, out or new_folder(spark, "commands"), policy)
 
 
+def manage_download_requests(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    as_of: datetime = AS_OF,
+    policy: DownloadPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Request movies under overrides and tuned thresholds, and again after a failed download or an eviction."""
+    out = out or new_folder(spark, "requests")
+    library, viewers, history = read_tables(spark, data_dir, "library_movies", "viewers", "download_history")
+    tune_watch_thresholds(spark, data_dir, out, as_of, policy=policy)
+    tuned = thresholds.apply_thresholds(viewers, read_published(spark, f"{out}/watch_thresholds"))
+    plays = _enriched_plays(spark, data_dir, policy, library, guests=False, viewers=tuned)
+    jobs.record_requests(history, out)
+    return jobs.manage_requests(decisions.decide_with_overrides(plays, policy).where(decisions.is_chosen()), out)
+
+
+def review_download_rules(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
+    """How many plays each rule's downloads served from local disk, and how many bytes were never played."""
+    tables = read_tables(spark, data_dir, "download_history", "library_movies", "catalog_titles")
+    return requests.review_rules(*tables, completed_history(spark, data_dir, policy))
+
+
 def pending_downloads(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """The movies that a policy would request, and why, without touching the outbox."""
     library = read_table(spark, data_dir, "library_movies")
-    decided = decisions.decide(_enriched_plays(spark, data_dir, policy, library), policy)
+    decided = decisions.decide(_enriched_plays(spark, data_dir, policy, library, guests=False), policy)
     return decisions.pending_downloads(decided.where(decisions.is_chosen()))
 
 
 def unmanaged_titles(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """Titles chosen for download that must first be added to the movie manager."""
     catalog, library = read_tables(spark, data_dir, "catalog_titles", "library_movies")
-    chosen = decisions.chosen_titles(decisions.decide(_enriched_plays(spark, data_dir, policy), policy))
+    chosen = decisions.chosen_titles(decisions.decide(_enriched_plays(spark, data_dir, policy, guests=False), policy))
     return decisions.unmanaged_titles(chosen, movies.movies_of_titles(catalog, library, policy), catalog)
 
 
@@ -88,7 +113,8 @@ def retention_tiers(spark: SparkSession, data_dir: str, policy: DownloadPolicy =
 
 def decisions_with_overrides(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """Decide on downloads under per-title rules and each user's excluded genres and threshold."""
-    return decisions.decide_with_overrides(_enriched_plays(spark, data_dir, policy), policy)
+    decided = decisions.decide_with_overrides(_enriched_plays(spark, data_dir, policy), policy)
+    return decided.select("event_id", *playback.PAIR, "download", "reason", "changed")
 
 
 def seeders_at_play_time(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -122,8 +148,8 @@ def downloaded_not_rewatched(spark: SparkSession, data_dir: str, policy: Downloa
 
 def stalled_downloads(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """Explain titles whose download the log shows as triggered but that are not on local disk."""
-    lines, catalog, library = read_tables(spark, data_dir, "service_logs", "catalog_titles", "library_movies")
-    return movies.stalled_downloads(logs.download_triggers(lines), movies.movies_of_titles(catalog, library, policy))
+    managed = movies.movies_of_titles(*read_tables(spark, data_dir, "catalog_titles", "library_movies"), policy)
+    return movies.stalled_downloads(logs.download_triggers(log_lines(spark, data_dir)), managed)
 
 
 def storage_savings(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -153,14 +179,22 @@ def tune_watch_thresholds(
     """Raise the rewatch threshold of users whose downloads lie unused, and lower it for those who use them."""
     catalog, library, viewers = read_tables(spark, data_dir, "catalog_titles", "library_movies", "viewers")
     completed = completed_history(spark, data_dir, policy)
-    prompted = thresholds.prompted_downloads(completed, catalog, library, as_of, policy)
+    prompted = thresholds.prompted_downloads(completed, catalog, library, viewers, as_of, policy)
     tuned = thresholds.tune_thresholds(prompted, viewers, as_of, last_tuned, policy=policy)
     return publish(tuned, f"{out or new_folder(spark, 'thresholds')}/watch_thresholds")
 
 
 def _enriched_plays(
-    spark: SparkSession, data_dir: str, policy: DownloadPolicy, library: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: DownloadPolicy,
+    library: DataFrame | None = None,
+    guests: bool = True,
+    viewers: DataFrame | None = None,
 ) -> DataFrame:
-    counted = playback.rolling_watch_count(finished_plays(spark, data_dir, policy), policy)
-    catalog, viewers = read_tables(spark, data_dir, "catalog_titles", "viewers")
-    return decisions.enrich_plays(counted, decisions.describe_titles(catalog, library, policy), viewers)
+    """The counted and described plays. Without ``guests``, theirs are dropped before anything is counted."""
+    viewers = read_table(spark, data_dir, "viewers") if viewers is None else viewers
+    plays = finished_plays(spark, data_dir, policy)
+    counted = playback.rolling_watch_count(plays if guests else playback.tracked_plays(plays, viewers), policy)
+    described = decisions.describe_titles(read_table(spark, data_dir, "catalog_titles"), library, policy)
+    return decisions.enrich_plays(counted, described, viewers)

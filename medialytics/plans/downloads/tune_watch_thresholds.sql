@@ -7,12 +7,17 @@ WITH governed AS (
     WHERE m.imported_at IS NOT NULL
       AND (c.rating >= 8.5 OR is_rare OR list_has_any(genres, ['Animation', 'Family'])) IS NOT TRUE
     QUALIFY row_number() OVER (PARTITION BY c.item_id ORDER BY m.movie_id) = 1
+), counted AS (
+    SELECT user_id, item_id, played_at,
+           count(*) OVER (PARTITION BY user_id, item_id ORDER BY epoch_us(played_at)
+                          RANGE 90 * 86400000000 PRECEDING) AS watch_count
+    FROM sync_watch_history WHERE percent_watched >= 90 AND played_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'
 ), prompted AS (
     SELECT user_id, movie_id, size_bytes, max(played_at) > imported_at AS used
-    FROM governed JOIN sync_watch_history USING (item_id)
-    WHERE percent_watched >= 90 AND played_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+    FROM governed JOIN counted USING (item_id) JOIN viewers USING (user_id)
+    WHERE imported_at <= TIMESTAMPTZ '2025-12-02 00:00:00+00'
     GROUP BY user_id, movie_id, size_bytes, imported_at
-    HAVING min(played_at) <= imported_at AND (used OR imported_at <= TIMESTAMPTZ '2025-12-02 00:00:00+00')
+    HAVING bool_or(played_at <= imported_at AND watch_count >= coalesce(watch_threshold, 2))
 ), evidence AS (
     SELECT user_id, coalesce(watch_threshold, 2) AS current_threshold, count(movie_id) AS downloads,
            count(*) FILTER (used) AS used_downloads,

@@ -18,13 +18,13 @@ def mirror_photo_library(
     out: str | None = None,
     source_root: str = "/data/photos/upload/",
     mirror_root: str = "/backup/photos/",
+    reconcile: bool = False,
 ) -> DataFrame:
     """Compare the photo tree with its mirror and bring the mirror's listing up to date, deleting nothing."""
     out = out or new_folder(spark, "mirror")
     listing = _listing(spark, data_dir)
     mirror = jobs.mirror_table(spark, out)
-    if not mirror.exists():
-        mirror.replace(listings.entries_below(listing, mirror_root))
+    jobs.reconcile_mirror(listings.entries_below(listing, mirror_root), mirror, out, force=reconcile)
     return jobs.update_mirror(listings.entries_below(listing, source_root), mirror, out)
 
 

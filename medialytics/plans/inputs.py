@@ -1,30 +1,83 @@
-"""Inputs that queries on several subjects start from."""
+"""Inputs that queries on several subjects start from.
 
+A data folder may hold a raw table, or in its place what a loading job stored there: ``events`` for the
+webhooks, ``watch_history`` for the lookups, ``log_lines``, ``conversion_attempts``, and ``assets``.
+"""
+
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from medialytics.jobs.conversion import attempts_table
+from medialytics.jobs.logs import dated_lines_table, stored_lines
+from medialytics.jobs.photo_import import PhotoLibrary
+from medialytics.jobs.playback import events_table, history_table
 from medialytics.operators import history, playback
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
+from medialytics.sources.store import AppendTable, UpsertTable
 from medialytics.sources.tables import read_table
 from medialytics.sources.webhooks import STOP, valid_deliveries
+from medialytics.workspace import exists
 
 # No query reads the clock, so that a rerun gives the same answer. These are the default moments.
 AS_OF = datetime(2026, 1, 1, tzinfo=UTC)
 NIGHTLY_RUN = AS_OF.replace(hour=3)
 
 
+def stored_events(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The ingested events, if the folder holds them in place of raw webhooks."""
+    table = events_table(spark, data_dir)
+    return table.read() if _stands_in(table, data_dir, "playback_webhooks") else None
+
+
+def valid_events(
+    spark: SparkSession, data_dir: str, event: str | None = None, details: Sequence[str] = ()
+) -> DataFrame:
+    """The playback events without a fault, optionally of one type. Redeliveries may still be separate rows."""
+    if (events := stored_events(spark, data_dir)) is None:
+        return valid_deliveries(read_table(spark, data_dir, "playback_webhooks"), event, details)
+    return events.where(F.col("event") == event) if event else events
+
+
 def finished_plays(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """The finished plays according to the webhooks."""
-    stops = valid_deliveries(read_table(spark, data_dir, "playback_webhooks"), STOP)
-    return playback.completed_plays(stops, policy)
+    return playback.completed_plays(valid_events(spark, data_dir, STOP), policy)
 
 
 def history_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """All plays according to the history service."""
+    if _stands_in(table := history_table(spark, data_dir), data_dir, "watch_lookups"):
+        return table.read()
     return history.history_plays(read_table(spark, data_dir, "watch_lookups"))
 
 
 def completed_history(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """The finished plays according to the history service."""
     return history.completed_history(history_plays(spark, data_dir), policy)
+
+
+def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all service logs."""
+    if _stands_in(dated_lines_table(spark, data_dir), data_dir, "service_logs"):
+        return stored_lines(spark, data_dir).select("line_id", "log_file", "message")
+    return read_table(spark, data_dir, "service_logs")
+
+
+def conversion_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the conversion tracker."""
+    return _stored_or_raw(attempts_table(spark, data_dir), data_dir, "conversion_attempts")
+
+
+def photo_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The photos and videos in the library."""
+    return _stored_or_raw(PhotoLibrary(spark, data_dir).assets, data_dir, "photo_assets")
+
+
+def _stored_or_raw(table: UpsertTable, data_dir: str, raw: str) -> DataFrame:
+    return table.read() if _stands_in(table, data_dir, raw) else read_table(table.spark, data_dir, raw)
+
+
+def _stands_in(table: AppendTable | UpsertTable, data_dir: str, raw: str) -> bool:
+    return not exists(table.spark, f"{data_dir}/{raw}.parquet") and exists(table.spark, table.path)

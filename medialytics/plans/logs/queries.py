@@ -1,14 +1,19 @@
-"""Queries on the service logs."""
+"""Queries on the service logs, and the dashboard that draws on them."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medialytics.jobs.conversion import attempts_table
+from medialytics.jobs.dashboard import refresh_dashboard
 from medialytics.jobs.logs import ingest_logs
+from medialytics.jobs.playback import ingest_webhooks, sync_history
 from medialytics.operators import logs
+from medialytics.plans.inputs import log_lines
+from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.logs import RECEIVED, REJECTED, TRIGGERED
-from medialytics.sources.tables import read_table
+from medialytics.sources.tables import read_table, read_tables
 from medialytics.streaming import monitoring
 from medialytics.streaming.backfill import backfill
 from medialytics.workspace import new_folder
@@ -24,39 +29,39 @@ SEARCH_START = datetime(2025, 11, 1, tzinfo=UTC)
 
 def ingest_service_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse raw log lines into a typed table laid out by day, keeping undated lines apart."""
-    return ingest_logs(_lines(spark, data_dir), out or new_folder(spark, "logs")).drop("message")
+    return ingest_logs(log_lines(spark, data_dir), out or new_folder(spark, "logs")).drop("message")
 
 
 def search_logs(
     spark: SparkSession, data_dir: str, searches: Sequence[logs.Search] = USUAL_SEARCHES, since: datetime = SEARCH_START
 ) -> DataFrame:
     """The last lines of all logs that match each pattern, from a given time on."""
-    return logs.search_logs(_lines(spark, data_dir), searches, since)
+    return logs.search_logs(log_lines(spark, data_dir), searches, since)
 
 
 def daily_decision_rates(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Downloads triggered and declined per day."""
-    return logs.daily_decision_rates(_lines(spark, data_dir), zone)
+    return logs.daily_decision_rates(log_lines(spark, data_dir), zone)
 
 
 def watch_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each watch count appears in the decision log."""
-    return logs.watch_count_distribution(_lines(spark, data_dir))
+    return logs.watch_count_distribution(log_lines(spark, data_dir))
 
 
 def decision_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triggered downloads per logged reason, to find rules that fire too often."""
-    return logs.decision_reasons(_lines(spark, data_dir))
+    return logs.decision_reasons(log_lines(spark, data_dir))
 
 
 def processing_latency(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Daily median, 95th percentile and maximum processing time, and the share under five seconds."""
-    return logs.processing_latency(_lines(spark, data_dir), zone=zone)
+    return logs.processing_latency(log_lines(spark, data_dir), zone=zone)
 
 
 def unhealthy_periods(spark: SparkSession, data_dir: str, retries: int = 5) -> DataFrame:
     """Outages: runs of five or more failed health probes of one service."""
-    return logs.unhealthy_periods(logs.health_probes(_lines(spark, data_dir)), retries)
+    return logs.unhealthy_periods(logs.health_probes(log_lines(spark, data_dir)), retries)
 
 
 def stream_decision_rates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -66,5 +71,13 @@ def stream_decision_rates(spark: SparkSession, data_dir: str, out: str | None =
     return monitoring.decision_rates_table(spark, out).read()
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "service_logs")
+def refresh_monitoring_dashboard(
+    spark: SparkSession, data_dir: str, out: str | None = None, policy: DownloadPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Load events, history, logs and tracker, decide on the stored events, and report on every day so far."""
+    out = out or new_folder(spark, "dashboard")
+    ingest_webhooks(read_table(spark, data_dir, "playback_webhooks"), out)
+    sync_history(read_table(spark, data_dir, "watch_lookups"), out)
+    ingest_logs(read_table(spark, data_dir, "service_logs"), out)
+    attempts_table(spark, out).upsert_changed(read_table(spark, data_dir, "conversion_attempts"))
+    return refresh_dashboard(*read_tables(spark, data_dir, "catalog_titles", "viewers"), out, policy)

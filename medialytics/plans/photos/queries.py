@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from medialytics.functions.times import DAY
 from medialytics.functions.vectors import PHOTO_DIMENSIONS
-from medialytics.jobs import photo_import, photo_index
+from medialytics.jobs import photo_import, photo_index, thumbnails
+from medialytics.learning.picture_filters import filter_models
 from medialytics.learning.vector_index import VectorIndex
 from medialytics.operators import duplicates, faces, photo_library, photo_search
 from medialytics.operators import photo_exports as exports
 from medialytics.operators.hooks import MEDIA_CHECK, FileHook
 from medialytics.operators.joins import stack
-from medialytics.plans.inputs import NIGHTLY_RUN
+from medialytics.plans.inputs import NIGHTLY_RUN, photo_assets
 from medialytics.sources.archives import scan_entries
 from medialytics.sources.snapshots import Snapshots
-from medialytics.sources.tables import read_table, read_tables
+from medialytics.sources.tables import read_table
 from medialytics.workspace import new_folder
 
 YEAR_2024 = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
@@ -57,7 +58,7 @@ def check_media_integrity(spark: SparkSession, data_dir: str, check: FileHook =
 def photo_import_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which exported files an import would upload, and which it would skip as duplicates."""
     members = photo_import.unpack(_archives(spark, data_dir))
-    plan = exports.import_plan(exports.media_members(members), _assets(spark, data_dir))
+    plan = exports.import_plan(exports.media_members(members), photo_assets(spark, data_dir))
     return plan.select(*exports.MEMBER, "checksum", "action", "existing_asset_id")
 
 
@@ -70,19 +71,46 @@ def import_photo_exports(
     skip_duplicates: bool = True,
 ) -> DataFrame:
     """Import all exports into a library that starts from the existing assets, and return its contents."""
-    library = photo_import.PhotoLibrary(spark, out or new_folder(spark, "photo-library"))
-    library.start_from(_assets(spark, data_dir))
+    library = _library(spark, data_dir, out)
     actions = photo_import.import_exports(_archives(spark, data_dir), library, dry_run, create_albums, skip_duplicates)
     return actions if dry_run else library.contents()
 
 
+def import_photo_folder(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Upload each owner's plain folder of photos and videos, skipping files that the library already holds."""
+    files = photo_import.table_files(read_table(spark, data_dir, "photo_files"))
+    return photo_import.import_files(files, _library(spark, data_dir, out))
+
+
+def generate_thumbnails(spark: SparkSession, data_dir: str, out: str | None = None, size_limit: int = 32) -> DataFrame:
+    """Import the owners' folders, then store a small preview of every new photo and of any whose preview was lost."""
+    library = _library(spark, data_dir, out)
+    import_photo_folder(spark, data_dir, library.path)
+    return thumbnails.make_thumbnails(library, size_limit)
+
+
+def index_photo_content(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Import exports and folders, then store the faces, objects and search embedding of every new photo."""
+    library = _library(spark, data_dir, out)
+    photo_import.import_exports(_archives(spark, data_dir), library)
+    import_photo_folder(spark, data_dir, library.path)
+    indexed = photo_index.index_content(library, filter_models(read_table(spark, data_dir, "vision_filters")))
+    return indexed.select(
+        *("asset_id", "owner_id", "file_name", "checksum", "model_version"),
+        F.array_size("embedding").alias("embedding_size"),
+        F.array_size("faces").alias("face_count"),
+        F.col("detections.label").alias("labels"),
+        "error",
+    )
+
+
 def snapshot_photo_database(
     spark: SparkSession, data_dir: str, out: str | None = None, runs: Sequence[datetime] = DRILL_RUNS
 ) -> DataFrame:
     """Take a checked snapshot of the photo database for each run, and show what every snapshot restores."""
     snapshots = Snapshots(spark, out or new_folder(spark, "snapshots"))
     for taken_at in runs:
-        snapshots.take(_assets(spark, data_dir), taken_at)
+        snapshots.take(photo_assets(spark, data_dir), taken_at)
     restored = stack(snapshots.restore(name).withColumn("snapshot", F.lit(name)) for name in snapshots.names())
     return restored.select(
         *("snapshot", "asset_id", "owner_id", "file_name", "checksum", "taken_at", "albums"),
@@ -100,71 +128,77 @@ def filter_assets(
     longitudes: tuple[float, float] = (-30.0, 90.0),
 ) -> DataFrame:
     """The photos captured in a period and a map area."""
-    return photo_library.filter_assets(_assets(spark, data_dir), period, latitudes, longitudes)
+    return photo_library.filter_assets(photo_assets(spark, data_dir), period, latitudes, longitudes)
 
 
 def asset_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's photo counts per day, month and year."""
-    return photo_library.timeline(_assets(spark, data_dir))
+    return photo_library.timeline(photo_assets(spark, data_dir))
 
 
 def asset_map_cells(spark: SparkSession, data_dir: str, cell_degrees: float = 0.5) -> DataFrame:
     """Each owner's photo counts per map cell."""
-    return photo_library.map_cells(_assets(spark, data_dir), cell_degrees)
+    return photo_library.map_cells(photo_assets(spark, data_dir), cell_degrees)
 
 
 def smart_albums(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Build one automatic album per owner and detected object that has enough confident photos."""
-    return photo_index.build_smart_albums(_assets(spark, data_dir), out or new_folder(spark, "smart-albums"))
+    return photo_index.build_smart_albums(photo_assets(spark, data_dir), out or new_folder(spark, "smart-albums"))
 
 
 def object_search(
     spark: SparkSession, data_dir: str, labels: Sequence[str] = ("car", "dog"), limit: int = 10
 ) -> DataFrame:
     """Each owner's best photos that show all the requested objects."""
-    return photo_library.object_search(_assets(spark, data_dir), labels, limit)
+    return photo_library.object_search(photo_assets(spark, data_dir), labels, limit)
 
 
 def semantic_search(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Answer each saved text search, exactly, from that user's own photos."""
-    return photo_search.semantic_search(*read_tables(spark, data_dir, "photo_assets", "viewers"), limit)
+    return photo_search.semantic_search(photo_assets(spark, data_dir), _viewers(spark, data_dir), limit)
 
 
 def face_search(spark: SparkSession, data_dir: str, min_similarity: float = 0.7, limit: int = 20) -> DataFrame:
     """For each face that a user picked, their photos that show that person."""
-    return photo_search.face_search(*read_tables(spark, data_dir, "photo_assets", "viewers"), min_similarity, limit)
+    return photo_search.face_search(photo_assets(spark, data_dir), _viewers(spark, data_dir), min_similarity, limit)
 
 
 def indexed_semantic_search(spark: SparkSession, data_dir: str, out: str | None = None, limit: int = 10) -> DataFrame:
     """Build a vector index of all owners' photos and answer every saved text search from it."""
-    searches = photo_search.saved_searches(read_table(spark, data_dir, "viewers"), "text", PHOTO_DIMENSIONS)
+    searches = photo_search.saved_searches(_viewers(spark, data_dir), "text", PHOTO_DIMENSIONS)
     index = VectorIndex(spark, out or new_folder(spark, "vector-index"))
-    index.build(photo_search.photo_vectors(_assets(spark, data_dir)), searches, limit)
+    index.build(photo_search.photo_vectors(photo_assets(spark, data_dir)))
     return index.search(searches, limit).select(*photo_search.SEARCH, "asset_id", "place", "similarity")
 
 
 def visible_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which photos each user may see, as owner or through a partner, an album or a link."""
-    return photo_library.visible_assets(*read_tables(spark, data_dir, "photo_assets", "viewers"))
+    return photo_library.visible_assets(photo_assets(spark, data_dir), _viewers(spark, data_dir))
 
 
 def near_duplicate_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of nearly identical photos in each owner's library."""
-    return duplicates.near_duplicates(_assets(spark, data_dir))
+    return duplicates.near_duplicates(photo_assets(spark, data_dir))
 
 
 def duplicate_photo_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact and near copies of a photo gathered into groups, following chains of similarity."""
-    return duplicates.duplicate_groups(_assets(spark, data_dir))
+    return duplicates.duplicate_groups(photo_assets(spark, data_dir))
 
 
 def group_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's detected faces grouped into people."""
-    return faces.group_faces(_assets(spark, data_dir))
+    return faces.group_faces(photo_assets(spark, data_dir))
+
+
+def _library(spark: SparkSession, data_dir: str, out: str | None) -> photo_import.PhotoLibrary:
+    library = photo_import.PhotoLibrary(spark, out or new_folder(spark, "photo-library"))
+    library.start_from(photo_assets(spark, data_dir))
+    return library
 
 
-def _assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "photo_assets")
+def _viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "viewers")
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,4 +206,4 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _described_media(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.attach_sidecars(photo_import.unpack(_archives(spark, data_dir)))
+    return exports.attach_sidecars(photo_import.unpack(_archives(spark, data_dir), sidecars=True))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from medialytics.jobs import playback as jobs
 from medialytics.learning import preferences, rewatch
 from medialytics.operators import decisions, history, playback
-from medialytics.plans.inputs import AS_OF, completed_history, finished_plays, history_plays
+from medialytics.plans.inputs import AS_OF, completed_history, finished_plays, history_plays, valid_events
 from medialytics.sources.tables import read_table, read_tables
-from medialytics.sources.webhooks import STOP, valid_deliveries
+from medialytics.sources.webhooks import STOP
 from medialytics.streaming import playback as live
 from medialytics.streaming import sessions
 from medialytics.streaming.backfill import backfill, instalments
@@ -58,19 +58,17 @@ def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_client_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each event came from the home network, the private mesh network or elsewhere."""
-    webhooks = read_table(spark, data_dir, "playback_webhooks")
-    return playback.classify_networks(valid_deliveries(webhooks, details=["client_ip"]))
+    return playback.classify_networks(valid_events(spark, data_dir, details=["client_ip"]))
 
 
 def user_watch_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how each user watches: by weekday, hour, client and play method."""
-    webhooks = read_table(spark, data_dir, "playback_webhooks")
-    return playback.watch_patterns(valid_deliveries(webhooks, STOP, details=["client", "play_method"]))
+    return playback.watch_patterns(valid_events(spark, data_dir, STOP, details=["client", "play_method"]))
 
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continue-watching list: where each user left each unfinished title."""
-    return playback.resume_positions(valid_deliveries(read_table(spark, data_dir, "playback_webhooks")))
+    return playback.resume_positions(valid_events(spark, data_dir))
 
 
 def watch_counts(spark: SparkSession, data_dir: str) -> DataFrame:

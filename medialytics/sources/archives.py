@@ -1,8 +1,8 @@
 """Zipped photo exports, opened inside the tasks.
 
 An archives DataFrame has ``archive_id``, ``owner_id``, ``export_account`` and ``archive_name``, and
-either ``zip_bytes`` or the columns that :func:`list_archives` gives. Members are streamed. Large exports
-belong in files, because then only paths and descriptions are ever shuffled.
+either ``zip_bytes`` or the columns that :func:`list_archives` gives. Members are streamed, and only
+paths and descriptions are ever shuffled. Large exports belong in files, which many tasks can share.
 """
 
 import errno
@@ -22,6 +22,7 @@ from medialytics import workspace
 from medialytics.functions.text import has_extension
 from medialytics.operators.hooks import FileHook, map_records
 from medialytics.sources.file_tree import list_files, open_file, sha256
+from medialytics.sources.staging import read_range, stage
 
 MEDIA_EXTENSIONS = ("jpg", "jpeg", "png", "heic", "mp4", "mov")
 SIDECAR_SUFFIX = ".json"
@@ -61,14 +62,14 @@ def list_archives(spark: SparkSession, folder: str, split_bytes: int = 256 << 20
     return splits.repartition(workspace.task_count(spark), "archive_id", "split_start")
 
 
-def scan_entries(archives: DataFrame, hook: FileHook | None = None) -> DataFrame:
-    """One row per member, with its checksum and, for sidecars, its ``content``.
+def scan_entries(archives: DataFrame, hook: FileHook | None = None, sidecars: bool = False) -> DataFrame:
+    """One row per member, with its checksum and, if ``sidecars`` are wanted, their ``content``.
 
     A member that cannot be extracted has the reason in ``damage``. So has a row without a member for
     each split of an archive that cannot be opened. A ``hook`` is run on every readable media member.
     """
     schema = f"{ENTRY_SCHEMA}, {hook.result_columns}" if hook else ENTRY_SCHEMA
-    return map_records(archives, partial(_scan, run_hook=hook.guarded() if hook else None), schema)
+    return map_records(archives, partial(_scan, run_hook=hook and hook.guarded(), sidecars=sidecars), schema)
 
 
 def list_chunks(entries: DataFrame) -> DataFrame:
@@ -78,17 +79,32 @@ def list_chunks(entries: DataFrame) -> DataFrame:
 
 
 def extract_chunks(archives: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The bytes of some rows of :func:`list_chunks`."""
-    split = ["archive_id", "split_start"] if "path" in archives.columns else ["archive_id"]
+    """The bytes of some rows of :func:`list_chunks`. Archives given as bytes are staged in files first."""
+    if "zip_bytes" in archives.columns:
+        archives = stage(archives.select("archive_id", "zip_bytes"), "zip_bytes").withColumn("split_start", F.lit(0))
+    split = ["archive_id", "split_start"]
     # A split's length limits how many entries it can have.
     listed = F.sort_array(F.collect_list(F.struct("entry_no", "chunk_no", "checksum")))
     work = archives.join(chunks.groupBy(*split).agg(listed.alias("wanted")), split)
-    if "path" in archives.columns:
-        work = work.repartition(workspace.task_count(archives.sparkSession), "path", "split_start")
-    return map_records(work, partial(_extract, chunk_bytes=CHUNK_BYTES), CHUNK_SCHEMA)
+    spread = work.repartition(workspace.task_count(archives.sparkSession), "path", *split)
+    return map_records(spread, partial(_extract, chunk_bytes=CHUNK_BYTES), CHUNK_SCHEMA)
 
 
-def _scan(archives: Iterator[dict], run_hook: Callable | None) -> Iterator[dict]:
+def read_chunks(chunks: DataFrame) -> DataFrame:
+    """The bytes of some rows of :func:`list_chunks` for files that lie plainly at ``offset`` in ``path``."""
+
+    def read(wanted: Iterator[dict], chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict]:
+        for chunk in wanted:
+            start = chunk["chunk_no"] * chunk_bytes
+            length = min(chunk_bytes, chunk["size_bytes"] - start)
+            yield chunk | {"content": read_range(chunk["path"], chunk["offset"] + start, length)}
+
+    places = chunks.select("checksum", "size_bytes", "chunk_no", "path", "offset")
+    spread = places.repartition(workspace.task_count(chunks.sparkSession), "checksum", "chunk_no")
+    return map_records(spread, read, CHUNK_SCHEMA)
+
+
+def _scan(archives: Iterator[dict], run_hook: Callable | None, sidecars: bool) -> Iterator[dict]:
     for archive in archives:
         start, end = archive.get("split_start", 0), archive.get("split_end", float("inf"))
         origin = {name: archive[name] for name in ARCHIVE_COLUMNS} | {"split_start": start}
@@ -98,16 +114,18 @@ def _scan(archives: Iterator[dict], run_hook: Callable | None) -> Iterator[dict]
                     # An entry whose offset points outside the file still has to be reported by one split.
                     offset = max(0, min(entry.header_offset, opened.start_dir))
                     if start <= offset < end and not entry.is_dir():
-                        yield origin | {"entry_no": entry_no} | _describe(archive, opened, entry, run_hook)
+                        yield origin | {"entry_no": entry_no} | _describe(archive, opened, entry, run_hook, sidecars)
         except Exception as failure:
             yield origin | {"damage": _damage(archive, failure)}
 
 
-def _describe(archive: dict, opened: zipfile.ZipFile, entry: zipfile.ZipInfo, run_hook: Callable | None) -> dict:
+def _describe(
+    archive: dict, opened: zipfile.ZipFile, entry: zipfile.ZipInfo, run_hook: Callable | None, sidecars: bool
+) -> dict:
     kind = _kind(entry.filename)
     member = {"member_path": entry.filename, "kind": kind, "modified_at": _modified_at(entry)}
     try:
-        content = opened.read(entry) if kind == "sidecar" else None
+        content = opened.read(entry) if sidecars and kind == "sidecar" else None
         with opened.open(entry) if content is None else io.BytesIO(content) as file:
             member |= sha256(file) | {"size_bytes": entry.file_size, "content": content}
     except Exception as failure:
@@ -130,7 +148,10 @@ def _extract(archives: Iterator[dict], chunk_bytes: int) -> Iterator[dict]:
 
 @contextmanager
 def _open(archive: dict) -> Iterator[zipfile.ZipFile]:
-    source = open_file(archive["path"]) if "path" in archive else io.BytesIO(archive["zip_bytes"] or b"")
+    if "offset" in archive:
+        source = io.BytesIO(read_range(archive["path"], archive["offset"], archive["size_bytes"]))
+    else:
+        source = open_file(archive["path"]) if "path" in archive else io.BytesIO(archive["zip_bytes"] or b"")
     with source, zipfile.ZipFile(source) as opened:
         yield opened
 

@@ -69,6 +69,13 @@ def open_file(path: str) -> BinaryIO:
     return filesystem.open_input_file(location)
 
 
+def create_file(path: str) -> BinaryIO:
+    """Open a new file for writing, and make its folders."""
+    filesystem, location = _remote(path if "://" in path else f"file://{path}")
+    filesystem.create_dir(location.rpartition("/")[0])
+    return filesystem.open_output_stream(location, compression=None)
+
+
 def sha256(file: BinaryIO) -> dict:
     """The ``checksum`` of a file of any size."""
     digest = hashlib.sha256()

@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medialytics import workspace
-from medialytics.sources.store import appending
+from medialytics.operators.joins import stack
+from medialytics.sources.store import UpsertTable, appending
 from medialytics.sources.tables import empty_table
 
 COMMAND_NAME = "MoviesSearch"
-COMMAND_SCHEMA = """
-    id string, name string, movieIds array<bigint>,
-    requests array<struct<movie_id: bigint, event_id: bigint, requested_at: timestamp, reason: string>>"""
+REQUEST_SCHEMA = """
+    movie_id bigint, event_id bigint, requested_at timestamp, user_id string, reason string, cause string,
+    attempt bigint"""
+COMMAND_SCHEMA = f"id string, name string, movieIds array<bigint>, requests array<struct<{REQUEST_SCHEMA}>>"
 
+_REQUEST_KEY = ["movie_id", "attempt"]
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
 class Outbox:
-    """A folder of commands in which every movie appears once."""
+    """A folder of commands in which every attempt at a movie appears once.
+
+    A Parquet table beside the folder lists those attempts, so issuing a command does not parse the old ones.
+    """
 
     spark: SparkSession
     path: str
@@ -37,18 +43,30 @@ class Outbox:
         return self.commands().select(F.inline("requests"), *command)
 
     def issue(self, pending: DataFrame) -> None:
-        """Write commands for the pending movies that are not in the outbox yet.
+        """Write commands for the pending requests that are not in the outbox yet.
 
-        A command covers one range of movie ids, which bounds its size.
+        A request that names no ``attempt`` is a movie's first. A command covers one range of movie ids, which
+        bounds its size.
         """
-        new = pending.join(self.requests().select("movie_id"), "movie_id", "left_anti")
+        issued = UpsertTable(self.spark, f"{self.path}_index", "movie_id bigint, attempt bigint", _REQUEST_KEY)
+        if workspace.exists(self.spark, self.path) and not issued.revisions.settled():
+            issued.replace(self.requests())
+        blank = empty_table(self.spark, REQUEST_SCHEMA)
+        requests = stack([blank, pending]).select(*blank.columns).fillna({"cause": "first", "attempt": 1})
+        new, counted = workspace.materialize_measured(
+            requests.join(issued.read_all_versions(), _REQUEST_KEY, "left_anti"), requests=F.count("*")
+        )
+        if not counted["requests"]:
+            return
         id_range = F.col("movie_id") - F.pmod("movie_id", F.lit(self.movies_per_command))
-        request = F.struct("movie_id", "event_id", "requested_at", "reason")
-        batches = new.groupBy(id_range).agg(F.sort_array(F.collect_list(request)).alias("requests"))
+        batches = new.groupBy(id_range).agg(F.sort_array(F.collect_list(F.struct(*blank.columns))).alias("requests"))
+        first = F.get("requests", 0)
         commands = batches.select(
-            F.format_string("search-%d", F.array_min("requests.movie_id")).alias("id"),
+            F.format_string("search-%d-%d", first["movie_id"], first["attempt"]).alias("id"),
             F.lit(COMMAND_NAME).alias("name"),
             F.col("requests.movie_id").alias("movieIds"),
             "requests",
         )
+        issued.revisions.announce()
         appending(commands).options(**_JSON_OPTIONS).json(self.path)
+        issued.upsert(new)

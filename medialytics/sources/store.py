@@ -7,7 +7,7 @@ here only ever add files. Each table expects one writer at a time.
 import logging
 import math
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,6 +30,8 @@ _FROM = "from-"
 _CHANGES = "changes"
 _COMPLETE = "_SUCCESS"
 _MAX_REVISIONS = 64
+_SLOTS = 4096
+_SLOTS_PER_BUCKET = 256
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,7 @@ class Revisions:
     @contextmanager
     def new(self, label: str = _FULL) -> Iterator[str]:
         """A folder that sorts after every earlier attempt, marked complete if the block ends normally."""
-        number = max(map(_number, self._names()), default=0) + 1
-        folder = f"{self.root}/revision={number:09d}-{label}"
+        folder = self._next(label)
         yield folder
         # Spark leaves the same marker after a write, unless the cluster has that turned off.
         workspace.touch(self.spark, f"{folder}/{_COMPLETE}")
@@ -82,6 +83,17 @@ class Revisions:
         """Whether a complete revision carries this label."""
         return any(name.endswith(f"-{label}") and self._is_complete(name) for name in self._names())
 
+    def announce(self) -> None:
+        """Note that a write is about to follow. Until one completes, the revisions are not :meth:`settled`."""
+        workspace.touch(self.spark, f"{self._next('announced')}/_ANNOUNCED")
+
+    def settled(self) -> bool:
+        """Whether something has been written, and the last write that was begun or announced has completed."""
+        return any(self._is_complete(name) for name in self._names()[-1:])
+
+    def _next(self, label: str) -> str:
+        return f"{self.root}/revision={max(map(_number, self._names()), default=0) + 1:09d}-{label}"
+
     def _names(self) -> list[str]:
         return [name for name in workspace.children(self.spark, self.root) if name.startswith("revision=")]
 
@@ -111,18 +123,24 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet", **options:
 
 def read_published(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The newest complete result that :func:`publish` wrote to ``path``."""
-    return spark.read.format(file_format).load(Revisions(spark, path).latest())
+    return spark.read.format(file_format).load(Revisions(spark, path).latest(), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A table with a declared schema and key, laid out by the UTC day of ``day_of`` if that is given."""
+    """A table with a declared schema and key, and at most one of two layouts.
+
+    With ``day_of`` there is a folder for each UTC day. With ``bucket_by``, a hash of those columns gives each
+    row one of 4,096 slots. The slots are shared out over 16 folders, and sorted inside their files, so a read
+    of a few slots skips the other folders and most row groups.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
     day_of: str | None = None
+    bucket_by: Sequence[str] = ()
 
     @cached_property
     def columns(self) -> list[str]:
@@ -136,8 +154,17 @@ class _Table:
         days = rows.select(utc_date(self.day_of).alias("day")).distinct().collect()
         return F.col("day").isin([row.day for row in days])
 
+    def slot(self) -> Column:
+        """The slot of a row that has the ``bucket_by`` columns."""
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(_SLOTS)).cast("int")
+
+    def in_slots(self, slots: Collection[int]) -> Column:
+        """A filter for ``read`` that skips all but the given slots, of which there must be one at least."""
+        buckets = {slot // _SLOTS_PER_BUCKET for slot in slots}
+        return F.expr(f"bucket IN ({', '.join(map(str, buckets))}) AND slot IN ({', '.join(map(str, slots))})")
+
     def _scan(self, folders: list[str], schema: str, where: Column | None) -> DataFrame:
-        schema = f"{schema}, day date" if self.day_of else schema
+        schema += ", day date" if self.day_of else ", slot int, bucket int" if self.bucket_by else ""
         # By default Spark lists each day folder in a task of its own.
         listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(workspace.task_count(self.spark))}
         with session_settings(self.spark, listers):
@@ -145,6 +172,11 @@ class _Table:
         return rows if where is None else rows.where(where)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.bucket_by:
+            placed = rows.withColumn("slot", self.slot()).withColumn("bucket", F.expr(f"slot div {_SLOTS_PER_BUCKET}"))
+            ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "slot", *self.columns)
+            appending(ordered).partitionBy("bucket").parquet(folder)
+            return
         if not self.day_of:
             appending(rows).parquet(folder)
             return
@@ -166,17 +198,16 @@ class AppendTable(_Table):
             return empty_table(self.spark, self.schema)
         return self._scan([self.path], self.schema, where).select(*self.columns)
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys``, for tables whose other columns are bulky.
+    def locate(self, keys: DataFrame) -> DataFrame:
+        """The key, ``file`` URI and ``row_no`` of the stored rows that agree with a row of ``keys``.
 
-        A first pass over the key columns alone finds the files that have to be read.
+        Only the key columns are read, so that bulky ones can be fetched afterwards without a shuffle.
         """
         if not workspace.exists(self.spark, self.path):
-            return self.read()
-        file_name = F.col("_metadata.file_name")
-        located = self._scan([self.path], self.schema, None).select(*keys.columns, file_name)
-        holding = lookup(located, keys, keys.columns, "left_semi").select("file_name").distinct().collect()
-        return lookup(self.read(file_name.isin([row.file_name for row in holding])), keys, keys.columns, "left_semi")
+            return empty_table(self.spark, f"{self.schema}, file string, row_no bigint")
+        place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_no")]
+        located = self._scan([self.path], self.schema, None).select(*self.key, *place)
+        return lookup(located, keys, keys.columns, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that the caller knows to be new."""
@@ -201,16 +232,21 @@ class UpsertTable(_Table):
         """Whether any write has completed."""
         return bool(self.revisions.current())
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The newest row of each key. ``where`` may only test values that never change for a key."""
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key that meets ``where`` and agrees with a row of ``among``.
+
+        Both apply before revisions are merged, so they may only test values that never change for a key.
+        """
         folders = self.revisions.current()
         if not folders:
             return empty_table(self.spark, self.schema)
         base, *later = folders
-        rows = self._newest([base], where)
-        if later:
+        if among is not None or not later:
+            rows = self._newest(folders, where, among)
+        else:
             changed_keys = self._scan(later, self.schema, where).select(*self.key)
-            rows = lookup(rows, changed_keys, self.key, "left_anti").unionByName(self._newest(later, where))
+            unchanged = lookup(self._newest([base], where), changed_keys, self.key, "left_anti")
+            rows = unchanged.unionByName(self._newest(later, where))
         return rows.where(F.col("_deleted").isNull()).select(*self.columns)
 
     def read_all_versions(self, where: Column | None = None) -> DataFrame:
@@ -239,10 +275,15 @@ class UpsertTable(_Table):
         """Make ``rows`` the whole table, or just the part that agrees with a row of ``within``."""
         if within is None or not self.exists():
             self.upsert(rows, label=_FULL)
-            return
-        stored = lookup(self.read(), within.distinct(), within.columns, "left_semi")
-        gone = lookup(stored, rows.select(*self.key), self.key, "left_anti")
-        self.upsert(self._changed(rows, stored), gone)
+        else:
+            self._write_difference(rows, self.read(among=within.distinct()))
+
+    def match(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table by writing only what is new, changed or gone."""
+        self._write_difference(rows, self.read())
+
+    def _write_difference(self, rows: DataFrame, stored: DataFrame) -> None:
+        self.upsert(self._changed(rows, stored), lookup(stored, rows.select(*self.key), self.key, "left_anti"))
 
     def compact(self) -> None:
         """Fold all revisions into one, after which a read is a plain scan."""
@@ -259,9 +300,11 @@ class UpsertTable(_Table):
         with self.revisions.new(f"{_FROM}{_number(folders[first])}") as folder:
             self._write(self._newest(folders[first:], None), folder)
 
-    def _newest(self, folders: list[str], where: Column | None) -> DataFrame:
+    def _newest(self, folders: list[str], where: Column | None, among: DataFrame | None = None) -> DataFrame:
         """The last word of some revisions on each key, which may be that it is ``_deleted``."""
         rows = self._scan(folders, f"{self.schema}, _deleted boolean, revision string", where)
+        if among is not None:
+            rows = lookup(rows, among, among.columns, "left_semi")
         if len(folders) > 1:
             rows = first_per_key(rows, self.key, [F.desc("revision"), F.asc_nulls_first("_deleted")])
         return rows.drop("revision")

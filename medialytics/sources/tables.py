@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medialytics.workspace import size_bytes
-
 SCHEMAS = {
     "playback_webhooks": """
         event_id bigint, ts timestamp, received_at timestamp, sender_key string, payload string""",
@@ -44,25 +42,19 @@ SCHEMAS = {
         query_id bigint, ts timestamp, client_ip string, qname string, qtype string""",
     "network_rules": """
         rule_file string, line_no int, rule_text string""",
+    "download_history": """
+        request_id bigint, movie_id bigint, user_id string, reason string, requested_at timestamp,
+        state string, ended_at timestamp, removed_at timestamp, size_bytes bigint""",
+    "photo_files": """
+        file_id bigint, owner_id string, file_path string, modified_at timestamp, content binary""",
+    "vision_filters": """
+        filter_id bigint, kind string, label string, bias int, weights array<int>""",
 }
 
-# Tables whose rows cost far more to decode than to read.
-_COSTLY_ROWS = ("playback_webhooks", "photo_archives")
-_SMALLEST_SPLIT = 4 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet``, a file or a folder, from ``data_dir``.
-
-    A costly table that is too small to give every core a split is spread over the cores first.
-    Larger ones are never shuffled for this.
-    """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _COSTLY_ROWS and len(rows.inputFiles()) < cores and size_bytes(spark, path) < cores * _SMALLEST_SPLIT:
-        return rows.repartition(cores)
-    return rows
+    """Read ``NAME.parquet``, a file or a folder, from ``data_dir``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -2,6 +2,7 @@
 
 The decisions table holds every finished play, so it is also the job's memory: each batch is decided
 together with the stored plays of the same users and titles, by the very operators of the batch job.
+The table is laid out by user and title, and a batch reads only the parts that hold its own.
 """
 
 import time
@@ -28,9 +29,9 @@ from medialytics.workspace import materialize_measured
 def decisions_table(spark: SparkSession, out: str) -> UpsertTable:
     """The current decision on each finished play."""
     schema = """
-        event_id bigint, ts timestamp, user_id string, item_id string, watch_count bigint,
+        user_id string, item_id string, ts timestamp, event_id bigint, watch_count bigint,
         download boolean, reason string, tracked boolean, movie_id bigint"""
-    return UpsertTable(spark, f"{out}/decisions", schema, ["event_id"])
+    return UpsertTable(spark, f"{out}/decisions", schema, ["event_id"], bucket_by=PAIR)
 
 
 def timings_table(spark: SparkSession, out: str) -> UpsertTable:
@@ -52,9 +53,9 @@ def start_downloads(
     ``titles`` is ``describe_titles`` with a library. Every batch reads it, so it is best materialized.
     """
 
-    def decide_plays(plays: DataFrame, first: int, last: int) -> None:
+    def decide_plays(plays: DataFrame, first: int, last: int, slots: list[int]) -> None:
         table = decisions_table(plays.sparkSession, out)
-        counted = _recount(plays, first, last, table, policy.rewatch_window)
+        counted = _recount(plays, first, last, slots, table, policy.rewatch_window)
         decided = decisions.decide(decisions.enrich_plays(counted, titles, viewers), policy)
         decided, measured = materialize_measured(
             decided.select(*table.columns, "is_local", "queue_state"),
@@ -69,11 +70,14 @@ def start_downloads(
         began = time.monotonic()
         is_play = F.col("error").isNull()
         played = F.when(is_play, F.unix_micros("ts"))
-        messages, measured = materialize_measured(batch, bad=F.count("error"), first=F.min(played), last=F.max(played))
-        if measured["bad"]:
+        slots = F.collect_set(F.when(is_play, decisions_table(batch.sparkSession, out).slot()))
+        messages, measured = materialize_measured(
+            batch, bad=F.count("error"), first=F.min(played), last=F.max(played), slots=slots
+        )
+        if measured.pop("bad"):
             quarantine_messages(messages, out)
         if measured["first"] is not None:
-            decide_plays(messages.where(is_play), measured["first"], measured["last"])
+            decide_plays(messages.where(is_play), **measured)
         _record_timing(timings_table(batch.sparkSession, out), batch_id, int(1000 * (time.monotonic() - began)))
 
     return start(relevant_messages(webhooks, policy), handle_batch, out, settings)
@@ -84,10 +88,13 @@ def decisions_with_requests(spark: SparkSession, out: str) -> DataFrame:
     requested = outbox(spark, out).requests().select("movie_id", F.lit(True).alias("requested"))
     decided = lookup(decisions_table(spark, out).read(), requested, ["movie_id"])
     movie_id = F.when(decisions.is_chosen() & F.col("requested"), F.col("movie_id"))
-    return decided.withColumn("requested_movie_id", movie_id).drop("tracked", "movie_id", "requested")
+    shown = ("event_id", "ts", *PAIR, "watch_count", "download", "reason")
+    return decided.select(*shown, movie_id.alias("requested_movie_id"))
 
 
-def _recount(plays: DataFrame, first: int, last: int, table: UpsertTable, window: timedelta) -> DataFrame:
+def _recount(
+    plays: DataFrame, first: int, last: int, slots: list[int], table: UpsertTable, window: timedelta
+) -> DataFrame:
     """The new plays with their watch counts, and the stored plays whose counts they raise.
 
     ``first`` and ``last`` are the times of the earliest and latest new play, in microseconds.
@@ -95,7 +102,7 @@ def _recount(plays: DataFrame, first: int, last: int, table: UpsertTable, window
     earliest, first_new, latest = (
         F.timestamp_micros(F.lit(moment)) for moment in (first - micros(window), first, last + micros(window))
     )
-    nearby = table.read_all_versions(F.col("ts").between(earliest, latest))
+    nearby = table.read_all_versions(table.in_slots(slots) & F.col("ts").between(earliest, latest))
     # Counts only rise, so the greatest is the current one. Grouping also drops redeliveries.
     known = (
         stack([plays, lookup(nearby, plays.select(*PAIR).distinct(), PAIR, "left_semi")])

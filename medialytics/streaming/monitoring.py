@@ -8,7 +8,7 @@ from medialytics.functions.times import HOUR, floor_time
 from medialytics.operators import dns
 from medialytics.operators.logs import decision_lines, decision_rates
 from medialytics.sources.store import UpsertTable
-from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings, duration, once_each, start, start_upserts
+from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings, duration, start, start_upserts
 from medialytics.workspace import materialize
 
 
@@ -20,7 +20,7 @@ def decision_rates_table(spark: SparkSession, out: str) -> UpsertTable:
 
 def start_decision_rates(logs: DataFrame, out: str, settings: StreamSettings = DEFAULT_SETTINGS) -> StreamingQuery:
     """Keep the hourly decision counts current from a stream of service log lines."""
-    lines = once_each(decision_lines(logs), "line_id", "logged_at", settings)
+    lines = decision_lines(logs).dropDuplicates(["line_id"])
     hours = decision_rates(lines, F.window("logged_at", duration(HOUR))).withColumn("hour_start", F.col("window.start"))
     return start_upserts(hours, decision_rates_table(logs.sparkSession, out), out, settings)
 
@@ -47,4 +47,4 @@ def start_verdict_rates(
         counts = judged.groupBy(*table.key).count().join(table.read(), list(table.key), "left")
         table.upsert(counts.withColumn("queries", F.col("count") + F.coalesce("queries", F.lit(0))), label=label)
 
-    return start(once_each(queries.drop("qtype"), "query_id", "ts", settings), add_batch, out, settings)
+    return start(queries.drop("qtype").dropDuplicates(["query_id"]), add_batch, out, settings)

@@ -11,12 +11,12 @@ from medialytics.operators.playback import PAIR, is_completed
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.store import UpsertTable
 from medialytics.sources.webhooks import START, valid_deliveries
-from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings, duration, once_each, start_upserts
+from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings, duration, start_upserts
 
 
-def new_events(webhooks: DataFrame, settings: StreamSettings, event: str | None = None) -> DataFrame:
-    """The valid events of a webhook stream, optionally of one type, each exactly once."""
-    return once_each(valid_deliveries(webhooks, event), "event_id", "ts", settings)
+def new_events(webhooks: DataFrame, event: str | None = None) -> DataFrame:
+    """The valid events of a webhook stream, optionally of one type, each exactly once however late it is."""
+    return valid_deliveries(webhooks, event).dropDuplicates(["event_id"])
 
 
 def watch_state_table(spark: SparkSession, out: str) -> UpsertTable:
@@ -32,7 +32,7 @@ def start_watch_state(
 ) -> StreamingQuery:
     """Keep the watch state current. A late event adds to the count but never replaces a newer position."""
     pairs = (
-        new_events(webhooks, settings)
+        new_events(webhooks)
         .groupBy(*PAIR)
         .agg(
             F.count_if(is_completed(policy)).alias("play_count"),
@@ -59,7 +59,7 @@ def start_loop_alerts(
 ) -> StreamingQuery:
     """Raise an alert for each sliding window with at least ``min_starts`` starts of one user and title."""
     alerts = (
-        new_events(webhooks, settings, START)
+        new_events(webhooks, START)
         .groupBy(*PAIR, F.window("ts", duration(length), duration(slide)))
         .agg(F.count("*").alias("starts"))
         .where(F.col("starts") >= min_starts)
@@ -81,7 +81,7 @@ def start_throttle(
 ) -> StreamingQuery:
     """Pass the earliest event per user, title, type and period, even if it arrives last."""
     passed = (
-        new_events(webhooks, settings)
+        new_events(webhooks)
         .groupBy(*PAIR, "event", F.window("ts", duration(period)))
         .agg(F.min(F.struct("ts", "event_id")).alias("earliest"), (F.count("*") - 1).alias("suppressed"))
         .select(*PAIR, "event", F.col("window.start").alias("period_start"), "earliest.*", "suppressed")

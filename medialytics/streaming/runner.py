@@ -1,11 +1,9 @@
-"""What all streaming jobs share: the file source, dropping redeliveries, and starting a query."""
+"""What all streaming jobs share: the file source, and starting a query."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,15 +26,9 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a job is triggered and how long it waits for late rows.
-
-    Without an ``interval`` a job handles what has arrived and stops. Without a ``max_delay`` every
-    row counts however late it is, at the price of remembering every id. With one, later rows are
-    dropped and older state is freed.
-    """
+    """How a job is triggered. Without an ``interval`` it handles what has arrived and stops."""
 
     interval: timedelta | None = None
-    max_delay: timedelta | None = None
 
 
 DEFAULT_SETTINGS = StreamSettings()
@@ -56,23 +48,6 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, file_format: str
     return reader.option("maxBytesPerTrigger", task_count(spark) * _SPLIT_BYTES).load(inbox)
 
 
-def once_each(rows: DataFrame, id_column: str, time: str, settings: StreamSettings) -> DataFrame:
-    """Drop the rows whose id has been seen before, in this batch or an earlier one.
-
-    Unlike a batch, a stream does not combine copies before it shuffles them. So each task thins out its
-    own first, or a message that is redelivered without end would swamp the one task that holds its id.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-    rows = rows.mapInArrow(thin, rows.schema)
-    if settings.max_delay is None:
-        return rows.dropDuplicates([id_column])
-    return rows.withWatermark(time, duration(settings.max_delay)).dropDuplicates([id_column, time])
-
-
 def start(
     rows: DataFrame, write_batch: Callable[[DataFrame, int], None], out: str, settings: StreamSettings
 ) -> StreamingQuery:

@@ -54,7 +54,7 @@ def sessions_table(spark: SparkSession, out: str) -> UpsertTable:
     schema = """
         user_id string, item_id string, started_at timestamp, ended_at timestamp, events bigint,
         furthest_ticks bigint, completed boolean"""
-    return UpsertTable(spark, f"{out}/sessions", schema, [*PAIR, "started_at", "ended_at"])
+    return UpsertTable(spark, f"{out}/sessions", schema, [*PAIR, "started_at", "ended_at"], bucket_by=PAIR)
 
 
 def start_sessions(
@@ -71,16 +71,19 @@ def start_sessions(
         new, measured = materialize_measured(
             _combine(event_spans(events, policy), slot_number("started_at", gap)),
             earliest=F.min(F.unix_micros("started_at")),
+            slots=F.collect_set(table.slot()),
         )
         # Event counts are added up, so a batch that has been stored must not be merged again.
         label = f"batch-{batch_id}"
         if measured["earliest"] is None or table.revisions.holds(label):
             return
-        recent = table.read(F.col("ended_at") >= F.timestamp_micros(F.lit(measured["earliest"] - micros(gap))))
-        touched = lookup(recent, new.select(*PAIR).distinct(), PAIR, "left_semi")
+        recent = F.col("ended_at") >= F.timestamp_micros(F.lit(measured["earliest"] - micros(gap)))
+        pairs = new.groupBy(*PAIR).agg(shifted(F.min("started_at"), -gap).alias("reach"))
+        own = table.read(table.in_slots(measured["slots"]) & recent, among=pairs.select(*PAIR))
+        touched = lookup(own, pairs, PAIR).where(F.col("ended_at") >= F.col("reach")).drop("reach")
         table.upsert(merge_spans(new.unionByName(touched), gap), deletes=touched, label=label)
 
-    return start(new_events(webhooks, settings), merge_batch, out, settings)
+    return start(new_events(webhooks), merge_batch, out, settings)
 
 
 def _combine(spans: DataFrame, group: Column) -> DataFrame:

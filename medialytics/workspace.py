@@ -37,21 +37,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return qualified(spark, f"{shared_folder(spark)}/medialytics/{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder on shared storage, which goes away with its :func:`scratch_scope` or the application."""
+    folder = new_folder(spark, "scratch")
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    if (made := _scoped_scratch.get()) is not None:
+        made.append((filesystem, location))
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table on shared storage and read it back.
+    """Compute ``rows`` once into a table in a :func:`scratch_folder` and read it back.
 
     This cuts the lineage, and tells the planner the true size, so it broadcasts only what is small.
     The shuffle files behind the table are freed at once, so a job of many steps needs the disk of its largest.
-    The scratch folder is made here, and goes away with its :func:`scratch_scope` or the application.
     """
     spark = rows.sparkSession
-    scratch = new_folder(spark, "scratch")
+    scratch = scratch_folder(spark)
     with session_settings(spark, _FREE_SHUFFLES):
-        rows.write.parquet(scratch)
-    filesystem, location = _locate(spark, scratch)
-    filesystem.deleteOnExit(location)
-    if (made := _scoped_scratch.get()) is not None:
-        made.append((filesystem, location))
+        rows.write.mode("append").parquet(scratch)
     return spark.read.schema(rows.schema).parquet(scratch)
 
 

@@ -24,6 +24,8 @@ def spark():
 @pytest.fixture(scope="session")
 def datasets(spark, tmp_path_factory) -> dict[str, str]:
     """Folders of raw tables: the samples, deliberately odd rows, and no rows at all."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{name: str(samples / name) for name in ("sf0.001", "sf0.01", "sf0.1")},

@@ -49,6 +49,7 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         "photo_assets": _assets,
         "dns_queries": _dns_queries,
         "network_rules": _rules,
+        "download_history": _requests,
     }
     return {name: builder(draw) for name, builder in builders.items()}
 
@@ -188,6 +189,17 @@ def _library(draw: random.Random) -> list[dict]:
     ]
 
 
+def _requests(draw: random.Random) -> list[dict]:
+    moments = [START + step for step in STEPS]
+    return [
+        {"request_id": number, "movie_id": 37 * draw.randrange(125) - 150}
+        | _pick(draw, reason=["rewatch", "classic", "Classic", "unknown", None], size_bytes=[0, 7, 10**9, None])
+        | _pick(draw, state=["completed"] * 5 + ["failed"] * 3 + ["Failed", "queued", None])
+        | _pick(draw, requested_at=moments[:3], ended_at=[*moments, None], removed_at=[*moments, *[None] * 6])
+        for number in range(220)
+    ]
+
+
 def _attempts(draw: random.Random) -> list[dict]:
     passes = [True] * 8 + [False, None]
     return [
@@ -317,6 +329,7 @@ def _archives(draw: random.Random) -> list[dict]:
     ]
     not_utf8 = [b'{"title": "\xff"}', '{"taken": 1}'.encode("utf-16")]
     sidecars += [b"", b"[]", b"{}", b'{"taken": 1', b'{"taken": 1} x', *not_utf8] * 3
+    sidecars += [b'{"title": "a", "title": "b", "taken": 5, "taken": 7, "geo": {"lat": 1.5, "lon": 2}}'] * 6
 
     def members() -> list[tuple[str, bytes]]:
         paths = [draw.choice(folders) + draw.choice(names) for _ in range(30)]

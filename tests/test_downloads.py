@@ -5,13 +5,15 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from medialytics.jobs import downloads as jobs
 from medialytics.operators import catalog, logs
 from medialytics.plans.downloads import queries
 from medialytics.policy import DEFAULT_POLICY
 from medialytics.sources.logs import read_log_files
 from medialytics.sources.outbox import Outbox
-from medialytics.sources.store import Revisions, read_published
+from medialytics.sources.store import UpsertTable, read_published
 from tests.support import at, frame, records, values, webhook, write_tables
 
 VIEWERS = [{"user_id": "ana", "tracked": True}, {"user_id": "guest", "tracked": False}]
@@ -47,7 +49,7 @@ def test_decisions_are_stored_once_and_logged_in_the_form_that_the_log_reports_r
     assert values(decided, "download", "message") == [(False, "One-time watch"), (True, "Rewatched 2 times")]
     assert values(spark.read.parquet(f"{out}/bad_messages"), "payload") == ["not json"]
 
-    lines = read_log_files(spark, Revisions(spark, f"{out}/decision_log").latest(), log_name="smart_download.log")
+    lines = read_log_files(spark, f"{out}/decision_log")
     assert values(lines, "message") == [
         "2025-11-10 20:15:00 INFO No download needed: Paper Kite - Reason: One-time watch",
         "2025-11-15 10:30:00 INFO DOWNLOAD TRIGGERED: Paper Kite item=film - Reason: Rewatched 2 times",
@@ -142,5 +144,37 @@ def test_eviction_is_booked_so_that_a_rerun_finds_nothing(spark, tmp_path, out):
         (1, False), (2, True), (3, True), (4, True)
     ]
 
-    jobs.refresh_library(frame(spark, "library_movies", [movie(1, "Idle", 0)]), out)
-    assert all(values(jobs.library_table(spark, out).read(), "has_file"))
+    # Movie 1 is imported anew, and movie 2 leaves the library just before it would be evicted.
+    later = write_tables(tmp_path / "later", library_movies=[movie(1, "Idle", 0)])
+    assert queries.evict_idle_movies(spark, later, out, now + timedelta(days=9)).isEmpty()
+    assert values(jobs.library_table(spark, out).read(), "movie_id", "has_file") == [(1, True)]
+
+
+def test_a_movie_is_requested_again_after_a_failure_and_after_an_eviction(spark, tmp_path, out, monkeypatch):
+    banned = FILM | {"item_id": "banned", "title": "Banned", "rating": 9.0, "manual_rule": "never"}
+    plays = [*TWO_PLAYS, webhook(9, "2025-11-01", item="banned")]
+    history = jobs.requests_table(spark, out)
+
+    def run(*new_plays: dict) -> list[tuple]:
+        plays.extend(new_plays)
+        library = [CLOUD_MOVIE, CLOUD_MOVIE | {"movie_id": 86, "title": "Banned"}]
+        data = write_tables(
+            tmp_path, playback_webhooks=plays, catalog_titles=[FILM, banned], viewers=VIEWERS, library_movies=library
+        )
+        return values(queries.manage_download_requests(spark, data, out), "movie_id", "event_id", "cause", "attempt")
+
+    def record(state: str, **times: str) -> None:
+        outcome = {"state": F.lit(state)} | {name: F.lit(at(time)) for name, time in times.items()}
+        jobs.record_requests(history.read().where("state = 'queued'").withColumns(outcome), out)
+
+    # The first run gets as far as the command, and books nothing.
+    with monkeypatch.context() as patch:
+        patch.setattr(UpsertTable, "upsert", lambda *_, **__: None)
+        assert run() == [(85, 2, "first", 1)]
+    assert run(webhook(3, "2025-11-20")) == [(85, 2, "first", 1)]
+    record("failed", ended_at="2025-11-20")
+    assert run(webhook(4, "2025-11-21"), webhook(5, "2025-12-01")) == [(85, 4, "retry", 2)]
+    record("completed", ended_at="2025-11-22", removed_at="2025-12-01")
+    assert run(webhook(6, "2025-12-02")) == [(85, 6, "evicted", 3)]
+    assert values(history.read(), "state") == ["completed", "failed", "queued"]
+    assert commands(Path(out, "outbox")) == [("MoviesSearch", [85])] * 3

@@ -28,6 +28,11 @@ def test_the_mirror_gains_what_changed_and_loses_nothing(spark, tmp_path, out):
     assert values(again, "status") == ["backup_only", "same", "same", "same"]
     assert read_published(spark, f"{out}/copy_list").isEmpty()
 
+    # A week later the copies are there, but another file has been lost from the mirror.
+    rescanned = write_tables(tmp_path, file_listings=[*listing[:3], file("/mirror/new"), file("/mirror/grown", 2)])
+    queries.mirror_photo_library(spark, rescanned, out, "/up/", "/mirror/")
+    assert values(read_published(spark, f"{out}/copy_list"), "relative_path") == ["same"]
+
 
 def test_the_manifest_follows_the_given_roots_exclusions_and_time(spark, out):
     kept = ["etc/a/database.txt", "etc/data/x", "etc/a.logs", "notes"]

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from medialytics.plans.inputs import completed_history
 from medialytics.plans.playback import queries
 from medialytics.sources.store import read_published
 from medialytics.sources.tables import read_table
-from tests.support import at, records, run_sql, values, write_tables
+from tests.support import at, frame, records, run_sql, values, write_tables
 
 
 def play_times(data: str) -> dict[tuple[str, str], list]:
@@ -93,10 +94,12 @@ def test_thresholds_move_one_step_towards_how_downloads_were_used(spark, tmp_pat
     titles = [{"item_id": name, "title": name, "release_year": 2000} for name in ("a", "b")]
     titles.append({"item_id": "classic", "title": "classic", "release_year": 2000, "rating": 9.0})
     on_disk = {"folder": "/data/media/x", "has_file": True, "imported_at": at("2025-06-01"), "size_bytes": 7}
-    before, both = ["2025-05-01"], ["2025-05-01", "2025-07-01"]
+    before = ["2025-03-03", "2025-06-01"]
+    both, five = [*before, "2025-07-01"], [f"2025-05-0{day}" for day in range(1, 6)]
     watched = {
         "wasteful": {"a": before, "b": before},
-        "at the top": {"a": before, "b": before},
+        "at the top": {"a": five, "b": five},
+        "below the threshold": {"a": ["2025-05-01"], "b": ["2025-03-02", "2025-06-01"]},
         "keen": {"a": both, "b": both},
         "mixed": {"a": both, "b": before},
         "one miss": {"a": before, "classic": before},
@@ -119,5 +122,15 @@ def test_thresholds_move_one_step_towards_how_downloads_were_used(spark, tmp_pat
     )
     updated = thresholds.apply_thresholds(read_table(spark, data, "viewers"), tune_watch_thresholds(spark, data))
     expected = {"wasteful": 3, "at the top": 5, "keen": 1, "mixed": 2, "one miss": 2, "latecomer": 2, "guest": None}
-    assert dict(values(updated, "user_id", "watch_threshold")) == expected
+    assert dict(values(updated, "user_id", "watch_threshold")) == expected | {"below the threshold": 2}
     assert set(values(tune_watch_thresholds(spark, data, last_tuned=at("2025-08-01")), "action")) == {"keep"}
+
+
+def test_monthly_tuning_counts_each_download_exactly_once(spark):
+    imports = [("2025-05-02", True), ("2025-05-03", False), ("2025-05-20", True), ("2025-06-02", False)]
+    rows = [{"user_id": "ana", "imported_at": at(day), "used": used} for day, used in imports]
+    prompted = frame(spark, "user_id string, imported_at timestamp, size_bytes bigint, used boolean", rows)
+    viewers = frame(spark, "viewers", [{"user_id": "ana", "tracked": True}])
+    runs = [None, at("2025-06-01"), at("2025-07-01"), at("2025-08-01")]
+    tuned = [thresholds.tune_thresholds(prompted, viewers, now, last) for last, now in pairwise(runs)]
+    assert [values(run, "downloads", "used_downloads") for run in tuned] == [[(1, 1)], [(2, 1)], [(1, 0)]]

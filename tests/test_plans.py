@@ -43,6 +43,22 @@ def test_range_and_suffix_matches_are_equality_joins(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Broadcast", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["import_photo_exports", "generate_thumbnails"])
+def test_no_shuffle_carries_the_bytes_of_media(spark, datasets, monkeypatch, name):
+    shuffled, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plan = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        shuffled.extend(re.findall(r"\) Exchange\nInput (.*)", plan))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with session_settings(spark, LARGE_TABLES):
+        QUERIES[name](spark, datasets["sf0.001"])
+    # Beside a member's kind, content is only ever that of a sidecar.
+    assert shuffled and not [row for row in shuffled if "zip_bytes" in row or "content" in row and "kind" not in row]
+
+
 def test_webhooks_are_read_and_parsed_once_for_a_decision(plan_of):
     plan = plan_of("decisions_with_overrides")
     assert len(scans(plan, "playback_webhooks")) == plan.count("parseJson") == 1

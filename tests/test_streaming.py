@@ -2,7 +2,6 @@
 
 import uuid
 from contextlib import contextmanager
-from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -17,8 +16,9 @@ from medialytics.operators.decisions import describe_titles
 from medialytics.sources.outbox import Outbox
 from medialytics.sources.store import UpsertTable
 from medialytics.streaming import conversion, downloads, monitoring, playback, sessions
-from medialytics.streaming.runner import StreamSettings, read_arrivals
-from tests.support import arrow_table, at, frame, stored_rows, values, webhook
+from medialytics.streaming.backfill import backfill
+from medialytics.streaming.runner import read_arrivals
+from tests.support import arrow_table, at, frame, stored_rows, values, webhook, write_tables
 
 
 @pytest.fixture
@@ -105,13 +105,36 @@ def test_a_late_event_counts_but_does_not_replace_a_newer_state(spark, out, feed
     assert values(state, "play_count", "last_event", "position_ticks") == [(1, "PlaybackProgress", None)]
 
 
-def test_a_maximum_delay_drops_only_what_is_later_than_that(spark, out, feed):
-    start = partial(playback.start_throttle, settings=StreamSettings(max_delay=timedelta(hours=1)))
-    feed(start, [webhook(1, "2025-01-01 12:00:30")])
-    feed(
-        start, [webhook(1, "2025-01-01 12:00:30"), webhook(2, "2025-01-01 12:00:10"), webhook(3, "2025-01-01 09:00:00")]
-    )
-    assert values(playback.throttled_events_table(spark, out).read(), "event_id", "suppressed") == [(2, 1)]
+def test_the_earliest_event_of_a_period_passes_however_late_it_comes(spark, out, feed):
+    feed(playback.start_throttle, [webhook(1, "2025-01-01 12:00:30"), webhook(3, "2025-09-01")])
+    feed(playback.start_throttle, [webhook(1, "2025-01-01 12:00:30"), webhook(2, "2025-01-01 12:00:10")])
+    assert values(playback.throttled_events_table(spark, out).read(), "event_id", "suppressed") == [(2, 1), (3, 0)]
+
+
+@pytest.mark.parametrize("name", ["decisions", "sessions"])
+def test_one_event_reads_only_the_bucket_of_its_own_user_and_title(spark, out, feed, start_downloads, name):
+    start, table, count = {
+        "decisions": (start_downloads, downloads.decisions_table(spark, out), "watch_count"),
+        "sessions": (sessions.start_sessions, sessions.sessions_table(spark, out), "events"),
+    }[name]
+    feed(start, [webhook(n, "2025-01-01", user=f"user{n}" if n > 1 else "ana") for n in range(60)])
+    [slot] = values(frame(spark, "watch_lookups", [{"user_id": "ana", "item_id": "film"}]).select(table.slot()), "*")
+    files = Path(table.path).rglob("*.parquet")
+    others = [path for path in files if slot not in pq.ParquetFile(path).read()["slot"].to_pylist()]
+    assert len(others) > 10
+    # These files are corrupted on purpose: reading any of them would fail the batch.
+    for path in [*others, *Path(out).glob("outbox/*.json")]:
+        path.write_bytes(b"not to be read")
+    feed(start, [webhook(99, "2025-01-01 00:01")])
+    assert max(values(table.read(table.in_slots([slot])).where("user_id = 'ana'"), count)) == 3
+
+
+def test_a_rerun_of_a_backfill_delivers_only_new_rows(spark, tmp_path, out):
+    for count in (3, 3, 4):
+        notices = [{"conversion_id": number, "file_path": str(number)} for number in range(count)]
+        data = write_tables(tmp_path / "raw", conversion_attempts=notices)
+        backfill(spark, data, "conversion_attempts", conversion.start_import_planning, out, count=1)
+        assert stored_rows(f"{out}/inbox") == conversion.work_queue_table(spark, out).read().count() == count
 
 
 def test_a_file_is_queued_once_whatever_notices_follow(spark, out, feed):
