@@ -10,23 +10,24 @@ A Parquet ``manifest`` lists the files in order. Every attempt of a task writes
 those of the attempts that Spark commits are listed, so a lost executor leaves nothing half written in view.
 """
 
+import os
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from urllib.parse import quote
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medialytics.llm.arrays import as_binary, bounded_runs, offsets_of, positions_in, readable, text_runs
 from medialytics.llm.tokens import ID_TYPE, RUN_BYTES, Vocabulary
 from medialytics.operators.running import as_of
+from medialytics.sources.file_tree import create_file, open_file
 from medialytics.workspace import qualified, task_count
 
 # Magic numbers and layouts of the Zstandard seekable format.
@@ -56,9 +57,7 @@ def write_token_files(
         if (first := next(batches, None)) is None:
             return
         name = f"tokens-{first['doc_id'][0]}-{uuid.uuid4().hex}.zst"
-        filesystem, path = _locate(root)
-        filesystem.create_dir(path)
-        with filesystem.open_output_stream(f"{path}/{name}", compression=None) as stream:
+        with create_file(f"{root}/{name}".removeprefix("file:")) as stream:
             writer = TokenFileWriter(stream, max(vocabulary.encoder().highest_id, end_id), frame_tokens, level)
             doc_ids = []
             for batch in chain([first], batches):
@@ -85,9 +84,8 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     root = qualified(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, path = _locate(root)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with filesystem.open_input_file(f"{path}/{entry['file']}") as file:
+            with open_file(f"{root}/{entry['file']}".removeprefix("file:")) as file:
                 yield from TokenFileReader(file).documents(entry.get("doc_ids"), entry["start"])
 
     files = spark.read.schema(f"{_MANIFEST}, start long").parquet(f"{root}/manifest")
@@ -102,7 +100,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
 class TokenFileWriter:
     """Writes one file to a stream, with two bytes for an id if ``highest_id`` allows it."""
 
-    def __init__(self, stream: pa.NativeFile, highest_id: int, frame_tokens: int, level: int):
+    def __init__(self, stream: BinaryIO, highest_id: int, frame_tokens: int, level: int):
         self._stream, self._frame_tokens = stream, frame_tokens
         self._id_type = np.dtype("<u2") if highest_id < 1 << 16 else ID_TYPE
         self._compress = zstandard.ZstdCompressor(level, write_checksum=True).compress
@@ -132,14 +130,14 @@ class TokenFileWriter:
 class TokenFileReader:
     """Reads documents from one open file. Opening it reads only the seek table and the document list."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: BinaryIO):
         self._file, self._decompress = file, zstandard.ZstdDecompressor().decompress
-        table_end = file.size() - _FOOTER_SIZE
-        frames, descriptor, magic = struct.unpack(_FOOTER, file.read_at(_FOOTER_SIZE, table_end))
+        table_end = file.seek(0, os.SEEK_END) - _FOOTER_SIZE
+        frames, descriptor, magic = struct.unpack(_FOOTER, self._read(table_end, _FOOTER_SIZE))
         if (descriptor, magic) != (_HAS_CHECKSUMS, _FOOTER_MAGIC):
             raise ValueError("the token file does not end in a seek table")
         table_size = frames * _ENTRY.itemsize
-        self._entries = np.frombuffer(file.read_at(table_size, table_end - table_size), _ENTRY)
+        self._entries = np.frombuffer(self._read(table_end - table_size, table_size), _ENTRY)
         self._byte_offsets = offsets_of(self._entries["stored"])
         listed = np.frombuffer(self._decompress(self._stored(frames - 1)[_HEADER_SIZE:]), "<i8")
         self._id_type, self._doc_ids, self._lengths = np.dtype(f"<u{listed[0]}"), listed[1::2], listed[2::2]
@@ -164,7 +162,11 @@ class TokenFileReader:
         return np.frombuffer(plain, self._id_type)
 
     def _stored(self, number: int) -> bytes:
-        return self._file.read_at(self._entries["stored"][number], self._byte_offsets[number])
+        return self._read(self._byte_offsets[number], self._entries["stored"][number])
+
+    def _read(self, offset: int, length: int) -> bytes:
+        self._file.seek(offset)
+        return self._file.read(length)
 
 
 def _skippable(magic: int, content: bytes) -> bytes:
@@ -173,9 +175,3 @@ def _skippable(magic: int, content: bytes) -> bytes:
 
 def _checksum(plain: bytes) -> int:
     return xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a URI as Hadoop spells it, which is without escapes."""
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
