@@ -7,10 +7,9 @@ PHOTO_DIMENSIONS = 64
 FACE_DIMENSIONS = 32
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The inner product of two vectors; null if an element is null."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def dot(left: str, right: str, dimensions: int) -> Column:
+    """The inner product of two vector columns of a known length, written out so that Spark compiles it."""
+    return F.expr(" + ".join(f"double(get(`{left}`, {i})) * get(`{right}`, {i})" for i in range(dimensions)))
 
 
 def is_usable(vector: Column | str, dimensions: int) -> Column:

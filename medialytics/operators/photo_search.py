@@ -1,15 +1,15 @@
 """Exact search by embedding within each user's own photos.
 
-A user's saved searches are one row of ``viewers``. That row goes to the owner's photos wherever they
-lie, and each task passes on only its best matches, so a very large library is never gathered.
+An owner's photos are cut into blocks, and the owner's saved searches go to every block. Each task passes on
+only its best matches, so a very large library is never gathered.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medialytics.functions.logic import once
 from medialytics.functions.vectors import FACE_DIMENSIONS, PHOTO_DIMENSIONS, dot, is_usable
-from medialytics.operators.joins import lookup
+from medialytics.operators.joins import fan_out
 from medialytics.operators.ranking import top_per_key
 
 SEARCH = ("user_id", "search_no")
@@ -28,8 +28,10 @@ def face_vectors(assets: DataFrame) -> DataFrame:
 
 
 def saved_searches(viewers: DataFrame, kind: str, dimensions: int) -> DataFrame:
-    """One row per usable search of a kind: ``user_id``, ``search_no`` and its vector as ``probe``."""
-    return viewers.select("user_id", F.inline(_usable_searches(kind, dimensions))).drop("probe_square")
+    """Each usable search of a kind: ``user_id``, ``search_no`` among all kinds, and its vector as ``probe``."""
+    searches = viewers.select("user_id", F.posexplode("searches").alias("position", "search"))
+    usable = searches.where((F.col("search.kind") == kind) & is_usable("search.embedding", dimensions))
+    return usable.select("user_id", F.col("position") + 1, "search.embedding").toDF(*SEARCH, "probe")
 
 
 def best_matches(scored: DataFrame, k: int) -> DataFrame:
@@ -40,36 +42,21 @@ def best_matches(scored: DataFrame, k: int) -> DataFrame:
 
 def semantic_search(assets: DataFrame, viewers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` own photos closest to each saved text search."""
-    return best_matches(_compare(photo_vectors(assets), viewers, _usable_searches("text", PHOTO_DIMENSIONS)), k)
+    return best_matches(_compare(photo_vectors(assets), viewers, "text", PHOTO_DIMENSIONS), k)
 
 
 def face_search(assets: DataFrame, viewers: DataFrame, min_similarity: float = 0.7, k: int = 20) -> DataFrame:
     """The ``k`` own photos whose best face is closest to each picked face, if it is close enough."""
-    faces = _compare(face_vectors(assets), viewers, _usable_searches("face", FACE_DIMENSIONS))
+    faces = _compare(face_vectors(assets), viewers, "face", FACE_DIMENSIONS)
     close = faces.where(F.col("similarity") >= min_similarity)
     return best_matches(close.groupBy(*SEARCH, "asset_id").agg(F.max("similarity").alias("similarity")), k)
 
 
-def _usable_searches(kind: str, dimensions: int) -> Column:
-    """A viewer's searches of one kind that have a usable vector, numbered from 1 among all of them."""
-
-    def described(search: Column, position: Column) -> Column:
-        probe = search["embedding"]
-        return F.when(
-            (search["kind"] == kind) & is_usable(probe, dimensions),
-            F.struct((position + 1).alias("search_no"), probe.alias("probe"), dot(probe, probe).alias("probe_square")),
-        )
-
-    return F.array_compact(F.transform("searches", described))
-
-
-def _compare(vectors: DataFrame, viewers: DataFrame, searches: Column) -> DataFrame:
+def _compare(vectors: DataFrame, viewers: DataFrame, kind: str, dimensions: int) -> DataFrame:
     """The cosine of each vector with each search of its owner. Every length is worked out once."""
-    owners = viewers.select("user_id", F.col("user_id").alias("owner_id"), once(searches).alias("searches"))
-    cosine = dot("embedding", "probe") / F.sqrt(F.col("square") * F.col("probe_square"))
-    return (
-        lookup(vectors, owners.where(F.size("searches") > 0), ["owner_id"], "inner")
-        .withColumn("square", dot("embedding", "embedding"))
-        .select("user_id", "asset_id", "embedding", "square", F.inline("searches"))
-        .select(*SEARCH, "asset_id", once(cosine).alias("similarity"))
+    searches = saved_searches(viewers, kind, dimensions).withColumns(
+        {"owner_id": F.col("user_id"), "probe_square": dot("probe", "probe", dimensions)}
     )
+    measured = vectors.withColumn("square", dot("embedding", "embedding", dimensions))
+    cosine = dot("embedding", "probe", dimensions) / F.sqrt(F.col("square") * F.col("probe_square"))
+    return fan_out(searches, measured, ["owner_id"]).select(*SEARCH, "asset_id", once(cosine).alias("similarity"))
