@@ -4,6 +4,8 @@ import pytest
 
 import corpus_pipeline
 from medialytics.llm import queries
+from medialytics.llm.__main__ import main
+from medialytics.llm.token_files import read_token_files
 from medialytics.workspace import materialize
 from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, documents, prose
 from tests.support import arrow_table, assert_same_rows, records
@@ -18,6 +20,11 @@ def test_a_query_agrees_with_its_sql(spark, datasets, query):
     assert_same_rows(records(query(spark, datasets["sf0.01"])), expected.to_pylist())
 
 
+def test_the_command_line_writes_token_files_and_its_result(spark, datasets, out):
+    main(["stored_tokens", "--data", datasets["sf0.001"], "--out", f"{out}/tokens", "--save", f"{out}/result"])
+    assert read_token_files(spark, f"{out}/tokens").count() == spark.read.parquet(f"{out}/result").count() > 0
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     passage = "\n".join(prose(seed, 20) for seed in (901, 902, 903))
     texts = {doc_id: prose(doc_id, 80) for doc_id in range(100)}
