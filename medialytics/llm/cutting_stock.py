@@ -11,6 +11,7 @@ import numpy as np
 Pattern = tuple[int, ...]
 
 _TOLERANCE = 1e-7
+_PIVOTS_PER_SIZE = 30
 
 
 def plan_bins(demand: dict[int, int], capacity: int, gap: float = 5e-4) -> Counter[Pattern]:
@@ -37,31 +38,35 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap:
 
     This is the revised simplex method. It starts from bins of one size each, prices the items by its duals,
     and lets in the patterns that the knapsack finds worth more than a bin. It stops once the number of bins
-    is provably within the share ``gap`` of the optimum.
+    is provably within the share ``gap`` of the optimum. Every basis meets the whole demand, so on the rare
+    histogram that converges very slowly it can also stop after a set number of pivots.
     """
     columns = np.diag(np.minimum(capacity // sizes, demand))
     inverse, change = np.diag(1 / columns.diagonal()), np.empty(columns.shape)
     # Slightly uneven demands keep the simplex method from cycling among ties.
     amounts = inverse @ (demand + np.random.default_rng(0).uniform(1e-5, 2e-5, len(sizes)))
-    lower_bound = sizes @ demand / capacity
-    while amounts.sum() > lower_bound * (1 + gap):
+    lower_bound, pivots = sizes @ demand / capacity, 0
+    while amounts.sum() > lower_bound * (1 + gap) and pivots < _PIVOTS_PER_SIZE * len(sizes):
         prices = inverse.sum(axis=0)
         offers = best_patterns(sizes, _smoothed(prices, sizes / capacity), capacity)
         if (offers @ prices).max() <= 1 + gap:
             offers = best_patterns(sizes, prices, capacity)
             lower_bound = max(lower_bound, prices @ demand / (offers @ prices).max())
-        if (best := (offers @ prices).max()) <= 1 + _TOLERANCE:
+        # Patterns of many small items promise most but run out soonest, so gains are compared per item.
+        items = offers.sum(axis=1)
+        if (best := ((offers @ prices - 1) / items).max()) <= _TOLERANCE:
             break
-        while (worth := offers @ prices).max() > 1 + (best - 1) / 4:
-            entering = offers[worth.argmax()]
+        while (gains := (offers @ prices - 1) / items).max() > best / 4:
+            entering = offers[gains.argmax()]
             direction = inverse[:, entering > 0] @ entering[entering > 0]
             limiting = np.flatnonzero(direction > _TOLERANCE)
             leaving = limiting[(amounts[limiting] / direction[limiting]).argmin()]
             row, step = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
             inverse -= np.outer(direction, row, out=change)
             amounts -= step * direction
-            prices -= (worth.max() - 1) * row
+            prices -= (entering @ prices - 1) * row
             columns[:, leaving], inverse[leaving], amounts[leaving] = entering, row, step
+            pivots += 1
     return columns, np.linalg.solve(columns, demand).clip(min=0)
 
 

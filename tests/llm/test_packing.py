@@ -37,6 +37,10 @@ def test_column_generation_beats_greedy_packing():
     assert plan_bins({51: 60, 27: 60, 26: 60, 23: 120}, 100) == {(51, 26, 23): 60, (27, 27, 23, 23): 30}
 
 
+def test_evenly_spread_sizes_are_paired_off():
+    assert sum(plan_bins(dict.fromkeys(range(1, 512), 400), 512).values()) <= 1.001 * 511 * 200
+
+
 def test_the_knapsack_finds_the_best_pattern_with_each_size():
     sizes, prices = np.array([7, 5, 3]), np.array([0.55, 0.41, 0.2])
     possible = [counts for counts in product(range(6), repeat=3) if sizes @ counts <= 16]
