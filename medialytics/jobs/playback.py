@@ -36,8 +36,7 @@ def bad_messages_table(spark: SparkSession, out: str) -> AppendTable:
 
 def quarantine_messages(parsed: DataFrame, out: str) -> None:
     """Set aside the faulty rows of parsed webhooks, once each."""
-    table = bad_messages_table(parsed.sparkSession, out)
-    table.append_new(parsed.where(F.col("error").isNotNull()).select(*table.columns).distinct())
+    bad_messages_table(parsed.sparkSession, out).append_new(parsed.where(F.col("error").isNotNull()))
 
 
 def ingest_webhooks(webhooks: DataFrame, out: str) -> DataFrame:
@@ -45,7 +44,7 @@ def ingest_webhooks(webhooks: DataFrame, out: str) -> DataFrame:
     spark = webhooks.sparkSession
     valid = F.col("error").isNull()
     parsed = parse_webhooks(webhooks).withColumn("payload", F.when(~valid, F.col("payload")))
-    with cached(parsed.distinct()) as messages:
+    with cached(parsed) as messages:
         events_table(spark, out).append_new(messages.where(valid))
         quarantine_messages(messages, out)
     quarantined = parse_webhooks(bad_messages_table(spark, out).read())

@@ -171,22 +171,24 @@ class _Table:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows if where is None else rows.where(where)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, distinct: bool = False) -> None:
+        """Add files in the table's layout. If asked to, drop copies where the layout has brought them together."""
+        if self.day_of:
+            # On a cluster, adaptive execution sizes the files. Locally, making the folders is worth every core.
+            tasks = [workspace.task_count(self.spark)] if workspace.is_local(self.spark) else []
+            # Ranges give each task a few whole days, and split a crowded day over as many tasks as it needs.
+            # Days are ordered by hash, so that a long stretch of sparse ones is shared out as well.
+            dated = rows.withColumn("day", utc_date(self.day_of)).withColumn("_order", F.xxhash64("day"))
+            balanced = dated.repartitionByRange(*tasks, "_order", *self.key)
+            appending((balanced.distinct() if distinct else balanced).drop("_order")).partitionBy("day").parquet(folder)
+            return
+        rows = rows.distinct() if distinct else rows
         if self.bucket_by:
             placed = rows.withColumn("slot", self.slot()).withColumn("bucket", F.expr(f"slot div {_SLOTS_PER_BUCKET}"))
             ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "slot", *self.columns)
             appending(ordered).partitionBy("bucket").parquet(folder)
-            return
-        if not self.day_of:
+        else:
             appending(rows).parquet(folder)
-            return
-        # On a cluster, adaptive execution sizes the files. Locally, making the folders is worth every core.
-        tasks = [workspace.task_count(self.spark)] if workspace.is_local(self.spark) else []
-        # Ranges give each task a few whole days, and split a crowded day over as many tasks as it needs.
-        # Days are ordered by hash, so that a long stretch of sparse ones is shared out as well.
-        dated = rows.withColumn("day", utc_date(self.day_of))
-        balanced = dated.repartitionByRange(*tasks, F.xxhash64("day"), *self.key)
-        appending(balanced).partitionBy("day").parquet(folder)
 
 
 class AppendTable(_Table):
@@ -209,16 +211,16 @@ class AppendTable(_Table):
         located = self._scan([self.path], self.schema, None).select(*self.key, *place)
         return lookup(located, keys, keys.columns, "left_semi")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, distinct: bool = False) -> None:
         """Add rows that the caller knows to be new."""
-        self._write(rows.select(*self.columns), self.path)
+        self._write(rows.select(*self.columns), self.path, distinct)
         logger.info("appended to %s", self.path)
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet, so a rerun only completes what is missing."""
+        """Add the rows whose key is not stored yet, copies once, so a rerun only completes what is missing."""
         if workspace.exists(self.spark, self.path):
             rows = lookup(rows, self.read(self.touched_by(rows)).select(*self.key), self.key, "left_anti")
-        self.append(rows)
+        self.append(rows, distinct=True)
 
 
 class UpsertTable(_Table):
