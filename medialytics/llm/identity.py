@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SIEVE_WORDS = 1 << 21
+
 
 def document_key() -> Column:
     """A value that is equal for rows with the same id and text, nulls included, and can be joined on.
@@ -17,6 +19,19 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("row"))
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted``, and few others, without a shuffle of ``rows``.
+
+    The wanted keys set bits in a broadcast bitmap of at most 16 MB, however many they are. As it fills, more
+    other rows get through, so an exact join has to follow.
+    """
+    word = F.pmod(F.xxhash64("key"), F.lit(_SIEVE_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(key), 58)))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def row_columns(original: DataFrame, **changed: Column) -> list[Column]:
     """The columns of ``original``, taken out of the struct ``row`` again, with some replaced or added."""
     columns = {name: F.col("row")[name] for name in original.columns} | changed

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medialytics.llm.arrays import as_binary, from_binary, owners_of, per_text, text_runs
-from medialytics.llm.identity import document_key, keyed_rows
+from medialytics.llm.identity import document_key, keyed_rows, sieve
 from medialytics.llm.partenum import SUBSETS, PartEnum
 from medialytics.llm.screening import screen
 from medialytics.operators.graph import component_labels, connected_components
@@ -117,7 +117,7 @@ def _with_leaders(summaries: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _shingle_sets(documents: DataFrame, hopeful: DataFrame, scheme: PartEnum) -> DataFrame:
     """A stored table of ``set_id``, binary ``shingles`` and the ``weight`` that the set has in a block."""
-    texts = documents.select(document_key(), "text").join(hopeful, "key").dropDuplicates(["key"])
+    texts = sieve(documents.select(document_key(), "text"), hopeful).join(hopeful, "key").dropDuplicates(["key"])
     shingles = per_text(lambda run: as_binary(*scheme.shingle_sets(run)), "binary", "text").alias("shingles")
     weight = F.length("shingles") / 8 + _SET_WEIGHT
     return materialize(texts.select("set_id", shingles).withColumn("weight", weight))
