@@ -20,6 +20,7 @@ from medialytics.llm.words import gram_hashes, split_words, string_hashes
 # What a run of characters becomes in a word's shape: "Hello," is "Aa," and "WIN!!" is "A!!".
 _SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"\p{N}+", "0"))
 _BLOCK_ROWS = 256
+_LEAST_RELEVANCE = 0.05
 # Cosines that differ by less than this differ only by rounding.
 _ROUNDING = 1e-9
 
@@ -95,9 +96,17 @@ def fit_quality(
     rows, targets = collect_examples(sample, per_text(count_rows, "binary", "text"))
     counts = from_binary(rows, np.int32)[0].reshape(len(targets), len(terms))
     rarity = 1 + np.log(len(targets) / np.count_nonzero(counts, axis=0))
-    weighted = _unit_rows(np.sqrt(counts) * rarity)
+    importance = rarity * (_LEAST_RELEVANCE + _relevance(_unit_rows(np.sqrt(counts) * rarity), targets))
+    weighted = _unit_rows(np.sqrt(counts) * importance)
     basis = np.linalg.eigh(weighted.T @ weighted).eigenvectors[:, ::-1][:, : min(settings.dimensions, len(targets))]
-    return QualityModel(terms, basis * rarity[:, None], _unit_rows(weighted @ basis), targets, settings.neighbours)
+    return QualityModel(terms, basis * importance[:, None], _unit_rows(weighted @ basis), targets, settings.neighbours)
+
+
+def _relevance(weighted: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """How strongly each term goes with either label, so that language and boilerplate do not pick the neighbours."""
+    columns = np.column_stack([weighted, targets]).T
+    centred = _unit_rows(columns - columns.sum(axis=1, keepdims=True) / max(len(targets), 1))
+    return np.abs(centred[:-1] @ centred[-1])
 
 
 def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
