@@ -33,7 +33,8 @@ ENTRY_SCHEMA = """
     archive_id bigint, owner_id string, export_account string, archive_name string, split_start bigint,
     entry_no int, member_path string, kind string, size_bytes bigint, modified_at timestamp,
     checksum string, content binary, damage string"""
-CHUNK_SCHEMA = "checksum string, size_bytes bigint, chunk_no int, content binary"
+_CHUNK_COLUMNS = "size_bytes bigint, chunk_no int, content binary"
+CHUNK_SCHEMA = f"checksum string, {_CHUNK_COLUMNS}"
 
 
 def list_archives(spark: SparkSession, folder: str, split_bytes: int = 256 << 20) -> DataFrame:
@@ -78,16 +79,20 @@ def list_chunks(entries: DataFrame) -> DataFrame:
     return entries.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk)))
 
 
-def extract_chunks(archives: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The bytes of some rows of :func:`list_chunks`. Archives given as bytes are staged in files first."""
+def extract_chunks(archives: DataFrame, chunks: DataFrame, label: str = "checksum") -> DataFrame:
+    """The bytes of some rows of :func:`list_chunks`, each with its value of the column ``label``.
+
+    Archives given as bytes are staged in files first.
+    """
     if "zip_bytes" in archives.columns:
         archives = stage(archives.select("archive_id", "zip_bytes"), "zip_bytes").withColumn("split_start", F.lit(0))
     split = ["archive_id", "split_start"]
     # A split's length limits how many entries it can have.
-    listed = F.sort_array(F.collect_list(F.struct("entry_no", "chunk_no", "checksum")))
+    listed = F.sort_array(F.collect_list(F.struct("entry_no", "chunk_no", label)))
     work = archives.join(chunks.groupBy(*split).agg(listed.alias("wanted")), split)
     spread = work.repartition(workspace.task_count(archives.sparkSession), "path", *split)
-    return map_records(spread, partial(_extract, chunk_bytes=CHUNK_BYTES), CHUNK_SCHEMA)
+    schema = f"{chunks.select(label).schema.toNullable().toDDL()}, {_CHUNK_COLUMNS}"
+    return map_records(spread, partial(_extract, chunk_bytes=CHUNK_BYTES), schema)
 
 
 def read_chunks(chunks: DataFrame) -> DataFrame:
