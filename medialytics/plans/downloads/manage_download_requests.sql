@@ -19,6 +19,6 @@ WITH chosen AS (
     WHERE NOT is_local AND coalesce(queue_state, '') NOT IN ('queued', 'started') AND cause IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY ts, event_id) = 1
 )
-SELECT *, first_value(format('search-{}-{}', movie_id, attempt))
+SELECT *, first_value(concat_ws('-', 'search', movie_id, nullif(attempt, 1)))
               OVER (PARTITION BY floor(movie_id / 100) ORDER BY movie_id) AS command_id
 FROM wanted

@@ -62,7 +62,7 @@ class Outbox:
         batches = new.groupBy(id_range).agg(F.sort_array(F.collect_list(F.struct(*blank.columns))).alias("requests"))
         first = F.get("requests", 0)
         commands = batches.select(
-            F.format_string("search-%d-%d", first["movie_id"], first["attempt"]).alias("id"),
+            F.concat_ws("-", F.lit("search"), first["movie_id"], F.nullif(first["attempt"], F.lit(1))).alias("id"),
             F.lit(COMMAND_NAME).alias("name"),
             F.col("requests.movie_id").alias("movieIds"),
             "requests",
