@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. No documents give no rows, and texts of any
+length count whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,20 @@ from medialytics.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model trained on the folder's labels does not reject. Null text is empty text."""
+    """Keep the documents that a model trained on the folder's labels does not reject.
+
+    Only the text decides, so repeated rows share their fate. Null text is empty text. Without labels all stay.
+    """
     model = fit_toxicity(docs, queries.read_table(spark, sf_dir, "labels"))
     return docs.where(model.score(spark) < queries.DECISION_THRESHOLD)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that occurred before, and count ``n_chars`` anew. A document that loses all goes."""
+    """Cut out runs of lines that occurred before, and count ``n_chars`` anew.
+
+    A document that loses all its text goes; one that was null or empty stays. Repeated rows are one document
+    and are cut alike. A row without an id comes after all others.
+    """
     cut = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched, length = F.col("removed_lines") == 0, F.length("text").cast("long")
     changed = {"text": F.col("text")}
@@ -32,18 +40,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that five-word shingles link at a similarity of 0.8, keep the one with the least id."""
+    """Of documents that five-word shingles link at a similarity of 0.8, keep the one with the least id.
+
+    Repeated rows stay once. Null and empty texts link with nothing, and a missing id counts as the highest.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights, leaving out what a source holds beyond its share."""
+    """Interleave the sources at tempered weights, leaving out what a source holds beyond its share.
+
+    Null is a source like any other. Rows of equal id and source stay or go together, whatever their text.
+    """
     mix = mixing.mix_sources(docs, mixing.tempered_weights(docs, queries.MIX_EXPONENT))
     return mixing.in_mix_order(docs, mix)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, in pieces with their sequence and offset."""
+    """The token ids of every document, in pieces with their sequence and offset.
+
+    Every row is packed, repeated ones and those without an id too. A null or empty text is just the end id.
+    """
     return packing.pack(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 

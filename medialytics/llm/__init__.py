@@ -2,4 +2,8 @@
 
 The rest of the library does not depend on this package. Documents are DataFrames with an integer ``doc_id``
 and a ``text``; vectors have an integer ``vec_id``.
+
+For every operator, a table without rows gives a result without rows, a text counts whole however long it is,
+and columns that the operator does not name have no effect, whatever they are called. What becomes of nulls,
+ties and repeated rows is stated with each operator.
 """

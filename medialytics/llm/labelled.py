@@ -90,6 +90,9 @@ def collect_examples(sample: DataFrame, values: Column) -> tuple[pa.Array, np.nd
 
 
 def classify(documents: DataFrame, score: Column, threshold: float, held_out: Fold) -> DataFrame:
-    """For each row: ``doc_id``, ``held_out``, ``score``, and ``predicted``, which is 1 from ``threshold`` on."""
+    """For each row: ``doc_id``, ``held_out``, ``score``, and ``predicted``, which is 1 from ``threshold`` on.
+
+    Repeated rows and rows without an id are scored like any other.
+    """
     scored = documents.select("doc_id", held_out.holds().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
