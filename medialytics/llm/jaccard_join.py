@@ -64,9 +64,8 @@ def similar_pairs(
     scheme = _scheme(shingle_words, threshold)
     summaries, hopeful = screen(documents, scheme)
     sets = _shingle_sets(documents, hopeful, scheme)
-    entries = _with_homes(_bucket_entries(sets, scheme), sets)
-    blocks, placed = _blocks(entries.withColumn("stray", F.lit(True)), sets, block_shingles)
-    links = _compare(_tiles_of_strays(placed), blocks, scheme, every_link=True).distinct()
+    blocks = _with_blocks(_candidates(sets, scheme), block_shingles)
+    links = _compare(_tiles(blocks, blocks), blocks, sets, scheme, every_link=True).distinct()
     for side in ("left", "right"):
         ids = hopeful.select(F.col("set_id").alias(side), F.col("key.doc_id").alias(f"{side}_id"))
         links = lookup(links, ids, [side])
@@ -91,14 +90,14 @@ def _components(documents: DataFrame, scheme: PartEnum, block_shingles: int) ->
     """
     summaries, hopeful = screen(documents, scheme)
     sets = _shingle_sets(documents, hopeful, scheme)
-    entries = _with_homes(_bucket_entries(sets, scheme), sets)
-    blocks, placed = _blocks(entries.withColumn("stray", F.lit(False)), sets, block_shingles)
+    blocks = _with_blocks(_candidates(sets, scheme), block_shingles)
+    placed = _entries(blocks, "block").distinct()
     firsts = placed.groupBy("bucket").agg(F.min("block").alias("other"), F.count("*").alias("blocks"))
-    roots = _roots(_compare(lookup(placed, firsts, ["bucket"]), blocks, scheme))
-    unsettled = _unsettled(lookup(entries, firsts.where(F.col("blocks") > 2), ["bucket"], "semi"), roots)
-    if not unsettled.isEmpty():
-        blocks, placed = _blocks(unsettled, sets, block_shingles)
-        roots = _roots(_compare(_tiles_of_strays(placed), blocks, scheme).union(roots))
+    roots = _roots(_compare(lookup(placed, firsts, ["bucket"]), blocks, sets, scheme))
+    strays = _strays(_with_roots(blocks, roots), firsts.where(F.col("blocks") > 2))
+    if not strays.isEmpty():
+        strays = _with_blocks(strays, block_shingles)
+        roots = _roots(_compare(_tiles(strays, blocks), blocks.unionByName(strays), sets, scheme).union(roots))
     rooted = _with_roots(hopeful, roots)
     linked = lookup(rooted, rooted.groupBy("root").agg(F.min("key").alias("leader")), ["root"])
     classes = _classes(summaries).unionByName(linked.select("fingerprint", "leader"))
@@ -123,13 +122,16 @@ def _shingle_sets(documents: DataFrame, hopeful: DataFrame, scheme: PartEnum) ->
     return materialize(texts.select("set_id", shingles).withColumn("weight", weight))
 
 
-def _bucket_entries(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """A stored table of ``bucket`` and ``set_id``, in which any two similar sets share a bucket.
+def _candidates(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """A stored table of each set's ``weight``, ``home`` and ``buckets``. Any two similar sets share a bucket.
 
     Take the rarest signature that two similar sets share. All rarer ones of either set are spoiled, and within
     the budget: the first spoiled signature of a group costs one difference, and the third another. So a set
     needs only the signatures up to where the budget runs out, which leaves out those of boilerplate.
     Signatures that the same sets hold make one bucket.
+
+    A set's home is the greatest set within two steps of it through shared buckets. A family of near copies is
+    spread over many overlapping buckets, and this way still has one home.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,48 +154,43 @@ def _bucket_entries(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     rarest_first = [F.asc_nulls_first("holders"), "signature"]
     in_group = Window.partitionBy("set_id", "band", "group").orderBy(*rarest_first)
     in_probe = Window.partitionBy("set_id", "band").orderBy(*rarest_first).rowsBetween(Window.unboundedPreceding, 0)
-    needed = (
+    candidates = materialize(
         lookup(signed, shared, ["signature"])
-        .repartition("set_id", "band")
+        .repartition("set_id")
         .withColumn("cost", (F.row_number().over(in_group) != 2).cast("int"))
         .withColumn("spent", F.sum("cost").over(in_probe) - F.col("cost"))
         .where((F.col("spent") <= F.col("budget")) & F.isnotnull("bucket"))
+        .groupBy("set_id")
+        .agg(F.collect_set("bucket").alias("buckets"), F.col("set_id").alias("home"))
+        .join(sets.select("set_id", "weight"), "set_id")
     )
-    return materialize(needed.select("bucket", "set_id").distinct())
-
-
-def _with_homes(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    """Store the entries with their set's ``weight`` and ``home``: the largest bucket of any set that it meets.
+    for _ in range(2):
+        nearby = _entries(candidates, "home").groupBy("bucket").agg(F.max("home").alias("home"))
+        met = lookup(_entries(candidates, "set_id", "weight"), nearby, ["bucket"]).groupBy("set_id", "weight")
+        candidates = materialize(met.agg(F.max("home").alias("home"), F.collect_list("bucket").alias("buckets")))
+    return candidates
 
-    A family of near copies is spread over many overlapping buckets, and this way still has one home.
-    """
-    sizes = entries.groupBy("bucket").agg(F.struct(F.count("*"), "bucket").alias("home"))
-    own = lookup(entries, sizes, ["bucket"]).groupBy("set_id").agg(F.max("home").alias("home"))
-    nearby = entries.join(own, "set_id").groupBy("bucket").agg(F.max("home").alias("home"))
-    home = F.max("home").over(Window.partitionBy("set_id"))["bucket"]
-    weighed = lookup(entries, nearby, ["bucket"]).join(sets.select("set_id", "weight"), "set_id")
-    return materialize(weighed.withColumn("home", home))
 
+def _entries(candidates: DataFrame, *columns: str) -> DataFrame:
+    return candidates.select(F.explode("buckets").alias("bucket"), *columns)
 
-def _blocks(entries: DataFrame, sets: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """The sets with their ``block``, and a stored table of each ``bucket``'s blocks and whether they hold a ``stray``.
 
-    The sets of a home fill as few blocks as they can. Strays have blocks of their own.
-    """
-    members = entries.groupBy("set_id", "weight").agg(F.xxhash64(F.max("home"), F.max("stray")).alias("home"))
-    parts = members.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts")).alias("block")
-    blocks = materialize(lookup(members, parts, ["home"]).select("set_id", block))
-    placed = entries.join(blocks, "set_id").groupBy("bucket", "block").agg(F.max("stray").alias("stray"))
-    return sets.drop("weight").join(blocks, "set_id"), materialize(placed)
+def _with_blocks(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """Store the candidates with their ``block``. Those of one home fill as few blocks as they can."""
+    parts = candidates.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("parts"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts"))
+    return materialize(lookup(candidates, parts, ["home"]).select(*candidates.columns, block.alias("block")))
 
 
-def _tiles_of_strays(placed: DataFrame) -> DataFrame:
-    """Each ``block`` with a stray in a bucket, against every ``other`` block of that bucket and itself."""
-    return fan_out(placed.where("stray"), placed.select("bucket", F.col("block").alias("other")), ["bucket"])
+def _tiles(asking: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``block`` of ``asking`` against every ``other`` one of ``blocks`` that it shares a bucket with."""
+    others = _entries(blocks, "block").distinct().withColumnRenamed("block", "other")
+    return fan_out(_entries(asking, "block").distinct(), others, ["bucket"])
 
 
-def _compare(tiles: DataFrame, blocks: DataFrame, scheme: PartEnum, every_link: bool = False) -> DataFrame:
+def _compare(
+    tiles: DataFrame, blocks: DataFrame, sets: DataFrame, scheme: PartEnum, every_link: bool = False
+) -> DataFrame:
     """Links from ``left`` to ``right`` among the sets of each ``block`` and ``other``: all, or enough to join them."""
 
     def link(tile: pa.Table) -> pa.Table:
@@ -207,7 +204,8 @@ def _compare(tiles: DataFrame, blocks: DataFrame, scheme: PartEnum, every_link:
         return pa.table([set_ids[roots != set_ids], roots[roots != set_ids]], ["a", "b"])
 
     pairs = tiles.select(F.array_distinct(F.sort_array(F.array("block", "other"))).alias("tile")).distinct()
-    filled = lookup(pairs.withColumn("block", F.explode("tile")), blocks, ["block"], "inner")
+    held = sets.drop("weight").join(blocks.select("set_id", "block"), "set_id")
+    filled = lookup(pairs.withColumn("block", F.explode("tile")), held, ["block"], "inner")
     spread = filled.repartition(task_count(tiles.sparkSession), "tile").groupBy("tile")
     links = spread.applyInArrow(link, "a long, b long" + ", similarity double" * every_link)
     return links.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right"), *links.columns[2:])
@@ -238,15 +236,16 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("root", F.coalesce("root", "set_id"))
 
 
-def _unsettled(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """The stored entries of the buckets that span several components, and whether each is a ``stray`` there."""
-    rooted = _with_roots(entries, roots)
-    divided = (
-        rooted.groupBy("bucket", "root")
+def _strays(rooted: DataFrame, open_buckets: DataFrame) -> DataFrame:
+    """The stored candidates with just the open buckets in which they are strays, and with homes of their own."""
+    largest = (
+        _entries(rooted, "root")
+        .groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
+        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+        .join(open_buckets, "bucket", "semi")
     )
-    stray = (F.col("root") != F.col("largest")).alias("stray")
-    return materialize(lookup(rooted, divided, ["bucket"], "inner").select(*entries.columns, stray))
+    entries = lookup(_entries(rooted, "set_id", "weight", "home", "root"), largest, ["bucket"], "inner")
+    strays = entries.where(F.col("root") != F.col("largest")).withColumn("home", F.xxhash64("home"))
+    return materialize(strays.groupBy("set_id", "weight", "home").agg(F.collect_list("bucket").alias("buckets")))
