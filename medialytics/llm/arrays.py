@@ -5,11 +5,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 RUN_BYTES = 2 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6_000_000
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some adjoining ranges starts, followed by where the last one ends."""
@@ -44,6 +47,15 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A batch is held outside the executor's heap, several times over, and the default one is ten times as large.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str, run_bytes: int = RUN_BYTES
 ) -> Column:
@@ -52,6 +64,7 @@ def per_text(
     def in_runs(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(run) for run in text_runs(texts, run_bytes)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(in_runs, returns)(readable(text))
 
 

@@ -24,7 +24,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medialytics.llm.arrays import as_binary, bounded_runs, offsets_of, positions_in, readable, text_runs
+from medialytics.llm.arrays import (
+    as_binary,
+    bounded_runs,
+    offsets_of,
+    positions_in,
+    readable,
+    text_runs,
+    use_small_batches,
+)
 from medialytics.llm.tokens import ID_TYPE, RUN_BYTES, Vocabulary
 from medialytics.operators.running import as_of
 from medialytics.sources.file_tree import create_file, open_file
@@ -68,6 +76,7 @@ def write_token_files(
         entry = {"file": name, "first_id": doc_ids[0], "last_id": doc_ids[-1], "documents": len(doc_ids)}
         yield pa.RecordBatch.from_pylist([{**entry, "tokens": tokens}])
 
+    use_small_batches(documents.sparkSession)
     named = documents.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), "text")
     ordered = named.repartitionByRange("doc_id").withColumn("text", readable("text"))
     files = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, _MANIFEST)
