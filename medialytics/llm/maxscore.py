@@ -13,7 +13,7 @@ from medialytics.llm.arrays import as_lists, find, from_lists, owners_of
 from medialytics.llm.shards import build_shards, finite_vectors, merge_hits, search_shards
 
 _INDEX = "shard int, vec_ids array<long>, terms array<long>, offsets array<long>, docs array<long>, weights array<long>"
-_SEEDS_PER_HIT = 8
+_SEEDS_PER_HIT = 2
 
 
 def quantize(vectors: DataFrame, scale: int, column: str = "embedding") -> DataFrame:
@@ -31,14 +31,14 @@ def quantize(vectors: DataFrame, scale: int, column: str = "embedding") -> DataF
 def build_postings(documents: DataFrame, shard_size: int = 16_384) -> DataFrame:
     """The inverted index, one row for each shard, which can be stored.
 
-    Rows with a null anywhere in id, terms or weights, or with more of one than of the other, take no part.
-    Of rows that share an id, the least counts.
+    Rows with a null anywhere in id, terms or weights, with a term twice, or with more terms than weights or
+    fewer, take no part. Of rows that share an id, the least counts.
     """
 
     def invert(shard: pa.Table) -> pa.Table:
         rows = shard.sort_by("vec_id").combine_chunks()
         (terms, offsets), (weights, _) = from_lists(rows["terms"].chunk(0)), from_lists(rows["weights"].chunk(0))
-        order = np.flatnonzero(weights)[np.argsort(terms[weights != 0], kind="stable")]
+        order = np.argsort(terms, kind="stable")
         listed, starts = np.unique(terms[order], return_index=True)
         arrays = {
             "vec_ids": rows["vec_id"].to_numpy(),
@@ -99,10 +99,8 @@ class InvertedShard:
         docs = np.flatnonzero(partial + rest[essential] >= threshold)
         scores = partial[docs]
         for place in range(essential, len(lists)):
-            postings = slice(*self._offsets[lists[place] : lists[place] + 2])
-            found, where = find(self._docs[postings], docs)
-            scores[found] += weights[place] * self._weights[postings][where]
-            competitive = scores + rest[place + 1] >= threshold
+            scores += weights[place] * self._probe(lists[place], docs)
+            competitive = np.flatnonzero(scores >= threshold - rest[place + 1])
             docs, scores = docs[competitive], scores[competitive]
         best = np.argsort(-scores, kind="stable")[:k]
         return self._vec_ids[docs[best]], scores[best]
@@ -119,20 +117,33 @@ class InvertedShard:
 
     def _traverse(self, lists: np.ndarray, weights: np.ndarray, partial: np.ndarray) -> None:
         for start, stop, weight in zip(self._offsets[lists], self._offsets[lists + 1], weights):
-            np.add.at(partial, self._docs[start:stop], weight * self._weights[start:stop])
+            docs = self._docs[start:stop] if stop - start < len(partial) else slice(None)
+            partial[docs] += weight * self._weights[start:stop]
             self.traversed += stop - start
 
+    def _probe(self, number: int, docs: np.ndarray) -> np.ndarray:
+        """The weights that one list has for some documents. A list that holds every document needs no search."""
+        start, stop = self._offsets[number : number + 2]
+        if stop - start == len(self._vec_ids):
+            return self._weights[start:stop][docs]
+        return _weights_at(self._docs[start:stop], self._weights[start:stop], docs)
+
     def _threshold(self, lists: np.ndarray, weights: np.ndarray, partial: np.ndarray, k: int) -> int:
         """A score that ``k`` documents are known to reach, from the full scores of the most promising ones."""
         count = min(_SEEDS_PER_HIT * k, len(partial))
         seeds = np.sort(np.argpartition(partial, -count)[-count:])
-        found, where = find(self._keys, lists[:, None] * len(partial) + seeds)
-        held = np.zeros(found.shape, np.int64)
-        held[found] = self._weights[where]
+        held = _weights_at(self._keys, self._weights, lists[:, None] * len(partial) + seeds)
         return np.sort(weights @ held)[-min(k, count)]
 
 
+def _weights_at(keys: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    found, where = find(keys, wanted)
+    held = np.zeros(wanted.shape, np.int64)
+    held[found] = weights[where]
+    return held
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), *(F.col(n).cast("array<long>") for n in ("terms", "weights")))
     whole = F.forall(F.concat("terms", "weights"), F.isnotnull) & (F.size("terms") == F.size("weights"))
-    return typed.where(F.isnotnull("vec_id") & whole)
+    return typed.where(F.isnotnull("vec_id") & whole & (F.array_distinct("terms") == F.col("terms")))

@@ -65,7 +65,7 @@ def test_sparse_search_is_exact_with_negative_weights_and_ties(spark):
     vectors |= {900: {1: -5}, 910: {-77: 3}, 920: {}}
     rows = [{"vec_id": i, "terms": list(own), "weights": list(own.values())} for i, own in vectors.items()]
     odd = [rows[0], {"vec_id": 930}, {"vec_id": 940, "terms": [1], "weights": [None]}, {"terms": [1], "weights": [9]}]
-    table = frame(spark, SPARSE, rows + odd)
+    table = frame(spark, SPARSE, [*rows, *odd, {"vec_id": 950, "terms": [1, 1], "weights": [50, 50]}])
     postings = materialize(maxscore.build_postings(table, shard_size=300))
     found = maxscore.top_scores(postings, table.where(F.col("vec_id") % 10 == 0), k=4, block_size=40)
 
@@ -76,7 +76,8 @@ def test_sparse_search_is_exact_with_negative_weights_and_ties(spark):
 
 
 def test_a_long_list_of_little_weight_is_probed_and_not_traversed(spark):
-    rows = [{"vec_id": i, "terms": [0, 1], "weights": [1, i if i % 100 == 0 else 0]} for i in range(1000)]
+    vectors = {i: {0: 1, 1: i} if i % 100 == 0 else {0: 1} for i in range(1, 1000)}
+    rows = [{"vec_id": i, "terms": list(own), "weights": list(own.values())} for i, own in vectors.items()]
     [row] = maxscore.build_postings(frame(spark, SPARSE, rows)).toArrow().to_batches()
     shard = maxscore.InvertedShard(row)
     vec_ids, scores = shard.search(np.array([0, 1]), np.array([1, 1]), 2)
