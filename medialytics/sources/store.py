@@ -159,9 +159,9 @@ class _Table:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(_SLOTS)).cast("int")
 
     def in_slots(self, slots: Collection[int]) -> Column:
-        """A filter for ``read`` that skips all but the given slots, of which there must be one at least."""
-        buckets = {slot // _SLOTS_PER_BUCKET for slot in slots}
-        return F.expr(f"bucket IN ({', '.join(map(str, buckets))}) AND slot IN ({', '.join(map(str, slots))})")
+        """A filter for ``read`` that keeps the given slots. Many slots would skip no row group, only folders."""
+        folders = F.col("bucket").isin(sorted({slot // _SLOTS_PER_BUCKET for slot in slots}))
+        return folders & F.col("slot").isin(list(slots)) if len(slots) < _SLOTS_PER_BUCKET else folders
 
     def _scan(self, folders: list[str], schema: str, where: Column | None) -> DataFrame:
         schema += ", day date" if self.day_of else ", slot int, bucket int" if self.bucket_by else ""
