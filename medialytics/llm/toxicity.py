@@ -86,7 +86,12 @@ def fit_toxicity(
     admitted = commonest_features(toxic, _features, settings.min_support, settings.max_features)
     shared = documents.sparkSession.sparkContext.broadcast(admitted)
     present = per_text(lambda texts: as_lists(*_present(texts, shared.value)), "array<int>", "text")
-    lists, targets = collect_examples(sample, present)
+    model = _train(admitted, *collect_examples(sample, present), settings)
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _train(admitted: np.ndarray, lists: pa.Array, targets: np.ndarray, settings: FtrlSettings) -> ToxicityModel:
     if not len(targets):
         return ToxicityModel(admitted, np.zeros(0), -np.inf)
     held, offsets = from_lists(lists)
