@@ -48,9 +48,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights, leaving out what a source holds beyond its share.
+    """Interleave the sources at tempered weights. When one runs out the others go on, so every row stays.
 
-    Null is a source like any other. Rows of equal id and source stay or go together, whatever their text.
+    Null is a source like any other. Rows of equal id and source share a place, whatever their text.
     """
     mix = mixing.mix_sources(docs, mixing.tempered_weights(docs, queries.MIX_EXPONENT))
     return mixing.in_mix_order(docs, mix)

@@ -4,16 +4,23 @@ Block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)`` a
 ``ceil((j + 1) / w)``. Each slot goes to the released block with the earliest deadline. After any number of
 slots, every source is then less than one block from its share.
 
-With weights that are fractions of one period, the order repeats with that period. So one period is worked
-out, whatever the size of the corpus, and every document finds its slot from its rank by arithmetic.
+When a source's share reaches all that it holds, the others divide its weight in their own ratio. Releases and
+deadlines follow those larger weights from then on, so the bound holds until every block has its slot.
+
+The order can be taken up at any slot. So tasks work out a stretch each, and every document finds its block
+from its rank.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate, islice
+from operator import sub
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medialytics.operators.joins import lookup
@@ -22,6 +29,10 @@ from medialytics.operators.ranking import number_rows
 MAX_PERIOD = 1 << 17
 MAX_SOURCES = MAX_PERIOD // 8
 
+_STRETCH_SLOTS = 1 << 17
+_BATCH_TURNS = 1 << 13
+_TURN_COLUMNS = ["source_no", "block", "release", "deadline", "slot", "position"]
+
 Weights = Mapping[str | None, float]
 
 
@@ -35,12 +46,12 @@ def mix_sources(
 ) -> DataFrame:
     """The place of every document in a stream whose blocks of ``block_docs`` documents follow ``weights``.
 
-    A source is read ``epochs`` times, in an order shuffled by ``seed``. The mix ends when a source has no
-    document left for its turn, since the weights could not hold any longer. For each document and epoch:
+    A source is read ``epochs`` times, in an order shuffled by ``seed``. When it runs out, the others go on at
+    renormalised weights, until all have been read. For each document and epoch:
 
-    - ``doc_id``, ``source``, ``epoch``, and the source's ``weight``: its exact share of the slots.
-    - ``block``, its ``release`` and ``deadline``, and the ``slot`` that it is given.
-    - ``position`` in the stream, and ``in_mix``: whether that comes before the end. Those that do are gapless.
+    - ``doc_id``, ``source``, ``epoch``, and the source's ``weight``: its share of the slots until one runs out.
+    - ``block``, its ``release`` and ``deadline``, and the ``slot`` that it is given. A last block may be short.
+    - ``position`` in the stream, which has no gaps, and ``in_mix``: whether the document has one.
 
     Null is a source like any other. Documents of a source without a positive weight are in no slot, and
     weights of sources without documents are ignored. Rows of equal id and source are one document.
@@ -49,38 +60,38 @@ def mix_sources(
         raise ValueError("weights must be finite and not negative")
     shuffled = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
     ranked = number_rows(documents.select("doc_id", "source").distinct(), ["source"], shuffled, "rank")
-    sizes = {source: size for source, size in _source_sizes(ranked).items() if weights.get(source)}
-    turns = pfair_period(whole_shares([weights[source] for source in sizes]))
-    period = sum(map(len, turns))
-
-    def position_of(rank: int, slots: list[int]) -> int:
-        cycle, turn = divmod(rank // block_docs, len(slots))
-        return (cycle * period + slots[turn]) * block_docs + rank % block_docs
-
-    end = min((position_of(size * epochs, slots) for size, slots in zip(sizes.values(), turns)), default=0)
-    timetable = documents.sparkSession.createDataFrame(
-        list(zip(sizes, sizes.values(), map(len, turns), turns)),
-        "source string, size long, share long, slots array<int>",
+    sizes = _source_sizes(ranked)
+    weighted = [source for source in sizes if weights.get(source)]
+    shares = whole_shares([weights[source] for source in weighted])
+    timetable = Timetable(shares, [sizes[source] * epochs for source in weighted], block_docs)
+
+    spark, total = documents.sparkSession, sum(shares)
+    parts = {source: share / total for source, share in zip(weighted, shares)}
+    parts |= {source: 0.0 for source in sizes if source not in parts}
+    sources = spark.createDataFrame(
+        [(source, number, sizes[source], part) for number, (source, part) in enumerate(parts.items())],
+        "source string, source_no long, size long, weight double",
     )
-    return (
-        lookup(ranked, F.broadcast(timetable), ["source"])
+    blocks = (
+        lookup(ranked, F.broadcast(sources), ["source"])
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("rank", F.expr("epoch * size + rank - 1"))
         .withColumn("block", F.expr(f"rank div {block_docs}"))
-        .withColumn("slot", F.expr(f"block div share * {period} + slots[int(block % share)]"))
-        .withColumn("position", F.col("slot") * block_docs + F.col("rank") % block_docs)
-        .select(
-            "doc_id",
-            "source",
-            "epoch",
-            F.coalesce(F.try_divide("share", F.lit(period)), F.lit(0.0)).alias("weight"),
-            "block",
-            F.expr(f"block * {period} div share").alias("release"),
-            F.expr(f"((block + 1) * {period} + share - 1) div share").alias("deadline"),
-            "slot",
-            "position",
-            (F.col("position") < end).eqNullSafe(True).alias("in_mix"),
-        )
+    )
+    # The planner sizes the turns by the few rows that they are made from, and would broadcast them all.
+    turns = _all_turns(spark, timetable).hint("merge")
+    in_mix = F.col("slot").isNotNull()
+    return lookup(blocks, turns, ["source_no", "block"]).select(
+        "doc_id",
+        "source",
+        "epoch",
+        "weight",
+        F.when(in_mix, F.col("block")).alias("block"),
+        "release",
+        "deadline",
+        "slot",
+        (F.col("position") + F.col("rank") % block_docs).alias("position"),
+        in_mix.alias("in_mix"),
     )
 
 
@@ -99,19 +110,83 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
     return [max(1, round(part * (period if period <= MAX_PERIOD else MAX_PERIOD - len(parts)))) for part in parts]
 
 
-def pfair_period(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period of ``sum(shares)``. Of equal deadlines, the first source wins."""
-    period, slots = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
-    return slots
+class Timetable:
+    """The order of the blocks of sources that hold ``sizes`` documents and are weighted by whole ``shares``."""
+
+    def __init__(self, shares: Sequence[int], sizes: Sequence[int], block_docs: int):
+        self._shares, self._sizes, self._block_docs = shares, sizes, block_docs
+        self._blocks = [-(-size // block_docs) for size in sizes]
+        # The sources in the order that they run out; for each, the blocks of those gone and the shares still left.
+        self._ends = sorted(zip(self._blocks, shares), key=lambda end: Fraction(*end))
+        gone = accumulate((blocks for blocks, _ in self._ends), initial=0)
+        left = accumulate((share for _, share in self._ends), sub, initial=sum(shares))
+        self._phases = list(zip(gone, left))[:-1]
+        self.slots = sum(self._blocks)
+        self.longest_wait = max((self._window(source, 0)[1] for source in range(len(shares))), default=0)
+
+    def turns(self, start: int, stop: int) -> Iterator[tuple[int, ...]]:
+        """Source, block, release, deadline, slot and first position of the slots from ``start`` to before ``stop``.
+
+        Of equal deadlines, the first source wins.
+        """
+        first, given = self._lead_in(start)
+        position = sum(min(count * self._block_docs, size) for count, size in zip(given, self._sizes))
+        unfinished = (source for source, count in enumerate(given) if count < self._blocks[source])
+        waiting, released = sorted((*self._window(source, given[source]), source) for source in unfinished), []
+        for slot in range(first, min(stop, self.slots)):
+            while waiting and waiting[0][0] <= slot:
+                release, deadline, source = heapq.heappop(waiting)
+                heapq.heappush(released, (deadline, source, release))
+            deadline, source, release = heapq.heappop(released)
+            if slot >= start:
+                yield source, given[source], release, deadline, slot, position
+            position += min(self._block_docs, self._sizes[source] - given[source] * self._block_docs)
+            given[source] += 1
+            if given[source] < self._blocks[source]:
+                heapq.heappush(waiting, (*self._window(source, given[source]), source))
+
+    def _lead_in(self, start: int) -> tuple[int, list[int]]:
+        """A slot, and each source's blocks before it, from which the order is the true one by ``start``.
+
+        Blocks due after ``start`` get only the slots that the others leave free. So before the first of them is
+        released, it matters how many blocks were served, but not which.
+        """
+        begun = [(source, int(count)) for source, count in enumerate(self._owed(start)) if count % 1]
+        first = min((self._window(source, block)[0] for source, block in begun), default=start)
+        owed = self._owed(first)
+        given = list(map(int, owed))
+        for source in [source for source, count in enumerate(owed) if count % 1][: first - sum(given)]:
+            given[source] += 1
+        return first, given
+
+    def _owed(self, slots: int) -> list[Fraction | int]:
+        """Each source's exact share of the first ``slots`` slots."""
+        per_share = max((Fraction(slots - gone, left) for gone, left in self._phases), default=0)
+        return [min(blocks, share * per_share) for blocks, share in zip(self._blocks, self._shares)]
+
+    def _window(self, source: int, block: int) -> tuple[int, int]:
+        """The release and deadline of a block."""
+        share = self._shares[source]
+        return self._scaled_time(block, share) // share, -(-self._scaled_time(block + 1, share) // share)
+
+    def _scaled_time(self, count: int, share: int) -> int:
+        """``share`` times the number of slots after which a source of that share is owed ``count`` blocks."""
+        gone, left = self._phases[bisect_left(self._ends, 0, key=lambda end: end[0] * share - count * end[1])]
+        return gone * share + count * left
+
+
+def _all_turns(spark: SparkSession, timetable: Timetable) -> DataFrame:
+    """A row for each slot. A stretch is no shorter than its lead-in, so lead-ins at most double the work."""
+    stretch = max(_STRETCH_SLOTS, timetable.longest_wait)
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            turns = timetable.turns(start, start + stretch)
+            while rows := list(islice(turns, _BATCH_TURNS)):
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], _TURN_COLUMNS)
+
+    starts = spark.range(0, timetable.slots, stretch, max(1, -(-timetable.slots // stretch)))
+    return starts.mapInArrow(work_out, ", ".join(f"{name} long" for name in _TURN_COLUMNS))
 
 
 def _source_sizes(documents: DataFrame) -> dict[str | None, int]:

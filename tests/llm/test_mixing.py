@@ -8,16 +8,33 @@ from hypothesis import strategies as st
 
 from medialytics.llm import mixing, queries
 from tests.llm.corpus import documents
-from tests.support import records
+from tests.support import raw_rows, records
 
+SHARES_AND_SIZES = st.lists(st.tuples(st.integers(1, 40), st.integers(1, 40)), min_size=1, max_size=12)
 
-def earliest_deadline_first(weights: dict, slots: int) -> list:
+
+def fair_shares(weights: dict, blocks: dict) -> list[dict]:
+    """What each source is owed after 0, 1, 2... slots, each slot being divided among those that have blocks left."""
+    history = [dict.fromkeys(weights, Fraction(0))]
+    for _ in range(sum(blocks.values())):
+        owed, rest = dict(history[-1]), Fraction(1)
+        while rest:
+            going = {source: Fraction(weights[source]) for source in weights if owed[source] < blocks[source]}
+            room = min((blocks[source] - owed[source]) / weight for source, weight in going.items())
+            step = min(room, rest / sum(going.values()))
+            owed |= {source: owed[source] + step * weight for source, weight in going.items()}
+            rest -= step * sum(going.values())
+        history.append(owed)
+    return history
+
+
+def earliest_deadline_first(weights: dict, blocks: dict) -> list:
     """The source of each slot, straight from the definition."""
-    shares = {source: Fraction(weight, sum(weights.values())) for source, weight in weights.items()}
-    order = []
-    for slot in range(slots):
-        released = [source for source in shares if order.count(source) // shares[source] <= slot]
-        order.append(min(released, key=lambda source: math.ceil((order.count(source) + 1) / shares[source])))
+    owed, order = fair_shares(weights, blocks), []
+    for slot in range(sum(blocks.values())):
+        taken = Counter(order)
+        released = [source for source in weights if owed[slot + 1][source] > taken[source]]
+        order.append(min(released, key=lambda source: sum(then[source] < taken[source] + 1 for then in owed)))
     return order
 
 
@@ -26,11 +43,22 @@ def in_order(mix) -> list[dict]:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 40), min_size=1, max_size=12))
-def test_no_source_is_ever_a_whole_block_from_its_share(shares):
-    period = sum(shares)
-    for share, slots in zip(shares, mixing.pfair_period(shares)):
-        assert all(abs(sum(slot < now for slot in slots) * period - now * share) < period for now in range(period + 1))
+@given(SHARES_AND_SIZES)
+def test_no_source_is_ever_a_whole_block_from_its_share(sources):
+    shares, sizes = zip(*sources)
+    turns, taken = mixing.Timetable(shares, sizes, 1).turns(0, sum(sizes)), Counter()
+    owed = fair_shares(dict(enumerate(shares)), dict(enumerate(sizes)))
+    for (served, *_), now in zip(turns, owed[1:], strict=True):
+        taken[served] += 1
+        assert all(abs(taken[source] - count) < 1 for source, count in now.items())
+
+
+@settings(deadline=None, database=None)
+@given(SHARES_AND_SIZES, st.integers(1, 4))
+def test_the_order_can_be_taken_up_at_any_slot(sources, block_docs):
+    timetable = mixing.Timetable(*zip(*sources), block_docs)
+    whole = list(timetable.turns(0, timetable.slots))
+    assert all(list(timetable.turns(start, start + 20)) == whole[start : start + 20] for start in range(len(whole)))
 
 
 def test_weights_become_whole_shares():
@@ -40,17 +68,18 @@ def test_weights_become_whole_shares():
     assert sum(shares) <= mixing.MAX_PERIOD
 
 
-def test_the_mix_follows_earliest_deadlines_until_a_source_runs_out(spark):
+def test_the_mix_follows_earliest_deadlines_until_every_source_has_run_out(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_STRETCH_SLOTS", 17)
     sources = [None] * 9 + ["a"] * 60 + ["b"] * 30 + ["unwanted"] * 2
     rows = [(doc_id, None, None, source) for doc_id, source in enumerate(sources)]
     corpus = documents(spark, [*rows, rows[0], (None, "", None, "a")])
     weights = {None: 2, "a": 5, "b": 3}
     mix = mixing.mix_sources(corpus, {**weights, "absent": 9}, block_docs=2, epochs=2)
 
-    expected = [source for source in earliest_deadline_first(weights, 60) for _ in range(2)]
-    end = [position for position, source in enumerate(expected) if source is None][2 * 9]
+    order = earliest_deadline_first(weights, {None: 9, "a": 61, "b": 30})
+    expected = [source for source in order for _ in range(2)]
     mixed = in_order(mix)
-    assert [(row["position"], row["source"]) for row in mixed] == list(enumerate(expected[:end]))
+    assert [(row["position"], row["source"]) for row in mixed] == list(enumerate(expected))
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in mixed)
     assert Counter(row["doc_id"] for row in records(mix)) == dict.fromkeys([*range(len(rows)), None], 2)
 
@@ -59,6 +88,13 @@ def test_the_mix_follows_earliest_deadlines_until_a_source_runs_out(spark):
     assert list(streamed[0]) == corpus.columns
 
 
+def test_one_stray_row_costs_no_document_its_place(spark):
+    corpus = spark.range(10_001).selectExpr("id AS doc_id", "if(id < 10000, string(id % 20), null) AS source")
+    mixed = in_order(mixing.mix_sources(corpus, mixing.tempered_weights(corpus, queries.MIX_EXPONENT)))
+    assert len(mixed) == 10_001
+    assert [row["position"] for row in mixed] == sorted(row["doc_id"] for row in mixed) == list(range(10_001))
+
+
 def test_nothing_to_mix_and_bad_weights(spark):
     assert records(mixing.mix_sources(documents(spark, []), {"a": 1})) == []
     assert in_order(mixing.mix_sources(documents(spark, [(1, "x", "en", "a")]), {"a": 0})) == []
@@ -70,6 +106,14 @@ def test_the_sample_stays_within_one_block_of_its_weights(spark, datasets):
     mixed = in_order(queries.source_mix(spark, datasets["sf0.01"]))
     weights, seen = {row["source"]: row["weight"] for row in mixed}, Counter()
     assert len(mixed) > 500 and sum(weights.values()) == pytest.approx(1)
-    for length, row in enumerate(mixed, 1):
+    sizes = Counter(row["source"] for row in raw_rows(datasets["sf0.01"], "documents"))
+    assert Counter(row["source"] for row in mixed) == sizes
+    first_end = min({row["source"]: length for length, row in enumerate(mixed, 1)}.values())
+    for length, row in enumerate(mixed[:first_end], 1):
         seen[row["source"]] += 1
         assert all(abs(seen[source] - weight * length) < 4 for source, weight in weights.items())
+
+    order, taken = list({row["slot"]: row["source"] for row in mixed}.values()), Counter()
+    for served, now in zip(order, fair_shares(weights, Counter(order))[1:], strict=True):
+        taken[served] += 1
+        assert all(abs(taken[source] - count) < 1 for source, count in now.items())
