@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from medialytics.operators.joins import lookup
 from medialytics.operators.ranking import number_rows
 
-MAX_PERIOD = 1 << 17
-MAX_SOURCES = MAX_PERIOD // 8
+MAX_SOURCES = 1 << 14
 
 _STRETCH_SLOTS = 1 << 17
 _BATCH_TURNS = 1 << 13
@@ -103,11 +102,10 @@ def in_mix_order(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive integers in the ratio of the weights: exactly if they sum to ``MAX_PERIOD`` at most, else rounded."""
-    total = sum(map(Fraction, weights))
-    parts = [(Fraction(weight) / total).limit_denominator(MAX_PERIOD**2) for weight in weights]
-    period = math.lcm(*(part.denominator for part in parts))
-    return [max(1, round(part * (period if period <= MAX_PERIOD else MAX_PERIOD - len(parts)))) for part in parts]
+    """Integers in exactly the ratio of the weights as they are written, so that 0.3 is three tenths."""
+    parts = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*(part.denominator for part in parts))
+    return [int(part * scale) for part in parts]
 
 
 class Timetable:

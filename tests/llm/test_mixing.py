@@ -64,8 +64,18 @@ def test_the_order_can_be_taken_up_at_any_slot(sources, block_docs):
 def test_weights_become_whole_shares():
     assert mixing.whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2]
     shares = mixing.whole_shares([math.pi, 1, 1e-12])
-    assert shares[0] / shares[1] == pytest.approx(math.pi, rel=1e-4) and shares[2] == 1
-    assert sum(shares) <= mixing.MAX_PERIOD
+    assert [share / shares[1] for share in shares] == [math.pi, 1, 1e-12]
+
+
+def test_a_long_stream_does_not_drift_from_its_target_weights():
+    sizes = [1_000_000, *[105_263] * 19]
+    weights = [size**queries.MIX_EXPONENT for size in sizes]
+    targets = [weight / sum(weights) for weight in weights]
+    drift = max(
+        max(slot * targets[source] - block, block + 1 - (slot + 1) * targets[source])
+        for source, block, _, _, slot, _ in mixing.Timetable(mixing.whole_shares(weights), sizes, 4).turns(0, 600_000)
+    )
+    assert drift < 1
 
 
 def test_the_mix_follows_earliest_deadlines_until_every_source_has_run_out(spark, monkeypatch):
