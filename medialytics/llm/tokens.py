@@ -7,6 +7,7 @@ checksums far more cheaply than an array.
 import hashlib
 import json
 import os
+import re
 from itertools import chain
 from pathlib import Path
 
@@ -42,7 +43,7 @@ class Vocabulary:
     """The tokenizer of the file ``name`` in ``folder``, by default the folder that ``TOKENIZER_DIR`` names.
 
     The file is read where the application runs and is broadcast, so executors need no copy of it. A null
-    text is empty. No special token is added, and the name of one inside a text is ordinary text.
+    text is empty. No special token is added, but the name of one inside a text gives that token's id.
     """
 
     def __init__(self, spark: SparkSession, name: str, folder: str | None = None):
@@ -76,18 +77,19 @@ class WordEncoder:
     """Gives the ids that the tokenizer gives, many times faster, by asking it once about each distinct word.
 
     A word includes the space before it. If the tokenizer might look across the borders of words, each text
-    counts as a single word. When the memory is full it keeps the words met first, which tend to be frequent.
+    counts as a single word, as does any text that holds the name of an added token. When the memory is full it
+    keeps the words met first, which tend to be frequent.
     """
 
     def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.highest_id = max(self._tokenizer.get_vocab().values())
         settings = json.loads(definition)
         self._by_word = _works_word_by_word(settings)
         self._spelling = _plain_spelling(settings)
+        self._added_names = "|".join(re.escape(token["content"]) for token in settings.get("added_tokens", []))
         self._remembered_bytes = remembered_bytes
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
@@ -98,6 +100,8 @@ class WordEncoder:
             self._words, self._ids = self._words[:kept], self._ids[:kept]
         data, text_offsets = from_binary(texts, "u1")
         is_cut = _word_borders(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        for text in np.flatnonzero(self._holds_added_token(texts)):
+            is_cut[text_offsets[text] : text_offsets[text + 1]] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         known = len(self._words)
@@ -108,10 +112,16 @@ class WordEncoder:
         ids, word_offsets = from_binary(self._ids.take(coded.indices[known:]), ID_TYPE)
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
+    def _holds_added_token(self, texts: pa.Array) -> np.ndarray:
+        if not self._added_names:
+            return np.zeros(len(texts), bool)
+        return pc.match_substring_regex(texts, self._added_names).to_numpy(zero_copy_only=False)
+
     def _encode_new(self, words: pa.Array) -> pa.Array:
         """Plain words need no splitting, so they go straight to the tokenizer's model."""
         merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._by_word
+        is_plain &= ~self._holds_added_token(words)
         encoded = [
             [token.id for token in merge(word.translate(self._spelling))]
             if plain
@@ -152,7 +162,7 @@ def _works_word_by_word(settings: dict) -> bool:
         and not last["add_prefix_space"]
         and splits == ([] if last.get("use_regex", True) else [_WORD_SPLIT])
         and all(step in _LOCAL_NORMALIZERS for step in _steps(settings, "normalizer", "normalizers"))
-        and all(token["special"] for token in settings.get("added_tokens", []))
+        and all(token["special"] and not token["normalized"] for token in settings.get("added_tokens", []))
         and not settings["model"].get("dropout")
     )
 

@@ -50,9 +50,7 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def plain_tokenizer(name: str = "word_bpe_49k.json") -> Tokenizer:
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def plain_ids(texts: Iterable[str | None], name: str = "word_bpe_49k.json") -> list[list[int]]:

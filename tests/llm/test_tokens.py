@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from tokenizers import AddedToken
 
 from medialytics.llm import queries
 from medialytics.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files, write_token_files
@@ -37,6 +38,26 @@ def test_remembered_words_give_the_tokenizers_own_ids(name):
     check()
 
 
+@pytest.mark.parametrize("name, special_id", [("word_bpe_49k.json", 49407), ("byte_bpe_50k.json", 50256)])
+def test_the_name_of_a_special_token_gives_its_id(name, special_id):
+    tokenizer = plain_tokenizer(name)
+    encoder = WordEncoder(tokenizer.to_str())
+    # These texts and their markers are made up for this test.
+    texts = ["<|endoftext|>", "a  <|endoftext|> b", "", "a b", "<|startoftext|>x\n\n<|endoftext|>.", "<|ENDOFTEXT|>"]
+    for _ in range(2):
+        ids = split(*encoder.encode(pa.array(texts)))
+        assert ids[0] == [special_id] and ids == plain_ids(texts, name)
+
+
+@pytest.mark.parametrize("token", [AddedToken("zqx", normalized=False), AddedToken("zq x", normalized=True)])
+def test_a_special_token_may_look_like_plain_words(token):
+    tokenizer = plain_tokenizer()
+    tokenizer.add_special_tokens([token])
+    texts = ["zqx", "azqxb", "so ZQ X then", "a b"]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert split(*WordEncoder(tokenizer.to_str()).encode(pa.array(texts))) == expected
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     tokenizer = plain_tokenizer("byte_bpe_50k.json")
     definition = json.loads(tokenizer.to_str())
