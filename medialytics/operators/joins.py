@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medialytics.workspace import task_count
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` with ``table`` on equally named columns, where null equals null.
@@ -20,6 +22,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Like :func:`lookup`, but a hot key's rows are spread over all tasks however few bytes they weigh.
+
+    A row of ``table`` is copied once for each salt that its key's rows drew, so rare keys cost one copy.
+    ``rows`` is read twice and should be a stored table.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows.sparkSession))))
+    copies = lookup(salted.select(*on, "_salt").distinct(), table, on, "inner")
+    return lookup(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
 def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], block_rows: int = 256) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 
