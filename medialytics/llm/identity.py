@@ -33,6 +33,10 @@ def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def row_columns(original: DataFrame, **changed: Column) -> list[Column]:
-    """The columns of ``original``, taken out of the struct ``row`` again, with some replaced or added."""
-    columns = {name: F.col("row")[name] for name in original.columns} | changed
+    """The columns of ``original``, taken out of the struct ``row`` again, with some replaced or added.
+
+    Names compare without case, as they do in Spark.
+    """
+    names = [name.lower() if name.lower() in changed else name for name in original.columns]
+    columns = {name: F.col("row")[name] for name in names} | changed
     return [column.alias(name) for name, column in columns.items()]
