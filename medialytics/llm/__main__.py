@@ -18,6 +18,9 @@ QUERIES = {
         queries.stored_tokens,
         queries.nearest_embeddings,
         queries.top_inner_products,
+        queries.embedding_clusters,
+        queries.infilling_examples,
+        queries.archived_pages,
     )
 }
 
@@ -31,7 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=query.__doc__)
         command.add_argument("--data", required=True, help="folder with the tables as NAME.parquet")
         command.add_argument("--save", required=True, help="new folder for the result")
-    commands.choices["stored_tokens"].add_argument("--out", required=True, help="new folder for the token files")
+    for name, files in (("stored_tokens", "token"), ("archived_pages", "WARC")):
+        commands.choices[name].add_argument("--out", required=True, help=f"new folder for the {files} files")
     options = vars(parser.parse_args(arguments))
     query, master, data, save = (options.pop(name) for name in ("query", "master", "data", "save"))
     QUERIES[query](build_session(master), data, **options).write.parquet(save)

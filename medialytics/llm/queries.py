@@ -1,15 +1,18 @@
 """The corpus operators applied, with their production settings, to the tables of a data folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``, ``quality``,
-``toxic``) and ``embeddings`` (``vec_id``, ``embedding``), each as ``NAME.parquet``.
+``toxic``), ``embeddings`` (``vec_id``, ``embedding``) and ``pages`` (``page_id``, ``url``, ``html``), each as
+``NAME.parquet``.
 """
 
+from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medialytics.llm import maxscore, mixing, packing, token_files, vantage_trees
+from medialytics.llm import clustering, maxscore, mixing, packing, token_files, vantage_trees, warc
+from medialytics.llm.fill_in_middle import InfillSettings, fill_in_middle
 from medialytics.llm.jaccard_join import near_duplicate_components
 from medialytics.llm.labelled import Fold, classify
 from medialytics.llm.line_dedup import remove_repeated_lines
@@ -103,3 +106,37 @@ def stored_tokens(
     token_files.write_token_files(read_table(spark, data_dir, "documents"), vocabulary, END_ID, folder)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each text is rearranged for fill-in-the-middle training, with digests of the result and of the way back."""
+    settings, output = InfillSettings(rate_pct=90, spm_pct=20, seed=1), F.col("text")
+    return fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"), settings).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(settings.sentinels.restore(output, F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the pages as WARC files, and give each one's kind of record and payload digest as read back from them."""
+    folder = out or new_folder(spark, "archive")
+    warc.write_archive(read_table(spark, data_dir, "pages"), folder, captured_at=datetime.now(UTC))
+    return warc.resolve_revisits(warc.read_records(warc.archive_files(spark, folder), content=False))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 40 after five rounds of k-means, with the inertia and a digest of the centroid."""
+    vectors = clustering.integer_vectors(read_table(spark, data_dir, "embeddings"), dimensions=64, scale=256)
+    members, clusters = clustering.cluster(vectors, k=40, rounds=5, seed=2)
+    summary = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(summary), "cluster").select(*members.columns, *summary.columns[1:])

@@ -10,11 +10,19 @@ from medialytics.workspace import materialize
 from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, documents, prose
 from tests.support import arrow_table, assert_same_rows, records
 
+STATED = [
+    queries.deduplicated_lines,
+    queries.shingle_components,
+    queries.top_inner_products,
+    queries.infilling_examples,
+    queries.archived_pages,
+]
 
-@pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.shingle_components, queries.top_inner_products])
+
+@pytest.mark.parametrize("query", STATED)
 def test_a_query_agrees_with_its_sql(spark, datasets, query):
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "pages"):
             database.read_parquet(f"{datasets['sf0.01']}/{table}.parquet").create_view(table)
         expected = database.sql(queries.statement(query.__name__)).to_arrow_table()
     assert_same_rows(records(query(spark, datasets["sf0.01"])), expected.to_pylist())
