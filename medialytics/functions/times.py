@@ -9,6 +9,7 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def micros(span: timedelta) -> int:
@@ -36,9 +37,14 @@ def shifted(time: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
+def day_number(time: Column | str) -> Column:
+    """The UTC day of ``time``, counted from 1970."""
+    return slot_number(time, DAY).cast("int")
+
+
 def utc_date(time: Column | str) -> Column:
     """The calendar date of ``time`` in UTC."""
-    return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
+    return F.date_from_unix_date(day_number(time))
 
 
 def local_date(time: Column | str, zone: str) -> Column:

@@ -22,6 +22,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def unseen(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` that agree with no ``stored`` row. They are read twice.
+
+    An anti join alone would shuffle all that is stored. It is narrowed down first, which is a plain scan as long as
+    ``rows`` are few enough to be broadcast.
+    """
+    return lookup(rows, lookup(stored.select(*on), rows.select(*on), on, "left_semi"), on, "left_anti")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Like :func:`lookup`, but a hot key's rows are spread over all tasks however few bytes they weigh.
 

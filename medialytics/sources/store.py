@@ -5,19 +5,20 @@ here only ever add files. Each table expects one writer at a time.
 """
 
 import logging
-import math
 import secrets
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from medialytics import workspace
-from medialytics.functions.times import utc_date
+from medialytics.functions.times import DAY, EPOCH, floor_time, utc_date
 from medialytics.operators.joins import lookup
 from medialytics.operators.ranking import first_per_key
 from medialytics.session import session_settings
@@ -26,7 +27,6 @@ from medialytics.sources.tables import empty_table
 logger = logging.getLogger(__name__)
 
 _FULL = "full"
-_FROM = "from-"
 _CHANGES = "changes"
 _COMPLETE = "_SUCCESS"
 _MAX_REVISIONS = 64
@@ -38,7 +38,7 @@ _SLOTS_PER_BUCKET = 256
 class Revisions:
     """Numbered folders ``revision=N-LABEL`` below a root. One counts once it is marked complete.
 
-    A revision labelled ``full`` stands for all before it, and one labelled ``from-M`` for those from M on.
+    A revision labelled ``full`` stands for all before it.
     """
 
     spark: SparkSession
@@ -54,16 +54,12 @@ class Revisions:
         logger.info("wrote %s", folder)
 
     def current(self) -> list[str]:
-        """The complete revisions that no later one stands for, oldest first."""
-        folders, covered_from = [], math.inf
-        for name in reversed(self._names()):
-            if _number(name) < covered_from and self._is_complete(name):
-                folders.insert(0, f"{self.root}/{name}")
-                label = name.partition("-")[2]
-                if label == _FULL:
-                    break
-                if label.startswith(_FROM):
-                    covered_from = int(label.removeprefix(_FROM))
+        """The complete revisions since the last full one, oldest first."""
+        folders = []
+        for name in filter(self._is_complete, reversed(self._names())):
+            folders.insert(0, f"{self.root}/{name}")
+            if name.endswith(f"-{_FULL}"):
+                break
         return folders
 
     def superseded(self) -> list[str]:
@@ -128,11 +124,11 @@ def read_published(spark: SparkSession, path: str, file_format: str = "parquet")
 
 @dataclass(frozen=True)
 class _Table:
-    """A table with a declared schema and key, and at most one of two layouts.
+    """A table with a declared schema and key, and with either, both or none of two kinds of partition.
 
-    With ``day_of`` there is a folder for each UTC day. With ``bucket_by``, a hash of those columns gives each
-    row one of 4,096 slots. The slots are shared out over 16 folders, and sorted inside their files, so a read
-    of a few slots skips the other folders and most row groups.
+    With ``day_of`` there is a folder for every ``days_per_folder`` UTC days. With ``bucket_by``, a hash of those
+    columns gives each row one of 4,096 slots. The slots are shared out over 16 folders, and sorted inside their
+    files, so a read of a few slots skips the other folders and most row groups.
     """
 
     spark: SparkSession
@@ -141,17 +137,23 @@ class _Table:
     key: Sequence[str]
     day_of: str | None = None
     bucket_by: Sequence[str] = ()
+    days_per_folder: int = 1
+    day_spans: Sequence[tuple[float, float]] | None = None
 
     @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def around(self, days: Collection[int], before: float = 0, after: float = 0) -> Self:
+        """The table narrowed to the folders near some day numbers. Its reads do not even list the other folders."""
+        return replace(self, day_spans=[(day - before - self.days_per_folder + 1, day + after) for day in days])
+
     def touched_by(self, rows: DataFrame) -> Column:
         """A filter for ``read`` that skips the days, or else the range of keys, that ``rows`` do not touch."""
         if not self.day_of:
             leading = F.col(self.key[0])
             return leading.between(*rows.agg(F.min(leading), F.max(leading)).first()) | leading.isNull()
-        days = rows.select(utc_date(self.day_of).alias("day")).distinct().collect()
+        days = rows.select(self._day().alias("day")).distinct().collect()
         return F.col("day").isin([row.day for row in days])
 
     def slot(self) -> Column:
@@ -163,8 +165,20 @@ class _Table:
         folders = F.col("bucket").isin(sorted({slot // _SLOTS_PER_BUCKET for slot in slots}))
         return folders & F.col("slot").isin(list(slots)) if len(slots) < _SLOTS_PER_BUCKET else folders
 
+    def _day(self) -> Column:
+        return utc_date(floor_time(self.day_of, self.days_per_folder * DAY))
+
+    def _day_folders(self, folder: str) -> dict[int, str]:
+        names = (name for name in workspace.children(self.spark, folder) if name.startswith("day="))
+        return {(date.fromisoformat(name[4:]) - EPOCH.date()).days: f"{folder}/{name}" for name in names}
+
     def _scan(self, folders: list[str], schema: str, where: Column | None) -> DataFrame:
-        schema += ", day date" if self.day_of else ", slot int, bucket int" if self.bucket_by else ""
+        schema += ", day date" * bool(self.day_of) + ", slot int, bucket int" * bool(self.bucket_by)
+        if self.day_spans is not None:
+            dated = (item for folder in folders for item in self._day_folders(folder).items())
+            folders = [folder for day, folder in dated if any(first <= day <= last for first, last in self.day_spans)]
+        if not folders:
+            return empty_table(self.spark, schema)
         # By default Spark lists each day folder in a task of its own.
         listers = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(workspace.task_count(self.spark))}
         with session_settings(self.spark, listers):
@@ -173,22 +187,22 @@ class _Table:
 
     def _write(self, rows: DataFrame, folder: str, distinct: bool = False) -> None:
         """Add files in the table's layout. If asked to, drop copies where the layout has brought them together."""
-        if self.day_of:
-            # On a cluster, adaptive execution sizes the files. Locally, making the folders is worth every core.
-            tasks = [workspace.task_count(self.spark)] if workspace.is_local(self.spark) else []
-            # Ranges give each task a few whole days, and split a crowded day over as many tasks as it needs.
-            # Days are ordered by hash, so that a long stretch of sparse ones is shared out as well.
-            dated = rows.withColumn("day", utc_date(self.day_of)).withColumn("_order", F.xxhash64("day"))
-            balanced = dated.repartitionByRange(*tasks, "_order", *self.key)
-            appending((balanced.distinct() if distinct else balanced).drop("_order")).partitionBy("day").parquet(folder)
-            return
-        rows = rows.distinct() if distinct else rows
+        # On a cluster, adaptive execution sizes the files. Locally, making the day folders is worth every core.
+        tasks = [workspace.task_count(self.spark)] if self.day_of and workspace.is_local(self.spark) else []
+        partitions = ["day"] * bool(self.day_of) + ["bucket"] * bool(self.bucket_by)
+        rows = rows.withColumn("day", self._day()) if self.day_of else rows
         if self.bucket_by:
-            placed = rows.withColumn("slot", self.slot()).withColumn("bucket", F.expr(f"slot div {_SLOTS_PER_BUCKET}"))
-            ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "slot", *self.columns)
-            appending(ordered).partitionBy("bucket").parquet(folder)
+            rows = rows.withColumn("slot", self.slot()).withColumn("bucket", F.expr(f"slot div {_SLOTS_PER_BUCKET}"))
+            rows = rows.distinct() if distinct else rows
+            rows = rows.repartition(*tasks, *partitions) if tasks else rows.hint("rebalance", *partitions)
+            rows = rows.sortWithinPartitions(*partitions, "slot", *self.key)
         else:
-            appending(rows).parquet(folder)
+            if self.day_of:
+                # Ranges give each task a few whole days, and split a crowded day over as many tasks as it needs.
+                # Days are ordered by hash, so that a long stretch of sparse ones is shared out as well.
+                rows = rows.withColumn("_order", F.xxhash64("day")).repartitionByRange(*tasks, "_order", *self.key)
+            rows = (rows.distinct() if distinct else rows).drop("_order")
+        appending(rows).partitionBy(*partitions).parquet(folder)
 
 
 class AppendTable(_Table):
@@ -196,9 +210,12 @@ class AppendTable(_Table):
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The stored rows; none before the first write."""
-        if not workspace.exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        return self._scan([self.path], self.schema, where).select(*self.columns)
+        folders = [self.path] if workspace.exists(self.spark, self.path) else []
+        return self._scan(folders, self.schema, where).select(*self.columns)
+
+    def days(self) -> list[int]:
+        """The number of the first day of each folder."""
+        return list(self._day_folders(self.path))
 
     def locate(self, keys: DataFrame) -> DataFrame:
         """The key, ``file`` URI and ``row_no`` of the stored rows that agree with a row of ``keys``.
@@ -240,23 +257,18 @@ class UpsertTable(_Table):
         Both apply before revisions are merged, so they may only test values that never change for a key.
         """
         folders = self.revisions.current()
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        base, *later = folders
+        base, later = folders[:1], folders[1:]
         if among is not None or not later:
             rows = self._newest(folders, where, among)
         else:
             changed_keys = self._scan(later, self.schema, where).select(*self.key)
-            unchanged = lookup(self._newest([base], where), changed_keys, self.key, "left_anti")
+            unchanged = lookup(self._newest(base, where), changed_keys, self.key, "left_anti")
             rows = unchanged.unionByName(self._newest(later, where))
         return rows.where(F.col("_deleted").isNull()).select(*self.columns)
 
     def read_all_versions(self, where: Column | None = None) -> DataFrame:
         """The rows along with versions since replaced or dropped; a plain scan, unlike :meth:`read`."""
-        folders = self.revisions.current()
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self._scan(folders, self.schema, where).select(*self.columns)
+        return self._scan(self.revisions.current(), self.schema, where).select(*self.columns)
 
     def upsert(self, rows: DataFrame, deletes: DataFrame | None = None, label: str = _CHANGES) -> None:
         """Drop the stored rows in ``deletes``, then store ``rows`` by key, as one atomic step."""
@@ -266,8 +278,8 @@ class UpsertTable(_Table):
             rows = rows.unionByName(removed, allowMissingColumns=True)
         with self.revisions.new(label) as folder:
             self._write(rows, folder)
-        if len(folders := self.revisions.current()) > _MAX_REVISIONS:
-            self._fold_recent(folders)
+        if len(self.revisions.current()) > _MAX_REVISIONS:
+            self.compact()
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert only the rows that differ from the stored ones, so a rerun writes no data."""
@@ -291,17 +303,6 @@ class UpsertTable(_Table):
         """Fold all revisions into one, after which a read is a plain scan."""
         self.replace(self.read())
 
-    def _fold_recent(self, folders: list[str]) -> None:
-        """Fold the newest revisions into one. An older one is rewritten only once the later ones outweigh it."""
-        sizes = [workspace.size_bytes(self.spark, folder) for folder in folders]
-        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-        first = min([*outweighed, len(folders) - 2])
-        if not first:
-            self.compact()
-            return
-        with self.revisions.new(f"{_FROM}{_number(folders[first])}") as folder:
-            self._write(self._newest(folders[first:], None), folder)
-
     def _newest(self, folders: list[str], where: Column | None, among: DataFrame | None = None) -> DataFrame:
         """The last word of some revisions on each key, which may be that it is ``_deleted``."""
         rows = self._scan(folders, f"{self.schema}, _deleted boolean, revision string", where)

@@ -1,6 +1,6 @@
 """Stored tables, snapshots and the shared folder: reruns, interrupted writes and layout."""
 
-import random
+import math
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from medialytics import workspace
+from medialytics.functions.times import EPOCH
 from medialytics.sources import snapshots, store
 from medialytics.sources.snapshots import Snapshots
 from medialytics.sources.store import AppendTable, UpsertTable, publish, read_published
@@ -81,23 +82,19 @@ def test_many_revisions_are_folded_and_their_labels_remembered(spark, out, monke
     assert len(table.revisions.current()) == 1
     assert values(table.read(), "id", "text") == [(2, "c"), (3, "d")]
     assert table.revisions.holds("batch-2") and not table.revisions.holds("batch-3")
-
-
-@pytest.mark.parametrize("day_of", [None, "ts"])
-def test_folding_small_revisions_leaves_a_large_one_alone(spark, out, monkeypatch, day_of):
-    monkeypatch.setattr(store, "_MAX_REVISIONS", 3)
-    table = UpsertTable(spark, out, SCHEMA, ["id"], day_of)
-    table.replace(rows(spark, k1="a", k2="b", k9=random.Random(0).randbytes(100_000).hex()))
-    (large,) = table.revisions.current()
-    table.upsert(rows(spark, k3="c"), deletes=rows(spark, k1="a"))
-    for text in "defg":
-        table.upsert(rows(spark, k2=text))
-    assert table.revisions.current()[0] == large and len(table.revisions.current()) <= 3
-    assert values(table.read(F.col("id") < 9), "id", "text") == [(2, "g"), (3, "c")]
     in_use_or_not = sorted(table.revisions.current() + table.revisions.superseded())
     assert in_use_or_not == sorted(map(str, Path(out).iterdir()))
 
 
+@pytest.mark.parametrize("layout, near", [({}, [4, 5]), ({"days_per_folder": 4, "bucket_by": ["id"]}, [*range(1, 9)])])
+def test_a_read_around_some_days_takes_only_their_folders(spark, out, layout, near):
+    table, fifth = UpsertTable(spark, out, SCHEMA, ["id"], day_of="ts", **layout), (at("2025-03-05") - EPOCH).days
+    table.upsert(rows(spark, **{f"k{day}": "old" for day in range(1, 10)}))
+    table.upsert(rows(spark, k4="new", k9="new"))
+    assert values(table.around([fifth], before=1).read(), "id", "text") == [(n, ("old", "new")[n == 4]) for n in near]
+    assert table.around([fifth + 50], after=math.inf).read().isEmpty()
+
+
 def test_publishing_again_replaces_the_result(spark, out):
     with pytest.raises(FileNotFoundError):
         read_published(spark, out)
