@@ -9,7 +9,7 @@ from medialytics.functions.addresses import in_network, ipv4_number
 from medialytics.functions.logic import first_match, holds
 from medialytics.functions.numbers import percent, percent_margin
 from medialytics.functions.times import utc_date, utc_hour
-from medialytics.operators.joins import lookup
+from medialytics.operators.joins import lookup, stack
 from medialytics.operators.ranking import first_per_key
 from medialytics.operators.running import trailing_count
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
@@ -38,6 +38,18 @@ def rolling_watch_count(plays: DataFrame, policy: DownloadPolicy = DEFAULT_POLIC
     return trailing_count(plays.select("event_id", "ts", *PAIR), PAIR, "ts", policy.rewatch_window, "watch_count")
 
 
+def recount(plays: DataFrame, stored: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The ``plays`` that are not ``stored`` yet with their watch counts, and the stored ones whose counts they raise.
+
+    ``stored`` must hold the counted plays within one rewatch window before and after each new one. It may hold
+    others too, and outdated versions: a count only ever rises, and one that lacks some history falls short.
+    """
+    own = lookup(stored, plays.select(*PAIR).distinct(), PAIR, "left_semi")
+    known = stack([plays, own]).groupBy("event_id", "ts", *PAIR).agg(F.max("watch_count").alias("stored_count"))
+    counted = trailing_count(known, PAIR, "ts", policy.rewatch_window, "watch_count")
+    return counted.where(F.col("watch_count") > F.coalesce("stored_count", F.lit(0))).drop("stored_count")
+
+
 def tracked_plays(plays: DataFrame, viewers: DataFrame) -> DataFrame:
     """Keep the plays of tracked users; guests and unknown users are dropped."""
     return lookup(plays, viewers.where("tracked").select("user_id"), ["user_id"], "left_semi")

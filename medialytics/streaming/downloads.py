@@ -2,36 +2,39 @@
 
 The decisions table holds every finished play, so it is also the job's memory: each batch is decided
 together with the stored plays of the same users and titles, by the very operators of the batch job.
-The table is laid out by user and title, and a batch reads only the parts that hold its own.
+The table is laid out by month, and then by user and title. A batch reads the months within a rewatch
+window of its own plays, so its cost does not grow with the history, and a small one only its own parts.
 """
 
+import math
 import time
-from datetime import timedelta
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from medialytics.functions.times import micros
+from medialytics.functions.times import DAY, day_number
 from medialytics.jobs.downloads import outbox, relevant_messages
 from medialytics.jobs.playback import quarantine_messages
 from medialytics.operators import decisions
-from medialytics.operators.joins import lookup, stack
+from medialytics.operators.joins import lookup
 from medialytics.operators.logs import LATENCY_TARGET_MS
-from medialytics.operators.playback import PAIR
-from medialytics.operators.running import trailing_count
+from medialytics.operators.playback import PAIR, recount
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.store import UpsertTable
 from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings, start
 from medialytics.workspace import materialize_measured
 
+PLAY_LAYOUT = {"day_of": "ts", "days_per_folder": 30, "bucket_by": PAIR}
+
 
 def decisions_table(spark: SparkSession, out: str) -> UpsertTable:
     """The current decision on each finished play."""
     schema = """
         user_id string, item_id string, ts timestamp, event_id bigint, watch_count bigint,
         download boolean, reason string, tracked boolean, movie_id bigint"""
-    return UpsertTable(spark, f"{out}/decisions", schema, ["event_id"], bucket_by=PAIR)
+    return UpsertTable(spark, f"{out}/decisions", schema, ["event_id"], **PLAY_LAYOUT)
 
 
 def timings_table(spark: SparkSession, out: str) -> UpsertTable:
@@ -53,9 +56,9 @@ def start_downloads(
     ``titles`` is ``describe_titles`` with a library. Every batch reads it, so it is best materialized.
     """
 
-    def decide_plays(plays: DataFrame, first: int, last: int, slots: list[int]) -> None:
-        table = decisions_table(plays.sparkSession, out)
-        counted = _recount(plays, first, last, slots, table, policy.rewatch_window)
+    def decide_plays(plays: DataFrame, days: list[int], slots: list[int]) -> None:
+        table, reach = decisions_table(plays.sparkSession, out), math.ceil(policy.rewatch_window / DAY)
+        counted = recount(plays, table.around(days, reach, reach).read_all_versions(table.in_slots(slots)), policy)
         decided = decisions.decide(decisions.enrich_plays(counted, titles, viewers), policy)
         decided, measured = materialize_measured(
             decided.select(*table.columns, "is_local", "queue_state"),
@@ -66,21 +69,31 @@ def start_downloads(
             outbox(plays.sparkSession, out).issue(decisions.pending_downloads(decided.where(decisions.is_chosen())))
         table.upsert(decided)
 
+    table = decisions_table(webhooks.sparkSession, out)
+    return start_on_plays(relevant_messages(webhooks, policy), table, decide_plays, out, settings)
+
+
+def start_on_plays(
+    messages: DataFrame,
+    table: UpsertTable,
+    decide: Callable[[DataFrame, list[int], list[int]], None],
+    out: str,
+    settings: StreamSettings,
+) -> StreamingQuery:
+    """Set bad messages aside, give ``decide`` the plays with their days and their slots in ``table``, and time it."""
+
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
         is_play = F.col("error").isNull()
-        played = F.when(is_play, F.unix_micros("ts"))
-        slots = F.collect_set(F.when(is_play, decisions_table(batch.sparkSession, out).slot()))
-        messages, measured = materialize_measured(
-            batch, bad=F.count("error"), first=F.min(played), last=F.max(played), slots=slots
-        )
-        if measured.pop("bad"):
-            quarantine_messages(messages, out)
-        if measured["first"] is not None:
-            decide_plays(messages.where(is_play), **measured)
+        days, slots = (F.collect_set(F.when(is_play, place)) for place in (day_number("ts"), table.slot()))
+        batch, measured = materialize_measured(batch, bad=F.count("error"), days=days, slots=slots)
+        if measured["bad"]:
+            quarantine_messages(batch, out)
+        if measured["days"]:
+            decide(batch.where(is_play), measured["days"], measured["slots"])
         _record_timing(timings_table(batch.sparkSession, out), batch_id, int(1000 * (time.monotonic() - began)))
 
-    return start(relevant_messages(webhooks, policy), handle_batch, out, settings)
+    return start(messages, handle_batch, out, settings)
 
 
 def decisions_with_requests(spark: SparkSession, out: str) -> DataFrame:
@@ -92,27 +105,6 @@ def decisions_with_requests(spark: SparkSession, out: str) -> DataFrame:
     return decided.select(*shown, movie_id.alias("requested_movie_id"))
 
 
-def _recount(
-    plays: DataFrame, first: int, last: int, slots: list[int], table: UpsertTable, window: timedelta
-) -> DataFrame:
-    """The new plays with their watch counts, and the stored plays whose counts they raise.
-
-    ``first`` and ``last`` are the times of the earliest and latest new play, in microseconds.
-    """
-    earliest, first_new, latest = (
-        F.timestamp_micros(F.lit(moment)) for moment in (first - micros(window), first, last + micros(window))
-    )
-    nearby = table.read_all_versions(table.in_slots(slots) & F.col("ts").between(earliest, latest))
-    # Counts only rise, so the greatest is the current one. Grouping also drops redeliveries.
-    known = (
-        stack([plays, lookup(nearby, plays.select(*PAIR).distinct(), PAIR, "left_semi")])
-        .groupBy("event_id", "ts", *PAIR)
-        .agg(F.max("watch_count").alias("stored_count"))
-    )
-    counted = trailing_count(known, PAIR, "ts", window, "watch_count")
-    return counted.where((F.col("ts") >= first_new) & ~F.col("watch_count").eqNullSafe(F.col("stored_count")))
-
-
 def _record_timing(timings: UpsertTable, batch_id: int, elapsed_ms: int) -> None:
     measures = {"elapsed_ms": F.lit(elapsed_ms).cast("bigint"), "on_target": F.lit(elapsed_ms < LATENCY_TARGET_MS)}
     timings.upsert(timings.spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id").withColumns(measures))

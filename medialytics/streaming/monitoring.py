@@ -8,8 +8,8 @@ from medialytics.functions.times import HOUR, floor_time
 from medialytics.operators import dns
 from medialytics.operators.logs import decision_lines, decision_rates
 from medialytics.sources.store import UpsertTable
-from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings, duration, start, start_upserts
-from medialytics.workspace import materialize
+from medialytics.streaming.late_rows import Deliveries
+from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings
 
 
 def decision_rates_table(spark: SparkSession, out: str) -> UpsertTable:
@@ -20,9 +20,12 @@ def decision_rates_table(spark: SparkSession, out: str) -> UpsertTable:
 
 def start_decision_rates(logs: DataFrame, out: str, settings: StreamSettings = DEFAULT_SETTINGS) -> StreamingQuery:
     """Keep the hourly decision counts current from a stream of service log lines."""
-    lines = decision_lines(logs).dropDuplicates(["line_id"])
-    hours = decision_rates(lines, F.window("logged_at", duration(HOUR))).withColumn("hour_start", F.col("window.start"))
-    return start_upserts(hours, decision_rates_table(logs.sparkSession, out), out, settings)
+
+    def hours(lines: DataFrame) -> DataFrame:
+        return decision_rates(lines, F.col("window")).withColumn("hour_start", F.col("window.start"))
+
+    deliveries = Deliveries(decision_lines(logs), "line_id", "logged_at", out, settings)
+    return deliveries.start_windows([], hours, decision_rates_table(logs.sparkSession, out), HOUR)
 
 
 def verdict_rates_table(spark: SparkSession, out: str) -> UpsertTable:
@@ -38,7 +41,6 @@ def start_verdict_rates(
 
     def add_batch(new_queries: DataFrame, batch_id: int) -> None:
         table = verdict_rates_table(new_queries.sparkSession, out)
-        new_queries = materialize(new_queries)
         # Counts are added up, so a batch that has been stored must not be added again.
         label = f"batch-{batch_id}"
         if table.revisions.holds(label):
@@ -47,4 +49,4 @@ def start_verdict_rates(
         counts = judged.groupBy(*table.key).count().join(table.read(), list(table.key), "left")
         table.upsert(counts.withColumn("queries", F.col("count") + F.coalesce("queries", F.lit(0))), label=label)
 
-    return start(queries.drop("qtype").dropDuplicates(["query_id"]), add_batch, out, settings)
+    return Deliveries(queries.drop("qtype"), "query_id", "ts", out, settings).start_once(add_batch)

@@ -7,40 +7,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medialytics.functions.times import MINUTE
+from medialytics.operators.joins import stack
 from medialytics.operators.playback import PAIR, is_completed
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.store import UpsertTable
 from medialytics.sources.webhooks import START, valid_deliveries
-from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings, duration, start_upserts
-
-
-def new_events(webhooks: DataFrame, event: str | None = None) -> DataFrame:
-    """The valid events of a webhook stream, optionally of one type, each exactly once however late it is."""
-    return valid_deliveries(webhooks, event).dropDuplicates(["event_id"])
+from medialytics.streaming.late_rows import Deliveries
+from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings
 
 
 def watch_state_table(spark: SparkSession, out: str) -> UpsertTable:
     """Each user's finished plays and latest event per title."""
     schema = """
         user_id string, item_id string, play_count bigint, last_event string, last_seen_at timestamp,
-        position_ticks bigint"""
-    return UpsertTable(spark, f"{out}/watch_state", schema, PAIR)
+        position_ticks bigint, last_event_id bigint"""
+    return UpsertTable(spark, f"{out}/watch_state", schema, PAIR, bucket_by=PAIR)
 
 
 def start_watch_state(
     webhooks: DataFrame, out: str, settings: StreamSettings = DEFAULT_SETTINGS, policy: DownloadPolicy = DEFAULT_POLICY
 ) -> StreamingQuery:
     """Keep the watch state current. A late event adds to the count but never replaces a newer position."""
-    pairs = (
-        new_events(webhooks)
-        .groupBy(*PAIR)
-        .agg(
-            F.count_if(is_completed(policy)).alias("play_count"),
-            F.max(F.struct("ts", "event_id", "event", "position_ticks")).alias("latest"),
-        )
-    )
-    changes = pairs.select("*", "latest.*").withColumnsRenamed({"event": "last_event", "ts": "last_seen_at"})
-    return start_upserts(changes, watch_state_table(webhooks.sparkSession, out), out, settings)
+    latest = {"ts": "last_seen_at", "event_id": "last_event_id", "event": "last_event"}
+
+    def merge_batch(events: DataFrame, batch_id: int) -> None:
+        table = watch_state_table(events.sparkSession, out)
+        # Plays are added up, so a batch that has been stored must not be merged again.
+        label = f"batch-{batch_id}"
+        if table.revisions.holds(label):
+            return
+        slots = events.agg(F.collect_set(table.slot())).first()[0]
+        stored = table.read(table.in_slots(slots), among=events.select(*PAIR).distinct())
+        newest = F.max(F.struct(*latest.values(), "position_ticks")).alias("newest")
+        pairs = stack([events.withColumnsRenamed(latest), stored]).groupBy(*PAIR)
+        table.upsert(pairs.agg(F.sum("play_count").alias("play_count"), newest).select("*", "newest.*"), label=label)
+
+    play_count = is_completed(policy).cast("bigint").alias("play_count")
+    events = valid_deliveries(webhooks).select(*PAIR, *latest, "position_ticks", play_count)
+    return Deliveries(events, "event_id", "ts", out, settings).start_once(merge_batch)
 
 
 def loop_alerts_table(spark: SparkSession, out: str) -> UpsertTable:
@@ -58,14 +62,18 @@ def start_loop_alerts(
     min_starts: int = 5,
 ) -> StreamingQuery:
     """Raise an alert for each sliding window with at least ``min_starts`` starts of one user and title."""
-    alerts = (
-        new_events(webhooks, START)
-        .groupBy(*PAIR, F.window("ts", duration(length), duration(slide)))
-        .agg(F.count("*").alias("starts"))
-        .where(F.col("starts") >= min_starts)
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-    )
-    return start_upserts(alerts, loop_alerts_table(webhooks.sparkSession, out), out, settings)
+
+    def alerts(starts: DataFrame) -> DataFrame:
+        return (
+            starts.groupBy(*PAIR, "window")
+            .agg(F.count("*").alias("starts"))
+            .where(F.col("starts") >= min_starts)
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        )
+
+    events = valid_deliveries(webhooks, START).select("event_id", "ts", *PAIR)
+    table = loop_alerts_table(webhooks.sparkSession, out)
+    return Deliveries(events, "event_id", "ts", out, settings).start_windows(PAIR, alerts, table, length, slide)
 
 
 def throttled_events_table(spark: SparkSession, out: str) -> UpsertTable:
@@ -80,10 +88,15 @@ def start_throttle(
     webhooks: DataFrame, out: str, settings: StreamSettings = DEFAULT_SETTINGS, period: timedelta = MINUTE
 ) -> StreamingQuery:
     """Pass the earliest event per user, title, type and period, even if it arrives last."""
-    passed = (
-        new_events(webhooks)
-        .groupBy(*PAIR, "event", F.window("ts", duration(period)))
-        .agg(F.min(F.struct("ts", "event_id")).alias("earliest"), (F.count("*") - 1).alias("suppressed"))
-        .select(*PAIR, "event", F.col("window.start").alias("period_start"), "earliest.*", "suppressed")
-    )
-    return start_upserts(passed, throttled_events_table(webhooks.sparkSession, out), out, settings)
+    kind = [*PAIR, "event"]
+
+    def passed(events: DataFrame) -> DataFrame:
+        return (
+            events.groupBy(*kind, "window")
+            .agg(F.min(F.struct("ts", "event_id")).alias("earliest"), (F.count("*") - 1).alias("suppressed"))
+            .select("*", F.col("window.start").alias("period_start"), "earliest.*")
+        )
+
+    events = valid_deliveries(webhooks).select("event_id", "ts", *kind)
+    table = throttled_events_table(webhooks.sparkSession, out)
+    return Deliveries(events, "event_id", "ts", out, settings).start_windows(kind, passed, table, period)

@@ -14,21 +14,27 @@ from medialytics.workspace import scratch_scope, task_count
 
 _SPLIT_BYTES = 128 << 20
 
-# State grows with the keys seen, so it is kept on the executors' disks and not on their heaps.
+# Even a few days of a busy stream are many keys, so state is kept on the executors' disks and not on their heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Expired state goes with the next rows. A batch of its own for that would double the latency.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a job is triggered. Without an ``interval`` it handles what has arrived and stops."""
+    """How a job runs. Without an ``interval`` it handles what has arrived and stops.
+
+    Its state holds the last ``remembered_days`` of event time. Older rows cost a read of their day, and change no
+    result. Do not raise the number for a job that has already run, since its state has forgotten the days between.
+    """
 
     interval: timedelta | None = None
+    remembered_days: int = 2
 
 
 DEFAULT_SETTINGS = StreamSettings()

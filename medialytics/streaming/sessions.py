@@ -2,9 +2,11 @@
 
 Spark's session window reports a session only once a watermark has closed it, and drops events that
 come after that. Here each batch is merged with the stored sessions that it may touch, so open sessions
-are visible and an event that is weeks late can still join two of them.
+are visible and an event that is weeks late can still join two of them. Sessions are stored by
+the month in which they end, so a batch reads back only as far as its earliest event.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,27 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medialytics.functions.logic import holds
-from medialytics.functions.times import MINUTE, micros, shifted, slot_number
+from medialytics.functions.times import DAY, MINUTE, micros, shifted, slot_number
 from medialytics.operators.joins import lookup
 from medialytics.operators.playback import PAIR, is_completed
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.store import UpsertTable
-from medialytics.streaming.playback import new_events
-from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings, start
+from medialytics.sources.webhooks import valid_deliveries
+from medialytics.streaming.late_rows import Deliveries
+from medialytics.streaming.runner import DEFAULT_SETTINGS, StreamSettings
 from medialytics.workspace import materialize_measured
 
 SESSION_GAP = 30 * MINUTE
 
 
-def event_spans(events: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Each distinct event as a session of its own."""
+def event_spans(events: DataFrame) -> DataFrame:
+    """Each distinct event, marked as a ``completed`` play or not, as a session of its own."""
     return events.select(
         *PAIR,
         F.col("ts").alias("started_at"),
         F.col("ts").alias("ended_at"),
         F.lit(1).cast("bigint").alias("events"),
         F.col("position_ticks").alias("furthest_ticks"),
-        is_completed(policy).alias("completed"),
+        "completed",
     )
 
 
@@ -54,7 +57,8 @@ def sessions_table(spark: SparkSession, out: str) -> UpsertTable:
     schema = """
         user_id string, item_id string, started_at timestamp, ended_at timestamp, events bigint,
         furthest_ticks bigint, completed boolean"""
-    return UpsertTable(spark, f"{out}/sessions", schema, [*PAIR, "started_at", "ended_at"], bucket_by=PAIR)
+    key = [*PAIR, "started_at", "ended_at"]
+    return UpsertTable(spark, f"{out}/sessions", schema, key, day_of="ended_at", days_per_folder=30, bucket_by=PAIR)
 
 
 def start_sessions(
@@ -69,7 +73,7 @@ def start_sessions(
     def merge_batch(events: DataFrame, batch_id: int) -> None:
         table = sessions_table(events.sparkSession, out)
         new, measured = materialize_measured(
-            _combine(event_spans(events, policy), slot_number("started_at", gap)),
+            _combine(event_spans(events), slot_number("started_at", gap)),
             earliest=F.min(F.unix_micros("started_at")),
             slots=F.collect_set(table.slot()),
         )
@@ -77,13 +81,16 @@ def start_sessions(
         label = f"batch-{batch_id}"
         if measured["earliest"] is None or table.revisions.holds(label):
             return
-        recent = F.col("ended_at") >= F.timestamp_micros(F.lit(measured["earliest"] - micros(gap)))
+        earliest_end = measured["earliest"] - micros(gap)
+        recent = table.in_slots(measured["slots"]) & (F.col("ended_at") >= F.timestamp_micros(F.lit(earliest_end)))
         pairs = new.groupBy(*PAIR).agg(shifted(F.min("started_at"), -gap).alias("reach"))
-        own = table.read(table.in_slots(measured["slots"]) & recent, among=pairs.select(*PAIR))
+        own = table.around([earliest_end // micros(DAY)], after=math.inf).read(recent, among=pairs.select(*PAIR))
         touched = lookup(own, pairs, PAIR).where(F.col("ended_at") >= F.col("reach")).drop("reach")
         table.upsert(merge_spans(new.unionByName(touched), gap), deletes=touched, label=label)
 
-    return start(new_events(webhooks), merge_batch, out, settings)
+    completed = is_completed(policy).alias("completed")
+    deliveries = valid_deliveries(webhooks).select("event_id", "ts", *PAIR, "position_ticks", completed)
+    return Deliveries(deliveries, "event_id", "ts", out, settings).start_once(merge_batch)
 
 
 def _combine(spans: DataFrame, group: Column) -> DataFrame:

@@ -1,10 +1,14 @@
 import os
+import uuid
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from medialytics.session import build_session
+from medialytics.sources.database import DatabaseTable
 from tests import odd_tables
+from tests.streams import deliver
 from tests.support import write_tables
 
 
@@ -38,3 +42,16 @@ def datasets(spark, tmp_path_factory) -> dict[str, str]:
 def out(tmp_path) -> str:
     """A job's output folder, with characters that a URI would have to escape."""
     return str(tmp_path / "job out+é,1")
+
+
+@pytest.fixture
+def feed(spark, out):
+    """Delivers rows to a streaming job in ``out``."""
+    return partial(deliver, spark, out)
+
+
+@pytest.fixture
+def tracker(spark) -> DatabaseTable:
+    """A table in the embedded database that ships with Spark, held in this process's memory."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return DatabaseTable(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", "attempts", '"conversion_id"')

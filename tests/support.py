@@ -5,7 +5,8 @@ import json
 import math
 import warnings
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -134,6 +135,18 @@ def stored_rows(folder: str) -> int:
     return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Corrupt some files on purpose for the length of a block, so that reading any of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"not to be read")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run ``rows`` and return the plan as adaptive execution left it."""
     rows.collect()

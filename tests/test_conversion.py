@@ -1,7 +1,5 @@
 """Conversion outcomes, their reports, and the import from a tracker database."""
 
-import uuid
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,13 +82,6 @@ def test_reports_on_eighteen_conversions(spark, out):
     assert reports["quality-scores"][1:] == [*reports["recommended"][1:], "- NEW unrated score 20.7, 1 of 1 succeeded"]
 
 
-@pytest.fixture
-def tracker(spark) -> DatabaseTable:
-    """A table in the embedded database that ships with Spark, held in this process's memory."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return DatabaseTable(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true", "attempts", '"conversion_id"')
-
-
 def insert(tracker: DatabaseTable, rows: list[dict]) -> None:
     frame(tracker.spark, "conversion_attempts", rows).coalesce(1).write.jdbc(tracker.url, tracker.name, mode="append")
 

@@ -1,13 +1,10 @@
 """Streaming jobs under late rows, redeliveries, restarts and crashes in the middle of a batch."""
 
-import uuid
-from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from medialytics.jobs.downloads import outbox
 from medialytics.jobs.playback import bad_messages_table
@@ -17,36 +14,8 @@ from medialytics.sources.outbox import Outbox
 from medialytics.sources.store import UpsertTable
 from medialytics.streaming import conversion, downloads, monitoring, playback, sessions
 from medialytics.streaming.backfill import backfill
-from medialytics.streaming.runner import read_arrivals
-from tests.support import arrow_table, at, frame, stored_rows, values, webhook, write_tables
-
-
-@pytest.fixture
-def feed(spark, out):
-    """Put rows in the inbox, then start the job from its checkpoint and let it catch up."""
-
-    def deliver(start, rows: list[dict], table: str = "playback_webhooks") -> None:
-        inbox = Path(out, "inbox")
-        inbox.mkdir(parents=True, exist_ok=True)
-        if rows:
-            pq.write_table(arrow_table(table, rows), inbox / f"{uuid.uuid4().hex}.parquet")
-        start(read_arrivals(spark, str(inbox), table), out).awaitTermination()
-
-    return deliver
-
-
-@contextmanager
-def crash_after(owner: type, method: str):
-    """Let the method do its work and then fail the batch, before Spark has booked it as done."""
-    original = getattr(owner, method)
-
-    def crashing(*arguments, **named):
-        original(*arguments, **named)
-        raise InterruptedError
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(owner, method, crashing)
-        yield
+from tests.streams import crash_after
+from tests.support import at, frame, stored_rows, values, webhook, write_tables
 
 
 @pytest.fixture
