@@ -36,6 +36,29 @@ def next_requests(chosen: DataFrame, history: DataFrame) -> DataFrame:
     return earliest.select("movie_id", "event_id", played.alias("requested_at"), "user_id", "reason", "cause", attempt)
 
 
+def first_since_reopening(wanting: DataFrame, history: DataFrame) -> DataFrame:
+    """Of the plays that want a ``movie_id``, the first received and the first after each reopening, as requests.
+
+    A movie reopens right after a download of it has failed or its file was removed. Reopenings and plays are put on
+    one timeline, which numbers the ``attempt`` that each play belongs to.
+    """
+    failed, removed = F.col("state") == "failed", F.when(F.col("state") == "completed", F.col("removed_at"))
+    reopenings = (
+        history.groupBy("movie_id", F.when(failed, F.col("ended_at")).otherwise(removed).alias("received_at"))
+        .agg(F.max(F.when(failed, "retry").otherwise("evicted")).alias("cause"))
+        .where(F.isnotnull("received_at"))
+        .select("movie_id", "received_at", F.struct("received_at", "cause").alias("last"), F.lit(1).alias("reopened"))
+    )
+    timeline = stack([wanting.select("movie_id", "received_at", "event_id", "user_id", "reason"), reopenings])
+    order = ["received_at", F.asc_nulls_last("event_id")]
+    plays = running(timeline, ["movie_id"], order, {"reopened": F.sum, "last": F.max}).where(F.isnotnull("event_id"))
+    numbered = plays.withColumns(
+        {"cause": F.coalesce("last.cause", F.lit("first")), "attempt": F.coalesce("reopened", F.lit(0)) + 1}
+    )
+    first = first_per_key(numbered.drop("last", "reopened"), ["movie_id", "attempt"], order)
+    return first.withColumnRenamed("received_at", "requested_at")
+
+
 def review_rules(history: DataFrame, library: DataFrame, catalog: DataFrame, completed: DataFrame) -> DataFrame:
     """For each rule that asked for downloads: the plays they served from local disk, and the bytes never played.
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medialytics.functions.times import shifted
-from medialytics.operators.joins import stack
-from medialytics.operators.ranking import Order
+from medialytics.operators.joins import lookup, stack
+from medialytics.operators.ranking import Order, number_rows
 from medialytics.workspace import materialize
 
 
@@ -56,6 +56,39 @@ def trailing_count(rows: DataFrame, keys: Sequence[str], time: str, span: timede
     return running(stepped, keys, ["_at", "_reads"], {name: F.sum}).where("_reads").drop("_at", "_reads")
 
 
+def trailing_count_on_arrival(
+    rows: DataFrame, earlier: DataFrame, keys: Sequence[str], time: str, arrival: str, span: timedelta, name: str
+) -> DataFrame:
+    """Like :func:`trailing_count`, but a row counts only those whose ``arrival`` is no later than its own.
+
+    The ``rows`` are distinct, and the ``earlier`` ones arrived before them all. As in a Fenwick tree, a key's first
+    ``n`` arrivals are one aligned block for each binary digit of ``n``. A row is counted in its blocks and adds up
+    the trailing counts of those before it, so disorder costs a logarithmic number of copies, and never all pairs.
+    """
+    turns = number_rows(rows.select(*keys, arrival).distinct(), keys, [arrival], "_turn")
+    digits = turns.groupBy(*keys).agg(F.length(F.bin(F.max("_turn"))).alias("_digits"))
+    # Level -1 has the one block of all earlier rows.
+    each_level = F.explode(F.sequence(F.lit(-1), F.col("_digits") - 1))
+    levels = lookup(rows, lookup(turns, digits, keys), [*keys, arrival]).withColumn("_level", each_level)
+    holding = F.expr("if(_level < 0, NULL, shiftright(_turn - 1, _level))")
+    read = F.expr("if(_level < 0, 0, shiftright(_turn, _level) - 1)")
+
+    def steps(*blocks: Column) -> Column:
+        own, expiry = F.col(time), shifted(time, span + timedelta(microseconds=1))
+        changes = [
+            F.struct(block.alias("_block"), at.alias("_at"), F.lit(change).alias(name))
+            for block, at, change in zip(blocks, (own, expiry, own), (1, -1, 0))
+        ]
+        return F.inline(F.array(*changes))
+
+    before = earlier.select(*keys, F.lit(-1).alias("_level"), steps(F.lit(0), F.lit(0)))
+    # Odd blocks are never read, since the level above covers them.
+    stepped = stack([levels.select(*rows.columns, "_level", steps(holding, holding, read)), before])
+    stepped = materialize(stepped.where(F.col("_block") % 2 == 0).withColumn("_reads", F.col(name) == 0))
+    counted = running(stepped, [*keys, "_level", "_block"], ["_at", "_reads"], {name: F.sum})
+    return counted.where("_reads").groupBy(*rows.columns).agg(F.sum(name).alias(name))
+
+
 def as_of(rows: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
     """Add the struct ``name``: the last mark of the same key at or before each row's time, or null.
 

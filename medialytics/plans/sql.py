@@ -12,16 +12,21 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A statement over the raw tables alone. Those that its ``-- uses:`` line names become its CTEs."""
-    used = ",\n".join(f"{other} AS (\n{_text(other)})" for other in dict.fromkeys(_used_by(name)))
-    return f"WITH {used}\nSELECT * FROM (\n{_text(name)})" if used else _text(name)
+    """The named statement, over the raw tables alone."""
+    return completed(_text(name))
+
+
+def completed(text: str) -> str:
+    """A statement with those that its ``-- uses:`` line names as its CTEs."""
+    used = ",\n".join(f"{other} AS (\n{_text(other)})" for other in dict.fromkeys(_used_by(text)))
+    return f"WITH {used}\nSELECT * FROM (\n{text})" if used else text
 
 
 def _text(name: str) -> str:
     return _FILES[name].read_text(encoding="utf-8")
 
 
-def _used_by(name: str) -> list[str]:
-    listed = re.search(r"^-- uses: (.+)$", _text(name), re.MULTILINE)
+def _used_by(text: str) -> list[str]:
+    listed = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     direct = listed[1].split(", ") if listed else []
-    return [needed for other in direct for needed in (*_used_by(other), other)]
+    return [needed for other in direct for needed in (*_used_by(_text(other)), other)]

@@ -42,19 +42,22 @@ class Outbox:
         command = (F.col("name").alias("command_name"), F.col("id").alias("command_id"))
         return self.commands().select(F.inline("requests"), *command)
 
+    def issued(self) -> DataFrame:
+        """``movie_id``, ``attempt`` and ``event_id`` of every request. A list that a crash left behind is made anew."""
+        if workspace.exists(self.spark, self.path) and not self._index.revisions.settled():
+            self._index.replace(self.requests())
+        return self._index.read_all_versions()
+
     def issue(self, pending: DataFrame) -> None:
         """Write commands for the pending requests that are not in the outbox yet.
 
         A request that names no ``attempt`` is a movie's first. A command covers one range of movie ids, which
         bounds its size.
         """
-        issued = UpsertTable(self.spark, f"{self.path}_index", "movie_id bigint, attempt bigint", _REQUEST_KEY)
-        if workspace.exists(self.spark, self.path) and not issued.revisions.settled():
-            issued.replace(self.requests())
         blank = empty_table(self.spark, REQUEST_SCHEMA)
         requests = stack([blank, pending]).select(*blank.columns).fillna({"cause": "first", "attempt": 1})
         new, counted = workspace.materialize_measured(
-            requests.join(issued.read_all_versions(), _REQUEST_KEY, "left_anti"), requests=F.count("*")
+            requests.join(self.issued(), _REQUEST_KEY, "left_anti"), requests=F.count("*")
         )
         if not counted["requests"]:
             return
@@ -67,6 +70,11 @@ class Outbox:
             F.col("requests.movie_id").alias("movieIds"),
             "requests",
         )
-        issued.revisions.announce()
+        self._index.revisions.announce()
         appending(commands).options(**_JSON_OPTIONS).json(self.path)
-        issued.upsert(new)
+        self._index.upsert(new)
+
+    @property
+    def _index(self) -> UpsertTable:
+        schema = "movie_id bigint, attempt bigint, event_id bigint"
+        return UpsertTable(self.spark, f"{self.path}_index", schema, _REQUEST_KEY)

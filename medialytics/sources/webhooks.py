@@ -30,10 +30,13 @@ PAYLOAD_SCHEMA = {
 DETAILS = ("user_name", "play_method", "client_ip", "client", "device")
 
 
-def parse_webhooks(webhooks: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
-    """Type every delivery and name its first fault in ``error``. Redeliveries are still separate rows."""
+def parse_webhooks(webhooks: DataFrame, details: Sequence[str] = DETAILS, envelope: Sequence[str] = ()) -> DataFrame:
+    """Type every delivery and name its first fault in ``error``. Redeliveries are still separate rows.
+
+    ``envelope`` names columns of the delivery to keep beside its id, time and payload.
+    """
     schema = {name: field for name, field in PAYLOAD_SCHEMA.items() if name in details or name not in DETAILS}
-    typed = with_fields(webhooks.select("event_id", "ts", "payload"), F.col("payload"), schema)
+    typed = with_fields(webhooks.select("event_id", "ts", *envelope, "payload"), F.col("payload"), schema)
     error = first_match(
         {
             "malformed": ~F.col("is_object"),
