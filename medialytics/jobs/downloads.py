@@ -1,5 +1,6 @@
 """Acting on the download policy: record decisions, request movies, free disk space."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from medialytics.functions.times import shifted
 from medialytics.jobs.playback import quarantine_messages
-from medialytics.operators import decisions, movies, playback, requests
+from medialytics.operators import decisions, movies, playback, requests, storage
 from medialytics.operators.joins import lookup, stack
 from medialytics.operators.ranking import first_per_key
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
@@ -24,10 +25,12 @@ DECISION_COLUMNS = ("event_id", "ts", "user_id", "item_id", "watch_count", "down
 _FIRST_OWN_ID = 2**62
 
 
-def relevant_messages(webhooks: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
+def relevant_messages(
+    webhooks: DataFrame, policy: DownloadPolicy = DEFAULT_POLICY, envelope: Sequence[str] = ()
+) -> DataFrame:
     """The parsed messages that are finished plays or faulty. Only the faulty ones keep their payload."""
     bad = F.col("error").isNotNull()
-    relevant = parse_webhooks(webhooks, details=()).where(bad | playback.is_completed(policy))
+    relevant = parse_webhooks(webhooks, details=(), envelope=envelope).where(bad | playback.is_completed(policy))
     return relevant.withColumn("payload", F.when(bad, F.col("payload")))
 
 
@@ -133,6 +136,38 @@ def evict_idle_movies(
     evictions = publish(movies.eviction_candidates(library, catalog, completed, as_of, policy), f"{out}/evictions")
     freed = evictions.agg(F.count("*").alias("movies"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes"))
     publish(freed, f"{out}/freed_space", "json")
-    evicted = library.join(evictions, "movie_id", "left_semi")
-    table.upsert(evicted.withColumns({"has_file": F.lit(False), "evicted_at": F.lit(as_of)}))
+    _book_evictions(table, evictions, as_of)
     return evictions
+
+
+def relieve_disk_pressure(
+    catalog: DataFrame,
+    completed: DataFrame,
+    budget_bytes: int,
+    as_of: datetime,
+    out: str,
+    policy: DownloadPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Write the ``disk_plan`` for the stored library, with its ``evictions`` and a ``disk_report``, and book them.
+
+    No file is deleted.
+    """
+    table, evicted = library_table(catalog.sparkSession, out), F.col("action") == "evict"
+    plan = publish(storage.relief_plan(table.read(), catalog, completed, budget_bytes, policy), f"{out}/disk_plan")
+    evictions = plan.where(evicted).join(table.read().select("movie_id", "folder"), "movie_id")
+    publish(evictions.select("movie_id", "folder", "place", "size_bytes"), f"{out}/evictions")
+    used, freed = (F.coalesce(F.sum(F.when(rows, F.col("size_bytes"))), F.lit(0)) for rows in (F.lit(True), evicted))
+    report = {
+        "budget_bytes": F.lit(budget_bytes).cast("bigint"),
+        "used_bytes": used,
+        "freed_bytes": freed,
+        "bytes_over_budget": F.greatest(used - freed - budget_bytes, F.lit(0)),
+    }
+    publish(plan.agg(*(value.alias(name) for name, value in report.items())), f"{out}/disk_report", "json")
+    _book_evictions(table, plan.where(evicted), as_of)
+    return plan
+
+
+def _book_evictions(table: UpsertTable, evictions: DataFrame, as_of: datetime) -> None:
+    evicted = table.read().join(evictions, "movie_id", "left_semi")
+    table.upsert(evicted.withColumns({"has_file": F.lit(False), "evicted_at": F.lit(as_of)}))

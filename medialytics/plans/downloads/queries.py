@@ -4,11 +4,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medialytics.jobs import downloads as jobs
 from medialytics.learning import thresholds
 from medialytics.operators import catalog as titles
-from medialytics.operators import decisions, logs, movies, playback, requests
+from medialytics.operators import decisions, logs, movies, playback, requests, storage
 from medialytics.plans.inputs import AS_OF, completed_history, finished_plays, log_lines, stored_events
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.store import publish, read_published
@@ -100,6 +101,32 @@ def evict_idle_movies(
     return jobs.evict_idle_movies(catalog, completed_history(spark, data_dir, policy), as_of, out, policy)
 
 
+def relieve_disk_pressure(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    budget_bytes: int | None = None,
+    as_of: datetime = AS_OF,
+    policy: DownloadPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Evict the least used downloads until disk use is within a budget, by default 30% of all bytes with a file."""
+    out = out or new_folder(spark, "disk-pressure")
+    catalog, library = read_tables(spark, data_dir, "catalog_titles", "library_movies")
+    if budget_bytes is None:
+        budget_bytes = (library.where("has_file").agg(F.sum(storage.known_size())).first()[0] or 0) * 30 // 100
+    jobs.refresh_library(library, out)
+    completed = completed_history(spark, data_dir, policy)
+    return jobs.relieve_disk_pressure(catalog, completed, budget_bytes, as_of, out, policy)
+
+
+def replay_storage_policy(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, policy: DownloadPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Replay downloading and eviction over all plays: daily disk use, and how many plays local disk would serve."""
+    decided = decisions.decide(_enriched_plays(spark, data_dir, policy), policy)
+    return storage.replay_storage(decided, as_of, policy=policy)
+
+
 def rare_content(spark: SparkSession, data_dir: str, policy: DownloadPolicy = DEFAULT_POLICY) -> DataFrame:
     """Flag hard-to-find titles by edition, age and language, rating and votes, genre and seeders."""
     return titles.rare_content(read_table(spark, data_dir, "catalog_titles"), policy.rarity)
