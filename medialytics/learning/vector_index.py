@@ -1,12 +1,17 @@
-"""A stored index for approximate search over all owners' photos.
+"""A stored, compressed index for approximate search over all owners' photos.
 
-The embeddings are clustered into cells and stored by cell. A search is compared only with the cells
-whose centres lie closest to it.
+The embeddings are clustered into cells, and each is stored with a code a sixteenth of its size, which tells how it
+differs from its cell's centre. A search goes in three steps:
+
+1. It picks the cells whose centres lie closest. There are about √n cells and it visits about ∜n of them, so the share
+   of the library that it scans falls as the library grows.
+2. It draws up a shortlist from the codes of those cells. No embedding is read for that.
+3. Only the embeddings on the shortlist are fetched, and ranked by their exact cosine.
 """
 
-import sys
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,151 +22,231 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from medialytics import workspace
+from medialytics.functions.vectors import dot
+from medialytics.learning.quantiser import ProductQuantiser
+from medialytics.operators.joins import lookup
 from medialytics.operators.photo_search import SEARCH, best_matches
+from medialytics.operators.ranking import top_per_key
 from medialytics.operators.similarity import as_matrix, unit_rows
 from medialytics.sources.store import Revisions
+from medialytics.sources.tables import empty_table
+
+MAX_CELLS = 1 << 16
+# The centres are fitted on this many vectors for each cell, and the codes on this many in all.
+SAMPLE_PER_CELL = 64
+CODE_SAMPLE = 8192
 
 _VECTORS_PER_TILE = 8192
 _SEARCHES_PER_TILE = 512
-_VECTOR_SCHEMA = "asset_id bigint, embedding array<float>, cell int"
+_PRODUCTS_AT_ONCE = 1 << 22
+_VECTOR_SCHEMA = "asset_id bigint, embedding array<float>, cell int, code binary"
 _CELL_SCHEMA = "cell int, centre array<double>, vectors bigint"
-_MATCH_SCHEMA = "user_id string, search_no int, asset_id bigint, similarity double"
+_CANDIDATE_SCHEMA = "user_id string, search_no int, asset_id bigint, cell int, estimate double"
+_HIT_SCHEMA = "user_id string, search_no int, place int, asset_id bigint, similarity double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
     """An index stored at ``path``. Rebuilding it does not disturb searches of the earlier one.
 
-    It is built with ``cells`` cells, for which the square root of the number of vectors is a good choice. Only
-    one row for each cell is ever collected or broadcast. A search visits ``probes`` of them, and
-    :meth:`recall` tells whether those are enough.
+    Unless they are given, the numbers of ``cells`` and of ``probes``, the cells that a search visits, follow the size
+    of the library. The shortlist has ``candidates`` places for each hit that is wanted. :meth:`recall` tells whether
+    those are enough. Only the centres and the codebooks are ever broadcast.
     """
 
     spark: SparkSession
     path: str
-    cells: int = 128
-    probes: int = 16
+    cells: int | None = None
+    probes: int | None = None
+    candidates: int = 8
 
     def build(self, vectors: DataFrame) -> None:
-        """Cluster all ``vectors`` and store them by cell."""
+        """Fit centres and codes on a bounded sample, and store all ``vectors`` by cell."""
         vectors = vectors.select("asset_id", "embedding")
-        centres = _train_centres(vectors, self.cells)
         with Revisions(self.spark, self.path).new() as folder:
+            if not (count := vectors.count()):
+                return
+            cells = self.cells or min(MAX_CELLS, math.ceil(math.sqrt(count)))
+            one_in = max(1, count // max(cells * SAMPLE_PER_CELL, CODE_SAMPLE))
+            sample = workspace.materialize(vectors.where(F.xxhash64("asset_id") % one_in == 0))
+            centres = _train_centres(sample, cells)
+            drawn = sample.orderBy(F.xxhash64("asset_id")).limit(CODE_SAMPLE).toArrow()["embedding"]
+            quantiser = ProductQuantiser.fit(_place(drawn, centres)[1])
             # Sorted by cell, the files' statistics let a search skip the cells that it does not visit.
-            placed = _place(vectors, centres).hint("rebalance", "cell").sortWithinPartitions("cell")
-            placed.write.parquet(f"{folder}/vectors")
-            cells = _describe_cells(self._vectors(folder), centres)
-            self.spark.createDataFrame(cells, _CELL_SCHEMA).write.parquet(f"{folder}/cells")
+            coded = _encode(vectors, centres, quantiser).hint("rebalance", "cell").sortWithinPartitions("cell")
+            coded.write.parquet(f"{folder}/vectors")
+            _Stored(self.spark, folder).write_model(centres, quantiser)
 
     def search(self, searches: DataFrame, k: int = 10) -> DataFrame:
         """``k`` assets for each search, or all if there are fewer, with their exact cosines."""
-        folder = Revisions(self.spark, self.path).latest()
-        cells = self.spark.read.schema(_CELL_SCHEMA).parquet(f"{folder}/cells")
-        visits = workspace.materialize(_route(searches, cells.toArrow().sort_by("cell"), self.probes, k))
-        # A crowded cell is cut on both sides, so no task holds more than one block of each.
-        blocks = cells.join(visits.groupBy("cell").count(), "cell").select(
-            "cell",
-            F.ceil(F.col("vectors") / _VECTORS_PER_TILE).alias("vector_blocks"),
-            F.ceil(F.col("count") / _SEARCHES_PER_TILE).alias("search_blocks"),
-        )
-        visited = blocks.toArrow()
-        vectors = self._vectors(folder).where(F.col("cell").isin(visited["cell"].to_pylist()))
-
-        def match(asked: pa.Table, held: pa.Table) -> pa.Table:
-            rows, columns, cosines = _nearest(asked["probe"], held, k)
-            found = asked.select(SEARCH).take(rows).append_column("asset_id", held["asset_id"].take(columns))
-            return found.append_column("similarity", pa.array(cosines))
-
-        search_tiles = _tiles(visits, visited, F.xxhash64(*SEARCH), "search", "vector")
-        vector_tiles = _tiles(vectors, visited, F.xxhash64("asset_id"), "vector", "search")
-        return best_matches(search_tiles.cogroup(vector_tiles).applyInArrow(match, _MATCH_SCHEMA), k)
+        return self._search(searches, k, exhaustive=False)
 
     def recall(self, searches: DataFrame, k: int = 10) -> float | None:
-        """The share of these searches' true best ``k`` that the index finds. This costs a visit to every cell."""
+        """The share of these searches' true best ``k`` that the index finds. This costs a scan of every embedding."""
         found = self.search(searches, k).select(*SEARCH, "asset_id", F.lit(1).alias("found"))
-        exact = replace(self, probes=sys.maxsize).search(searches, k).join(found, [*SEARCH, "asset_id"], "left")
+        exact = self._search(searches, k, exhaustive=True).join(found, [*SEARCH, "asset_id"], "left")
         return exact.agg(F.try_divide(F.count("found"), F.count("*"))).first()[0]
 
-    def _vectors(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(_VECTOR_SCHEMA).parquet(f"{folder}/vectors")
+    def scanned_share(self, searches: DataFrame, k: int = 10) -> float | None:
+        """The share of the library's codes that one of these searches is compared with, on average."""
+        stored = self._stored()
+        if stored.is_empty():
+            return None
+        cells = stored.cells().toArrow().sort_by("cell")
+        visits = _route(searches, cells, self._probes(cells), k).join(F.broadcast(stored.cells()), "cell")
+        possible = F.count_distinct(*SEARCH) * int(cells["vectors"].to_numpy().sum())
+        return visits.agg(F.try_divide(F.sum("vectors"), possible)).first()[0]
+
+    def _search(self, searches: DataFrame, k: int, exhaustive: bool) -> DataFrame:
+        stored = self._stored()
+        if stored.is_empty():
+            return empty_table(self.spark, _HIT_SCHEMA)
+        cells, quantiser = stored.cells().toArrow().sort_by("cell"), stored.quantiser()
+        centres = as_matrix(cells["centre"])
+
+        def directions(held: pa.Table) -> np.ndarray:
+            if exhaustive:
+                return unit_rows(as_matrix(held["embedding"]))
+            codes = np.frombuffer(b"".join(held["code"].to_pylist()), np.uint8).reshape(len(held), -1)
+            return centres[held["cell"][0].as_py()] + quantiser.decode(codes, centres.shape[1])
+
+        visits = workspace.materialize(_route(searches, cells, len(cells) if exhaustive else self._probes(cells), k))
+        scanned = stored.vectors().drop("code" if exhaustive else "embedding")
+        shortlist = _shortlist(visits, scanned, stored.cells(), directions, self.candidates * k)
+        return best_matches(_with_cosines(shortlist, searches, stored.vectors(), centres.shape[1]), k)
+
+    def _probes(self, cells: pa.Table) -> int:
+        return self.probes or math.ceil(2 * math.sqrt(len(cells)))
+
+    def _stored(self) -> "_Stored":
+        return _Stored(self.spark, Revisions(self.spark, self.path).latest())
 
 
-def _tiles(rows: DataFrame, visited: pa.Table, identity: Column, own: str, other: str) -> GroupedData:
-    """Put each row in one block of its own side, and copy it to meet every block of the other side."""
-    tile = ("cell", "search_block", "vector_block")
-    spark = rows.sparkSession
-    return (
-        rows.join(F.broadcast(spark.createDataFrame(visited)), "cell")
-        .withColumn(f"{own}_block", F.pmod(identity, F.col(f"{own}_blocks")))
-        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
-        .repartition(workspace.task_count(spark), *tile)
-        .groupBy(*tile)
-    )
+@dataclass(frozen=True)
+class _Stored:
+    """The tables of one build."""
+
+    spark: SparkSession
+    folder: str
+
+    def is_empty(self) -> bool:
+        return not workspace.exists(self.spark, f"{self.folder}/vectors")
+
+    def vectors(self) -> DataFrame:
+        return self.spark.read.schema(_VECTOR_SCHEMA).parquet(f"{self.folder}/vectors")
 
+    def cells(self) -> DataFrame:
+        return self.spark.read.schema(_CELL_SCHEMA).parquet(f"{self.folder}/cells")
 
-def _describe_cells(stored: DataFrame, centres: np.ndarray) -> pa.Table:
-    """The cells that hold vectors, with their centres and sizes."""
-    sizes = stored.groupBy("cell").count().toArrow().sort_by("cell")
-    cells = sizes["cell"].to_numpy()
-    return pa.table({"cell": cells, "centre": centres[cells].tolist(), "vectors": sizes["count"]})
+    def quantiser(self) -> ProductQuantiser:
+        return ProductQuantiser(np.array(self.spark.read.parquet(f"{self.folder}/codebooks").first()[0]))
 
+    def write_model(self, centres: np.ndarray, quantiser: ProductQuantiser) -> None:
+        named = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": list(centres)})
+        sizes = self.vectors().groupBy("cell").agg(F.count("*").alias("vectors"))
+        self.spark.createDataFrame(named).join(sizes, "cell", "left").fillna(0).write.parquet(f"{self.folder}/cells")
+        codebooks = pa.table({"codebooks": [quantiser.codebooks.tolist()]})
+        self.spark.createDataFrame(codebooks).write.parquet(f"{self.folder}/codebooks")
 
-def _train_centres(vectors: DataFrame, cells: int) -> np.ndarray:
-    """The unit centres of at most ``cells`` clusters of the vectors' directions."""
-    if vectors.isEmpty():
-        return np.empty((0, 0))
-    training = vectors.select(array_to_vector("embedding").alias("raw"))
+
+def _train_centres(sample: DataFrame, cells: int) -> np.ndarray:
+    """The unit centres of about ``cells`` clusters of the vectors' directions."""
+    training = sample.select(array_to_vector("embedding").alias("raw"))
     directions = Normalizer(inputCol="raw", outputCol="features").transform(training)
-    centres = np.array(KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(directions).clusterCenters())
+    centres = np.array(KMeans(k=max(2, cells), initMode="random", maxIter=6, seed=0).fit(directions).clusterCenters())
     # Opposite vectors can average to zero.
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches short enough to be multiplied with all centres at once."""
-    return (batch.slice(start, 1024) for batch in batches for start in range(0, len(batch), 1024))
+def _slices(rows: pa.Array | pa.RecordBatch, cells: int) -> Iterator:
+    """Parts short enough to be multiplied with all centres at once."""
+    length = max(1, _PRODUCTS_AT_ONCE // cells)
+    return (rows[start : start + length] for start in range(0, len(rows), length))
 
 
-def _place(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            closest = np.argmax(as_matrix(batch["embedding"]) @ centres.T, axis=1)
-            yield batch.append_column("cell", pa.array(closest, pa.int32()))
+def _place(embeddings: pa.Array, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's cell, and how its direction differs from that cell's centre."""
+    closest = np.concatenate([(as_matrix(part) @ centres.T).argmax(1) for part in _slices(embeddings, len(centres))])
+    return closest, unit_rows(as_matrix(embeddings)) - centres[closest]
 
-    return vectors.mapInArrow(place, _VECTOR_SCHEMA)
 
+def _encode(vectors: DataFrame, centres: np.ndarray, quantiser: ProductQuantiser) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            closest, residuals = _place(batch["embedding"], centres)
+            codes = pa.array(map(bytes, quantiser.encode(residuals)), pa.binary())
+            yield batch.append_column("cell", pa.array(closest, pa.int32())).append_column("code", codes)
 
-def _cell_order(probes: pa.Array, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-as_matrix(probes) @ centres.T, axis=1, kind="stable")
+    return vectors.mapInArrow(encode, _VECTOR_SCHEMA)
 
 
 def _route(searches: DataFrame, cells: pa.Table, probes: int, k: int) -> DataFrame:
     """Each search once per cell to visit: ``probes`` of them, or more if those hold fewer than ``k`` vectors."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            if len(cells):
-                order = _cell_order(batch["probe"], as_matrix(cells["centre"]))
-                sizes = cells["vectors"].to_numpy()[order]
-                wanted = (np.arange(len(cells)) < probes) | (sizes.cumsum(axis=1) - sizes < k)
-                yield batch.take(np.nonzero(wanted)[0]).append_column(
-                    "cell", pa.array(cells["cell"].to_numpy()[order[wanted]])
-                )
+        centres = as_matrix(cells["centre"])
+        for part in (part for batch in batches for part in _slices(batch, len(cells))):
+            order = np.argsort(-as_matrix(part["probe"]) @ centres.T, axis=1, kind="stable")
+            sizes = cells["vectors"].to_numpy()[order]
+            wanted = ((np.arange(len(cells)) < probes) | (sizes.cumsum(axis=1) - sizes < k)) & (sizes > 0)
+            yield part.take(np.nonzero(wanted)[0]).append_column("cell", pa.array(order[wanted], pa.int32()))
 
     return searches.mapInArrow(route, f"{searches.schema.toDDL()}, cell int")
 
 
-def _nearest(probes: pa.ChunkedArray, held: pa.Table | pa.RecordBatch, k: int) -> tuple[np.ndarray, ...]:
-    """Probe row, vector row and cosine of each probe's ``k`` best vectors."""
-    if not len(probes) or not len(held):
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    by_id = np.argsort(held["asset_id"].to_numpy())
-    asked, vectors = as_matrix(probes), as_matrix(held["embedding"])[by_id]
-    keep = min(k, len(vectors))
-    # A nudge just above rounding error settles ties for the lower id.
-    distances = np.arange(len(vectors)) * 1e-14 - unit_rows(asked) @ unit_rows(vectors).T
-    columns = np.argpartition(distances, keep - 1, axis=1)[:, :keep].ravel()
-    rows = np.repeat(np.arange(len(asked)), keep)
-    # A matrix product rounds by position. Pair by pair, equal vectors score the same in every tile.
-    left, right = asked[rows], vectors[columns]
-    return rows, by_id[columns], (left * right).sum(1) / np.sqrt((left * left).sum(1) * (right * right).sum(1))
+def _shortlist(
+    visits: DataFrame, vectors: DataFrame, cells: DataFrame, directions: Callable[[pa.Table], np.ndarray], length: int
+) -> DataFrame:
+    """For each search, the ``length`` assets of its cells whose ``directions`` come closest to it."""
+
+    def estimate(asked: pa.Table, held: pa.Table) -> pa.Table:
+        held, rows, columns, estimates = held.sort_by("asset_id"), np.empty(0, int), np.empty(0, int), np.empty(0)
+        if len(asked) and len(held):
+            rows, columns, estimates = _best_products(unit_rows(as_matrix(asked["probe"])), directions(held), length)
+        found = [*asked.select(SEARCH).take(rows).columns, *held.select(["asset_id", "cell"]).take(columns).columns]
+        return pa.table([*found, estimates], [*SEARCH, "asset_id", "cell", "estimate"])
+
+    # A crowded cell is cut on both sides, so no task holds more than one block of each.
+    blocks = cells.join(visits.groupBy("cell").count(), "cell").select(
+        "cell",
+        F.ceil(F.col("vectors") / _VECTORS_PER_TILE).alias("vector_blocks"),
+        F.ceil(F.col("count") / _SEARCHES_PER_TILE).alias("search_blocks"),
+    )
+    visited = blocks.toArrow()
+    vectors = vectors.where(F.col("cell").isin(visited["cell"].to_pylist()))
+    search_tiles = _tiles(visits, visited, F.xxhash64(*SEARCH), "search", "vector")
+    vector_tiles = _tiles(vectors, visited, F.xxhash64("asset_id"), "vector", "search")
+    estimated = search_tiles.cogroup(vector_tiles).applyInArrow(estimate, _CANDIDATE_SCHEMA)
+    return top_per_key(estimated, SEARCH, [F.desc("estimate"), "asset_id"], length).select(*SEARCH, "asset_id", "cell")
+
+
+def _tiles(rows: DataFrame, visited: pa.Table, identity: Column, own: str, other: str) -> GroupedData:
+    """Put each row in one block of its own side, and copy it to meet every block of the other side."""
+    tile = ("cell", "search_block", "vector_block")
+    spark = rows.sparkSession
+    return (
+        rows.join(F.broadcast(spark.createDataFrame(visited)), "cell")
+        .withColumn(f"{own}_block", F.pmod(identity, F.col(f"{own}_blocks")))
+        .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+        .repartition(workspace.task_count(spark), *tile)
+        .groupBy(*tile)
+    )
+
+
+def _best_products(probes: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Probe row, vector row and scaled inner product of each probe's ``count`` best vectors. Ties go to the first."""
+    # A matrix product rounds by position, but one of whole numbers is exact. So the tiles change no shortlist.
+    products = np.rint(probes * 2**18) @ np.rint(vectors * 2**18).T
+    keep = min(count, len(vectors))
+    columns = np.argpartition(np.arange(len(vectors)) / len(vectors) - products, keep - 1, axis=1)[:, :keep].ravel()
+    rows = np.repeat(np.arange(len(probes)), keep)
+    return rows, columns, products[rows, columns]
+
+
+def _with_cosines(shortlist: DataFrame, searches: DataFrame, vectors: DataFrame, dimensions: int) -> DataFrame:
+    shortlist, measured = workspace.materialize_measured(shortlist, cells=F.collect_set("cell"))
+    embeddings = vectors.where(F.col("cell").isin(measured["cells"])).select("asset_id", "embedding")
+    fetched = lookup(shortlist, embeddings, ["asset_id"], "inner")
+    paired = lookup(fetched, searches.withColumn("probe_square", dot("probe", "probe", dimensions)), SEARCH, "inner")
+    lengths = F.sqrt(dot("embedding", "embedding", dimensions) * F.col("probe_square"))
+    return paired.select(*SEARCH, "asset_id", (dot("embedding", "probe", dimensions) / lengths).alias("similarity"))
