@@ -23,7 +23,7 @@ def near_duplicates(assets: DataFrame, similarity: Similarity = NEAR_COPY) -> Da
     The result grows with the square of the largest set of copies. :func:`duplicate_groups` does not.
     """
     vectors = photo_vectors(assets)
-    points = _distinct_points(vectors)
+    points = materialize(distinct_points(assets))
     repeated = points.where(F.col("copies") > 1)
     own_pairs = repeated.select(
         "owner_id", F.col("id").alias("left"), F.col("id").alias("right"), F.lit(1.0).alias("similarity")
@@ -56,15 +56,7 @@ def near_duplicates(assets: DataFrame, similarity: Similarity = NEAR_COPY) -> Da
 
 def duplicate_groups(assets: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
     """Each asset's group: all that equal checksums and near copies connect it with, over any distance."""
-    vectors = photo_vectors(assets)
-    points = _distinct_points(vectors)
-    links = stack(
-        [
-            spanning_links(points, similarity),
-            _links_to_first(vectors, points, "embedding"),
-            _links_to_first(assets, _first_copies(assets, "checksum"), "checksum"),
-        ]
-    )
+    links = copy_links(assets, materialize(distinct_points(assets)), similarity)
     # Links never leave an owner. Keeping owners together finishes all but the split ones in one pass.
     roots = connected_components(links.hint("rebalance", "owner_id"))
     members = roots.select(F.col("node").alias("asset_id"), F.col("root").alias("group_id"))
@@ -74,12 +66,29 @@ def duplicate_groups(assets: DataFrame, similarity: Similarity = NEAR_COPY) -> D
     return lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
 
 
-def _first_copies(assets: DataFrame, column: str) -> DataFrame:
-    return assets.groupBy("owner_id", column).agg(F.min("asset_id").alias("id"), F.count("*").alias("copies"))
+def distinct_points(assets: DataFrame) -> DataFrame:
+    """Each owner's usable embeddings once, with the ``id`` of the first asset and the number of ``copies``."""
+    return _first_copies(photo_vectors(assets), "embedding")
 
 
-def _distinct_points(vectors: DataFrame) -> DataFrame:
-    return materialize(_first_copies(vectors, "embedding"))
+def copy_links(
+    assets: DataFrame, points: DataFrame, similarity: Similarity, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Links that connect the copies among some assets, and those with ``earlier`` points as in ``spanning_links``.
+
+    ``points`` is the stored result of :func:`distinct_points`.
+    """
+    return stack(
+        [
+            spanning_links(points, similarity, earlier),
+            _links_to_first(photo_vectors(assets), points, "embedding"),
+            _links_to_first(assets, _first_copies(assets, "checksum"), "checksum"),
+        ]
+    )
+
+
+def _first_copies(assets: DataFrame, column: str) -> DataFrame:
+    return assets.groupBy("owner_id", column).agg(F.min("asset_id").alias("id"), F.count("*").alias("copies"))
 
 
 def _links_to_first(assets: DataFrame, firsts: DataFrame, column: str) -> DataFrame:

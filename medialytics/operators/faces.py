@@ -1,21 +1,27 @@
 """Grouping each owner's faces into people, without labels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medialytics.operators.cross_polytopes import CrossPolytopes
 from medialytics.operators.graph import connected_components
 from medialytics.operators.photo_search import face_vectors
-from medialytics.operators.similarity import Similarity, spanning_links
+from medialytics.operators.similarity import Matching, spanning_links
 
-SAME_PERSON = Similarity(threshold=0.8, planes=10)
+SAME_PERSON = CrossPolytopes(threshold=0.8, assured=0.85)
 
 
-def group_faces(assets: DataFrame, similarity: Similarity = SAME_PERSON) -> DataFrame:
-    """Label each face with a ``person_id``, which is that person's least ``ASSET:FACE``.
+def face_id() -> Column:
+    """A face's name, ``ASSET:FACE``."""
+    return F.format_string("%d:%d", "asset_id", "face_no")
+
+
+def group_faces(assets: DataFrame, similarity: Matching = SAME_PERSON) -> DataFrame:
+    """Label each face with a ``person_id``, which is that person's least :func:`face_id`.
 
     Faces are one person if a chain of matching faces connects them.
     """
-    faces = face_vectors(assets).withColumn("id", F.format_string("%d:%d", "asset_id", "face_no"))
+    faces = face_vectors(assets).withColumn("id", face_id())
     roots = connected_components(spanning_links(faces, similarity).hint("rebalance", "owner_id"))
     linked = faces.join(roots.withColumnRenamed("node", "id"), "id", "left")
     return linked.select("asset_id", "face_no", "owner_id", F.coalesce("root", "id").alias("person_id"))

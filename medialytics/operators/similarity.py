@@ -1,10 +1,8 @@
 """Finding similar vectors within each owner's collection, however large that is.
 
-Points have ``owner_id``, a unique ``id`` and an ``embedding``. Two of them match if their cosine reaches a
-threshold and, in at least one of several bands of fixed random hyperplanes, no plane separates them (Charikar
-2002). That depends on the two vectors alone. Sizes only decide how the work is cut up:
+Points have ``owner_id``, a unique ``id`` and an ``embedding``. A :class:`Matching` says which of them match.
 
-* Points that agree in a band go to the same bucket. An owner has buckets in proportion to its points.
+* It hashes each point to a few buckets. An owner has buckets in proportion to its points.
 * A bucket is compared as one tile, with one matrix product, and only matches leave the task.
 * A bucket that is too large for that, such as a long burst of near copies, is cut into blocks that meet
   in separate tiles. No candidate is dropped.
@@ -13,6 +11,7 @@ threshold and, in at least one of several bands of fixed random hyperplanes, no
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medialytics.operators.graph import component_labels, connected_components
-from medialytics.operators.joins import lookup
+from medialytics.operators.joins import lookup, stack
 from medialytics.workspace import materialize, materialize_measured, task_count
 
 BUCKET = ("owner_id", "bucket")
@@ -29,10 +28,25 @@ _BUCKETS_PER_BLOCK = 4
 _CONNECTING_BANDS = 4
 
 
+class Matching(Protocol):
+    """The cosine from which points that share a bucket match, and the most points in a block."""
+
+    threshold: float
+    block_rows: int
+
+    def buckets(self, points: DataFrame) -> DataFrame:
+        """Each point once for every ``bucket`` that it falls into; ``turn`` numbers those from 0."""
+
+    def confirms(self, embeddings: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which close pairs of a bucket's points count as matches."""
+        return np.ones(len(left), bool)
+
+
 @dataclass(frozen=True)
-class Similarity:
-    """The cosine from which two points match, and how the search for them is cut up.
+class Similarity(Matching):
+    """Near copies: their cosine reaches ``threshold``, and in some band of hyperplanes none parts them (Charikar 2002).
 
+    The planes are fixed, so that depends on the two vectors alone, and their codes can be stored.
     ``miss_rate`` is the chance that a pair right at the threshold agrees in no band; closer pairs are missed
     less often. More ``planes`` in a band keep more strangers apart, and need more bands. ``block_rows``
     bounds a tile and never changes a result.
@@ -55,6 +69,32 @@ class Similarity:
         sides = (vectors @ normals > 0).reshape(len(vectors), self.bands, self.planes)
         return sides @ (1 << np.arange(self.planes)) + (np.arange(self.bands) << self.planes)
 
+    def with_codes(self, points: DataFrame) -> DataFrame:
+        """Add each point's ``codes``."""
+
+        def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.append_column("codes", pa.array(list(self.codes(as_matrix(batch["embedding"])))))
+
+        return points.mapInArrow(add_codes, f"{points.schema.toDDL()}, codes array<bigint>")
+
+    def buckets(self, points: DataFrame) -> DataFrame:
+        """Codes are hashed into as many buckets as their owner needs, so a small owner is one tile."""
+        full_blocks = F.floor(F.count("*") / self.block_rows)
+        owners = points.groupBy("owner_id").agg((1 + full_blocks * self.bands * _BUCKETS_PER_BLOCK).alias("buckets"))
+        buckets = F.array_distinct(F.transform("codes", lambda code: F.pmod(F.xxhash64(code), "buckets")))
+        coded = lookup(self.with_codes(points), owners, ["owner_id"])
+        return coded.select(*points.columns, F.posexplode(buckets).alias("turn", "bucket"))
+
+    def confirms(self, embeddings: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The pairs that share a code. The others lie in one bucket by chance, and must not match because of that."""
+        apart = np.arange(len(left))
+        for band in self.codes(embeddings).T:
+            apart = apart[band[left[apart]] != band[right[apart]]]
+        agree = np.ones(len(left), bool)
+        agree[apart] = False
+        return agree
+
 
 def as_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long vectors as rows of doubles."""
@@ -76,46 +116,44 @@ def apply_to_tiles(
     return spread.groupBy(*tile).applyInArrow(function, schema)
 
 
-def similar_pairs(points: DataFrame, similarity: Similarity) -> DataFrame:
+def similar_pairs(points: DataFrame, similarity: Matching) -> DataFrame:
     """Matching points once each: ``owner_id``, ``left`` below ``right``, and their ``similarity``."""
-    blocks, _ = _cut_into_blocks(_hash_buckets(points, similarity), similarity)
+    blocks, _ = _cut_into_blocks(_bucketed(points, similarity), similarity)
     found = _compare(_tiles(blocks, F.col("blocks")), similarity)
     return found.groupBy("owner_id", "left", "right").agg(F.max("similarity").alias("similarity"))
 
 
-def spanning_links(points: DataFrame, similarity: Similarity) -> DataFrame:
+def spanning_links(points: DataFrame, similarity: Matching, earlier: DataFrame | None = None) -> DataFrame:
     """Enough ``left``, ``right`` links to connect the same points as :func:`similar_pairs` would.
 
     A tile returns a spanning forest in place of its pairs. In the oversized buckets of a few bands each block
     is first compared with itself. Blocks differ from band to band, which is enough to connect a dense burst.
     Then, in all bands, only the points outside a bucket's largest component meet the other blocks.
+
+    ``earlier`` points, each with the ``root`` that it is known to be connected to, meet ``points`` but not each other.
     """
-    blocks, any_oversized = _cut_into_blocks(_hash_buckets(points, similarity), similarity)
+    blocks, any_oversized = _cut_into_blocks(_bucketed(points, similarity, earlier), similarity)
     first_pass = blocks.where((F.col("blocks") == 1) | (F.col("turn") < _CONNECTING_BANDS))
     within = _compare(_own_tiles(first_pass), similarity, spanning=True)
     if not any_oversized:
         return within
     within, oversized = materialize(within), blocks.where(F.col("blocks") > 1).drop("block", "blocks")
-    across = _compare(_unsettled_tiles(oversized, connected_components(within), similarity), similarity, spanning=True)
+    known = within if earlier is None else stack([within, earlier.select("id", "root").toDF("left", "right")])
+    across = _compare(_unsettled_tiles(oversized, connected_components(known), similarity), similarity, spanning=True)
     return within.unionByName(across)
 
 
-def _hash_buckets(points: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each point once in every ``bucket`` that one of its codes falls into; ``turn`` numbers those from 0."""
-
-    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("codes", pa.array(list(similarity.codes(as_matrix(batch["embedding"])))))
-
-    points = points.select("owner_id", "id", "embedding")
-    full_blocks = F.floor(F.count("*") / similarity.block_rows)
-    owners = points.groupBy("owner_id").agg((1 + full_blocks * similarity.bands * _BUCKETS_PER_BLOCK).alias("buckets"))
-    coded = lookup(points.mapInArrow(add_codes, f"{points.schema.toDDL()}, codes array<bigint>"), owners, ["owner_id"])
-    buckets = F.array_distinct(F.transform("codes", lambda code: F.pmod(F.xxhash64(code), "buckets")))
-    return materialize(coded.select(*points.columns, F.posexplode(buckets).alias("turn", "bucket")))
+def _bucketed(points: DataFrame, similarity: Matching, earlier: DataFrame | None = None) -> DataFrame:
+    """The stored buckets that hold a point that ``is_new``."""
+    columns = ("owner_id", "id", "embedding")
+    new = points.select(*columns, F.lit(True).alias("is_new"))
+    if earlier is None:
+        return materialize(similarity.buckets(new))
+    both = materialize(similarity.buckets(new.union(earlier.select(*columns, F.lit(False)))))
+    return materialize(lookup(both, both.where("is_new").select(*BUCKET).distinct(), BUCKET, "left_semi"))
 
 
-def _cut_into_blocks(bucketed: DataFrame, similarity: Similarity) -> tuple[DataFrame, bool]:
+def _cut_into_blocks(bucketed: DataFrame, similarity: Matching) -> tuple[DataFrame, bool]:
     """Add each point's ``block`` and the number of ``blocks`` in its bucket, and say if any bucket has several."""
     sizes = bucketed.groupBy(*BUCKET).agg(_blocks_for(F.count("*"), similarity).alias("blocks"))
     oversized, counted = materialize_measured(sizes.where(F.col("blocks") > 1), buckets=F.count("*"))
@@ -123,7 +161,7 @@ def _cut_into_blocks(bucketed: DataFrame, similarity: Similarity) -> tuple[DataF
     return sized.withColumn("block", _scatter(F.col("blocks"))), counted["buckets"] > 0
 
 
-def _blocks_for(rows: Column, similarity: Similarity) -> Column:
+def _blocks_for(rows: Column, similarity: Matching) -> Column:
     return F.ceil(rows / similarity.block_rows)
 
 
@@ -141,7 +179,7 @@ def _tiles(blocks: DataFrame, partners: Column) -> DataFrame:
     return met.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 
 
-def _unsettled_tiles(points: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+def _unsettled_tiles(points: DataFrame, components: DataFrame, similarity: Matching) -> DataFrame:
     """Tiles for all pairs of a bucket but those with both points in its largest component."""
     rooted = points.join(components.withColumnRenamed("node", "id"), "id", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")))
@@ -163,7 +201,7 @@ def _unsettled_tiles(points: DataFrame, components: DataFrame, similarity: Simil
     return _tiles(blocks, F.when(settled, other).otherwise(other + main))
 
 
-def _compare(tiles: DataFrame, similarity: Similarity, spanning: bool = False) -> DataFrame:
+def _compare(tiles: DataFrame, similarity: Matching, spanning: bool = False) -> DataFrame:
     """Match each tile's ``low`` block with its ``high`` block, which may be the same one."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -171,32 +209,28 @@ def _compare(tiles: DataFrame, similarity: Similarity, spanning: bool = False) -
         embeddings = as_matrix(tile["embedding"])
         vectors = unit_rows(embeddings)
         low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
-        cosines = vectors[low] @ vectors[high].T
-        rows, columns = np.nonzero(cosines >= similarity.threshold)
-        if tile["low"][0] == tile["high"][0]:
-            rows, columns = rows[rows < columns], columns[rows < columns]
-        agree = _agree_in_a_band(similarity.codes(embeddings), low[rows], high[columns])
-        rows, columns = rows[agree], columns[agree]
-        left, right = np.minimum(low[rows], high[columns]), np.maximum(low[rows], high[columns])
+        is_new = tile["is_new"].to_numpy()
+        sides = [(low[is_new[low]], high), (low[~is_new[low]], high[is_new[high]])]
+        one, other, cosines = map(np.concatenate, zip(*(_close_pairs(vectors, *side, similarity) for side in sides)))
+        kept = np.flatnonzero(one < other) if tile["low"][0] == tile["high"][0] else np.arange(len(one))
+        kept = kept[similarity.confirms(embeddings, one[kept], other[kept])]
+        left, right = np.minimum(one[kept], other[kept]), np.maximum(one[kept], other[kept])
         if spanning:
             roots = component_labels(len(tile), left, right)
             right = np.flatnonzero(roots != np.arange(len(tile)))
             left = roots[right]
         ids = tile["id"]
         links = {"owner_id": tile["owner_id"].take(left), "left": ids.take(left), "right": ids.take(right)}
-        return pa.table(links if spanning else links | {"similarity": cosines[rows, columns]})
+        return pa.table(links if spanning else links | {"similarity": cosines[kept]})
 
     tile = [*BUCKET, "low", "high"]
     id_type = tiles.schema["id"].dataType.simpleString()
     schema = f"owner_id string, left {id_type}, right {id_type}" + ("" if spanning else ", similarity double")
-    return apply_to_tiles(tiles.select(*tile, "block", "id", "embedding"), tile, compare, schema)
+    return apply_to_tiles(tiles.select(*tile, "block", "id", "embedding", "is_new"), tile, compare, schema)
 
 
-def _agree_in_a_band(codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs share a code. The others lie in one bucket by chance, and must not match because of that."""
-    apart = np.arange(len(left))
-    for band in codes.T:
-        apart = apart[band[left[apart]] != band[right[apart]]]
-    agree = np.ones(len(left), bool)
-    agree[apart] = False
-    return agree
+def _close_pairs(vectors: np.ndarray, some: np.ndarray, others: np.ndarray, similarity: Matching) -> tuple:
+    """Both ends and the cosine of every pair of ``some`` and ``others`` that reaches the threshold."""
+    cosines = vectors[some] @ vectors[others].T
+    rows, columns = np.nonzero(cosines >= similarity.threshold)
+    return some[rows], others[columns], cosines[rows, columns]

@@ -4,9 +4,11 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from medialytics.learning import vector_index
+from medialytics.learning.quantiser import ProductQuantiser
 from medialytics.learning.vector_index import VectorIndex
 from medialytics.operators import duplicates, faces, photo_search, similarity
 from medialytics.plans.photos import queries
@@ -135,6 +137,25 @@ def test_a_chain_of_faces_is_one_person_however_many_strangers_there_are(spark,
     assert values(chain, "person_id") == ["0:1"] * 6
 
 
+def pairs_of_faces(spark, count: int):
+    """One owner's people with just two faces each, at a cosine of 0.85. No chain makes up for a missed pair."""
+    one, aside = np.linalg.qr(np.random.default_rng(3).standard_normal((count // 2, 32, 2))).Q.transpose(2, 0, 1)
+    vectors = np.stack([one, 0.85 * one + (1 - 0.85**2) ** 0.5 * aside], axis=1).reshape(count, 32)
+    points = pa.table({"owner_id": ["ana"] * count, "id": range(count), "embedding": list(vectors)})
+    return spark.createDataFrame(points)
+
+
+def test_lone_pairs_of_faces_are_found_among_many_at_nearly_linear_cost(spark):
+    comparisons = {}
+    for count in (1 << 13, 1 << 17):
+        points = pairs_of_faces(spark, count)
+        sizes = np.array(values(faces.SAME_PERSON.buckets(points).groupBy("bucket").count(), "count"))
+        comparisons[count] = (sizes**2).sum()
+        roots = components(values(similarity.spanning_links(points, faces.SAME_PERSON).distinct(), "left", "right"))
+        assert np.mean([roots.get(n, n) == roots.get(n + 1) for n in range(0, count, 2)]) >= 0.98
+    assert comparisons[1 << 17] / comparisons[1 << 13] < 16**1.25
+
+
 def assert_good_answers(data: str, answers: list[dict]) -> None:
     photos = {
         asset["asset_id"]: asset["embedding"]
@@ -186,6 +207,28 @@ def test_recall_shows_when_a_search_visits_too_few_cells(spark, out):
     assert VectorIndex(spark, out, probes=1).recall(searches) < VectorIndex(spark, out, probes=8).recall(searches) == 1
 
 
+def test_a_growing_library_keeps_its_recall_while_a_smaller_share_is_scanned(spark, out):
+    draw, shares = np.random.default_rng(4), []
+    subjects = draw.standard_normal((300, 64))
+    for count in (2_000, 50_000):
+        drawn = subjects[draw.integers(0, 300, count + 50)] + 0.8 * draw.standard_normal((count + 50, 64))
+        vectors = spark.createDataFrame(pa.table({"asset_id": range(-50, count), "embedding": list(np.float32(drawn))}))
+        asked = vectors.where("asset_id < 0")
+        searches = asked.selectExpr("'ana' AS user_id", "int(asset_id) AS search_no", "embedding AS probe")
+        index = VectorIndex(spark, out)
+        index.build(vectors.where("asset_id >= 0"))
+        assert index.recall(searches) >= 0.9
+        shares.append(index.scanned_share(searches))
+    assert shares[1] < shares[0] / 1.8
+    assert set(map(len, values(spark.read.parquet(f"{out}/*/vectors"), "code"))) == {16}
+
+
+def test_codes_keep_most_of_a_vector_of_any_length():
+    vectors = np.random.default_rng(5).standard_normal((3000, 10))
+    quantiser = ProductQuantiser.fit(vectors[:2000])
+    assert np.mean((quantiser.decode(quantiser.encode(vectors[2000:]), 10) - vectors[2000:]) ** 2) < 0.15
+
+
 def test_an_index_of_few_photos_returns_them_all(spark, out):
     vectors = frame(
         spark, "photo_assets", [{"asset_id": 1, "embedding": [1, 0]}, {"asset_id": 2, "embedding": [-1, 0]}]
