@@ -6,16 +6,18 @@ from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from medialytics import workspace
 from medialytics.functions.logic import holds
 from medialytics.functions.text import has_extension
 from medialytics.jobs.photo_import import PhotoLibrary
-from medialytics.operators import photo_library
+from medialytics.operators import photo_library, photo_search
 from medialytics.operators.hooks import FileHook, map_records
-from medialytics.operators.joins import lookup
+from medialytics.operators.joins import lookup, stack
+from medialytics.operators.photo_exports import CONTENT
 from medialytics.sources.archives import MEDIA_EXTENSIONS
 from medialytics.sources.file_tree import CHECKSUM, apply_file_hook, list_files
 from medialytics.sources.store import UpsertTable, publish
@@ -24,8 +26,8 @@ PHOTO_EXTENSIONS = ("jpg", "jpeg", "png", "heic")
 
 FILE_SCHEMA = "relative_path string, size_bytes bigint, modified_at timestamp, checksum string"
 FINDINGS_SCHEMA = """
-    embedding array<float>, faces array<struct<score: double, embedding: array<float>>>,
-    detections array<struct<label: string, score: double>>"""
+    embedding array<double>, faces array<struct<score: double, embedding: array<double>, x: int, y: int>>,
+    detections array<struct<label: string, score: double, response: double>>"""
 FINDINGS = ("embedding", "faces", "detections")
 
 
@@ -57,18 +59,23 @@ class Analyser(Protocol):
         """The picture's search embedding."""
 
     def detect_faces(self, image: bytes) -> list[dict]:
-        """``score`` and ``embedding`` of each face."""
+        """``score`` and ``embedding`` of each face, and optionally ``x`` and ``y`` of its top left pixel."""
 
     def detect_objects(self, image: bytes) -> list[dict]:
-        """``label`` and ``score`` of each object."""
+        """``label`` and ``score`` of each object, and optionally the model's raw ``response``."""
 
 
 @dataclass(frozen=True)
 class VisionModels:
-    """How to ``load`` the caller's models inside a task, and the ``version`` to file their results under."""
+    """How to ``load`` the caller's models inside a task, and the ``version`` to file their results under.
+
+    Models are shown the files that are named like photos. If they read one format, give the ``signature`` that it
+    starts with: they are then shown all files whatever their names, but just the first chunk of any other format.
+    """
 
     version: str
     load: Callable[[], Analyser]
+    signature: bytes = b""
 
 
 def findings_table(library: PhotoLibrary) -> UpsertTable:
@@ -77,27 +84,53 @@ def findings_table(library: PhotoLibrary) -> UpsertTable:
     return UpsertTable(library.spark, f"{library.path}/findings", schema, ["checksum", "model_version"])
 
 
-def index_content(library: PhotoLibrary, models: VisionModels) -> DataFrame:
+def index_content(library: PhotoLibrary, models: VisionModels, only: Column | None = None) -> DataFrame:
     """Run the models over the imported photos they have not seen, and copy the findings to the assets.
 
     A file is analysed once per model version, however many assets share it, and one that fails is
-    tried again next time. Returns the photos handled in this run, with their findings or error.
+    tried again next time. Returns the photos handled in this run, with their findings or error. A condition
+    in ``only`` leaves the other assets for a later run.
     """
     table = findings_table(library)
     this_version = F.col("model_version") == models.version
     succeeded = F.col("error").isNull()
-    photos = library.imported().where(has_extension("file_name", PHOTO_EXTENSIONS) & ~holds(this_version))
+    is_shown = has_extension("file_name", PHOTO_EXTENSIONS) | bool(models.signature)
+    photos = library.imported().where(is_shown & ~holds(this_version) & (True if only is None else only))
     photos = workspace.materialize(photos.drop("model_version", *FINDINGS))
 
     analysed = table.read(this_version).where(succeeded)
     unseen = photos.select("checksum").distinct().join(analysed, "checksum", "left_anti")
-    table.upsert(_analyse(library.read_files(workspace.materialize(unseen)), models))
+    table.upsert(_analyse(library.read_files(workspace.materialize(unseen), models.signature), models))
 
     indexed = lookup(photos, table.read(this_version), ["checksum"])
-    library.assets.upsert(indexed.where(succeeded))
+    library.assets.upsert(indexed.where(succeeded).to(StructType.fromDDL(library.assets.schema)))
     return indexed.select("asset_id", "owner_id", "file_name", "checksum", "model_version", *FINDINGS, "error")
 
 
+def stored_findings(library: PhotoLibrary, model_version: str) -> DataFrame:
+    """What one model found in each owner's imported files, or its error, with the file's first ``asset_id``."""
+    files = library.imported().groupBy(*CONTENT).agg(F.min("asset_id").alias("asset_id"))
+    return lookup(files, findings_table(library).read(F.col("model_version") == model_version), ["checksum"], "inner")
+
+
+def search_library(library: PhotoLibrary, viewers: DataFrame, model_version: str, k: int = 10) -> DataFrame:
+    """Two rankings for each saved text search, since the models differ.
+
+    The ``existing`` photos are ranked by their embeddings, and the ``imported`` ones by the labels that a model found.
+    """
+    assets = library.assets.read()
+    similar = photo_search.semantic_search(assets, viewers, k).withColumnRenamed("similarity", "score")
+    labels = stored_findings(library, model_version).select(*CONTENT, F.inline("detections"))
+    rankings = {
+        "existing": lookup(similar, assets.select("asset_id", "checksum"), ["asset_id"]),
+        "imported": photo_search.label_search(labels.withColumn("score", F.coalesce("response", "score")), viewers, k),
+    }
+    return stack(
+        hits.select(*photo_search.SEARCH, F.lit(origin).alias("origin"), "place", "checksum", "score")
+        for origin, hits in rankings.items()
+    )
+
+
 def build_smart_albums(assets: DataFrame, out: str, min_score: float = 0.7, min_assets: int = 3) -> DataFrame:
     """Write ``smart_albums`` and ``smart_album_members``, and return the albums."""
     with workspace.cached(photo_library.album_memberships(assets, min_score)) as memberships:

@@ -1,7 +1,8 @@
 """Vision models of one convolution layer, whose 8 by 8 filters are the rows of a table.
 
-A filter slides over the sum of a picture's three channels, and fires where its response plus its bias is
-positive. Its score there is the share that the response has of the greatest possible one.
+A filter slides over the sum of a picture's three channels. Its response to a window is the weighted sum plus its
+bias, and it fires where that is positive. Its score there is the share that the sum has of the greatest possible one.
+All sums are whole numbers that double precision holds exactly.
 """
 
 import hashlib
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medialytics.jobs.photo_index import VisionModels
-from medialytics.sources.png import decode_png
+from medialytics.sources.png import SIGNATURE, decode_png
 
 SIDE = 8
 MAX_FILTERS = 10_000
@@ -31,7 +32,8 @@ def filter_models(filters: DataFrame) -> VisionModels:
     rows = usable.orderBy("filter_id").limit(MAX_FILTERS + 1).toArrow().to_pylist()
     if len(rows) > MAX_FILTERS:
         raise ValueError(f"models of more than {MAX_FILTERS} filters are too large to send to every task")
-    return VisionModels(f"filters-{hashlib.sha256(repr(rows).encode()).hexdigest()[:8]}", partial(FilterBank, rows))
+    version = f"filters-{hashlib.sha256(repr(rows).encode()).hexdigest()[:8]}"
+    return VisionModels(version, partial(FilterBank, rows), SIGNATURE)
 
 
 class FilterBank:
@@ -45,39 +47,48 @@ class FilterBank:
         self._image = self._peaks = self._faces = None
 
     def embed(self, image: bytes) -> list[float]:
-        """How far each search filter gets above zero anywhere in the picture."""
+        """Each search filter's highest response; nothing if the picture is smaller than a window."""
         self._look_at(image)
-        return (self._peaks + self._biases).clip(min=0)[self._kinds == "search"].tolist()
+        return (self._peaks + self._biases)[(self._kinds == "search") & np.isfinite(self._peaks)].tolist()
 
     def detect_faces(self, image: bytes) -> list[dict]:
-        """The places where a face filter fires, but for those that overlap a better one. They have no embedding."""
+        """Row by row, the windows where a face filter fires. The search filters' sums there are the embedding."""
         self._look_at(image)
-        faces, candidates = [], self._faces[np.argsort(-self._faces[:, 0], kind="stable")]
-        while len(candidates):
-            faces.append({"score": float(candidates[0, 0]), "embedding": None})
-            candidates = candidates[np.abs(candidates[:, 1:] - candidates[0, 1:]).max(axis=1) >= SIDE]
-        return faces
+        return self._faces
 
     def detect_objects(self, image: bytes) -> list[dict]:
-        """Each label whose filters fire somewhere, with their best score."""
+        """In order, each label whose filters fire somewhere, with their highest response and its score."""
         self._look_at(image)
-        fired = (self._kinds == "object") & (self._peaks + self._biases > 0) & self._labels.astype(bool)
-        best = dict(sorted(zip(self._labels[fired], (self._peaks / self._greatest)[fired].tolist())))
-        return [{"label": label, "score": score} for label, score in best.items()]
+        responses, scores = self._peaks + self._biases, self._peaks / self._greatest
+        fired = (self._kinds == "object") & (responses > 0) & np.not_equal(self._labels, None)
+        found = sorted(zip(self._labels[fired], responses[fired].tolist(), scores[fired].tolist()))
+        best = {label: {"label": label, "score": score, "response": response} for label, response, score in found}
+        return list(best.values())
 
     def _look_at(self, image: bytes) -> None:
-        """Keep each filter's peak response, and score, row and column of each face. Rows go a strip at a time."""
+        """Keep each filter's greatest sum, and the faces. Rows go a strip at a time."""
         if image is self._image:
             return
-        light, is_face = decode_png(image).sum(axis=2, dtype=np.int16), self._kinds == "face"
-        peaks, faces = np.full(len(self._weights), -np.inf), [np.empty((0, 3))]
+        light = decode_png(image).sum(axis=2, dtype=np.int16)
+        peaks, faces = np.full(len(self._weights), -np.inf), []
         if min(light.shape) >= SIDE:
             windows = np.lib.stride_tricks.sliding_window_view(light, (SIDE, SIDE))
             strip = max(1, _WINDOWS_PER_PRODUCT // windows.shape[1])
             for top in range(0, len(windows), strip):
-                responses = windows[top : top + strip].reshape(-1, windows.shape[1], SIDE * SIDE) @ self._weights.T
-                peaks = np.maximum(peaks, responses.max(axis=(0, 1)))
-                rows, columns, fired = np.nonzero((responses + self._biases > 0) & is_face)
-                scores = responses[rows, columns, fired] / self._greatest[fired]
-                faces.append(np.column_stack([scores, top + rows, columns]))
-        self._image, self._peaks, self._faces = image, peaks, np.concatenate(faces)
+                sums = windows[top : top + strip].reshape(-1, windows.shape[1], SIDE * SIDE) @ self._weights.T
+                peaks = np.maximum(peaks, sums.max(axis=(0, 1)))
+                faces += self._faces_among(sums, top)
+        self._image, self._peaks, self._faces = image, peaks, faces
+
+    def _faces_among(self, sums: np.ndarray, top: int) -> list[dict]:
+        is_face, is_search = self._kinds == "face", self._kinds == "search"
+        fired = np.argwhere((sums[..., is_face] + self._biases[is_face] > 0).any(axis=2)).tolist()
+        return [
+            {
+                "score": float((sums[y, x] / self._greatest)[is_face].max()),
+                "embedding": sums[y, x, is_search].tolist(),
+                "x": x,
+                "y": top + y,
+            }
+            for y, x in fired
+        ]

@@ -2,27 +2,34 @@
 
 An owner's photos are cut into blocks, and the owner's saved searches go to every block. Each task passes on
 only its best matches, so a very large library is never gathered.
+
+Vectors of different models are not comparable. A stored library marks those that it made itself with a
+``model_version``; the vectors that it was started with, and the saved searches, have none.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medialytics.functions.logic import once
 from medialytics.functions.vectors import FACE_DIMENSIONS, PHOTO_DIMENSIONS, dot, is_usable
-from medialytics.operators.joins import fan_out
+from medialytics.operators.joins import fan_out, lookup
 from medialytics.operators.ranking import top_per_key
 
 SEARCH = ("user_id", "search_no")
 
 
-def photo_vectors(assets: DataFrame) -> DataFrame:
-    """The assets with a usable ``embedding``."""
-    return assets.where(is_usable("embedding", PHOTO_DIMENSIONS)).select("asset_id", "owner_id", "embedding")
+def photo_vectors(assets: DataFrame, model_version: str | None = None) -> DataFrame:
+    """The assets with a usable ``embedding`` by one model."""
+    usable = _of_model(assets, model_version).where(is_usable("embedding", PHOTO_DIMENSIONS))
+    return usable.select("asset_id", "owner_id", "embedding")
 
 
-def face_vectors(assets: DataFrame) -> DataFrame:
-    """The faces with a usable ``embedding``, numbered from 1 among all faces of their asset."""
-    faces = assets.select("asset_id", "owner_id", F.posexplode("faces.embedding").alias("position", "embedding"))
+def face_vectors(assets: DataFrame, model_version: str | None = None) -> DataFrame:
+    """The faces with a usable ``embedding`` by one model, numbered from 1 among all faces of their asset."""
+    each_face = F.posexplode("faces.embedding").alias("position", "embedding")
+    faces = _of_model(assets, model_version).select("asset_id", "owner_id", each_face)
     usable = faces.where(is_usable("embedding", FACE_DIMENSIONS))
     return usable.select("asset_id", (F.col("position") + 1).alias("face_no"), "owner_id", "embedding")
 
@@ -52,6 +59,32 @@ def face_search(assets: DataFrame, viewers: DataFrame, min_similarity: float = 0
     return best_matches(close.groupBy(*SEARCH, "asset_id").agg(F.max("similarity").alias("similarity")), k)
 
 
+def label_search(labels: DataFrame, viewers: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` own photos with the best ``score`` for a label that is a word of each saved text search.
+
+    ``labels`` has ``owner_id``, ``checksum``, ``label`` and ``score``. Case does not count. A hit is among the best
+    ``k`` of its own best label, so only those meet the searches.
+    """
+    searches = viewers.select("user_id", F.posexplode("searches").alias("position", "search"))
+    words = searches.where(F.col("search.kind") == "text").select(
+        "user_id",
+        (F.col("position") + 1).alias("search_no"),
+        F.explode(F.array_distinct(F.array_remove(F.split(F.lower("search.phrase"), " "), ""))).alias("word"),
+    )
+    shown = labels.select(F.col("owner_id").alias("user_id"), F.lower("label").alias("word"), "checksum", "score")
+
+    def best(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        photos = rows.groupBy(*keys, "checksum").agg(F.max("score").alias("score"))
+        return top_per_key(photos, keys, [F.desc("score"), "checksum"], k)
+
+    return best(lookup(words, best(shown, ["user_id", "word"]), ["user_id", "word"], "inner"), SEARCH)
+
+
+def _of_model(assets: DataFrame, model_version: str | None) -> DataFrame:
+    made_by = F.col("model_version") if "model_version" in assets.columns else F.lit(None)
+    return assets.where(made_by.eqNullSafe(model_version))
+
+
 def _compare(vectors: DataFrame, viewers: DataFrame, kind: str, dimensions: int) -> DataFrame:
     """The cosine of each vector with each search of its owner. Every length is worked out once."""
     searches = saved_searches(viewers, kind, dimensions).withColumns(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from medialytics.functions.times import DAY
 from medialytics.functions.vectors import PHOTO_DIMENSIONS
-from medialytics.jobs import photo_import, photo_index, thumbnails
+from medialytics.jobs import photo_groups, photo_import, photo_index, thumbnails
 from medialytics.learning.picture_filters import filter_models
 from medialytics.learning.vector_index import VectorIndex
 from medialytics.operators import duplicates, faces, photo_library, photo_search
@@ -22,6 +22,7 @@ from medialytics.sources.tables import read_table
 from medialytics.workspace import new_folder
 
 YEAR_2024 = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
+IMPORT_STARTS = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 7, 1, tzinfo=UTC))
 # A restore drill: two nightly runs, the second of them repeated as it would be after a failure.
 DRILL_RUNS = (NIGHTLY_RUN, NIGHTLY_RUN + DAY, NIGHTLY_RUN + DAY)
 
@@ -91,19 +92,38 @@ def generate_thumbnails(spark: SparkSession, data_dir: str, out: str | None = No
 
 def index_photo_content(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Import exports and folders, then store the faces, objects and search embedding of every new photo."""
-    library = _library(spark, data_dir, out)
-    photo_import.import_exports(_archives(spark, data_dir), library)
-    import_photo_folder(spark, data_dir, library.path)
-    indexed = photo_index.index_content(library, filter_models(read_table(spark, data_dir, "vision_filters")))
-    return indexed.select(
-        *("asset_id", "owner_id", "file_name", "checksum", "model_version"),
-        F.array_size("embedding").alias("embedding_size"),
-        F.array_size("faces").alias("face_count"),
+    library, models = _library_after_import(spark, data_dir, out), _models(spark, data_dir)
+    photo_index.index_content(library, models)
+    return photo_index.stored_findings(library, models.version).select(
+        *exports.CONTENT,
+        F.col("faces.x").alias("face_x"),
+        F.col("faces.y").alias("face_y"),
         F.col("detections.label").alias("labels"),
+        F.col("detections.response").cast("array<bigint>").alias("label_scores"),
+        F.col("embedding").cast("array<bigint>"),
         "error",
     )
 
 
+def search_after_import(spark: SparkSession, data_dir: str, out: str | None = None, limit: int = 10) -> DataFrame:
+    """Import and index the new photos, then answer each saved text search from the earlier and from the new ones."""
+    library, models = _library_after_import(spark, data_dir, out), _models(spark, data_dir)
+    photo_index.index_content(library, models)
+    return photo_index.search_library(library, _viewers(spark, data_dir), models.version, limit)
+
+
+def recognise_new_faces(spark: SparkSession, data_dir: str, out: str | None = None, loads: int = 2) -> DataFrame:
+    """Index the new photos in instalments, and add the faces of each to their owner's stored people."""
+    library, models = _library_after_import(spark, data_dir, out), _models(spark, data_dir)
+    load = F.floor(F.conv(F.substring("checksum", 1, 4), 16, 10).cast("int") * loads / 16**4)
+    for number in range(loads):
+        photo_index.index_content(library, models, only=load == number)
+        photos = photo_index.stored_findings(library, models.version).where(load == number)
+        photo_groups.recognise_faces(photos, library.path, models.version)
+    people = photo_groups.people_table(spark, library.path, models.version).read()
+    return people.select(*exports.CONTENT, "face_no", F.col("embedding").cast("array<bigint>"), "person_id")
+
+
 def snapshot_photo_database(
     spark: SparkSession, data_dir: str, out: str | None = None, runs: Sequence[datetime] = DRILL_RUNS
 ) -> DataFrame:
@@ -186,6 +206,17 @@ def duplicate_photo_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_groups(photo_assets(spark, data_dir))
 
 
+def flag_import_duplicates(
+    spark: SparkSession, data_dir: str, out: str | None = None, import_starts: Sequence[datetime] = IMPORT_STARTS
+) -> DataFrame:
+    """Load the photos import by import, flagging those that copy earlier ones and updating the stored groups."""
+    out, assets = out or new_folder(spark, "duplicates"), photo_assets(spark, data_dir)
+    import_no = sum(((F.col("modified_at") >= start).cast("int") for start in import_starts), F.lit(1))
+    for number in range(1, len(import_starts) + 2):
+        photo_groups.flag_duplicates(assets.where(import_no == number), number, out)
+    return photo_groups.duplicate_flags_table(spark, out).read().drop("checksum")
+
+
 def group_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's detected faces grouped into people."""
     return faces.group_faces(photo_assets(spark, data_dir))
@@ -197,6 +228,17 @@ def _library(spark: SparkSession, data_dir: str, out: str | None) -> photo_impor
     return library
 
 
+def _library_after_import(spark: SparkSession, data_dir: str, out: str | None) -> photo_import.PhotoLibrary:
+    library = _library(spark, data_dir, out)
+    photo_import.import_exports(_archives(spark, data_dir), library)
+    import_photo_folder(spark, data_dir, library.path)
+    return library
+
+
+def _models(spark: SparkSession, data_dir: str) -> photo_index.VisionModels:
+    return filter_models(read_table(spark, data_dir, "vision_filters"))
+
+
 def _viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "viewers")
 

@@ -12,6 +12,7 @@ SIGNATURE = bytes.fromhex("89 50 4E 47 0D 0A 1A 0A")
 _SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PASSES = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
 _RGB, _PALETTE = 2, 3
+_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
 _HEADER = ">IIBBBBB"
 
 
@@ -67,19 +68,41 @@ def _pixels(chunks: dict[bytes, bytearray]) -> np.ndarray:
             part[:] = _unfilter(rows.reshape(len(part), 1 + part[0].size), samples)
     if colour == _PALETTE:
         return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[picture[..., 0]]
-    return picture[..., [0, 1, 2] if samples > 2 else [0, 0, 0]]
+    return picture[..., :3] if samples > 2 else picture[..., :1].repeat(3, axis=2)
 
 
 def _unfilter(rows: np.ndarray, samples: int) -> np.ndarray:
-    """Undo the row filters. A pixel depends on those left of it and above it, so a diagonal is done at once."""
-    filters, differences = rows[:, :1], rows[:, 1:].reshape(len(rows), -1, samples)
-    height, width, _ = differences.shape
-    framed = np.zeros((height + 1, width + 1, samples), np.int16)
-    for diagonal in range(height + width - 1):
-        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
-        x = diagonal - y
-        left, above, corner = framed[y + 1, x], framed[y, x + 1], framed[y, x]
-        misses = np.abs([above - corner, left - corner, left + above - 2 * corner])
-        guesses = [0, left, above, (left + above) >> 1, misses.argmin(axis=0).choose([left, above, corner])]
-        framed[y + 1, x + 1] = (differences[y, x] + filters[y].choose(guesses)) & 0xFF
+    """Undo the row filters: by whole rows, but for the stretch whose rows look both to the left and upwards."""
+    filters, differences = rows[:, 0], rows[:, 1:].reshape(len(rows), -1, samples)
+    if filters.max() > _PAETH:
+        raise ValueError("unknown row filter")
+    framed = np.pad(differences, ((1, 0), (1, 0), (0, 0)))
+    two_way = np.flatnonzero(filters >= _AVERAGE)
+    start, stop = (two_way[0], two_way[-1] + 1) if len(two_way) else (0, 0)
+    _undo_by_rows(framed[: start + 1], filters[:start])
+    _undo_by_diagonals(framed[start : stop + 1], filters[start:stop])
+    _undo_by_rows(framed[stop:], filters[stop:])
     return framed[1:, 1:]
+
+
+def _undo_by_rows(framed: np.ndarray, filters: np.ndarray) -> None:
+    for above, row, kind in zip(framed, framed[1:], filters):
+        if kind == _SUB:
+            np.cumsum(row, axis=0, dtype=np.uint8, out=row)
+        elif kind == _UP:
+            row += above
+
+
+def _undo_by_diagonals(framed: np.ndarray, filters: np.ndarray) -> None:
+    """A pixel depends on those left of it and above it, so a diagonal, which is an even stride, is done at once."""
+    height, width, pixels = len(filters), framed.shape[1] - 1, framed.reshape(-1, framed.shape[2])
+    for diagonal in range(height + width - 1 if height else 0):
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        corner, above, left, own = (
+            pixels[diagonal + top * width + offset :: width][: bottom - top] for offset in (0, 1, width + 1, width + 2)
+        )
+        corner, above, left = corner.astype(np.int16), above.astype(np.int16), left.astype(np.int16)
+        miss_left, miss_above, miss_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
+        upper = np.where(miss_above <= miss_corner, above, corner)
+        paeth = np.where(miss_left <= np.minimum(miss_above, miss_corner), left, upper)
+        own += filters[top:bottom, None].choose([0, left, above, (left + above) >> 1, paeth]).astype(np.uint8)

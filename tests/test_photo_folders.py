@@ -2,11 +2,13 @@
 
 import hashlib
 import struct
+import time
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from medialytics.jobs import photo_import, thumbnails
 from medialytics.jobs.photo_import import PhotoLibrary
@@ -51,13 +53,20 @@ def png_file(samples: np.ndarray, colour: int, interlaced: bool) -> bytes:
 @pytest.mark.parametrize("interlaced", [False, True])
 @pytest.mark.parametrize("colour, depth", [(0, 1), (2, 3), (3, 1), (4, 2), (6, 4)])
 def test_every_colour_type_and_row_filter_is_decoded(colour, depth, interlaced):
-    for shape in ((1, 1), (21, 3), (11, 19)):
+    for shape in ((1, 1), (21, 3), (11, 19), (13, 1), (3, 9)):
         samples = np.random.default_rng(1).choice([0, 1, 2, 3, 128, 255], (*shape, depth)).astype(np.uint8)
         expected = PALETTE[samples[..., 0]] if colour == 3 else samples[..., :3] if depth > 2 else samples[..., :1]
         decoded = decode_png(png_file(samples, colour, interlaced))
         assert decoded.shape == (*shape, 3) and (decoded == expected).all()
 
 
+def test_twelve_megapixels_without_row_filters_are_decoded_within_a_second():
+    picture = np.tile(PALETTE[:250], (3000, 16, 1))
+    content, began = encode_png(picture), time.thread_time()
+    decoded = decode_png(content)
+    assert time.thread_time() - began < 1 and (decoded == picture).all()
+
+
 def test_any_cut_or_changed_byte_makes_a_picture_undecodable():
     intact = encode_png(PALETTE[:6].reshape(2, 3, 3))
     for place in range(len(intact)):
@@ -142,10 +151,14 @@ def test_the_filters_find_their_patterns_wherever_they_are(spark, tmp_path, out)
     contents = {"a.png": encode_png(picture), "flat.png": encode_png(picture[:3]), "cut.png": encode_png(picture)[:-1]}
     files = [{"file_id": n, "file_path": name, "content": data} for n, (name, data) in enumerate(contents.items())]
     data = write_tables(tmp_path, photo_files=[file | {"owner_id": "ana"} for file in files], vision_filters=filters)
-    assert values(queries.index_photo_content(spark, data, out), "file_name", "face_count", "labels", "error") == [
-        ("a.png", 2, ["dog"], None),
-        ("cut.png", None, None, "undecodable"),
-        ("flat.png", 0, [], None),
-    ]
+    found = queries.index_photo_content(spark, data, out).drop("owner_id")
+    assert values(found.withColumn("embedding", F.slice("embedding", 2, 9)), *found.columns) == sorted(
+        [
+            (sha256(contents["a.png"]), [2, 31], [1, 20], ["dog"], [32 * 612 - 15_000], [32 * 612 - 15_000], None),
+            (sha256(contents["cut.png"]), None, None, None, None, None, "undecodable"),
+            (sha256(contents["flat.png"]), [], [], [], [], [], None),
+        ]
+    )
     [asset] = records(PhotoLibrary(spark, out).assets.read().where("file_name = 'a.png'"))
-    assert (asset["embedding"], asset["detections"]) == ([0, 32 * 612 - 15_000], [{"label": "dog", "score": 0.8}])
+    assert asset["embedding"][0] < 0 and asset["embedding"][1:] == [32 * 612 - 15_000]
+    assert asset["detections"] == [{"label": "dog", "score": 0.8}]
