@@ -7,8 +7,10 @@ streamed where they are needed. A path is either mounted on every executor or a
 
 import hashlib
 import os
+import stat
 from collections import deque
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 from typing import BinaryIO
 
@@ -27,9 +29,13 @@ _ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes bigint, modified_mic
 def list_files(spark: SparkSession, root: str, folders_per_visit: int = 512) -> DataFrame:
     """Every file below ``root``: ``path``, ``relative_path``, ``size_bytes`` and ``modified_at``.
 
-    A task lists a limited number of folders below each one it is given, and hands the rest back to be
-    spread over the cluster, so one huge subtree does not stay with one task. Links to folders are not
-    followed.
+    First only names are listed. A task streams those of a limited number of folders below each one it is given,
+    and hands the rest back to be spread over the cluster. The names are then cut into ranges of equal size, and
+    every task fetches the details of its own range, which is the part that costs a call for each file. So neither
+    a huge subtree nor one flat folder stays with one task.
+
+    An object store gives a folder's names and details in one answer. Links to folders are not followed, and a file
+    that vanishes meanwhile is left out.
     """
     root = workspace.qualified(spark, root).removeprefix("file:").rstrip("/")
     folders = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
@@ -42,7 +48,8 @@ def list_files(spark: SparkSession, root: str, folders_per_visit: int = 512) ->
             break
         tasks = min(counted["folders"], workspace.task_count(spark))
         folders = entries.where("is_folder").select("path").repartition(tasks, "path")
-    return stack(found).select(
+    in_ranges = stack(found).repartitionByRange(workspace.task_count(spark), "path")
+    return workspace.materialize(map_records(in_ranges, _with_details, _ENTRY_SCHEMA)).select(
         "path",
         after_prefix("path", f"{root}/").alias("relative_path"),
         "size_bytes",
@@ -90,34 +97,38 @@ CHECKSUM = FileHook(sha256, "checksum string")
 def _walk(starts: Iterator[dict], limit: int) -> Iterator[dict]:
     """The files in the first ``limit`` folders from each start, and the folders not reached."""
     for start in starts:
-        waiting = deque([start["path"]])
-        for _ in range(limit):
-            if not waiting:
-                break
-            folder = waiting.popleft()
-            for name, size_bytes, modified_ns in _list_folder(folder):
-                path = f"{folder}/{name}"
-                if size_bytes is None:
-                    waiting.append(path)
+        waiting, room = deque([start["path"]]), limit - 1
+        while waiting:
+            for entry in _list_folder(waiting.popleft()):
+                if entry["is_folder"] and room:
+                    waiting.append(entry["path"])
+                    room -= 1
                 else:
-                    micros = modified_ns // 1000
-                    yield {"path": path, "is_folder": False, "size_bytes": size_bytes, "modified_micros": micros}
-        yield from ({"path": path, "is_folder": True} for path in waiting)
+                    yield entry
 
 
-def _list_folder(folder: str) -> Iterator[tuple[str, int | None, int | None]]:
-    """Name, size and modification time in nanoseconds of each entry; folders have no size."""
+def _list_folder(folder: str) -> Iterator[dict]:
+    """The entries of a folder, with their details only if those come with the names."""
     if "://" in folder:
         filesystem, location = _remote(folder)
         for info in filesystem.get_file_info(fs.FileSelector(location)):
-            yield info.base_name, info.size, info.mtime_ns
+            details = {"size_bytes": info.size, "modified_micros": info.mtime_ns // 1000} if info.is_file else {}
+            yield {"path": f"{folder}/{info.base_name}", "is_folder": not info.is_file} | details
         return
     with os.scandir(folder) as entries:
         for entry in entries:
-            if entry.is_dir(follow_symlinks=False):
-                yield entry.name, None, None
-            elif entry.is_file():
-                yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns
+            yield {"path": f"{folder}/{entry.name}", "is_folder": entry.is_dir(follow_symlinks=False)}
+
+
+def _with_details(entries: Iterator[dict]) -> Iterator[dict]:
+    """The entries that are files, or links to files, with their size and modification time."""
+    for entry in entries:
+        if entry["size_bytes"] is not None:
+            yield entry
+            continue
+        with suppress(FileNotFoundError):
+            if stat.S_ISREG((details := os.stat(entry["path"])).st_mode):
+                yield entry | {"size_bytes": details.st_size, "modified_micros": details.st_mtime_ns // 1000}
 
 
 def _remote(path: str) -> tuple[fs.FileSystem, str]:

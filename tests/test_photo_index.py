@@ -5,12 +5,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from medialytics.jobs import photo_index
 from medialytics.jobs.photo_import import PhotoLibrary, import_exports
 from medialytics.sources import file_tree
 from medialytics.sources.store import read_published
+from medialytics.workspace import task_count
 from tests.support import at, frame, stored_rows, values, write_files, zipped
 
 
@@ -20,6 +22,22 @@ def test_every_file_is_listed_when_folders_are_handed_between_tasks(spark, tmp_p
     assert values(listed, "relative_path", "size_bytes") == sorted((name, len(text)) for name, text in files.items())
 
 
+def test_the_details_of_one_flat_folder_are_fetched_by_every_task(spark, tmp_path, monkeypatch):
+    root = write_files(tmp_path, {f"{number:05}.jpg": "x" for number in range(6000)})
+    (tmp_path / "dead link").symlink_to("nowhere")
+    (tmp_path / "link to folder").symlink_to(tmp_path)
+    with_details = file_tree._with_details
+
+    def noting_the_task(entries):
+        return (entry | {"size_bytes": TaskContext.get().partitionId()} for entry in with_details(entries))
+
+    monkeypatch.setattr(file_tree, "_with_details", noting_the_task)
+    tasks = [task for _, task in values(file_tree.list_files(spark, root), "relative_path", "size_bytes")]
+    assert len(tasks) == 6000 and tasks == sorted(tasks)
+    shares = [tasks.count(task) for task in range(task_count(spark))]
+    assert max(shares) < 3 * min(shares)
+
+
 def test_a_hook_reads_paths_and_uris_and_reports_what_it_cannot(spark, tmp_path):
     root = write_files(tmp_path, {"100% #1.jpg": "x"})
     paths = [f"{root}/100% #1.jpg", f"file://{root}/100% #1.jpg", f"{root}/gone.jpg"]
