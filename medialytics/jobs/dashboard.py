@@ -1,83 +1,157 @@
-"""The daily monitoring dashboard, built from what the loading and decision jobs have stored in one folder."""
+"""The daily monitoring dashboard, built from what the loading and decision jobs have stored in one folder.
+
+Every figure is kept by day and by the table that it comes from. A refresh counts only those days again in which that
+table has gained or changed a row, and puts the dashboard together from the kept figures.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medialytics.functions.logic import any_of
+from medialytics.functions.logic import any_of, holds
 from medialytics.functions.numbers import percent
-from medialytics.functions.times import utc_date
+from medialytics.functions.times import DAY, EPOCH, day_number, utc_date
 from medialytics.jobs.conversion import attempts_table
-from medialytics.jobs.downloads import decide_events
+from medialytics.jobs.daily_decisions import daily_decisions_table, refresh_decisions
 from medialytics.jobs.logs import dated_lines_table
 from medialytics.jobs.playback import bad_messages_table, events_table, history_table
+from medialytics.operators import decisions
 from medialytics.operators.history import completed_history
 from medialytics.operators.joins import stack
 from medialytics.operators.logs import LATENCY_TARGET_MS, daily_decision_rates
 from medialytics.operators.ranking import first_per_key
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
-from medialytics.sources.logs import read_log_files
-from medialytics.sources.store import publish
-from medialytics.workspace import materialize_measured
+from medialytics.sources.bookmarks import Bookmark
+from medialytics.sources.logs import DECISION_LOG, read_log_files, write_log_days
+from medialytics.sources.store import AppendTable, UpsertTable, publish
+from medialytics.workspace import materialize, materialize_measured, task_count
 
 COUNTS = ("events", "bad_messages", "triggered", "rejected", "active_users", "slow_events", "failed_conversions")
 
+_FIGURES = f"source string, day date, {', '.join(f'{name} bigint' for name in COUNTS)}, top_item_id string"
+
 
 def refresh_dashboard(
-    catalog: DataFrame, viewers: DataFrame, out: str, policy: DownloadPolicy = DEFAULT_POLICY
+    catalog: DataFrame, viewers: DataFrame, out: str, policy: DownloadPolicy = DEFAULT_POLICY, rebuild: bool = False
 ) -> DataFrame:
-    """Decide on all stored events anew, and replace the ``dashboard``: one row for each UTC day with any activity.
+    """Bring the decisions up to date, and replace the ``dashboard``: one row for each UTC day with any activity.
 
-    Late input thereby revises its days. Decisions are counted from their log, as an operator would, and
-    nothing is published if that log disagrees with the decisions table.
+    A late play revises its own day, and the later ones whose decisions it changes. Decisions are counted from their
+    log, as an operator would, and nothing is published if that log disagrees with the decisions table. ``rebuild``
+    logs and counts every day again.
     """
     spark = catalog.sparkSession
-    events = events_table(spark, out).read()
-    decided = decide_events(events, catalog, viewers, out, policy).withColumn("day", utc_date("ts"))
-    plays = completed_history(history_table(spark, out).read(), policy)
-    slow = dated_lines_table(spark, out).read(F.col("latency_ms") >= LATENCY_TARGET_MS)
-    failures = attempts_table(spark, out).read().where(~F.col("success"))
-    facts = stack(
-        [
-            _per_day(events, "ts", events=F.count("*")),
-            _per_day(bad_messages_table(spark, out).read(), "ts", bad_messages=F.count("*")),
-            daily_decision_rates(read_log_files(spark, f"{out}/decision_log")).drop("trigger_share"),
-            _per_day(decided, "ts", downloads=F.count_if("download"), decisions=F.count("*")),
-            _per_day(plays, "played_at", active_users=F.count_distinct("user_id")),
-            _per_day(slow, "logged_at", slow_events=F.count("*")),
-            _per_day(failures, "attempted_at", failed_conversions=F.count("*")),
-            _new_bytes(decided, catalog),
-        ]
-    )
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in facts.columns if name != "day"]
-    unlogged = F.expr("triggered != downloads OR triggered + rejected != decisions")
-    days = facts.dropna(subset="day").groupBy("day").agg(*totals)
-    days, counted = materialize_measured(days, odd=F.count_if(unlogged))
-    if counted["odd"]:
-        raise RuntimeError(f"the decision log in {out} disagrees with the decisions on {counted['odd']} days")
+    refresh_decisions(catalog, viewers, out, policy)
+    figures = _Figures(UpsertTable(spark, f"{out}/daily_figures", _FIGURES, ["source", "day"]), out, rebuild)
+    first_days = UpsertTable(spark, f"{out}/first_days", "item_id string, watched date, kept date", ["item_id"])
 
+    decided = materialize(figures.reopen("decisions", daily_decisions_table(spark, out), "ts"))
+    plays = completed_history(figures.reopen("history", history_table(spark, out), "played_at"), policy)
+    lines = figures.reopen("logs", dated_lines_table(spark, out), "logged_at")
+    bad_messages = figures.reopen("quarantine", bad_messages_table(spark, out), "ts")
+    attempts = figures.reopen_all("tracker", attempts_table(spark, out))
+    counted = {
+        "events": _per_day(figures.reopen("events", events_table(spark, out), "ts"), "ts", events=F.count("*")),
+        "quarantine": _per_day(bad_messages, "ts", bad_messages=F.count("*")),
+        "history": _per_day(plays, "played_at", active_users=F.count_distinct("user_id")),
+        "logs": _per_day(lines.where(F.col("latency_ms") >= LATENCY_TARGET_MS), "logged_at", slow_events=F.count("*")),
+        "tracker": _per_day(attempts.where(~F.col("success")), "attempted_at", failed_conversions=F.count("*")),
+    }
+    if not decided.isEmpty():
+        counted["decisions"] = _logged_decisions(decided, out).join(_most_rewatched(decided), "day", "left")
+        _update_first_days(first_days, decided, daily_decisions_table(spark, out))
+    facts = stack([figures.store(counted), _new_bytes(first_days.read(), catalog)]).dropna(subset="day")
+
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*COUNTS, "watched_bytes", "kept_bytes")]
     # This window sees one row for each day.
     watched, kept = (F.sum(name).over(Window.orderBy("day")) for name in ("watched_bytes", "kept_bytes"))
     dashboard = (
-        days.withColumn("saved_pct", percent(watched - kept, watched))
+        facts.groupBy("day")
+        .agg(*totals, F.max("top_item_id").alias("top_item_id"))
+        .withColumn("saved_pct", percent(watched - kept, watched))
         .where(any_of(F.col(name) > 0 for name in COUNTS))
-        .join(_most_rewatched(decided), "day", "left")
     )
     return publish(dashboard.select("day", *COUNTS, "top_item_id", "saved_pct"), f"{out}/dashboard")
 
 
+class _Figures:
+    """The stored figures during one refresh, which reopens some days of each source and then stores their counts."""
+
+    def __init__(self, table: UpsertTable, out: str, rebuild: bool):
+        self._table, self._reopened = table, []
+        self._bookmark = Bookmark(table.spark, f"{out}/bookmarks/dashboard", rewind=rebuild)
+
+    def reopen(self, source: str, table: AppendTable | UpsertTable, time: str) -> DataFrame:
+        """All rows of the days in which a table has changed. The ``time`` of a row must never change."""
+        scan = table.read_all_versions() if isinstance(table, UpsertTable) else table.read()
+        days = self._bookmark.unread(scan).agg(F.collect_set(day_number(time))).first()[0]
+        if not days:
+            return scan.limit(0)
+        self._reopened.append((F.col("source") == source) & F.unix_date("day").isin(days))
+        if table.day_of:
+            return table.around(days).read()
+        in_range = F.col(time).between(EPOCH + min(days) * DAY, EPOCH + (max(days) + 1) * DAY)
+        return table.read(in_range & day_number(time).isin(days))
+
+    def reopen_all(self, source: str, table: UpsertTable) -> DataFrame:
+        """All rows of a table whose rows can move to another day, or none if it has not changed."""
+        if self._bookmark.unread(table.read_all_versions()).isEmpty():
+            return table.read().limit(0)
+        self._reopened.append(F.col("source") == source)
+        return table.read()
+
+    def store(self, counted: dict[str, DataFrame]) -> DataFrame:
+        """Replace the reopened figures by those ``counted`` for each source, and return all figures."""
+        kept = [self._table.read().where(~holds(any_of(self._reopened)))]
+        self._table.replace(stack(kept + [rows.withColumn("source", F.lit(name)) for name, rows in counted.items()]))
+        self._bookmark.advance()
+        return self._table.read()
+
+
 def _per_day(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
     return rows.groupBy(utc_date(time).alias("day")).agg(*(value.alias(name) for name, value in measures.items()))
 
 
-def _new_bytes(decided: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each title's size, once on the ``day`` it was first watched and once on the day it was first chosen."""
-    titles = decided.groupBy("item_id").agg(
-        F.min("day").alias("watched"), F.min(F.when(F.col("download"), F.col("day"))).alias("kept")
-    )
-    sized = titles.join(catalog.select("item_id", "size_bytes"), "item_id")
-    return stack(sized.select(first, "size_bytes").toDF("day", f"{first}_bytes") for first in ("watched", "kept"))
+def _logged_decisions(decided: DataFrame, out: str) -> DataFrame:
+    """Write the log of some whole days, and count it as read back."""
+    spark, order = decided.sparkSession, ("ts", "event_id")
+    in_order = decided.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
+    folder = write_log_days(decisions.decision_log_lines(in_order), f"{out}/decision_log", DECISION_LOG)
+    expected = _per_day(decided, "ts", downloads=F.count_if("download"), decisions=F.count("*"))
+    both = daily_decision_rates(read_log_files(spark, folder)).join(expected, "day", "full").fillna(0)
+    unlogged = F.expr("triggered != downloads OR triggered + rejected != decisions")
+    days, counted = materialize_measured(both, odd=F.count_if(unlogged))
+    if counted["odd"]:
+        raise RuntimeError(f"the decision log in {out} disagrees with the decisions on {counted['odd']} days")
+    return days
 
 
 def _most_rewatched(decided: DataFrame) -> DataFrame:
-    rewatches = decided.where(F.col("watch_count") >= 2).groupBy("day", F.col("item_id").alias("top_item_id")).count()
+    title_of_day = (utc_date("ts").alias("day"), F.col("item_id").alias("top_item_id"))
+    rewatches = decided.where(F.col("watch_count") >= 2).groupBy(*title_of_day).count()
     return first_per_key(rewatches, ["day"], [F.desc("count"), "top_item_id"])
+
+
+def _update_first_days(first_days: UpsertTable, decided: DataFrame, all_decisions: UpsertTable) -> None:
+    """Keep the days on which each title was first ``watched`` and first ``kept``, given some days' decisions.
+
+    Those only move earlier, unless changed facts withdraw the first choice. Then the title's other days are read.
+    """
+
+    def days(plays: DataFrame) -> DataFrame:
+        per_day = plays.groupBy("item_id", utc_date("ts").alias("watched")).agg(F.bool_or("download").alias("chosen"))
+        return per_day.select("item_id", "watched", F.when(F.col("chosen"), F.col("watched")).alias("kept"))
+
+    revised = materialize(days(decided))
+    stored = first_days.read(among=revised.select("item_id").distinct())
+    declined = revised.where(F.isnull("kept")).select("item_id", F.col("watched").alias("kept"))
+    withdrawn = materialize(stored.join(declined, ["item_id", "kept"], "left_semi").select("item_id"))
+    parts = [revised, stored.join(withdrawn, "item_id", "left_anti")]
+    if not withdrawn.isEmpty():
+        parts.append(days(all_decisions.read(among=withdrawn)))
+    first_days.upsert(stack(parts).groupBy("item_id").agg(*(F.min(name).alias(name) for name in ("watched", "kept"))))
+
+
+def _new_bytes(first_days: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each title's size, once on the ``day`` it was first watched and once on the day it was first chosen."""
+    sized = first_days.join(catalog.select("item_id", "size_bytes"), "item_id")
+    return stack(sized.select(first, "size_bytes").toDF("day", f"{first}_bytes") for first in ("watched", "kept"))

@@ -39,14 +39,19 @@ def quarantine_messages(parsed: DataFrame, out: str) -> None:
     bad_messages_table(parsed.sparkSession, out).append_new(parsed.where(F.col("error").isNotNull()))
 
 
-def ingest_webhooks(webhooks: DataFrame, out: str) -> DataFrame:
-    """Store each message once, as an event or in quarantine, and return all that both tables hold."""
-    spark = webhooks.sparkSession
+def store_webhooks(webhooks: DataFrame, out: str) -> None:
+    """Store each message once, as an event or in quarantine."""
     valid = F.col("error").isNull()
     parsed = parse_webhooks(webhooks).withColumn("payload", F.when(~valid, F.col("payload")))
     with cached(parsed) as messages:
-        events_table(spark, out).append_new(messages.where(valid))
+        events_table(webhooks.sparkSession, out).append_new(messages.where(valid))
         quarantine_messages(messages, out)
+
+
+def ingest_webhooks(webhooks: DataFrame, out: str) -> DataFrame:
+    """Store each message once, and return all that the events and the quarantine hold."""
+    spark = webhooks.sparkSession
+    store_webhooks(webhooks, out)
     quarantined = parse_webhooks(bad_messages_table(spark, out).read())
     return stack([events_table(spark, out).read(), quarantined.drop("payload")])
 

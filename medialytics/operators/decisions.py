@@ -89,6 +89,11 @@ def is_instant_download(policy: DownloadPolicy = DEFAULT_POLICY) -> Column:
     return holds(any_of(_instant_rules(policy.classic_rating, policy.rare_enabled).values()))
 
 
+def instant_reason(policy: DownloadPolicy = DEFAULT_POLICY) -> Column:
+    """The reason for which a title is downloaded on its first finished play, or null."""
+    return first_match(_instant_rules(policy.classic_rating, policy.rare_enabled))
+
+
 def is_chosen() -> Column:
     """Whether a decision asks for its title: it is positive, and its user is no guest."""
     return F.col("download") & F.col("tracked")

@@ -5,9 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from medialytics.jobs import playback as jobs
+from medialytics.jobs import viewer_dashboard
 from medialytics.learning import preferences, rewatch
 from medialytics.operators import decisions, history, playback
 from medialytics.plans.inputs import AS_OF, completed_history, finished_plays, history_plays, valid_events
+from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.tables import read_table, read_tables
 from medialytics.sources.webhooks import STOP
 from medialytics.streaming import playback as live
@@ -66,6 +68,17 @@ def user_watch_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return playback.watch_patterns(valid_events(spark, data_dir, STOP, details=["client", "play_method"]))
 
 
+def refresh_viewer_dashboard(
+    spark: SparkSession, data_dir: str, out: str | None = None, loads: int = 3, policy: DownloadPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Load the webhooks in instalments, and after each revise the monthly viewing profiles that it affects."""
+    out = out or new_folder(spark, "viewer-dashboard")
+    for webhooks in instalments(spark, data_dir, "playback_webhooks", loads):
+        jobs.store_webhooks(webhooks, out)
+        viewer_dashboard.refresh_profiles(*read_tables(spark, data_dir, "catalog_titles", "viewers"), out, policy)
+    return viewer_dashboard.profiles_table(spark, out).read()
+
+
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The continue-watching list: where each user left each unfinished title."""
     return playback.resume_positions(valid_events(spark, data_dir))
@@ -121,7 +134,7 @@ def stream_watch_state(spark: SparkSession, data_dir: str, out: str | None = Non
     """Keep each user's play count and last position per title current from the webhook stream."""
     out = out or new_folder(spark, "watch-state")
     backfill(spark, data_dir, "playback_webhooks", live.start_watch_state, out)
-    return live.watch_state_table(spark, out).read()
+    return live.watch_state_table(spark, out).read().drop("last_event_id")
 
 
 def predict_rewatch(

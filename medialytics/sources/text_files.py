@@ -1,5 +1,7 @@
 """Plain text files as numbered lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +10,16 @@ from medialytics.functions.paths import after_prefix
 from medialytics.operators.ranking import number_slices
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, parts: Sequence[str] = ()) -> DataFrame:
     """Every line below ``folder`` as ``file``, its path from there, ``line_no`` from 1, and ``text``.
 
-    A large file is read by many tasks, each numbering its own split, and no line is shuffled for it.
+    A large file is read by many tasks, each numbering its own split, and no line is shuffled for it. If some
+    subfolders are named in ``parts``, only those are read.
     """
     root = workspace.qualified(spark, folder).rstrip("/") + "/"
     # File paths are reported as URIs, in which a plus sign is not an encoded space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    lines = spark.read.text([f"{folder}/{part}" for part in parts] or folder, recursiveFileLookup=True).select(
         after_prefix(path, root).alias("file"),
         F.col("value").alias("text"),
         F.col("_metadata.file_block_start").alias("split"),
