@@ -4,18 +4,20 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medialytics.jobs.conversion import attempts_table
 from medialytics.jobs.dashboard import refresh_dashboard
+from medialytics.jobs.log_index import LogIndex, pattern_searches, text_searches
 from medialytics.jobs.logs import ingest_logs
-from medialytics.jobs.playback import ingest_webhooks, sync_history
+from medialytics.jobs.playback import store_webhooks, sync_history
 from medialytics.operators import logs
 from medialytics.plans.inputs import log_lines
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.logs import RECEIVED, REJECTED, TRIGGERED
 from medialytics.sources.tables import read_table, read_tables
 from medialytics.streaming import monitoring
-from medialytics.streaming.backfill import backfill
+from medialytics.streaming.backfill import backfill, instalments
 from medialytics.workspace import new_folder
 
 # What an operator looks for first when downloads misbehave.
@@ -25,6 +27,8 @@ USUAL_SEARCHES = (
     logs.Search("webhook", "webhook", tail=50, ignore_case=True),
 )
 SEARCH_START = datetime(2025, 11, 1, tzinfo=UTC)
+# Counts stuck at zero, webhooks that did not get through, and server errors.
+FAULT_PATTERNS = ("watch count for .*: 0", "webhook.*(failed|timed out)", "status=5[0-9][0-9]")
 
 
 def ingest_service_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -39,6 +43,18 @@ def search_logs(
     return logs.search_logs(log_lines(spark, data_dir), searches, since)
 
 
+def indexed_log_search(
+    spark: SparkSession, data_dir: str, out: str | None = None, patterns: Sequence[str] = FAULT_PATTERNS, loads: int = 2
+) -> DataFrame:
+    """Index the logs in instalments, and trace every failed download's title and known faults through them."""
+    index = LogIndex(spark, f"{out or new_folder(spark, 'logs')}/log_index")
+    for lines in instalments(spark, data_dir, "service_logs", loads):
+        index.add(lines)
+    failed = read_table(spark, data_dir, "library_movies").where(F.col("queue_state") == "failed")
+    searches = text_searches(failed.select(F.trim("title").alias("title")), "title")
+    return index.search(searches.unionByName(pattern_searches(spark, patterns))).drop("message")
+
+
 def daily_decision_rates(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Downloads triggered and declined per day."""
     return logs.daily_decision_rates(log_lines(spark, data_dir), zone)
@@ -74,9 +90,9 @@ def stream_decision_rates(spark: SparkSession, data_dir: str, out: str | None =
 def refresh_monitoring_dashboard(
     spark: SparkSession, data_dir: str, out: str | None = None, policy: DownloadPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Load events, history, logs and tracker, decide on the stored events, and report on every day so far."""
+    """Load events, history, logs and tracker, decide on the new events, and revise the days that they affect."""
     out = out or new_folder(spark, "dashboard")
-    ingest_webhooks(read_table(spark, data_dir, "playback_webhooks"), out)
+    store_webhooks(read_table(spark, data_dir, "playback_webhooks"), out)
     sync_history(read_table(spark, data_dir, "watch_lookups"), out)
     ingest_logs(read_table(spark, data_dir, "service_logs"), out)
     attempts_table(spark, out).upsert_changed(read_table(spark, data_dir, "conversion_attempts"))
