@@ -11,8 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from medialytics.jobs import conversion_reports, logs, network, photo_import, photo_index, thumbnails
-from medialytics.jobs.conversion import import_tracker
+from medialytics.jobs.conversion import import_tracker, reconcile_tracker
+from medialytics.jobs.downloads import record_requests
+from medialytics.jobs.log_index import LogIndex, pattern_searches
 from medialytics.jobs.playback import load_exports, load_history
+from medialytics.learning.thresholds import apply_thresholds
 from medialytics.operators import dns
 from medialytics.operators.decisions import describe_titles
 from medialytics.plans.index import SUBJECTS, all_queries, queries_of
@@ -23,14 +26,16 @@ from medialytics.sources.database import DatabaseTable
 from medialytics.sources.logs import read_log_files
 from medialytics.sources.rules import read_rule_files
 from medialytics.sources.snapshots import Snapshots
+from medialytics.sources.store import Revisions, read_published
 from medialytics.sources.tables import SCHEMAS, read_table, read_tables
-from medialytics.streaming import conversion, downloads, monitoring, playback, sessions
+from medialytics.streaming import conversion, downloads, managed, monitoring, playback, sessions
 from medialytics.streaming.runner import StreamSettings, read_arrivals
 from medialytics.workspace import materialize, new_folder
 
 # Each streaming job with the raw table whose rows arrive in its inbox.
 STREAMS = {
     "downloads": ("playback_webhooks", downloads.start_downloads),
+    "managed-downloads": ("playback_webhooks", managed.start_managed_downloads),
     "sessions": ("playback_webhooks", sessions.start_sessions),
     "watch-state": ("playback_webhooks", playback.start_watch_state),
     "loops": ("playback_webhooks", playback.start_loop_alerts),
@@ -69,6 +74,7 @@ def run_query(options: argparse.Namespace) -> None:
         "out": options.out,
         "as_of": options.as_of,
         "limit": options.limit,
+        "budget_bytes": options.budget_bytes,
         "last_tuned": options.last_tuned,
         "reconcile": options.reconcile or None,
         "policy": None if policy == DEFAULT_POLICY else policy,
@@ -133,6 +139,20 @@ def ingest_logs(options: argparse.Namespace) -> None:
     _print_counts(logs.ingest_logs(lines, options.out), "kind")
 
 
+def index_logs(options: argparse.Namespace) -> None:
+    """Add the new lines of a folder of plain log files to the search index."""
+    spark = build_session(options.master)
+    LogIndex(spark, f"{options.out}/log_index").add(read_log_files(spark, options.folder, options.log_name))
+
+
+def search_logs(options: argparse.Namespace) -> None:
+    """Print the indexed lines that some regular expressions match."""
+    spark = build_session(options.master)
+    found = LogIndex(spark, f"{options.folder}/log_index").search(pattern_searches(spark, options.patterns))
+    for line in found.drop("search_text").distinct().orderBy("logged_at", "line_id").toLocalIterator():
+        print(f"{line.log_file}: {line.message}")
+
+
 def load_blocklists(options: argparse.Namespace) -> None:
     """Compile the lists in the block/ folder of a folder of rule files."""
     rules = read_rule_files(build_session(options.master), options.folder)
@@ -157,6 +177,12 @@ def copy_tracker(options: argparse.Namespace) -> None:
     print(f"new rows: {import_tracker(source, options.out, options.readers)}")
 
 
+def repair_tracker(options: argparse.Namespace) -> None:
+    """Repair the copy of the conversion tracker after edits, late inserts and deletes in its database."""
+    source = DatabaseTable(build_session(options.master), options.url, options.table, options.id_column)
+    _print_counts(reconcile_tracker(source, options.out), "change")
+
+
 def take_snapshot(options: argparse.Namespace) -> None:
     """Back up a raw table as a compressed snapshot named after the current time."""
     spark = build_session(options.master)
@@ -168,6 +194,17 @@ def restore_snapshot(options: argparse.Namespace) -> None:
     Snapshots(build_session(options.master), options.folder).restore(options.name).write.parquet(options.save)
 
 
+def publish_facts(options: argparse.Namespace) -> None:
+    """Give managed-downloads the present titles, library, viewers, tuned thresholds and download history."""
+    spark, tuned = build_session(options.master), f"{options.out}/watch_thresholds"
+    catalog, viewers, library = read_tables(spark, options.data, "catalog_titles", "viewers", "library_movies")
+    if Revisions(spark, tuned).current():
+        viewers = apply_thresholds(viewers, read_published(spark, tuned))
+    titles = describe_titles(catalog, library, _policy(options))
+    managed.Facts(spark, options.out).publish(titles, viewers, options.since or datetime.now(UTC))
+    record_requests(read_table(spark, options.data, "download_history"), options.out)
+
+
 def watch(options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     if options.job in ("downloads", "dns-rates") and not options.data:
@@ -210,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="write the whole result to this new folder instead of showing its start")
     run.add_argument("--as-of", type=_moment, help="an ISO 8601 time to use in place of the current one")
     run.add_argument("--limit", type=int, help="the length of a top list")
+    run.add_argument("--budget-bytes", type=int, help="how much local disk the movies may take")
     run.add_argument("--last-tuned", type=_moment, help="when the thresholds in force were last tuned")
     run.add_argument("--reconcile", action="store_true", help="trust the scan of the mirror over the copies booked")
     _add_policy_options(run)
@@ -233,19 +271,25 @@ def _parser() -> argparse.ArgumentParser:
     previews.add_argument("library", help="folder that photos were imported into")
     previews.add_argument("--size-limit", type=int, default=32, help="the longer side, in pixels")
 
-    log_files = folder_job(command("ingest-logs", ingest_logs))
-    log_files.add_argument("--log-name", help="the log that all files belong to, if they are not named after it")
+    for name, load in (("ingest-logs", ingest_logs), ("index-logs", index_logs)):
+        log_files = folder_job(command(name, load))
+        log_files.add_argument("--log-name", help="the log that all files belong to, if they are not named after it")
+
+    search = command("search-logs", search_logs)
+    search.add_argument("folder", help="folder that logs were indexed into")
+    search.add_argument("patterns", nargs="+", metavar="PATTERN", help="in lower case, as the lines are seen")
 
     for name, load in (("load-catalog", load_catalog), ("load-history", load_history_responses)):
         exports = folder_job(command(name, load))
         exports.add_argument("--whole-files", action="store_true", help="each file is one response, not each line")
 
-    tracker = command("import-tracker", copy_tracker)
-    tracker.add_argument("url", help="JDBC URL of the database")
-    tracker.add_argument("table")
-    tracker.add_argument("--out", required=True, help=_OUT_HELP)
-    tracker.add_argument("--id-column", default="conversion_id", help="as the database's SQL spells it")
-    tracker.add_argument("--readers", type=int, default=8, help="connections to read with")
+    for name, copy in (("reconcile-tracker", repair_tracker), ("import-tracker", copy_tracker)):
+        tracker = command(name, copy)
+        tracker.add_argument("url", help="JDBC URL of the database")
+        tracker.add_argument("table")
+        tracker.add_argument("--out", required=True, help=_OUT_HELP)
+        tracker.add_argument("--id-column", default="conversion_id", help="as the database's SQL spells it")
+    commands.choices["import-tracker"].add_argument("--readers", type=int, default=8, help="connections to read with")
 
     snapshot = command("snapshot", take_snapshot)
     snapshot.add_argument("table", choices=SCHEMAS, metavar="TABLE")
@@ -257,6 +301,12 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("name", help="the snapshot's time as yyyyMMdd_HHmmss")
     restore.add_argument("--save", required=True, help="new folder for the rows")
 
+    facts = command("publish-facts", publish_facts)
+    facts.add_argument("--data", required=True, help=_DATA_HELP)
+    facts.add_argument("--out", required=True, help="folder of the managed-downloads job, which may be running")
+    facts.add_argument("--since", type=_moment, help="an ISO 8601 time from which they hold, if not from now")
+    _add_policy_options(facts)
+
     stream = command("watch", watch)
     stream.add_argument("job", choices=STREAMS)
     folder_job(stream)
