@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A batch for Python is held outside the executor's heap, several times over, and the default one is ten times as large.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "6000000"}
+
 RECOMMENDED_SETTINGS = {
+    **SMALL_BATCHES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # This limit applies to sizes measured at run time, so it can be bolder than the one for estimates.
@@ -26,10 +30,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. The recommended settings yield to ``settings`` and to the cluster's own."""
     builder = SparkSession.builder.appName("medialytics").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    set_defaults(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """For entry points: apply for good those settings that the session has no value for."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 @contextmanager

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -82,6 +82,20 @@ def scratch_scope() -> Iterator[None]:
             filesystem.cancelDeleteOnExit(location)
 
 
+def materialize_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before. Once a result is stored, all earlier tables go."""
+    result = []
+    for step in steps:
+        with scratch_scope():
+            made = _scoped_scratch.get()
+            made += result
+            rows = materialize(step(rows))
+            result = [made.pop()]
+    if (outer := _scoped_scratch.get()) is not None:
+        outer += result
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that reads them several times."""

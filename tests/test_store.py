@@ -159,6 +159,17 @@ def test_a_scope_takes_only_its_own_scratch_tables_with_it(spark):
     assert not any(workspace.exists(spark, path) for path in inside.inputFiles())
 
 
+def test_a_chain_of_steps_keeps_only_its_last_result(spark):
+    inputs = []
+
+    def step(rows):
+        inputs.extend(rows.inputFiles())
+        return workspace.materialize(rows.selectExpr("id + 1 AS id"))
+
+    assert values(workspace.materialize_steps(spark.range(1), [step] * 3), "id") == [3]
+    assert inputs and not any(workspace.exists(spark, path) for path in inputs)
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
