@@ -3,8 +3,9 @@
 The embeddings are clustered into cells, and each is stored with a code a sixteenth of its size, which tells how it
 differs from its cell's centre. A search goes in three steps:
 
-1. It picks the cells whose centres lie closest. There are about √n cells and it visits about ∜n of them, so the share
-   of the library that it scans falls as the library grows.
+1. It picks the cells whose centres lie closest. There are some √n cells and it visits some ∜n of them, so the share
+   of the library that it scans falls as the library grows. It visits more if, when the index was built, the true
+   neighbours of some trial photos turned out to lie in more.
 2. It draws up a shortlist from the codes of those cells. No embedding is read for that.
 3. Only the embeddings on the shortlist are fetched, and ranked by their exact cosine.
 """
@@ -35,6 +36,9 @@ MAX_CELLS = 1 << 16
 # The centres are fitted on this many vectors for each cell, and the codes on this many in all.
 SAMPLE_PER_CELL = 64
 CODE_SAMPLE = 8192
+# The cells that a search visits hold this share of the ten true neighbours of this many trial photos.
+TRIAL_RECALL = 0.95
+TRIALS = 128
 
 _VECTORS_PER_TILE = 8192
 _SEARCHES_PER_TILE = 512
@@ -66,7 +70,7 @@ class VectorIndex:
         with Revisions(self.spark, self.path).new() as folder:
             if not (count := vectors.count()):
                 return
-            cells = self.cells or min(MAX_CELLS, math.ceil(math.sqrt(count)))
+            cells = self.cells or min(MAX_CELLS, math.ceil(2 * math.sqrt(count)))
             one_in = max(1, count // max(cells * SAMPLE_PER_CELL, CODE_SAMPLE))
             sample = workspace.materialize(vectors.where(F.xxhash64("asset_id") % one_in == 0))
             centres = _train_centres(sample, cells)
@@ -75,7 +79,9 @@ class VectorIndex:
             # Sorted by cell, the files' statistics let a search skip the cells that it does not visit.
             coded = _encode(vectors, centres, quantiser).hint("rebalance", "cell").sortWithinPartitions("cell")
             coded.write.parquet(f"{folder}/vectors")
-            _Stored(self.spark, folder).write_model(centres, quantiser)
+            stored = _Stored(self.spark, folder)
+            needed = _probes_needed(stored.vectors(), unit_rows(as_matrix(drawn[-TRIALS:])), centres)
+            stored.write_model(centres, quantiser, max(needed, math.ceil(2 * math.sqrt(len(centres)))))
 
     def search(self, searches: DataFrame, k: int = 10) -> DataFrame:
         """``k`` assets for each search, or all if there are fewer, with their exact cosines."""
@@ -93,7 +99,7 @@ class VectorIndex:
         if stored.is_empty():
             return None
         cells = stored.cells().toArrow().sort_by("cell")
-        visits = _route(searches, cells, self._probes(cells), k).join(F.broadcast(stored.cells()), "cell")
+        visits = self._visits(searches, cells, stored.model()[1], k).join(F.broadcast(stored.cells()), "cell")
         possible = F.count_distinct(*SEARCH) * int(cells["vectors"].to_numpy().sum())
         return visits.agg(F.try_divide(F.sum("vectors"), possible)).first()[0]
 
@@ -101,7 +107,7 @@ class VectorIndex:
         stored = self._stored()
         if stored.is_empty():
             return empty_table(self.spark, _HIT_SCHEMA)
-        cells, quantiser = stored.cells().toArrow().sort_by("cell"), stored.quantiser()
+        cells, (quantiser, probes) = stored.cells().toArrow().sort_by("cell"), stored.model()
         centres = as_matrix(cells["centre"])
 
         def directions(held: pa.Table) -> np.ndarray:
@@ -110,13 +116,14 @@ class VectorIndex:
             codes = np.frombuffer(b"".join(held["code"].to_pylist()), np.uint8).reshape(len(held), -1)
             return centres[held["cell"][0].as_py()] + quantiser.decode(codes, centres.shape[1])
 
-        visits = workspace.materialize(_route(searches, cells, len(cells) if exhaustive else self._probes(cells), k))
+        visits = _route(searches, cells, len(cells), k) if exhaustive else self._visits(searches, cells, probes, k)
         scanned = stored.vectors().drop("code" if exhaustive else "embedding")
-        shortlist = _shortlist(visits, scanned, stored.cells(), directions, self.candidates * k)
+        shortlist = _shortlist(workspace.materialize(visits), scanned, stored.cells(), directions, self.candidates * k)
         return best_matches(_with_cosines(shortlist, searches, stored.vectors(), centres.shape[1]), k)
 
-    def _probes(self, cells: pa.Table) -> int:
-        return self.probes or math.ceil(2 * math.sqrt(len(cells)))
+    def _visits(self, searches: DataFrame, cells: pa.Table, fitted_probes: int, k: int) -> DataFrame:
+        """Where cells are small, a search goes on until it has seen a few times what its shortlist holds."""
+        return _route(searches, cells, self.probes or fitted_probes, k if self.probes else 4 * self.candidates * k)
 
     def _stored(self) -> "_Stored":
         return _Stored(self.spark, Revisions(self.spark, self.path).latest())
@@ -138,15 +145,16 @@ class _Stored:
     def cells(self) -> DataFrame:
         return self.spark.read.schema(_CELL_SCHEMA).parquet(f"{self.folder}/cells")
 
-    def quantiser(self) -> ProductQuantiser:
-        return ProductQuantiser(np.array(self.spark.read.parquet(f"{self.folder}/codebooks").first()[0]))
+    def model(self) -> tuple[ProductQuantiser, int]:
+        codebooks, probes = self.spark.read.parquet(f"{self.folder}/model").first()
+        return ProductQuantiser(np.array(codebooks)), probes
 
-    def write_model(self, centres: np.ndarray, quantiser: ProductQuantiser) -> None:
+    def write_model(self, centres: np.ndarray, quantiser: ProductQuantiser, probes: int) -> None:
         named = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": list(centres)})
         sizes = self.vectors().groupBy("cell").agg(F.count("*").alias("vectors"))
         self.spark.createDataFrame(named).join(sizes, "cell", "left").fillna(0).write.parquet(f"{self.folder}/cells")
-        codebooks = pa.table({"codebooks": [quantiser.codebooks.tolist()]})
-        self.spark.createDataFrame(codebooks).write.parquet(f"{self.folder}/codebooks")
+        model = pa.table({"codebooks": [quantiser.codebooks.tolist()], "probes": [probes]})
+        self.spark.createDataFrame(model).write.parquet(f"{self.folder}/model")
 
 
 def _train_centres(sample: DataFrame, cells: int) -> np.ndarray:
@@ -180,15 +188,30 @@ def _encode(vectors: DataFrame, centres: np.ndarray, quantiser: ProductQuantiser
     return vectors.mapInArrow(encode, _VECTOR_SCHEMA)
 
 
-def _route(searches: DataFrame, cells: pa.Table, probes: int, k: int) -> DataFrame:
-    """Each search once per cell to visit: ``probes`` of them, or more if those hold fewer than ``k`` vectors."""
+def _probes_needed(vectors: DataFrame, trials: np.ndarray, centres: np.ndarray) -> int:
+    """How many cells the trial photos must visit to reach the wanted recall, from one pass over all vectors."""
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, columns, products = _best_products(trials, unit_rows(as_matrix(batch["embedding"])), 11)
+            yield pa.record_batch({"trial": rows, "cell": batch["cell"].take(columns), "product": products})
+
+    found = vectors.select("embedding", "cell").mapInArrow(closest, "trial bigint, cell int, product double")
+    # The closest photo of all is the trial itself.
+    neighbours = top_per_key(found, ["trial"], [F.desc("product"), "cell"], 11).where(F.col("place") > 1).collect()
+    turns = np.argsort(-trials @ centres.T, axis=1).argsort(axis=1)
+    return 1 + math.ceil(np.quantile([turns[row.trial, row.cell] for row in neighbours] or [0], TRIAL_RECALL))
+
+
+def _route(searches: DataFrame, cells: pa.Table, probes: int, least: int) -> DataFrame:
+    """Each search once per cell to visit: ``probes`` of them, or more if those hold under ``least`` vectors."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres = as_matrix(cells["centre"])
         for part in (part for batch in batches for part in _slices(batch, len(cells))):
             order = np.argsort(-as_matrix(part["probe"]) @ centres.T, axis=1, kind="stable")
             sizes = cells["vectors"].to_numpy()[order]
-            wanted = ((np.arange(len(cells)) < probes) | (sizes.cumsum(axis=1) - sizes < k)) & (sizes > 0)
+            wanted = ((np.arange(len(cells)) < probes) | (sizes.cumsum(axis=1) - sizes < least)) & (sizes > 0)
             yield part.take(np.nonzero(wanted)[0]).append_column("cell", pa.array(order[wanted], pa.int32()))
 
     return searches.mapInArrow(route, f"{searches.schema.toDDL()}, cell int")
