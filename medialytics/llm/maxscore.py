@@ -4,6 +4,8 @@ Documents and queries are sparse vectors: a ``vec_id``, distinct integer ``terms
 ``weights``, which may be negative. A term that a vector lacks has weight zero.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,7 +34,8 @@ def build_postings(documents: DataFrame, shard_size: int = 16_384) -> DataFrame:
     """The inverted index, one row for each shard, which can be stored.
 
     Rows with a null anywhere in id, terms or weights, with a term twice, or with more terms than weights or
-    fewer, take no part. Of rows that share an id, the least counts.
+    fewer, take no part. Of rows that share an id, the least counts. Other columns are ignored, and no rows give
+    an empty index, in which nothing is found.
     """
 
     def invert(shard: pa.Table) -> pa.Table:
@@ -59,14 +62,15 @@ def top_scores(postings: DataFrame, queries: DataFrame, k: int, block_size: int
     term with the query scores zero. Ties go to the smaller id. A score that might overflow stops the job.
     """
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        hits = [np.empty((3, 0), np.int64)]
-        for index in map(InvertedShard, shard.to_batches(max_chunksize=1)):
+    def search(shard: pa.Table, blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        index = InvertedShard(*shard.to_batches())
+        for block in blocks:
+            hits = [np.empty((3, 0), np.int64)]
             for query in block.to_pylist():
                 terms, weights = np.array(query["terms"], np.int64), np.array(query["weights"], np.int64)
                 vec_ids, scores = index.search(terms, weights, k + 1)
                 hits.append(np.stack([np.full(len(scores), query["vec_id"]), vec_ids, scores]))
-        return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "vec_id", "score"])
+            yield pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "vec_id", "score"])
 
     found = search_shards(postings, _usable(queries), block_size, search, "long")
     return merge_hits(found.where(F.col("vec_id") != F.col("query_id")), F.desc("score"), k)

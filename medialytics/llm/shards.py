@@ -1,39 +1,50 @@
 """Searching an index that is cut into shards, with as many queries as there may be.
 
-Rows go to shards, and queries to blocks, by a hash of their id, so both have a bounded size even if most
-vectors are equal. Each task searches one shard for one block of queries. Nothing is broadcast.
+Rows go to shards by a hash of their id, so a shard has a bounded size even if most vectors are equal. The queries
+are stored once in the shared folder. A task holds one shard and streams them past it in blocks, so neither side is
+copied in a shuffle or broadcast.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medialytics.operators.ranking import top_per_key
-from medialytics.workspace import task_count
+from medialytics.sources.file_tree import open_file
+from medialytics.workspace import materialize, task_count
+
+# Given a shard, gives the hits of one block of queries after another.
+Search = Callable[[pa.Table, Iterator[pa.Table]], Iterator[pa.Table]]
 
 
 def build_shards(rows: DataFrame, shard_size: int, build: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Deal the rows into shards of about ``shard_size``, numbered in ``shard``, and apply ``build`` to each."""
-    sharded, _ = _deal(rows, "shard", shard_size)
+    unique = _one_per_id(rows)
+    shards = max(1, math.ceil(unique.count() / shard_size))
+    sharded = unique.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     return sharded.repartition(task_count(rows.sparkSession), "shard").groupBy("shard").applyInArrow(build, schema)
 
 
-def search_shards(
-    index: DataFrame, queries: DataFrame, block_size: int, search: Callable[[pa.Table, pa.Table], pa.Table], score: str
-) -> DataFrame:
-    """The ``query_id``, ``vec_id`` and ``score`` that ``search`` finds for each shard and block of queries.
+def search_shards(index: DataFrame, queries: DataFrame, block_size: int, search: Search, score: str) -> DataFrame:
+    """The ``query_id``, ``vec_id`` and ``score``, of the type named, that ``search`` finds in each shard."""
+    paths = [unquote(uri).removeprefix("file:") for uri in materialize(_one_per_id(queries)).inputFiles()]
+
+    def blocks() -> Iterator[pa.Table]:
+        for path in paths:
+            with open_file(path) as file:
+                yield from map(pa.table, pq.ParquetFile(file).iter_batches(block_size, use_threads=False))
+
+    def visit(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hits in search(pa.Table.from_batches(shard), blocks()):
+            yield from hits.to_batches()
 
-    ``score`` names the type of the scores. The index is read more than once, so it should be a stored table.
-    """
-    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
-    in_blocks, blocks = _deal(queries, "block", block_size)
-    cell, tasks = ["shard", "block"], task_count(index.sparkSession)
-    shard_side = index.withColumn("block", _each_of(blocks)).repartition(tasks, *cell).groupBy(*cell)
-    query_side = in_blocks.withColumn("shard", _each_of(shards)).repartition(tasks, *cell).groupBy(*cell)
-    return shard_side.cogroup(query_side).applyInArrow(search, f"query_id long, vec_id long, score {score}")
+    shards = index.repartition(task_count(index.sparkSession), "shard").groupBy("shard")
+    return shards.applyInArrow(visit, f"query_id long, vec_id long, score {score}")
 
 
 def merge_hits(hits: DataFrame, best_first: Column, k: int) -> DataFrame:
@@ -48,13 +59,7 @@ def finite_vectors(vectors: DataFrame, column: str) -> DataFrame:
     return doubles.where(F.isnotnull("vec_id") & F.forall("vector", lambda x: F.abs(x) < math.inf))
 
 
-def _deal(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-    """Add the group number ``name``. Of rows that share an id, the least stands for all."""
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Of rows that share an id, the least stands for all."""
     others = [column for column in rows.columns if column != "vec_id"]
-    unique = rows.groupBy("vec_id").agg(F.min(F.struct(*others)).alias("row")).select("vec_id", "row.*")
-    groups = max(1, math.ceil(unique.count() / size))
-    return unique.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")), groups
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    return rows.groupBy("vec_id").agg(F.min(F.struct(*others)).alias("row")).select("vec_id", "row.*")

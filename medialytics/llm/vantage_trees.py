@@ -5,6 +5,8 @@ half of the others that lie within its ``radius`` and then by the half that lie
 same way down to a leaf. So the index is an ordinary table that can be stored.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,7 @@ def build_trees(vectors: DataFrame, column: str = "embedding", shard_size: int =
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or non-finite
     component. Of rows that share an id, the least vector counts. Each length of vector has its own trees.
+    Other columns are ignored, and no rows give an empty index, in which nothing is found.
     """
 
     def build(shard: pa.Table) -> pa.Table:
@@ -55,12 +58,11 @@ def nearest_neighbours(
     if relax < 1:
         raise ValueError("relax must be 1 or more")
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        forest, hits = _by_length(shard.sort_by("position")), [_HITS.empty_table()]
-        for length, asked in _by_length(block).items():
+    def search(shard: pa.Table, blocks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        forest = _by_length(shard.sort_by("position"))
+        for length, asked in (part for block in blocks for part in _by_length(block).items()):
             if length in forest:
-                hits.append(TreeSearch(forest[length], asked, k, relax).run())
-        return pa.concat_tables(hits)
+                yield TreeSearch(forest[length], asked, k, relax).run()
 
     return merge_hits(search_shards(trees, _usable(queries, column), block_size, search, "double"), F.asc("score"), k)
 

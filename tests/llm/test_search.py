@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -56,6 +57,16 @@ def test_nine_in_ten_true_neighbours_of_the_sample_are_found(spark, datasets):
     assert vantage_trees.recall(queries.nearest_embeddings(spark, datasets["sf0.1"]), exact) >= 0.9
 
 
+@pytest.mark.parametrize("spectrum", [[1] * 4, [1] * 16, 1 / np.arange(1, 65)], ids=["rank 4", "rank 16", "decaying"])
+def test_nine_in_ten_true_neighbours_of_structured_vectors_are_found(spark, tmp_path, spectrum):
+    draw = np.random.default_rng(0)
+    points = np.float32((draw.normal(size=(10_000, len(spectrum))) * spectrum) @ draw.normal(size=(len(spectrum), 64)))
+    pq.write_table(pa.table({"vec_id": range(len(points)), "embedding": list(points)}), tmp_path / "embeddings.parquet")
+    nearest = {n: np.linalg.norm(points - points[n], axis=1).argsort()[1:11] for n in range(0, len(points), 100)}
+    found = records(queries.nearest_embeddings(spark, str(tmp_path)))
+    assert sum(hit["vec_id"] in nearest[hit["query_id"]] for hit in found) >= 0.9 * 10 * len(nearest)
+
+
 def test_sparse_search_is_exact_with_negative_weights_and_ties(spark):
     draw = np.random.default_rng(0)
     vectors = {
