@@ -1,6 +1,5 @@
 """What the text classifiers share: a held-out fold, a bounded training sample, and the form of their result."""
 
-from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -8,15 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medialytics.llm.arrays import as_lists, find, per_text, readable
-from medialytics.llm.words import distinct_per_owner
+from medialytics.llm.arrays import readable
 from medialytics.workspace import materialize, task_count
 
-# Gives, for each kind of feature, its hashes in a run of texts and the number of the text that has each.
-Features = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
-
-_FILTER_MASK = (1 << 22) - 1
-
 
 class Fold(NamedTuple):
     """The documents whose id, as text, has a CRC-32 that leaves ``remainder`` when divided by ``folds``."""
@@ -57,32 +50,6 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, max_doc
     return materialize(sample.distinct().repartition(task_count(documents.sparkSession)))
 
 
-def commonest_features(sample: DataFrame, features: Features, min_texts: int, limit: int) -> np.ndarray:
-    """The sorted hashes of the ``limit`` features that most texts have, of those in at least ``min_texts``."""
-
-    def distinct(texts: pa.Array) -> pa.Array:
-        hashes, owners = map(np.concatenate, zip(*features(texts)))
-        return as_lists(*distinct_per_owner(hashes.view(np.int64), owners, len(texts)))
-
-    held = sample.select(F.explode(per_text(distinct, "array<long>", "text")).alias("feature"))
-    counted = held.groupBy("feature").count().where(F.col("count") >= min_texts)
-    return np.sort(counted.orderBy(F.desc("count"), "feature").limit(limit).toArrow()["feature"].to_numpy())
-
-
-def occurrences(texts: pa.Array, features: Features, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every occurrence of a ``known`` feature: its position among them, and the number of the text."""
-    may_be_known = np.zeros(_FILTER_MASK + 1, bool)
-    may_be_known[known & _FILTER_MASK] = True
-    places, owners = [], []
-    for hashes, numbers in features(texts):
-        signed = hashes.view(np.int64)
-        likely = np.flatnonzero(may_be_known[signed & _FILTER_MASK])
-        found, where = find(known, signed[likely])
-        places.append(where.astype(np.int32))
-        owners.append(numbers[likely[found]])
-    return np.concatenate(places), np.concatenate(owners)
-
-
 def collect_examples(sample: DataFrame, values: Column) -> tuple[pa.Array, np.ndarray]:
     """``values`` and the label of each row of the bounded sample, in an order that only the texts decide."""
     examples = sample.select("content", "label", values.alias("values")).toArrow().sort_by("content")
@@ -92,7 +59,8 @@ def collect_examples(sample: DataFrame, values: Column) -> tuple[pa.Array, np.nd
 def classify(documents: DataFrame, score: Column, threshold: float, held_out: Fold) -> DataFrame:
     """For each row: ``doc_id``, ``held_out``, ``score``, and ``predicted``, which is 1 from ``threshold`` on.
 
-    Repeated rows and rows without an id are scored like any other.
+    Repeated rows and rows without an id are scored like any other. Other columns play no part, and no rows give
+    no rows.
     """
     scored = documents.select("doc_id", held_out.holds().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

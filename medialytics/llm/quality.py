@@ -1,8 +1,9 @@
 """Quality scores from a vote among the nearest labelled documents in a latent semantic space.
 
 The terms of a text are its words and their shapes, which show shouting, markup and stuttering whatever the
-language. Latent semantic analysis (Deerwester et al. 1990) of the labelled sample reduces them to a short
-vector. The labelled vectors are broadcast, so scoring is one pass over the texts without a shuffle.
+language. Every term is counted, in a column that its hash picks. Latent semantic analysis (Deerwester et al.
+1990) of the labelled sample reduces the counts to a short vector. The labelled vectors are broadcast, so
+scoring is one pass over the texts without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -14,9 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from medialytics.llm.arrays import as_binary, from_binary, per_text
-from medialytics.llm.labelled import collect_examples, commonest_features, occurrences, training_sample
+from medialytics.llm.labelled import collect_examples, training_sample
 from medialytics.llm.words import gram_hashes, split_words, string_hashes
 
+# The columns for words, for shapes and for pairs of shapes. Each has its own, or rare words would drown the shapes.
+WIDTHS = (512, 256, 256)
+
 # What a run of characters becomes in a word's shape: "Hello," is "Aa," and "WIN!!" is "A!!".
 _SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"\p{N}+", "0"))
 _BLOCK_ROWS = 256
@@ -27,24 +31,22 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class VotingSettings:
-    """The ``terms`` commonest terms span a space of ``dimensions``, in which ``neighbours`` examples vote.
+    """The latent space has ``dimensions``, and ``neighbours`` examples vote in it.
 
     The examples are at most ``max_docs`` labelled documents with ``max_bytes`` of text in all, which bounds
-    the broadcast at ``(max_docs + terms) * dimensions`` numbers.
+    the broadcast at ``(max_docs + sum(WIDTHS)) * dimensions`` numbers.
     """
 
     neighbours: int = 9
     dimensions: int = 48
-    terms: int = 1024
     max_docs: int = 5_000
     max_bytes: int = 24 << 20
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Sorted term hashes, their map into the latent space, and the examples' unit vectors and labels."""
+    """The map from term counts into the latent space, and the examples' unit vectors and labels."""
 
-    terms: np.ndarray
     projection: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
@@ -53,8 +55,8 @@ class QualityModel:
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """For each whole text, the share of label 1 among its nearest examples, weighted by their cosine.
 
-        Examples that tie with the last neighbour all vote. A text that resembles no example, as a null or
-        empty one, gets the share of label 1 among all of them, or a half if there are none.
+        Examples that tie with the last neighbour all vote. A null, empty or blank text scores 0, and any other
+        that resembles no example gets the share of label 1 among them all. Without examples, all score a half.
         """
         shared = spark.sparkContext.broadcast(vars(self))
 
@@ -65,14 +67,14 @@ class QualityModel:
         return per_text(votes, "double", text)
 
     def embed(self, texts: pa.Array) -> np.ndarray:
-        """The latent vector of each text: of length one, or zero if it has no known term."""
-        return _unit_rows(np.sqrt(_term_counts(texts, self.terms)) @ self.projection)
+        """The latent vector of each text: of length one, or zero if it has no word."""
+        return _unit_rows(np.sqrt(_term_counts(texts)) @ self.projection)
 
     def vote(self, vectors: np.ndarray) -> np.ndarray:
         """The scores of latent vectors, from their exact cosines with every example, a block at a time."""
         if not len(self.labels):
             return np.full(len(vectors), 0.5)
-        scores, voters = np.full(len(vectors), self.labels.mean()), min(self.neighbours, len(self.labels))
+        scores, voters = vectors.any(axis=1) * self.labels.mean(), min(self.neighbours, len(self.labels))
         for start in range(0, len(vectors), _BLOCK_ROWS):
             cosines = vectors[start : start + _BLOCK_ROWS] @ self.vectors.T
             last = np.partition(cosines, -voters)[:, [-voters]]
@@ -88,18 +90,17 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from the texts of the documents that ``labels`` marks 0 or 1, and from nothing else about them."""
     sample = training_sample(documents, labels, label, settings.max_docs, settings.max_bytes)
-    terms = commonest_features(sample, _terms, 1, settings.terms)
 
     def count_rows(texts: pa.Array) -> pa.Array:
-        return as_binary(_term_counts(texts, terms).astype(np.int32).ravel(), np.arange(len(texts) + 1) * len(terms))
+        return as_binary(_term_counts(texts).astype(np.int32).ravel(), np.arange(len(texts) + 1) * sum(WIDTHS))
 
     rows, targets = collect_examples(sample, per_text(count_rows, "binary", "text"))
-    counts = from_binary(rows, np.int32)[0].reshape(len(targets), len(terms))
-    rarity = 1 + np.log(len(targets) / np.count_nonzero(counts, axis=0))
+    counts = from_binary(rows, np.int32)[0].reshape(len(targets), sum(WIDTHS))
+    rarity = 1 + np.log(max(len(targets), 1) / np.count_nonzero(counts, axis=0).clip(min=1))
     importance = rarity * (_LEAST_RELEVANCE + _relevance(_unit_rows(np.sqrt(counts) * rarity), targets))
     weighted = _unit_rows(np.sqrt(counts) * importance)
     basis = np.linalg.eigh(weighted.T @ weighted).eigenvectors[:, ::-1][:, : min(settings.dimensions, len(targets))]
-    return QualityModel(terms, basis * importance[:, None], _unit_rows(weighted @ basis), targets, settings.neighbours)
+    return QualityModel(basis * importance[:, None], _unit_rows(weighted @ basis), targets, settings.neighbours)
 
 
 def _relevance(weighted: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -122,9 +123,12 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield gram_hashes(shapes, words.owners, (0, 1))
 
 
-def _term_counts(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
-    places, owners = occurrences(texts, _terms, terms)
-    return np.bincount(owners * len(terms) + places, minlength=len(texts) * len(terms)).reshape(len(texts), len(terms))
+def _term_counts(texts: pa.Array) -> np.ndarray:
+    kinds = []
+    for (hashes, owners), width in zip(_terms(texts), WIDTHS):
+        cells = owners * width + hashes.view(np.int64) % width
+        kinds.append(np.bincount(cells, minlength=len(texts) * width).reshape(len(texts), width))
+    return np.hstack(kinds)
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Toxicity scores from logistic regression over hashed word n-grams and skip-grams.
 
-The model is trained with FTRL-proximal (McMahan et al. 2013). Its L1 penalty leaves a few hundred weights
-other than zero, so it is cheap to broadcast, and scoring is one pass over the texts without a shuffle.
+Every feature is hashed to a coordinate of a space of fixed width, and none is ranked or cut off. The model is
+trained with FTRL-proximal (McMahan et al. 2013). Its L1 penalty leaves a few hundred weights other than zero,
+so it is cheap to broadcast, and scoring is one pass over the texts without a shuffle.
 """
 
 import string
@@ -14,19 +15,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medialytics.llm.arrays import as_binary, as_lists, from_binary, from_lists, owners_of, per_text
-from medialytics.llm.labelled import collect_examples, commonest_features, occurrences, training_sample
+from medialytics.llm.arrays import as_binary, as_lists, find, from_binary, from_lists, owners_of, per_text
+from medialytics.llm.labelled import collect_examples, training_sample
 from medialytics.llm.words import distinct_per_owner, gram_hashes, split_words, string_hashes
 
 # The positions of a feature's words: single words, pairs, triples, and pairs that skip one or two words.
 GRAMS = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 # A word also counts by its stems, so that forms of it that no example holds are recognised.
 STEM_LENGTHS = (5, 7)
+# Weights are stored sparsely, so the space can be so wide that even a whole book hits none of them by chance.
+HASH_BITS = 40
 
 _PUNCTUATION = string.punctuation.encode()
 _WITHOUT_PUNCTUATION = np.frombuffer(bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)), np.uint8)
 _TYPOGRAPHIC_MARKS = "¡¿«»‹›‘’‚“”„–—…"
 _INTERCEPT_VALUE = 0.3
+_FILTER_MASK = (1 << 22) - 1
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,7 @@ class FtrlSettings:
     """How the model is trained.
 
     ``alpha`` and ``beta`` set each feature's own learning rate; ``l1`` and ``l2`` are the penalties. A
-    feature is admitted once ``min_support`` toxic examples have it, up to the ``max_features`` commonest.
+    coordinate takes part in training once ``min_support`` toxic examples have it.
     Training uses at most ``max_docs`` labelled documents, with ``max_bytes`` of text in all.
     """
 
@@ -44,7 +48,6 @@ class FtrlSettings:
     l2: float = 1e-4
     epochs: int = 5
     min_support: int = 2
-    max_features: int = 250_000
     max_docs: int = 10_000
     max_bytes: int = 40 << 20
 
@@ -79,11 +82,11 @@ def fit_toxicity(
     """Learn from the texts of the documents that ``labels`` marks 0 or 1, and from nothing else about them.
 
     Spark draws the sample, admits features and extracts them. Only the updates, each of which depends on
-    the one before, run in one place. Without any example, every text scores 0.
+    the one before, run in one place. Without any example, as from an empty table, every text scores 0.
     """
     sample = training_sample(documents, labels, label, settings.max_docs, settings.max_bytes)
     toxic = sample.where(F.col("label") == 1)
-    admitted = commonest_features(toxic, _features, settings.min_support, settings.max_features)
+    admitted = _supported(toxic, settings.min_support)
     shared = documents.sparkSession.sparkContext.broadcast(admitted)
     present = per_text(lambda texts: as_lists(*_present(texts, shared.value)), "array<int>", "text")
     model = _train(admitted, *collect_examples(sample, present), settings)
@@ -147,8 +150,33 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield stems[words.codes[long_enough]], words.owners[long_enough]
 
 
+def _coordinates(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, its coordinates in a run of texts and the number of the text that has each."""
+    return ((hashes.view(np.int64) & (1 << HASH_BITS) - 1, owners) for hashes, owners in _features(texts))
+
+
+def _supported(sample: DataFrame, min_texts: int) -> np.ndarray:
+    """All coordinates that at least ``min_texts`` texts of the bounded sample have, sorted."""
+
+    def distinct(texts: pa.Array) -> pa.Array:
+        return as_lists(*distinct_per_owner(*map(np.concatenate, zip(*_coordinates(texts))), len(texts)))
+
+    held = sample.select(F.explode(per_text(distinct, "array<long>", "text")).alias("coordinate"))
+    supported = held.groupBy("coordinate").count().where(F.col("count") >= min_texts)
+    return np.sort(supported.select("coordinate").toArrow()["coordinate"].to_numpy())
+
+
 def _present(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return distinct_per_owner(*occurrences(texts, _features, known), len(texts))
+    """The positions among ``known`` of the coordinates that each text has, and the offsets of each text."""
+    may_be_known = np.zeros(_FILTER_MASK + 1, bool)
+    may_be_known[known & _FILTER_MASK] = True
+    places, owners = [], []
+    for coordinates, numbers in _coordinates(texts):
+        likely = np.flatnonzero(may_be_known[coordinates & _FILTER_MASK])
+        found, where = find(known, coordinates[likely])
+        places.append(where.astype(np.int32))
+        owners.append(numbers[likely[found]])
+    return distinct_per_owner(np.concatenate(places), np.concatenate(owners), len(texts))
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:

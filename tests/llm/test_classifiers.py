@@ -1,14 +1,17 @@
+import math
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from medialytics.llm import queries
 from medialytics.llm.labelled import Fold, classify, training_sample
 from medialytics.llm.quality import QualityModel, fit_quality
-from medialytics.llm.toxicity import fit_toxicity
+from medialytics.llm.toxicity import FtrlSettings, fit_toxicity, ftrl_proximal
 from tests.llm.corpus import LABELS, ODD_TEXTS, documents, prose
-from tests.support import frame, raw_rows, records, values
+from tests.support import arrow_table, assert_same_rows, frame, raw_rows, records, values
 
 
 def labels(spark, marks):
@@ -69,5 +72,50 @@ def test_the_training_sample_is_bounded_and_holds_each_text_once(spark):
 
 def test_votes_are_weighted_by_cosine_and_ties_all_vote():
     vectors = np.array([[1, 0], [0.6, 0.8], [0.6, -0.8], [0, 1]])
-    model = QualityModel(np.zeros(0), np.zeros((0, 2)), vectors, np.array([0, 1, 1, 1]), neighbours=2)
-    assert model.vote(np.array([[1.0, 0], [0, 1], [-1, 0]])) == pytest.approx([1.2 / 2.2, 1, 0.75])
+    model = QualityModel(np.zeros((0, 2)), vectors, np.array([0, 1, 1, 1]), neighbours=2)
+    assert model.vote(np.array([[1.0, 0], [0, 1], [-1, 0], [0, 0]])) == pytest.approx([1.2 / 2.2, 1, 0.75, 0])
+
+
+def test_quality_scores_equal_a_vote_over_all_cosines(spark, datasets):
+    corpus, marks = (queries.read_table(spark, datasets["sf0.01"], name) for name in ("documents", "labels"))
+    model, expected = fit_quality(corpus, marks.where(~queries.QUALITY_HELD_OUT.holds())), {}
+    for row in records(corpus):
+        cosines = model.vectors @ model.embed(pa.array([row["text"]]))[0]
+        ninth = sorted(cosines)[-9]
+        voters = [(cosine, label) for cosine, label in zip(cosines, model.labels) if cosine >= max(ninth - 1e-9, 0)]
+        expected[row["doc_id"]] = sum(cosine * label for cosine, label in voters) / sum(cosine for cosine, _ in voters)
+    assert dict(values(queries.quality_scores(spark, datasets["sf0.01"]), "doc_id", "score")) == pytest.approx(expected)
+
+
+def test_the_updates_equal_the_published_loop_over_coordinates():
+    draw, own = np.random.default_rng(1), FtrlSettings(alpha=0.5, beta=1.0, l1=1.5, l2=0.1, epochs=2)
+    examples, x = [np.flatnonzero(draw.random(30) < 0.2) for _ in range(80)], draw.uniform(0.2, 1, 30)
+    targets, z, n = np.array([int(3 in held or 7 in held) for held in examples]), [0.0] * 30, [0.0] * 30
+
+    def weight(i: int) -> float:
+        rate = (own.beta + math.sqrt(n[i])) / own.alpha + own.l2
+        return 0.0 if abs(z[i]) <= own.l1 else -(z[i] - math.copysign(own.l1, z[i])) / rate
+
+    shuffler = np.random.default_rng(0)
+    for number in [*shuffler.permutation(80), *shuffler.permutation(80)]:
+        error = 1 / (1 + math.exp(-sum(weight(i) * x[i] for i in examples[number]))) - targets[number]
+        for i in examples[number]:
+            gradient = error * x[i]
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / own.alpha * weight(i)
+            n[i] += gradient**2
+    weights = ftrl_proximal(examples, targets, x, own)
+    assert weights == pytest.approx([weight(i) for i in range(30)]) and 0 < np.count_nonzero(weights) < 30
+
+
+@pytest.mark.parametrize(
+    "query, fold",
+    [(queries.toxicity_scores, queries.TOXICITY_HELD_OUT), (queries.quality_scores, queries.QUALITY_HELD_OUT)],
+)
+def test_held_out_labels_change_no_score(spark, datasets, tmp_path, query, fold):
+    marks = raw_rows(datasets["sf0.001"], "labels")
+    for mark in marks:
+        if zlib.crc32(str(mark["doc_id"]).encode()) % fold.folds == fold.remainder:
+            mark |= {"quality": 1 - mark["quality"], "toxic": 1 - mark["toxic"]}
+    pq.write_table(arrow_table(LABELS, marks), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{datasets['sf0.001']}/documents.parquet"), tmp_path / "documents.parquet")
+    assert_same_rows(records(query(spark, str(tmp_path))), records(query(spark, datasets["sf0.001"])))
