@@ -20,11 +20,12 @@ from itertools import accumulate, islice
 from operator import sub
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medialytics.operators.joins import lookup
 from medialytics.operators.ranking import number_rows
+from medialytics.workspace import materialize
 
 MAX_SOURCES = 1 << 14
 
@@ -35,9 +36,12 @@ _TURN_COLUMNS = ["source_no", "block", "release", "deadline", "slot", "position"
 Weights = Mapping[str | None, float]
 
 
-def tempered_weights(documents: DataFrame, exponent: float) -> Weights:
-    """Each source's number of documents to the power ``exponent``: 1 keeps their shares, and 0 evens them out."""
-    return {source: size**exponent for source, size in _source_sizes(documents).items()}
+def tempered_weights(documents: DataFrame, exponent: float, length: Column | None = None) -> Weights:
+    """Each source's size to the power ``exponent``: 1 keeps their shares, and 0 evens them out.
+
+    The size is the number of its documents, or the sum of their ``length``, in which each counts as 1 at least.
+    """
+    return {source: size**exponent for source, size in _source_sizes(documents, length).items()}
 
 
 def mix_sources(
@@ -53,7 +57,8 @@ def mix_sources(
     - ``position`` in the stream, which has no gaps, and ``in_mix``: whether the document has one.
 
     Null is a source like any other. Documents of a source without a positive weight are in no slot, and
-    weights of sources without documents are ignored. Rows of equal id and source are one document.
+    weights of sources without documents are ignored. Rows of equal id and source are one document. Other
+    columns play no part, and no rows give no rows.
     """
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
@@ -101,6 +106,29 @@ def in_mix_order(documents: DataFrame, mix: DataFrame) -> DataFrame:
     return placed.orderBy("position").select("row.*")
 
 
+def stored_stream(documents: DataFrame) -> DataFrame:
+    """``source`` and ``position``, from 0, of each row of a table written in order, as from :func:`in_mix_order`.
+
+    Spark reads the files of a table in any order, so the order is taken from their names.
+    """
+    file = F.substring_index(F.input_file_name(), "/", -1)
+    place = F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
+    numbered = number_rows(materialize(documents.select("source", place.alias("place"))), [], ["place"], "number")
+    return materialize(numbered.select("source", (F.col("number") - 1).alias("position")))
+
+
+def take_turns(items: DataFrame, stream: DataFrame) -> DataFrame:
+    """Give the item whose ``turn`` in its ``source`` is n the ``position`` of that source's n-th row in ``stream``.
+
+    In that order, items such as packed sequences are mixed as evenly as the stream. A source with more items than rows
+    goes on at the same pace, as if its part of the stream were repeated.
+    """
+    extents = stream.groupBy("source").agg(F.count("*").alias("_rows"), (F.max("position") + 1).alias("_end"))
+    wrapped = lookup(items, extents, ["source"]).withColumn("_rank", F.expr("(turn - 1) % _rows + 1"))
+    met = lookup(wrapped, number_rows(stream, ["source"], ["position"], "_rank"), ["source", "_rank"])
+    return met.select(*items.columns, F.expr("(turn - 1) div _rows * _end + position").alias("position"))
+
+
 def whole_shares(weights: Sequence[float]) -> list[int]:
     """Integers in exactly the ratio of the weights as they are written, so that 0.3 is three tenths."""
     parts = [Fraction(str(weight)) for weight in weights]
@@ -187,8 +215,9 @@ def _all_turns(spark: SparkSession, timetable: Timetable) -> DataFrame:
     return starts.mapInArrow(work_out, ", ".join(f"{name} long" for name in _TURN_COLUMNS))
 
 
-def _source_sizes(documents: DataFrame) -> dict[str | None, int]:
-    sizes = dict(documents.groupBy("source").count().orderBy("source").take(MAX_SOURCES + 1))
+def _source_sizes(documents: DataFrame, length: Column | None = None) -> dict[str | None, int]:
+    size = F.count("*") if length is None else F.sum(F.greatest(length, F.lit(1)))
+    sizes = dict(documents.groupBy("source").agg(size).orderBy("source").take(MAX_SOURCES + 1))
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources cannot be weighted one by one; group them first")
     return sizes

@@ -1,71 +1,85 @@
 """Packing tokenized documents into training sequences with little padding and few cuts.
 
-Only documents longer than a sequence are cut. The histogram of the pieces' lengths, which is small whatever
-the corpus, is solved as a cutting-stock problem. Each piece then finds its sequence from its rank among the
-pieces of its length, so no task ever sees more than its own share of them.
+A document is one piece, unless it is longer than a sequence. The histogram of the pieces' lengths, which is small
+whatever the corpus, is solved as a cutting-stock problem. Each piece then finds its sequence from its rank among
+the pieces of its length, so no task ever sees more than its own share of them. Only where the patterns leave room
+are some more pieces cut up to fill it.
 """
 
+import math
 from collections import Counter
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medialytics.llm.cutting_stock import Pattern, plan_bins
-from medialytics.llm.identity import row_columns
+from medialytics.llm.gap_filling import BIN, fill_gaps
+from medialytics.llm.identity import row_columns, sieve
+from medialytics.llm.mixing import take_turns
 from medialytics.llm.tokens import ID_TYPE
+from medialytics.operators.joins import lookup
 from medialytics.operators.ranking import number_rows
-from medialytics.workspace import materialize
+from medialytics.workspace import materialize, materialize_measured, task_count
 
 _PLACE_COLUMNS = ("size", "first_rank", "last_rank", "per_sequence", "first_sequence")
+# Less room than this share of a sequence is not worth a cut, which also bounds the padding.
+_LEAST_GAP = 1 / 128
 
 
-def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
+def cut_pieces(tokenized: DataFrame, capacity: int, carried: Sequence[str] = ()) -> DataFrame:
     """Cut the binary ``ids`` of each ``doc_id`` into as many full sequences as they fill, and a rest.
 
-    Gives ``doc_id``, ``start``, ``length``, ``ids`` and ``doc_tokens``. Null or empty ids give no piece.
+    Gives ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``ids`` and the ``carried`` columns. Null or
+    empty ids give no piece.
     """
-    width = ID_TYPE.itemsize
-    measured = tokenized.select("doc_id", "ids", F.expr(f"length(ids) div {width}").alias("doc_tokens"))
+    measured = tokenized.withColumn("doc_tokens", F.expr(f"length(ids) div {ID_TYPE.itemsize}"))
     starts = F.when(F.col("doc_tokens") > 0, F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity)))
+    length = F.least(F.col("doc_tokens") - F.col("start"), F.lit(capacity))
+    ids = _slice(F.col("ids"), F.col("start"), length)
     return measured.withColumn("start", F.explode(starts)).select(
-        "doc_id",
-        "start",
-        F.least(F.col("doc_tokens") - F.col("start"), F.lit(capacity)).alias("length"),
-        F.substring("ids", (F.col("start") * width + 1).cast("int"), capacity * width).alias("ids"),
-        "doc_tokens",
+        *("doc_id", "start", length.alias("length"), F.crc32(ids).alias("ids_crc32"), "doc_tokens", ids.alias("ids")),
+        *carried,
     )
 
 
-def pack(pieces: DataFrame, capacity: int, size_classes: int = 512) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, size_classes: int = 512, stream: DataFrame | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces of at most ``capacity`` tokens.
 
-    Pieces need ``doc_id``, ``start`` and ``length``. Their other columns are kept, unless they bear one of the
-    two new names. Every row is placed, repeated ones and those without an id too; a null length is zero. For
-    planning, lengths are rounded up to one of ``size_classes`` steps, which costs half a step of padding
-    per piece on average.
+    Pieces need ``doc_id``, ``start`` and ``length``. For planning, lengths are rounded up to one of ``size_classes``
+    steps. A piece that is cut to fill gaps gives a row for each part, with its own ``start`` and ``length``, and its
+    own ``ids`` and ``ids_crc32`` if the pieces have ids. Padding is under 1%, and less than one sequence more.
+
+    Sequences are numbered in a shuffled order. Given a ``stream`` as :func:`take_turns` describes it, each holds a
+    single ``source``, and the sources take turns as they do there. The bound on padding then holds for each source.
+
+    Every row is placed, repeated ones and those without an id too; a null length is zero. Other columns are kept
+    unless they bear one of the two new names, and no rows give no rows.
     """
-    steps = min(size_classes, capacity)
-    length = F.coalesce("row.length", F.lit(0))
-    stored = materialize(
-        pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("piece")).withColumn(
-            "size", F.greatest(F.ceil(length * steps / capacity), F.lit(1))
-        )
-    )
-    demand = dict(stored.groupBy(F.least("size", F.lit(steps + 1))).count().collect())
-    if steps + 1 in demand:
-        raise ValueError(f"{demand[steps + 1]} pieces are longer than {capacity} tokens; cut them first")
-    places = pieces.sparkSession.createDataFrame(_places(plan_bins(demand, steps)))
-    slim = stored.select("piece", "size", "row.doc_id", "row.start")
-    ranked = number_rows(slim, ["size"], ["doc_id", "start", "piece"], "rank")
-    placed = (
-        ranked.join(F.broadcast(places), "size")
-        .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-        .select("piece", F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"))
+    source = F.lit("").alias("source") if stream is None else "source"
+    rows = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key"), source)
+    stored, counted = materialize_measured(rows, too_long=F.count_if(F.col("row.length") > capacity))
+    if counted["too_long"]:
+        raise ValueError(f"{counted['too_long']} pieces are longer than {capacity} tokens; cut them first")
+    binned = materialize(_by_patterns(stored, capacity, min(size_classes, capacity)))
+    parts = materialize(fill_gaps(binned, capacity, math.ceil(capacity * _LEAST_GAP)))
+
+    length = F.least("span", "piece.length")
+    offset = F.sum(length).over(Window.partitionBy("sequence_id").orderBy("at")) - length
+    placed = lookup(parts, _numbered(parts.where(F.col("at") == 0).select(*BIN), stream), BIN).select(
+        "piece.key", "piece", "sequence_id", "skip", length.alias("length"), offset.alias("offset")
     )
-    in_sequence = Window.partitionBy("sequence_id").orderBy("row.doc_id", "row.start", "piece")
-    offset = F.sum(length).over(in_sequence) - length
-    return stored.join(placed, "piece").select(row_columns(pieces, sequence_id=F.col("sequence_id"), offset=offset))
+    placed, is_cut = materialize(placed), F.col("length") < F.col("piece.length")
+    place = {name: F.col(name) for name in ("sequence_id", "offset")}
+    part = {"start": F.col("row.start") + F.col("skip"), "length": F.col("length")}
+    if "ids" in pieces.columns:
+        ids = _slice(F.col("row.ids"), F.col("skip"), F.col("length"))
+        part |= {name: value for name, value in (("ids", ids), ("ids_crc32", F.crc32(ids))) if name in pieces.columns}
+    # Joined apart, the ids of whole pieces are neither read nor shuffled unless the caller goes on to select them.
+    whole = stored.join(placed.where(~is_cut), "key").select(row_columns(pieces, **place))
+    cut = sieve(stored, placed.where(is_cut)).join(placed.where(is_cut), "key")
+    return whole.union(cut.select(row_columns(pieces, **part, **place)))
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
@@ -85,6 +99,42 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     )
 
 
+def _slice(ids: Column, start: Column, length: Column) -> Column:
+    return F.substring(ids, (start * ID_TYPE.itemsize + 1).cast("int"), (length * ID_TYPE.itemsize).cast("int"))
+
+
+def _by_patterns(stored: DataFrame, capacity: int, steps: int) -> DataFrame:
+    """Each whole piece in its ``bin``, as :func:`fill_gaps` takes them. One task solves each source's histogram."""
+
+    def plan(histogram: pa.Table) -> pa.Table:
+        places = _places(plan_bins(dict(zip(histogram["size"].to_pylist(), histogram["count"].to_pylist())), steps))
+        return places.append_column("source", pa.repeat(histogram["source"][0], len(places)))
+
+    piece = F.struct("key", F.coalesce("row.length", F.lit(0)).alias("length"))
+    # An empty piece is planned as one token, so that it has a place like any other.
+    span = F.greatest("row.length", F.lit(1))
+    sized = {"piece": piece, "span": span, "size": F.ceil(span * steps / capacity)}
+    slim = stored.withColumns(sized).select("source", "row.doc_id", "row.start", *sized)
+    histograms = slim.groupBy("source", "size").count().repartition(task_count(stored.sparkSession), "source")
+    schema = ", ".join(f"{name} long" for name in _PLACE_COLUMNS)
+    places = materialize(histograms.groupBy("source").applyInArrow(plan, f"{schema}, source string"))
+    ranked = number_rows(slim, ["source", "size"], ["doc_id", "start", "piece"], "rank")
+    own_bin = F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("bin")
+    return (
+        lookup(ranked, places, ["source", "size"], "inner")
+        .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
+        .select("source", own_bin, "piece", "span", F.struct("doc_id", "start", "piece.key").alias("order"))
+    )
+
+
+def _numbered(bins: DataFrame, stream: DataFrame | None) -> DataFrame:
+    """Each bin's ``sequence_id``. Bins are shuffled first, since those of one pattern hold pieces of like lengths."""
+    turns = number_rows(bins, ["source"], [F.xxhash64(*BIN), "bin"], "turn")
+    if stream is not None:
+        turns = number_rows(take_turns(turns, stream).drop("turn"), [], ["position", "source"], "turn")
+    return turns.select(*BIN, (F.col("turn") - 1).alias("sequence_id"))
+
+
 def _places(bins: Counter[Pattern]) -> pa.Table:
     """Which ranks of each size go into the sequences of each pattern: one row for each size in a pattern."""
     rows, taken, sequences = [], Counter(), 0

@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 
 from medialytics.llm import queries
 from medialytics.llm.cutting_stock import best_patterns, plan_bins, solve_relaxation
-from medialytics.llm.packing import assemble_sequences, pack
+from medialytics.llm.packing import assemble_sequences, cut_pieces, pack
 from tests.llm.corpus import ODD_TEXTS, documents, plain_ids, prose, unpacked, with_clashes
 from tests.support import frame, raw_rows, records, values
 
-PIECES = "doc_id long, start long, length long, offset string"
+PIECES = "doc_id long, start long, length long, Offset string"
 
 
 def sequences_of(pieces: list[dict], capacity: int) -> dict[int, list[dict]]:
@@ -27,6 +27,16 @@ def sequences_of(pieces: list[dict], capacity: int) -> dict[int, list[dict]]:
     return sequences
 
 
+def assert_each_id_lies_in_one_piece(pieces: list[dict], ids: dict) -> None:
+    covered = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        whole = np.array(ids[piece["doc_id"]], "<u4")
+        assert (piece["start"], piece["doc_tokens"]) == (covered[piece["doc_id"]], len(whole))
+        assert piece["length"] > 0 and piece["ids_crc32"] == zlib.crc32(whole[piece["start"] :][: piece["length"]])
+        covered[piece["doc_id"]] += piece["length"]
+    assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
+
+
 def test_the_relaxation_reaches_a_textbook_optimum():
     _, amounts = solve_relaxation(np.array([45, 36, 31, 14]), np.array([97, 610, 395, 211]), 100, gap=0)
     assert amounts.sum() == pytest.approx(452.25)
@@ -89,11 +99,25 @@ def test_the_sample_is_packed_with_little_padding(spark, datasets):
     rows = raw_rows(datasets["sf0.01"], "documents")
     ids = {row["doc_id"]: [*own, 2] for row, own in zip(rows, plain_ids(row["text"] for row in rows))}
     pieces = records(queries.packed_pieces(spark, datasets["sf0.01"]))
-    assert sorted((piece["doc_id"], piece["start"]) for piece in pieces) == [
-        (doc_id, start) for doc_id in sorted(ids) for start in range(0, len(ids[doc_id]), 4096)
-    ]
-    for piece in pieces:
-        own = np.array(ids[piece["doc_id"]][piece["start"] :][:4096], "<u4")
-        assert (piece["length"], piece["ids_crc32"]) == (len(own), zlib.crc32(own))
-        assert piece["doc_tokens"] == len(ids[piece["doc_id"]])
+    assert_each_id_lies_in_one_piece(pieces, ids)
+    assert sum(map(len, ids.values())) > 0.99 * 4096 * len(sequences_of(pieces, 4096))
+    assert len({piece["doc_id"] for piece in pieces if piece["start"] % 4096}) < 0.05 * len(ids)
+
+
+@pytest.mark.parametrize("shortest", [2100, 1400])
+def test_lengths_that_do_not_add_up_are_packed_with_little_padding(spark, shortest):
+    draw = np.random.default_rng(0)
+    ids = {doc_id: draw.integers(0, 50_000, shortest + draw.integers(200), "<u4") for doc_id in range(300)}
+    tokenized = frame(spark, "doc_id long, ids binary", ({"doc_id": n, "ids": own.tobytes()} for n, own in ids.items()))
+    pieces = records(pack(cut_pieces(tokenized, 4096), 4096))
+    assert_each_id_lies_in_one_piece(pieces, ids)
+    assert all(zlib.crc32(piece["ids"]) == piece["ids_crc32"] for piece in pieces)
     assert sum(map(len, ids.values())) > 0.99 * 4096 * len(sequences_of(pieces, 4096))
+
+
+def test_sources_take_turns_as_in_the_stream_and_keep_their_pace_beyond_its_end(spark):
+    rows = [{"length": 8, "source": source} for source in ["a"] * 5 + [None] * 3]
+    stream = [{"source": source, "position": n} for n, source in enumerate(["a", "a", None])]
+    turns = frame(spark, "source string, position long", stream)
+    packed = pack(frame(spark, f"{PIECES}, source string", rows), 8, stream=turns)
+    assert values(packed, "sequence_id", "source") == list(enumerate(["a", "a", None, "a", "a", "a", None, None]))
