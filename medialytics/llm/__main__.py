@@ -16,6 +16,7 @@ QUERIES = {
         queries.source_mix,
         queries.packed_pieces,
         queries.stored_tokens,
+        queries.token_totals,
         queries.nearest_embeddings,
         queries.top_inner_products,
         queries.embedding_clusters,
@@ -36,6 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--save", required=True, help="new folder for the result")
     for name, files in (("stored_tokens", "token"), ("archived_pages", "WARC")):
         commands.choices[name].add_argument("--out", required=True, help=f"new folder for the {files} files")
+    commands.choices["token_totals"].add_argument("--out", help="folder of the ledger; reuse it for later deliveries")
     options = vars(parser.parse_args(arguments))
     query, master, data, save = (options.pop(name) for name in ("query", "master", "data", "save"))
     QUERIES[query](build_session(master), data, **options).write.parquet(save)

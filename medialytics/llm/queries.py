@@ -5,6 +5,7 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``l
 ``NAME.parquet``.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -17,8 +18,10 @@ from medialytics.llm.jaccard_join import near_duplicate_components
 from medialytics.llm.labelled import Fold, classify
 from medialytics.llm.line_dedup import remove_repeated_lines
 from medialytics.llm.quality import fit_quality
+from medialytics.llm.token_ledger import TokenLedger, count_tokens, inserted
 from medialytics.llm.tokens import Vocabulary
 from medialytics.llm.toxicity import fit_toxicity
+from medialytics.session import SMALL_BATCHES, set_defaults
 from medialytics.workspace import materialize, new_folder
 
 DECISION_THRESHOLD = 0.3
@@ -40,27 +43,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table whose texts will go to Python. A session that has no limit on those batches is given one."""
+    set_defaults(spark, SMALL_BATCHES)
+    return read_table(spark, data_dir, name)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a stream in which large sources weigh less than their size."""
+    """Every document's place in a stream whose sources weigh by their amount of text, large ones less than that."""
     documents = read_table(spark, data_dir, "documents")
-    return mixing.mix_sources(documents, mixing.tempered_weights(documents, MIX_EXPONENT))
+    return mixing.mix_sources(documents, mixing.tempered_weights(documents, MIX_EXPONENT, F.col("n_chars")))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, by a model that has not seen a quarter of the labels."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_texts(spark, data_dir)
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~TOXICITY_HELD_OUT.holds()))
     return classify(documents, model.score(spark), DECISION_THRESHOLD, TOXICITY_HELD_OUT)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good text, by a vote that leaves out a fifth of the labels."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_texts(spark, data_dir)
     model = fit_quality(documents, read_table(spark, data_dir, "labels").where(~QUALITY_HELD_OUT.holds()))
     return classify(documents, model.score(spark), DECISION_THRESHOLD, QUALITY_HELD_OUT)
 
 
-def nearest_embeddings(spark: SparkSession, data_dir: str, relax: float = 5.0) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, data_dir: str, relax: float = 1.5) -> DataFrame:
     """The ten nearest neighbours found, among all embeddings, for each whose id is a multiple of 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
     trees = materialize(vantage_trees.build_trees(embeddings))
@@ -82,19 +91,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, at a similarity of 0.85 between sets of four-word shingles."""
-    return near_duplicate_components(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    return near_duplicate_components(read_texts(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
-def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """The documents' token ids in pieces that fit a sequence, each with a checksum of its ids."""
     ids = Vocabulary(documents.sparkSession, VOCABULARY, tokenizer_dir).ids("text", END_ID)
-    pieces = packing.cut_pieces(documents.select("doc_id", ids.alias("ids")), SEQUENCE_TOKENS)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return packing.cut_pieces(documents.select("doc_id", ids.alias("ids"), *carried), SEQUENCE_TOKENS, carried)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
-    pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = document_pieces(read_texts(spark, data_dir), tokenizer_dir)
     return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -103,11 +111,21 @@ def stored_tokens(
 ) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum as read back from them."""
     folder, vocabulary = out or new_folder(spark, "tokens"), Vocabulary(spark, VOCABULARY, tokenizer_dir)
-    token_files.write_token_files(read_table(spark, data_dir, "documents"), vocabulary, END_ID, folder)
+    token_files.write_token_files(read_texts(spark, data_dir), vocabulary, END_ID, folder)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_totals(
+    spark: SparkSession, data_dir: str, out: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Book the folder's documents in the token ledger in ``out``, once however often this runs, and give its rollup."""
+    ledger = TokenLedger(spark, out or new_folder(spark, "token-ledger"))
+    counts = count_tokens(read_texts(spark, data_dir), [Vocabulary(spark, VOCABULARY, tokenizer_dir)])
+    ledger.commit(inserted(counts), batch_id=data_dir)
+    return ledger.rollup()
+
+
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each text is rearranged for fill-in-the-middle training, with digests of the result and of the way back."""
     settings, output = InfillSettings(rate_pct=90, spm_pct=20, seed=1), F.col("text")
@@ -125,7 +143,7 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the pages as WARC files, and give each one's kind of record and payload digest as read back from them."""
     folder = out or new_folder(spark, "archive")
-    warc.write_archive(read_table(spark, data_dir, "pages"), folder, captured_at=datetime.now(UTC))
+    warc.write_archive(read_texts(spark, data_dir, "pages"), folder, captured_at=datetime.now(UTC))
     return warc.resolve_revisits(warc.read_records(warc.archive_files(spark, folder), content=False))
 
 

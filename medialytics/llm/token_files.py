@@ -24,15 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medialytics.llm.arrays import (
-    as_binary,
-    bounded_runs,
-    offsets_of,
-    positions_in,
-    readable,
-    text_runs,
-    use_small_batches,
-)
+from medialytics.llm.arrays import as_binary, bounded_runs, offsets_of, positions_in, readable, text_runs
 from medialytics.llm.tokens import ID_TYPE, RUN_BYTES, Vocabulary
 from medialytics.operators.running import as_of
 from medialytics.sources.file_tree import create_file, open_file
@@ -57,7 +49,8 @@ def write_token_files(
 
     A frame holds whole documents of ``frame_tokens`` in all, or one longer document. A null text is empty.
     Rows that share an id are all written, in the order of their texts. A row without an id could not be
-    asked for, and is left out. A folder that already has a manifest is refused.
+    asked for, and is left out. Other columns are ignored, and no rows give a manifest without files. A folder
+    that already has a manifest is refused.
     """
     root = qualified(documents.sparkSession, folder)
 
@@ -76,7 +69,6 @@ def write_token_files(
         entry = {"file": name, "first_id": doc_ids[0], "last_id": doc_ids[-1], "documents": len(doc_ids)}
         yield pa.RecordBatch.from_pylist([{**entry, "tokens": tokens}])
 
-    use_small_batches(documents.sparkSession)
     named = documents.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), "text")
     ordered = named.repartitionByRange("doc_id").withColumn("text", readable("text"))
     files = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, _MANIFEST)

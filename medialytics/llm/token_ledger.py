@@ -25,7 +25,8 @@ _TOTALS = "source string, lang string, tokenizer string, documents long, tokens
 def count_tokens(documents: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     """For each row and vocabulary: ``doc_id``, ``source``, ``lang``, the ``tokenizer`` version and ``n_tokens``.
 
-    A null or empty text is a document of no tokens. Every row counts, repeated ones too.
+    A null or empty text is a document of no tokens. Every row counts, repeated ones too. Other columns are
+    ignored, and no rows give no counts, which are a batch like any other.
     """
     return stack(
         documents.select(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from medialytics import workspace
 from medialytics.llm import warc_format
-from medialytics.llm.arrays import readable, use_small_batches
+from medialytics.llm.arrays import readable
 from medialytics.llm.boundary_chains import SPLIT_BYTES, record_spans
 from medialytics.operators.hooks import READ_BYTES, map_records
 from medialytics.operators.joins import salted_lookup, stack
@@ -60,7 +60,7 @@ def write_archive(
 
     Only digests are grouped, and revisits are written from those, so a crowd of copies never meets in one task.
     """
-    spark, root = pages.sparkSession, _location(pages.sparkSession, folder)
+    root = _location(pages.sparkSession, folder)
     content = readable("html").cast("binary")
     identity = F.struct(F.col("page_id").cast("long").alias("page_id"), F.xxhash64("url", content).alias("variant"))
     rows = pages.select(identity.alias("page"), readable("url").alias("url"), content.alias("content"))
@@ -76,7 +76,6 @@ def write_archive(
     copies = salted_lookup(described, workspace.materialize(originals.drop("copies")), ["payload"], "inner")
     revisits = workspace.materialize(copies.where(F.col("page") != F.col("original")))
 
-    use_small_batches(spark)
     records = stack([rows.join(revisits, "page", "left_anti"), revisits])
     writer = _Writer(root, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"), settings)
     map_records(records, writer.write, "file string, size_bytes long").write.parquet(f"{folder}/manifest")

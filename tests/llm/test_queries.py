@@ -1,4 +1,7 @@
+from collections import Counter
+
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,8 +10,8 @@ from medialytics.llm import queries
 from medialytics.llm.__main__ import main
 from medialytics.llm.token_files import read_token_files
 from medialytics.workspace import materialize
-from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, documents, prose
-from tests.support import arrow_table, assert_same_rows, records
+from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, documents, plain_ids, prose
+from tests.support import arrow_table, assert_same_rows, raw_rows, records
 
 STATED = [
     queries.deduplicated_lines,
@@ -59,6 +62,37 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert kept["packing"].keys() == kept["mixing"].keys()
 
 
+def test_the_sequences_follow_the_mixing_stage_and_not_the_lengths(spark):
+    sources = ["large"] * 240 + ["medium"] * 90 + [None] * 40
+    rows = [(n, "a " * (100 + n * 37 % 2500), None, source) for n, source in enumerate(sources)]
+    weights = {source: sum(len(row[1]) for row in rows if row[3] == source) ** 0.7 for source in set(sources)}
+    unmixed = materialize(documents(spark, rows).orderBy("doc_id"))
+
+    def packed(docs) -> list[dict]:
+        pieces = records(corpus_pipeline.pack_sequences(spark, docs, "").drop("ids"))
+        return sorted(pieces, key=lambda piece: piece["sequence_id"])
+
+    def greatest_lag(pieces: list[dict]) -> float:
+        order = [piece["source"] for piece in pieces if piece["offset"] == 0]
+        assert all(piece["source"] == order[piece["sequence_id"]] for piece in pieces)
+        first_end = min({source: length for length, source in enumerate(order, 1)}.values())
+        shares = {source: weight / sum(weights.values()) for source, weight in weights.items()}
+        return max(abs(order[:n].count(source) - shares[source] * n) for n in range(first_end + 1) for source in shares)
+
+    mixed = packed(materialize(corpus_pipeline.mix_to_weights(spark, unmixed, "")))
+    assert greatest_lag(mixed) < 4 < greatest_lag(packed(unmixed))
+    assert abs(np.corrcoef([(piece["sequence_id"], piece["length"]) for piece in mixed], rowvar=False)[0, 1]) < 0.2
+
+
+def test_a_delivery_is_booked_once_and_its_totals_equal_a_recount(spark, datasets, out):
+    rows, expected = raw_rows(datasets["sf0.001"], "documents"), Counter()
+    for row, ids in zip(rows, plain_ids(row["text"] for row in rows)):
+        expected[row["source"], row["lang"]] += len(ids)
+    for _ in range(2):
+        totals = queries.token_totals(spark, datasets["sf0.001"], out).where("level = 'source_and_lang'")
+        assert {(row["source"], row["lang"]): row["tokens"] for row in records(totals)} == expected
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
