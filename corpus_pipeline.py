@@ -5,6 +5,8 @@ last return the columns that they were given, whatever their names. No documents
 length count whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from medialytics.llm.identity import row_columns
 from medialytics.llm.jaccard_join import drop_near_duplicates
 from medialytics.llm.line_dedup import remove_repeated_lines
 from medialytics.llm.toxicity import fit_toxicity
-from medialytics.workspace import materialize
+from medialytics.session import SMALL_BATCHES, set_defaults
+from medialytics.workspace import materialize_steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,6 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Only the text decides, so repeated rows share their fate. Null text is empty text. Without labels all stay.
     """
+    set_defaults(spark, SMALL_BATCHES)
     model = fit_toxicity(docs, queries.read_table(spark, sf_dir, "labels"))
     return docs.where(model.score(spark) < queries.DECISION_THRESHOLD)
 
@@ -44,24 +48,31 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows stay once. Null and empty texts link with nothing, and a missing id counts as the highest.
     """
+    set_defaults(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at tempered weights. When one runs out the others go on, so every row stays.
+    """Sort the rows into a stream that interleaves the sources, weighted by their tempered amounts of text.
 
+    When one runs out the others go on, so every row stays. The order of the stored rows is the result.
     Null is a source like any other. Rows of equal id and source share a place, whatever their text.
     """
-    mix = mixing.mix_sources(docs, mixing.tempered_weights(docs, queries.MIX_EXPONENT))
+    mix = mixing.mix_sources(docs, mixing.tempered_weights(docs, queries.MIX_EXPONENT, F.octet_length("text")))
     return mixing.in_mix_order(docs, mix)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, in pieces with their sequence and offset.
 
+    A sequence holds one source, and the sources take turns as they do in the stored rows. So after the mixing stage,
+    the tokens of any first sequences are within one block of the target weights, until a source runs out.
+
     Every row is packed, repeated ones and those without an id too. A null or empty text is just the end id.
     """
-    return packing.pack(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
+    set_defaults(spark, SMALL_BATCHES)
+    pieces = queries.document_pieces(docs, carried=["source"])
+    return packing.pack(pieces, queries.SEQUENCE_TOKENS, stream=mixing.stored_stream(docs))
 
 
 STAGES = [
@@ -74,8 +85,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents. Each result is stored as Parquet until the next one is."""
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_steps(queries.read_table(spark, sf_dir, "documents"), steps)
