@@ -48,8 +48,8 @@ def pack(pieces: DataFrame, capacity: int, size_classes: int = 512, stream: Data
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces of at most ``capacity`` tokens.
 
     Pieces need ``doc_id``, ``start`` and ``length``. For planning, lengths are rounded up to one of ``size_classes``
-    steps. A piece that is cut to fill gaps gives a row for each part, with its own ``start`` and ``length``, and its
-    own ``ids`` and ``ids_crc32`` if the pieces have ids. Padding is under 1%, and less than one sequence more.
+    steps. A piece that is cut to fill gaps gives a row for each part, with its own ``start``, ``length``, ``ids``
+    and ``ids_crc32``, which is null if there are no ids. Padding is under 1%, and less than one sequence more.
 
     Sequences are numbered in a shuffled order. Given a ``stream`` as :func:`take_turns` describes it, each holds a
     single ``source``, and the sources take turns as they do there. The bound on padding then holds for each source.
@@ -73,9 +73,9 @@ def pack(pieces: DataFrame, capacity: int, size_classes: int = 512, stream: Data
     placed, is_cut = materialize(placed), F.col("length") < F.col("piece.length")
     place = {name: F.col(name) for name in ("sequence_id", "offset")}
     part = {"start": F.col("row.start") + F.col("skip"), "length": F.col("length")}
-    if "ids" in pieces.columns:
-        ids = _slice(F.col("row.ids"), F.col("skip"), F.col("length"))
-        part |= {name: value for name, value in (("ids", ids), ("ids_crc32", F.crc32(ids))) if name in pieces.columns}
+    ids = F.col("row.ids") if "ids" in pieces.columns else F.lit(None).cast("binary")
+    ids = _slice(ids, F.col("skip"), F.col("length"))
+    part |= {name: value for name, value in (("ids", ids), ("ids_crc32", F.crc32(ids))) if name in pieces.columns}
     # Joined apart, the ids of whole pieces are neither read nor shuffled unless the caller goes on to select them.
     whole = stored.join(placed.where(~is_cut), "key").select(row_columns(pieces, **place))
     cut = sieve(stored, placed.where(is_cut)).join(placed.where(is_cut), "key")

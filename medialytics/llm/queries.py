@@ -103,7 +103,7 @@ def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None, carr
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
     pieces = document_pieces(read_texts(spark, data_dir), tokenizer_dir)
-    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS).drop("ids")
 
 
 def stored_tokens(

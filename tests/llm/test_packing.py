@@ -3,13 +3,15 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from medialytics.llm import queries
 from medialytics.llm.cutting_stock import best_patterns, plan_bins, solve_relaxation
-from medialytics.llm.packing import assemble_sequences, cut_pieces, pack
+from medialytics.llm.packing import assemble_sequences, pack
 from tests.llm.corpus import ODD_TEXTS, documents, plain_ids, prose, unpacked, with_clashes
 from tests.support import frame, raw_rows, records, values
 
@@ -105,13 +107,14 @@ def test_the_sample_is_packed_with_little_padding(spark, datasets):
 
 
 @pytest.mark.parametrize("shortest", [2100, 1400])
-def test_lengths_that_do_not_add_up_are_packed_with_little_padding(spark, shortest):
+def test_lengths_that_do_not_add_up_are_packed_with_little_padding(spark, tmp_path, shortest):
     draw = np.random.default_rng(0)
-    ids = {doc_id: draw.integers(0, 50_000, shortest + draw.integers(200), "<u4") for doc_id in range(300)}
-    tokenized = frame(spark, "doc_id long, ids binary", ({"doc_id": n, "ids": own.tobytes()} for n, own in ids.items()))
-    pieces = records(pack(cut_pieces(tokenized, 4096), 4096))
+    texts = [" ".join(draw.choice(list("abcdefgh"), shortest + draw.integers(200))) for _ in range(300)]
+    pq.write_table(pa.table({"doc_id": range(300), "text": texts}), tmp_path / "documents.parquet")
+    ids = {doc_id: [*own, 2] for doc_id, own in enumerate(plain_ids(texts))}
+    pieces = records(queries.packed_pieces(spark, str(tmp_path)))
     assert_each_id_lies_in_one_piece(pieces, ids)
-    assert all(zlib.crc32(piece["ids"]) == piece["ids_crc32"] for piece in pieces)
+    assert len(pieces) > len(texts)
     assert sum(map(len, ids.values())) > 0.99 * 4096 * len(sequences_of(pieces, 4096))
 
 
