@@ -39,6 +39,9 @@ _HEADER, _HEADER_SIZE = "<II", 8
 _FOOTER, _FOOTER_SIZE = "<IBI", 9
 _ENTRY = np.dtype([("stored", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 
+# A task keeps the list of a file's documents, and so starts a new file at the first new id beyond about this many.
+FILE_DOCS = 1 << 18
+
 _MANIFEST = "file string, first_id long, last_id long, documents long, tokens long"
 
 
@@ -55,19 +58,19 @@ def write_token_files(
     root = qualified(documents.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        name = f"tokens-{first['doc_id'][0]}-{uuid.uuid4().hex}.zst"
-        with create_file(f"{root}/{name}".removeprefix("file:")) as stream:
-            writer = TokenFileWriter(stream, max(vocabulary.encoder().highest_id, end_id), frame_tokens, level)
-            doc_ids = []
-            for batch in chain([first], batches):
-                doc_ids.append(batch["doc_id"].to_numpy().copy())
-                for texts in text_runs(batch["text"], RUN_BYTES):
-                    writer.add(*vocabulary.encode(texts, end_id))
-            tokens = writer.finish(doc_ids := np.concatenate(doc_ids))
-        entry = {"file": name, "first_id": doc_ids[0], "last_id": doc_ids[-1], "documents": len(doc_ids)}
-        yield pa.RecordBatch.from_pylist([{**entry, "tokens": tokens}])
+        batch = next(batches, None)
+        while batch is not None:
+            name, doc_ids, count = f"tokens-{batch['doc_id'][0]}-{uuid.uuid4().hex}.zst", [], 0
+            with create_file(f"{root}/{name}".removeprefix("file:")) as stream:
+                writer = TokenFileWriter(stream, max(vocabulary.encoder().highest_id, end_id), frame_tokens, level)
+                while batch is not None and (count < FILE_DOCS or batch["doc_id"][0].as_py() == doc_ids[-1][-1]):
+                    doc_ids.append(batch["doc_id"].to_numpy().copy())
+                    for texts in text_runs(batch["text"], RUN_BYTES):
+                        writer.add(*vocabulary.encode(texts, end_id))
+                    batch, count = next(batches, None), count + len(batch)
+                tokens = writer.finish(np.concatenate(doc_ids))
+            entry = {"file": name, "first_id": doc_ids[0][0], "last_id": doc_ids[-1][-1], "documents": count}
+            yield pa.RecordBatch.from_pylist([{**entry, "tokens": tokens}])
 
     named = documents.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), "text")
     ordered = named.repartitionByRange("doc_id").withColumn("text", readable("text"))

@@ -88,7 +88,7 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(files: DataFrame, content: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Every record of some WARC files, of any origin and size, given by ``path`` and ``size_bytes``.
+    """Every record of some WARC files, plain or compressed record by record, given by ``path`` and ``size_bytes``.
 
     A row has the record's ``path``, ``offset`` and ``length``; ``record_type``, ``record_id``, ``url``, ``page_id``
     and all header ``fields``; and the payload as ``content``, unless that is turned off, with its ``payload_bytes``

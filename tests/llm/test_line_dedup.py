@@ -56,6 +56,11 @@ def test_spans_merge_and_odd_rows_keep_their_columns(spark):
     assert {(row["lines"], row["a.b"]) for row in found} == {("extra", "extra")}
 
 
+def test_a_column_that_differs_only_in_case_gives_way(spark, out):
+    remove_repeated_lines(documents(spark, [(1, "a")]).withColumnRenamed("rank", "Removed_Lines")).write.parquet(out)
+    assert values(spark.read.parquet(out), "removed_lines") == [0]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert records(remove_repeated_lines(documents(spark, []))) == []
 

@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import AddedToken
 
-from medialytics.llm import queries
+from medialytics.llm import queries, token_files
 from medialytics.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files, write_token_files
 from medialytics.llm.tokens import Vocabulary, WordEncoder
+from medialytics.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, plain_ids, plain_tokenizer, prose, unpacked
 from tests.support import frame, raw_rows, records, values
 
@@ -92,6 +93,15 @@ def test_token_files_return_what_was_written_and_only_what_is_asked_for(spark, o
         write_token_files(documents(spark, rows), vocabulary, 2, out)
 
 
+def test_a_task_starts_new_files_but_never_inside_an_id(spark, out, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_DOCS", 2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        corpus = documents(spark, ((doc_id, "") for doc_id in (1, 2, 2, 3, 4, 5, 6)))
+        write_token_files(corpus, Vocabulary(spark, queries.VOCABULARY), 2, out)
+    assert values(spark.read.parquet(f"{out}/manifest"), "first_id", "last_id") == [(1, 3), (4, 5), (6, 6)]
+    assert values(read_token_files(spark, out), "start") == list(range(7))
+
+
 def test_an_empty_corpus_has_no_token_files(spark, out):
     write_token_files(documents(spark, []), Vocabulary(spark, queries.VOCABULARY), 2, out)
     assert read_token_files(spark, out).isEmpty()
