@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from medialytics.functions.times import DAY, day_number, shifted
 from medialytics.operators.joins import lookup, stack, unseen
 from medialytics.sources.store import AppendTable, UpsertTable
 from medialytics.streaming.runner import StreamSettings, duration, start
-from medialytics.workspace import materialize, materialize_measured
+from medialytics.workspace import children, materialize, materialize_measured, touch
 
 
 @dataclass(frozen=True)
@@ -96,10 +97,16 @@ class Deliveries:
     def _identity(self) -> list[str]:
         return [self.id_column, self.time]
 
+    @cached_property
+    def _remembered_days(self) -> int:
+        spark, used = self.rows.sparkSession, f"{self.out}/remembered_days"
+        touch(spark, f"{used}/{self.settings.remembered_days}")
+        return min(map(int, children(spark, used)))
+
     def _branches(self) -> tuple[DataFrame, DataFrame]:
         """The rows that the state takes for new, and all rows. They share a shuffle, so the input is parsed once."""
         dealt = self.rows.repartition(*self._identity)
-        expiring = dealt.withWatermark(self.time, duration(self.settings.remembered_days * DAY))
+        expiring = dealt.withWatermark(self.time, duration(self._remembered_days * DAY))
         return expiring.dropDuplicates(self._identity), dealt
 
     def _journal(self, rows: DataFrame) -> AppendTable:
@@ -108,5 +115,5 @@ class Deliveries:
 
     def _has_expired(self, journal: AppendTable) -> Callable[[Column], Column]:
         """The test for times that the state may have forgotten. A watermark starts at 1970, which is day 0."""
-        last_expired = max(0, max(journal.days(), default=0) - self.settings.remembered_days)
+        last_expired = max(0, max(journal.days(), default=0) - self._remembered_days)
         return lambda time: day_number(time) <= last_expired

@@ -30,7 +30,7 @@ class StreamSettings:
     """How a job runs. Without an ``interval`` it handles what has arrived and stops.
 
     Its state holds the last ``remembered_days`` of event time. Older rows cost a read of their day, and change no
-    result. Do not raise the number for a job that has already run, since its state has forgotten the days between.
+    result. A job keeps to the least number that it has ever run with, since its state has forgotten the rest.
     """
 
     interval: timedelta | None = None
