@@ -23,7 +23,7 @@ from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
 from medialytics.sources.bookmarks import Bookmark
 from medialytics.sources.logs import DECISION_LOG, read_log_files, write_log_days
 from medialytics.sources.store import AppendTable, UpsertTable, publish
-from medialytics.workspace import materialize, materialize_measured, task_count
+from medialytics.workspace import materialize, materialize_measured
 
 COUNTS = ("events", "bad_messages", "triggered", "rejected", "active_users", "slow_events", "failed_conversions")
 
@@ -113,9 +113,8 @@ def _per_day(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
 
 def _logged_decisions(decided: DataFrame, out: str) -> DataFrame:
     """Write the log of some whole days, and count it as read back."""
-    spark, order = decided.sparkSession, ("ts", "event_id")
-    in_order = decided.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
-    folder = write_log_days(decisions.decision_log_lines(in_order), f"{out}/decision_log", DECISION_LOG)
+    spark = decided.sparkSession
+    folder = write_log_days(decisions.decision_log_lines(decided), f"{out}/decision_log", DECISION_LOG)
     expected = _per_day(decided, "ts", downloads=F.count_if("download"), decisions=F.count("*"))
     both = daily_decision_rates(read_log_files(spark, folder)).join(expected, "day", "full").fillna(0)
     unlogged = F.expr("triggered != downloads OR triggered + rejected != decisions")

@@ -23,7 +23,7 @@ from medialytics.sources.file_tree import CHECKSUM, apply_file_hook, list_files
 from medialytics.sources.staging import fetch_files, stage
 from medialytics.sources.store import AppendTable, UpsertTable, publish
 from medialytics.sources.tables import SCHEMAS, empty_table
-from medialytics.workspace import materialize, materialize_measured
+from medialytics.workspace import exists, materialize, materialize_measured
 
 # An imported asset remembers the member it came from, and which models have analysed it.
 ASSET_SCHEMA = f"{SCHEMAS['photo_assets']}, export_account string, member_path string, model_version string"
@@ -84,7 +84,12 @@ class PhotoLibrary:
 
     def read_files(self, checksums: DataFrame, starting_with: bytes = b"") -> DataFrame:
         """``checksum`` and ``content`` of the stored files asked for, as :func:`fetch_files` gives them."""
-        return fetch_files(self.originals.locate(checksums.select("checksum").distinct()), starting_with)
+        if not exists(self.spark, self.originals.path):
+            return self.originals.read().select("checksum", "content")
+        place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_no")]
+        chunks = self.originals.read().select(*self.originals.key, *place)
+        wanted = lookup(chunks, checksums.select("checksum").distinct(), ["checksum"], "left_semi")
+        return fetch_files(wanted, starting_with)
 
 
 def unpack(archives: DataFrame, out: str | None = None, sidecars: bool = False) -> DataFrame:

@@ -190,19 +190,18 @@ class _Table:
         # On a cluster, adaptive execution sizes the files. Locally, making the day folders is worth every core.
         tasks = [workspace.task_count(self.spark)] if self.day_of and workspace.is_local(self.spark) else []
         partitions = ["day"] * bool(self.day_of) + ["bucket"] * bool(self.bucket_by)
-        rows = rows.withColumn("day", self._day()) if self.day_of else rows
+        if self.day_of:
+            rows = rows.withColumn("day", self._day())
         if self.bucket_by:
             rows = rows.withColumn("slot", self.slot()).withColumn("bucket", F.expr(f"slot div {_SLOTS_PER_BUCKET}"))
-            rows = rows.distinct() if distinct else rows
             rows = rows.repartition(*tasks, *partitions) if tasks else rows.hint("rebalance", *partitions)
-            rows = rows.sortWithinPartitions(*partitions, "slot", *self.key)
-        else:
-            if self.day_of:
-                # Ranges give each task a few whole days, and split a crowded day over as many tasks as it needs.
-                # Days are ordered by hash, so that a long stretch of sparse ones is shared out as well.
-                rows = rows.withColumn("_order", F.xxhash64("day")).repartitionByRange(*tasks, "_order", *self.key)
-            rows = (rows.distinct() if distinct else rows).drop("_order")
-        appending(rows).partitionBy(*partitions).parquet(folder)
+        elif self.day_of:
+            # Ranges give each task a few whole days, and split a crowded day over as many tasks as it needs.
+            # Days are ordered by hash, so that a long stretch of sparse ones is shared out as well.
+            rows = rows.withColumn("_order", F.xxhash64("day")).repartitionByRange(*tasks, "_order", *self.key)
+        rows = (rows.distinct() if distinct else rows).drop("_order")
+        ordered = rows.sortWithinPartitions(*partitions, "slot", *self.key) if self.bucket_by else rows
+        appending(ordered).partitionBy(*partitions).parquet(folder)
 
 
 class AppendTable(_Table):
@@ -217,17 +216,6 @@ class AppendTable(_Table):
         """The number of the first day of each folder."""
         return list(self._day_folders(self.path))
 
-    def locate(self, keys: DataFrame) -> DataFrame:
-        """The key, ``file`` URI and ``row_no`` of the stored rows that agree with a row of ``keys``.
-
-        Only the key columns are read, so that bulky ones can be fetched afterwards without a shuffle.
-        """
-        if not workspace.exists(self.spark, self.path):
-            return empty_table(self.spark, f"{self.schema}, file string, row_no bigint")
-        place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_no")]
-        located = self._scan([self.path], self.schema, None).select(*self.key, *place)
-        return lookup(located, keys, keys.columns, "left_semi")
-
     def append(self, rows: DataFrame, distinct: bool = False) -> None:
         """Add rows that the caller knows to be new."""
         self._write(rows.select(*self.columns), self.path, distinct)

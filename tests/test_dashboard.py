@@ -52,7 +52,7 @@ def test_late_input_revises_the_dashboard_and_stored_tables_feed_other_queries(s
     log_lines = decisions.decision_log_lines
     monkeypatch.setattr(decisions, "decision_log_lines", lambda decided: log_lines(decided.where("download")))
     with pytest.raises(RuntimeError, match="on 2 days"):
-        refresh_dashboard(*read_tables(spark, str(tmp_path / "late"), "catalog_titles", "viewers"), out)
+        refresh_dashboard(*read_tables(spark, str(tmp_path / "late"), "catalog_titles", "viewers"), out, rebuild=True)
 
 
 def test_history_responses_are_loaded_once_and_can_then_be_queried(spark, tmp_path, out, capsys):
