@@ -40,6 +40,7 @@ class Deliveries:
         """Pass each row to ``write_batch`` in the batch of its first delivery. A repeated batch has the same rows."""
 
         def settle(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.select("row.*", "passed_by")
             journal = self._journal(batch.select(*self._identity, F.lit(batch_id).cast("bigint").alias("batch_id")))
             late = self._has_expired(journal)(F.col(self.time))
             new, measured = materialize_measured(
@@ -53,7 +54,7 @@ class Deliveries:
             journal.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             write_batch(new, batch_id)
 
-        remembered, passing = self._branches()
+        remembered, passing = (rows.select(F.struct("*").alias("row")) for rows in self._branches())
         both = [remembered.withColumn("passed_by", F.lit(False)), passing.withColumn("passed_by", F.lit(True))]
         return start(stack(both), settle, self.out, self.settings)
 
