@@ -54,7 +54,7 @@ def test_a_late_play_is_carried_through_the_next_ninety_days_and_no_further(spar
             refresh_dashboard(*facts(spark), out)
         days = records(refresh_dashboard(*facts(spark), out))
     assert_same_rows(days, from_scratch(tmp_path, "refresh_monitoring_dashboard", [*HISTORY, LATE]))
-    logged_again = max(Path(out, "decision_log").iterdir()).glob("day=*")
+    logged_again = max(Path(out, "decision_log").iterdir()).glob("*/day=*")
     assert sorted(path.name for path in logged_again) == ["day=2025-01-01", "day=2025-04-01"]
 
 
