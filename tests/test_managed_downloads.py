@@ -3,6 +3,7 @@
 import random
 from datetime import timedelta
 
+from medialytics.cli import main
 from medialytics.jobs.downloads import outbox, record_requests
 from medialytics.jobs.playback import bad_messages_table
 from medialytics.operators.decisions import describe_titles
@@ -11,7 +12,7 @@ from medialytics.sources.outbox import Outbox
 from medialytics.streaming.managed import Facts, managed_decisions_table, start_managed_downloads
 from medialytics.streaming.runner import StreamSettings, read_arrivals
 from tests.streams import crash_after
-from tests.support import at, frame, values, webhook
+from tests.support import at, frame, values, webhook, write_tables
 
 FILM = {"item_id": "film", "title": "Paper Kite", "release_year": 2025, "movie_id": 85}
 
@@ -73,6 +74,14 @@ def test_a_movie_is_requested_again_only_after_a_failure_or_an_eviction(spark, o
     assert values(bad_messages_table(spark, out).read(), "event_id") == [9]
 
 
+def test_the_command_line_publishes_facts_and_decides_under_them(spark, tmp_path, out):
+    data = write_tables(tmp_path / "raw", catalog_titles=[FILM | {"manual_rule": "never"}])
+    frame(spark, "playback_webhooks", [webhook(1, "2025-01-01")]).write.parquet(f"{tmp_path}/inbox")
+    main(["publish-facts", "--data", data, "--out", out])
+    main(["watch", "managed-downloads", f"{tmp_path}/inbox", "--out", out])
+    assert decided(spark, out, "reason") == [(1, "title_never")]
+
+
 def test_counts_on_arrival_equal_those_from_all_pairs_under_any_disorder(spark):
     draw, span = random.Random(0), timedelta(days=5)
     rows = [
