@@ -1,114 +1,152 @@
-"""The passes of the Jaccard join that read the whole corpus, and find the few sets that may have a partner.
+"""The pass of the Jaccard join that reads the whole corpus, and finds the few sets that may have a partner.
 
-A set needs a known number of its PartEnum signatures to occur in other sets. Counting that takes twelve
-bytes a signature, packed many to a row. Neither texts nor shingles are shuffled for it.
+A set needs a known number of its PartEnum signatures to occur in other sets. Every text is signed once, and the
+signatures of each distinct set are counted at six bytes apiece, packed many to a row. Neither texts nor shingles
+are shuffled for it.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medialytics.llm.arrays import as_binary, as_lists, find, from_binary, per_text, readable, text_runs
+from medialytics.llm.arrays import as_binary, as_lists, find, from_binary, offsets_of, per_text
 from medialytics.llm.identity import document_key
 from medialytics.llm.partenum import SUBSETS, PartEnum, set_hashes
 from medialytics.llm.words import scramble
-from medialytics.workspace import materialize, materialize_measured
+from medialytics.workspace import materialize, materialize_steps
 
-_SUMMARY = "n_shingles long, high long, low long, probes array<struct<probe: long, groups: long, needed: long>>"
-_SIGNATURES_PER_TASK = 1 << 20
+_SUMMARY = "n_shingles long, high long, low long, n_signatures long, needed array<long>, signatures array<binary>"
+_SIGNATURES_PER_SHARD = 1 << 20
 _TEXTS_PER_WITNESS = 256
 _MAX_COMMON_SIGNATURES = 1 << 16
 _SHARED_TAG = 0
 
+# A set has up to two probes, numbered from twice its id. Such a number is a page followed by a slot of these bits.
+_SLOT_BITS = 16
+
 
 def screen(documents: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
     """Two stored tables: what is known of every row, and the distinct sets that may be similar to another.
 
     The first has the document's ``key``, ``n_shingles``, and a 128-bit ``fingerprint`` of its set. The second
-    has the ``fingerprint``, the first ``key`` that bears it, and a ``set_id``.
+    has the ``fingerprint``, the first ``key`` that bears it, a ``set_id`` and ``n_signatures``.
     """
+    screened = materialize_steps(documents, [lambda rows: _signed(rows, scheme), _screened])
+    hopeful = screened.where("hopeful").select("fingerprint", "key", "set_id", "n_signatures")
+    return screened.select("key", "n_shingles", "fingerprint"), materialize(hopeful)
+
+
+def shard_count(sets: DataFrame) -> int:
+    """Over how many shards the ``n_signatures`` of some sets must be spread, for each shard to fit a task."""
+    return 1 + (sets.agg(F.sum("n_signatures")).first()[0] or 0) // _SIGNATURES_PER_SHARD
+
+
+def _signed(documents: DataFrame, scheme: PartEnum) -> DataFrame:
     summary = per_text(lambda texts: _summaries(texts, scheme), _SUMMARY, "text").alias("summary")
-    rows = documents.select(document_key(), summary).select(
-        "key", "summary.n_shingles", F.struct("summary.high", "summary.low").alias("fingerprint"), "summary.probes"
-    )
-    groups = F.aggregate("probes.groups", F.lit(0).cast("long"), lambda total, more: total + more)
-    summaries, measured = materialize_measured(rows, groups=F.sum(groups))
-    buckets = 1 + math.floor((measured["groups"] or 0) * len(SUBSETS) / _SIGNATURES_PER_TASK)
-    hopeful = (
-        summaries.select("fingerprint", "key", F.inline("probes"))
-        .groupBy("fingerprint", "probe", "needed")
-        .agg(F.min("key").alias("key"))
-        .join(_shared_counts(documents.select(readable("text").alias("text")), scheme, buckets), "probe")
-        .where(F.col("shared") >= F.col("needed"))
-        .select("fingerprint", "key")
-        .distinct()
-    )
-    return summaries.drop("probes"), materialize(hopeful.withColumn("set_id", F.monotonically_increasing_id()))
+    rows = documents.select(document_key(), summary).select("key", "summary.*")
+    identified = {"fingerprint": F.struct("high", "low"), "set_id": F.monotonically_increasing_id()}
+    return rows.withColumns(identified).drop("high", "low")
+
+
+def _screened(signed: DataFrame) -> DataFrame:
+    """The stored rows without their signatures. The first row of a set that shares enough of them is ``hopeful``."""
+    counted = signed.drop("signatures").join(_shared_counts(_distinct_sets(signed)), "set_id", "left")
+    enough = F.zip_with("shared", "needed", lambda shared, needed: shared >= needed)
+    return counted.withColumn("hopeful", F.array_contains(enough, True)).drop("shared", "needed")
 
 
 def _summaries(texts: pa.Array, scheme: PartEnum) -> pa.Array:
     shingles, offsets = scheme.shingle_sets(texts)
-    sizes, high, low = np.diff(offsets), set_hashes(shingles, offsets), set_hashes(scramble(shingles), offsets)
-    probes = scheme.probes(sizes)
-    columns = [high[probes.sets] + probes.bands, probes.groups, probes.needed()]
-    order = np.argsort(probes.sets, kind="stable")
-    described = pa.StructArray.from_arrays(columns, ["probe", "groups", "needed"]).take(order)
-    per_set = as_lists(described, np.searchsorted(probes.sets[order], np.arange(len(offsets))))
-    return pa.StructArray.from_arrays([sizes, high, low, per_set], ["n_shingles", "high", "low", "probes"])
+    probes, signatures, _ = scheme.signatures(shingles, offsets)
+    lengths, order = probes.groups * len(SUBSETS), np.argsort(probes.sets, kind="stable")
+    first_probes = np.searchsorted(probes.sets[order], np.arange(len(offsets)))
+    columns = {
+        "n_shingles": np.diff(offsets),
+        "high": set_hashes(shingles, offsets),
+        "low": set_hashes(scramble(shingles), offsets),
+        "n_signatures": np.diff(offsets_of(lengths[order])[first_probes]),
+        "needed": as_lists(probes.needed()[order], first_probes),
+        "signatures": as_lists(as_binary(signatures.ravel(), offsets_of(lengths)).take(order), first_probes),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """The row with the first key of each set. The rows of a page stay together.
+
+    Those rows are marked in a stored bitmap, so the signatures stay where they are while Spark can broadcast it.
+    """
+    page, word = F.shiftright("set_id", _SLOT_BITS - 1).alias("page"), F.shiftright("set_id", 6)
+    bit = F.expr("shiftleft(1L, int(set_id % 64))")
+    bitmap = (
+        signed.groupBy("fingerprint")
+        .agg(F.min_by("set_id", "key").alias("set_id"))
+        .groupBy(page, word.alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .groupBy("page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    )
+    marked = signed.select("set_id", "n_signatures", "signatures", page).join(materialize(bitmap), "page")
+    return marked.where(F.try_element_at("words", word).bitwiseAND(bit) != 0).drop("page", "words")
 
 
-def _signed_runs(batches: Iterator[pa.RecordBatch], scheme: PartEnum) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each run of texts, its signatures and their probes' ids, which are the same for all copies of a set."""
+def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stretch of sets that lie in one page, their signatures and the probe of each."""
     for batch in batches:
-        for texts in text_runs(batch["text"]):
-            shingles, offsets = scheme.shingle_sets(texts)
-            probes, signatures, owners = scheme.signatures(shingles, offsets)
-            ids = set_hashes(shingles, offsets)[probes.sets] + probes.bands
-            yield signatures.ravel().view(np.int64), np.repeat(ids[owners], len(SUBSETS))
+        rows = pc.list_parent_indices(batch["signatures"]).to_numpy()
+        if not len(rows):
+            continue
+        probes = batch["set_id"].to_numpy()[rows] * 2 + np.arange(len(rows)) - np.searchsorted(rows, rows)
+        signatures, offsets = from_binary(batch["signatures"].flatten(), np.int64)
+        turns = offsets[np.flatnonzero(np.diff(probes >> _SLOT_BITS)) + 1]
+        yield from zip(np.split(signatures, turns), np.split(np.repeat(probes, np.diff(offsets)), turns))
 
 
-def _common_signatures(texts: DataFrame, scheme: PartEnum) -> np.ndarray:
+def _common_signatures(sets: DataFrame) -> np.ndarray:
     """Signatures that repeat even in a thin sample. The list only spreads the load, and changes no result."""
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"signature": found}) for found, _ in _signed_runs(batches, scheme))
+        return (pa.record_batch({"signature": found}) for found, _ in _pages(batches))
 
-    witnessed = texts.sample(1 / _TEXTS_PER_WITNESS, seed=0).mapInArrow(signatures, "signature long")
+    witnessed = sets.sample(1 / _TEXTS_PER_WITNESS, seed=0).mapInArrow(signatures, "signature long")
     repeated = witnessed.groupBy("signature").count().where(F.col("count") > 1)
     return np.sort(repeated.orderBy(F.desc("count")).limit(_MAX_COMMON_SIGNATURES).toArrow()["signature"].to_numpy())
 
 
-def _shared_counts(texts: DataFrame, scheme: PartEnum, buckets: int) -> DataFrame:
-    """For each ``probe``, an upper bound of how many of its signatures are ``shared`` with a different set.
+def _shared_counts(sets: DataFrame) -> DataFrame:
+    """By ``set_id`` of some distinct sets, an upper bound of how many signatures of each probe are ``shared``.
 
-    A signature travels as a 32-bit tag to the bucket of its hash. A common one would flood that bucket, so it
-    is taken as shared without a look, and goes to the bucket of its probe.
+    A signature travels as a 32-bit tag and its probe's slot, to the shard of its hash. A common one would flood that
+    shard, so it is taken as shared without a look, and goes to the shard of its set.
     """
-    common = texts.sparkSession.sparkContext.broadcast(_common_signatures(texts, scheme))
+    shards, common = shard_count(sets), sets.sparkSession.sparkContext.broadcast(_common_signatures(sets))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for signatures, probes in _signed_runs(batches, scheme):
+        for signatures, probes in _pages(batches):
             is_common, _ = find(common.value, signatures)
-            homes = (np.where(is_common, probes, signatures) % buckets).astype(np.min_scalar_type(buckets))
+            homes = (np.where(is_common, probes >> 1, signatures) % shards).astype(np.min_scalar_type(shards))
             order = np.argsort(homes, kind="stable")
-            tags = np.where(is_common, _SHARED_TAG, signatures >> 32).astype(np.int32)
+            tags, slots = np.where(is_common, _SHARED_TAG, signatures >> 32).astype(np.int32), probes.astype(np.uint16)
             used, starts = np.unique(homes[order], return_index=True)
-            packed = [as_binary(values[order], np.append(starts, len(order))) for values in (tags, probes)]
-            yield pa.record_batch([used.astype(np.int64), *packed], ["bucket", "tags", "probes"])
-
-    def count(bucket: pa.Table) -> pa.Table:
-        tags, _ = from_binary(bucket["tags"].combine_chunks(), np.int32)
-        probes, _ = from_binary(bucket["probes"].combine_chunks(), np.int64)
+            packed = [as_binary(values[order], np.append(starts, len(order))) for values in (tags, slots)]
+            page = np.full(len(used), probes[0] >> _SLOT_BITS)
+            yield pa.record_batch([used.astype(np.int64), page, *packed], ["shard", "page", "tags", "slots"])
+
+    def count(shard: pa.Table) -> pa.Table:
+        tags, offsets = from_binary(shard["tags"].combine_chunks(), np.int32)
+        slots, _ = from_binary(shard["slots"].combine_chunks(), np.uint16)
+        probes = np.repeat(shard["page"].to_numpy() << _SLOT_BITS, np.diff(offsets)) | slots
         ordered = np.sort(tags.astype(np.int64) << 32 | np.arange(len(tags)))
-        tags, probes = ordered >> 32, probes[ordered & 0xFFFFFFFF]
-        shared, _ = find(tags[1:][(tags[1:] == tags[:-1]) & (probes[1:] != probes[:-1])], tags)
-        ids, counts = np.unique(probes[shared | (tags == _SHARED_TAG)], return_counts=True)
+        tags, repeats = ordered >> 32, np.diff(ordered >> 32) == 0
+        shared = np.append(repeats, False) | np.append(False, repeats) | (tags == _SHARED_TAG)
+        ids, counts = np.unique(probes[ordered[shared] & 0xFFFFFFFF], return_counts=True)
         return pa.table({"probe": ids, "shared": counts})
 
-    dealt = texts.mapInArrow(deal, "bucket long, tags binary, probes binary")
-    counted = dealt.groupBy("bucket").applyInArrow(count, "probe long, shared long")
-    return counted.groupBy("probe").agg(F.sum("shared").alias("shared"))
+    dealt = sets.mapInArrow(deal, "shard long, page long, tags binary, slots binary")
+    counted = dealt.groupBy("shard").applyInArrow(count, "probe long, shared long")
+    per_probe = (F.sum(F.when(F.col("probe") % 2 == place, F.col("shared"))) for place in range(2))
+    return counted.groupBy(F.shiftright("probe", 1).alias("set_id")).agg(F.array(*per_probe).alias("shared"))
