@@ -9,7 +9,6 @@ their rarest signatures. Sets that share buckets are gathered into bounded block
 blocks exactly with one matrix product, so a crowd of near copies never becomes a row for each pair.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -17,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medialytics.llm.arrays import as_binary, from_binary, owners_of, per_text, text_runs
+from medialytics.llm.arrays import as_binary, from_binary, owners_of, per_text
 from medialytics.llm.identity import document_key, keyed_rows, sieve
-from medialytics.llm.partenum import SUBSETS, PartEnum
-from medialytics.llm.screening import screen
+from medialytics.llm.partenum import PartEnum
+from medialytics.llm.rare_signatures import rarest_buckets
+from medialytics.llm.screening import screen, shard_count
 from medialytics.operators.graph import component_labels, connected_components
 from medialytics.operators.joins import fan_out, lookup
 from medialytics.workspace import materialize, materialize_measured, task_count
@@ -64,7 +64,7 @@ def similar_pairs(
     scheme = _scheme(shingle_words, threshold)
     summaries, hopeful = screen(documents, scheme)
     sets = _shingle_sets(documents, hopeful, scheme)
-    blocks = _with_blocks(_candidates(sets, scheme), block_shingles)
+    blocks = _with_blocks(_candidates(sets, scheme, shard_count(hopeful)), block_shingles)
     links = _compare(_tiles(blocks, blocks), blocks, sets, scheme, every_link=True).distinct()
     for side in ("left", "right"):
         ids = hopeful.select(F.col("set_id").alias(side), F.col("key.doc_id").alias(f"{side}_id"))
@@ -90,7 +90,7 @@ def _components(documents: DataFrame, scheme: PartEnum, block_shingles: int) ->
     """
     summaries, hopeful = screen(documents, scheme)
     sets = _shingle_sets(documents, hopeful, scheme)
-    blocks = _with_blocks(_candidates(sets, scheme), block_shingles)
+    blocks = _with_blocks(_candidates(sets, scheme, shard_count(hopeful)), block_shingles)
     placed = _entries(blocks, "block").distinct()
     firsts = placed.groupBy("bucket").agg(F.min("block").alias("other"), F.count("*").alias("blocks"))
     roots = _roots(_compare(lookup(placed, firsts, ["bucket"]), blocks, sets, scheme))
@@ -118,52 +118,17 @@ def _shingle_sets(documents: DataFrame, hopeful: DataFrame, scheme: PartEnum) ->
     """A stored table of ``set_id``, binary ``shingles`` and the ``weight`` that the set has in a block."""
     texts = sieve(documents.select(document_key(), "text"), hopeful).join(hopeful, "key").dropDuplicates(["key"])
     shingles = per_text(lambda run: as_binary(*scheme.shingle_sets(run)), "binary", "text").alias("shingles")
-    weight = F.length("shingles") / 8 + _SET_WEIGHT
+    weight = F.floor(F.length("shingles") / 8) + _SET_WEIGHT
     return materialize(texts.select("set_id", shingles).withColumn("weight", weight))
 
 
-def _candidates(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+def _candidates(sets: DataFrame, scheme: PartEnum, shards: int) -> DataFrame:
     """A stored table of each set's ``weight``, ``home`` and ``buckets``. Any two similar sets share a bucket.
 
-    Take the rarest signature that two similar sets share. All rarer ones of either set are spoiled, and within
-    the budget: the first spoiled signature of a group costs one difference, and the third another. So a set
-    needs only the signatures up to where the budget runs out, which leaves out those of boilerplate.
-    Signatures that the same sets hold make one bucket.
-
     A set's home is the greatest set within two steps of it through shared buckets. A family of near copies is
     spread over many overlapping buckets, and this way still has one home.
     """
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            set_ids = batch["set_id"].to_numpy()
-            for run in text_runs(batch["shingles"]):
-                probes, signatures, owners = scheme.signatures(*from_binary(run, np.uint64))
-                groups = np.arange(len(owners)) - np.searchsorted(owners, owners)
-                columns = [set_ids[probes.sets[owners]], probes.bands[owners], probes.budgets[owners], groups]
-                columns = [*(np.repeat(values, len(SUBSETS)) for values in columns), signatures.ravel().view(np.int64)]
-                yield pa.record_batch(columns, ["set_id", "band", "budget", "group", "signature"])
-                set_ids = set_ids[len(run) :]
-
-    signed = sets.mapInArrow(sign, "set_id long, band long, budget long, group long, signature long")
-    shared = (
-        signed.groupBy("signature")
-        .agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("set_id")).alias("bucket"))
-        .where(F.col("holders") > 1)
-    )
-    rarest_first = [F.asc_nulls_first("holders"), "signature"]
-    in_group = Window.partitionBy("set_id", "band", "group").orderBy(*rarest_first)
-    in_probe = Window.partitionBy("set_id", "band").orderBy(*rarest_first).rowsBetween(Window.unboundedPreceding, 0)
-    candidates = materialize(
-        lookup(signed, shared, ["signature"])
-        .repartition("set_id")
-        .withColumn("cost", (F.row_number().over(in_group) != 2).cast("int"))
-        .withColumn("spent", F.sum("cost").over(in_probe) - F.col("cost"))
-        .where((F.col("spent") <= F.col("budget")) & F.isnotnull("bucket"))
-        .groupBy("set_id")
-        .agg(F.collect_set("bucket").alias("buckets"), F.col("set_id").alias("home"))
-        .join(sets.select("set_id", "weight"), "set_id")
-    )
+    candidates = materialize(rarest_buckets(sets, scheme, shards).withColumn("home", F.col("set_id")))
     for _ in range(2):
         nearby = _entries(candidates, "home").groupBy("bucket").agg(F.max("home").alias("home"))
         met = lookup(_entries(candidates, "set_id", "weight"), nearby, ["bucket"]).groupBy("set_id", "weight")
