@@ -5,8 +5,8 @@ shingles, as 64-bit hashes; with fewer words than a shingle, it holds the whole
 text it is empty and similar to nothing. Other columns than ``doc_id`` and ``text`` play no part.
 
 Documents with equal sets are handled as one. The sets that pass the screening fall into a bucket for each of
-their rarest signatures. Sets that share buckets are gathered into bounded blocks, and a task compares two
-blocks exactly with one matrix product, so a crowd of near copies never becomes a row for each pair.
+their rarest signatures. Sets that share buckets are gathered into bounded blocks, and a tile of two blocks is
+compared exactly with one matrix product, so a crowd of near copies never becomes a row for each pair.
 """
 
 from fractions import Fraction
@@ -16,19 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medialytics.llm.arrays import as_binary, from_binary, owners_of, per_text
+from medialytics.llm.arrays import as_binary, from_binary, from_lists, owners_of, per_text
 from medialytics.llm.identity import document_key, keyed_rows, sieve
 from medialytics.llm.partenum import PartEnum
 from medialytics.llm.rare_signatures import rarest_buckets
 from medialytics.llm.screening import screen, shard_count
 from medialytics.operators.graph import component_labels, connected_components
 from medialytics.operators.joins import fan_out, lookup
+from medialytics.operators.running import running
 from medialytics.workspace import materialize, materialize_measured, task_count
 
 BLOCK_SHINGLES = 1 << 17
 
 # Every set weighs this much more than its shingles, which bounds the number of sets in a block.
 _SET_WEIGHT = 256
+_LOAD_WEIGHT = 1 << 22
 _COLUMNS_PER_PRODUCT = 4096
 _EDGES_PER_TASK = 1_000_000
 
@@ -168,14 +170,41 @@ def _compare(
         roots = set_ids[component_labels(len(sizes), left, right)]
         return pa.table([set_ids[roots != set_ids], roots[roots != set_ids]], ["a", "b"])
 
-    pairs = tiles.select(F.array_distinct(F.sort_array(F.array("block", "other"))).alias("tile")).distinct()
-    held = sets.drop("weight").join(blocks.select("set_id", "block"), "set_id")
-    filled = lookup(pairs.withColumn("block", F.explode("tile")), held, ["block"], "inner")
-    spread = filled.repartition(task_count(tiles.sparkSession), "tile").groupBy("tile")
-    links = spread.applyInArrow(link, "a long, b long" + ", similarity double" * every_link)
+    def link_each(load: pa.Table) -> pa.Table:
+        load = load.combine_chunks()
+        names, offsets = from_lists(load["tiles"].chunk(0))
+        order = np.argsort(names)
+        rows = np.split(owners_of(offsets)[order], np.flatnonzero(np.diff(names[order])) + 1)
+        return pa.concat_tables(link(load.take(own)) for own in rows).combine_chunks()
+
+    members, loads = _loads(tiles, blocks)
+    filled = lookup(sets.drop("weight"), members, ["set_id"], "inner").repartitionById(loads, "load").groupBy("load")
+    links = filled.applyInArrow(link_each, "a long, b long" + ", similarity double" * every_link)
     return links.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right"), *links.columns[2:])
 
 
+def _loads(tiles: DataFrame, blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Deal the tiles into loads of equal weight, one for each task.
+
+    Returns a stored table of each ``load``, the ``set_id`` values that it needs and their ``tiles``; and the number of
+    loads. The tiles of a block follow each other, and a set travels once to a load however many of them it is in.
+    """
+    pairs = tiles.select(F.array_distinct(F.sort_array(F.array("block", "other"))).alias("tile")).distinct()
+    total, side = F.sum("weight").alias("weight"), F.explode("tile").alias("block")
+    sides = lookup(pairs.select("tile", side), blocks.groupBy("block").agg(total), ["block"], "inner")
+    weighed, weights = materialize_measured(sides.groupBy("tile").agg(total), all=F.sum("weight"), most=F.max("weight"))
+    all_tiles, heaviest = weights["all"] or 1, weights["most"] or 1
+    capacity = min(max(heaviest, -(-all_tiles // task_count(tiles.sparkSession))), _LOAD_WEIGHT)
+    wanted = (
+        running(weighed, [], ["tile"], {"weight": F.sum})
+        .select(F.expr(f"int((weight - 1) div {capacity})").alias("load"), "tile", side)
+        .groupBy("load", "block")
+        .agg(F.collect_list(F.xxhash64("tile")).alias("tiles"))
+    )
+    members = lookup(wanted, blocks.select("set_id", "block"), ["block"], "inner")
+    return materialize(members.drop("block")), -(-all_tiles // capacity)
+
+
 def _intersections(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many shingles each two different sets have in common."""
     _, codes, holders = np.unique(shingles, return_inverse=True, return_counts=True)

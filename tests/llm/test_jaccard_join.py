@@ -1,4 +1,5 @@
 import random
+import statistics
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from medialytics.llm import screening
+from medialytics.llm import jaccard_join, rare_signatures, screening
 from medialytics.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
 from medialytics.llm.partenum import PartEnum
+from medialytics.session import session_settings
 from tests.llm.corpus import documents, prose
-from tests.support import records, values
+from tests.support import NO_BROADCASTS, executed_plan, records, values
 
 
 def shingles(text: str | None, size: int) -> frozenset:
@@ -75,6 +77,23 @@ def test_components_equal_those_of_all_pairs(spark, texts, size, threshold, bloc
     assert sorted(values(found, "doc_id", "n_shingles", "component_id")) == list(expected)
 
 
+def test_many_shards_runs_and_loads_lose_no_link_and_no_load_is_overweight(spark, texts, monkeypatch):
+    monkeypatch.setattr(screening, "_SIGNATURES_PER_SHARD", 2000)
+    monkeypatch.setattr(rare_signatures, "_RUN_WEIGHT", 3000)
+    monkeypatch.setattr(jaccard_join, "_LOAD_WEIGHT", 20_000)
+    dealt, deal = [], jaccard_join._loads
+    monkeypatch.setattr(jaccard_join, "_loads", lambda *tables: dealt.append(deal(*tables)) or dealt[-1])
+    distinct = list({frozenset(shingles(text, 5)): text for text in texts}.values())
+    with session_settings(spark, NO_BROADCASTS):
+        pairs, _ = similar_pairs(documents(spark, enumerate(distinct)), block_shingles=2000)
+        found = values(pairs, "left_id", "right_id")
+        assert "hashpartitioning(load" not in executed_plan(pairs)
+    assert found == list(plain_links([shingles(text, 5) for text in distinct], Fraction(4, 5)))
+    ((members, loads),) = dealt
+    sizes = values(members.groupBy("load").count(), "count")
+    assert loads >= len(sizes) > 8 and max(sizes) <= 3 * statistics.median(sizes)
+
+
 def test_every_link_between_classes_is_found_with_its_similarity(spark, texts):
     sets = [shingles(text, 5) for text in texts]
     classes = {doc_id: sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)}
