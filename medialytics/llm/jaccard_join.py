@@ -22,7 +22,7 @@ from medialytics.llm.partenum import PartEnum
 from medialytics.llm.rare_signatures import rarest_buckets
 from medialytics.llm.screening import screen, shard_count
 from medialytics.operators.graph import component_labels, connected_components
-from medialytics.operators.joins import fan_out, lookup
+from medialytics.operators.joins import fan_out, lookup, stack
 from medialytics.operators.running import running
 from medialytics.workspace import materialize, materialize_measured, task_count
 
@@ -118,7 +118,9 @@ def _with_leaders(summaries: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _shingle_sets(documents: DataFrame, hopeful: DataFrame, scheme: PartEnum) -> DataFrame:
     """A stored table of ``set_id``, binary ``shingles`` and the ``weight`` that the set has in a block."""
-    texts = sieve(documents.select(document_key(), "text"), hopeful).join(hopeful, "key").dropDuplicates(["key"])
+    # One grouping both matches the texts and drops repeated rows, so a text is shuffled once.
+    both = stack([sieve(documents.select(document_key(), "text"), hopeful), hopeful.select("key", "set_id")])
+    texts = both.groupBy("key").agg(*(F.first(name, True).alias(name) for name in ("set_id", "text"))).dropna()
     shingles = per_text(lambda run: as_binary(*scheme.shingle_sets(run)), "binary", "text").alias("shingles")
     weight = F.floor(F.length("shingles") / 8) + _SET_WEIGHT
     return materialize(texts.select("set_id", shingles).withColumn("weight", weight))
