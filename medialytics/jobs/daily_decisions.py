@@ -13,14 +13,13 @@ from medialytics import workspace
 from medialytics.functions.times import DAY, day_number, micros
 from medialytics.jobs.playback import events_table
 from medialytics.operators import decisions
-from medialytics.operators.joins import lookup, stack
+from medialytics.operators.joins import stack
 from medialytics.operators.playback import PAIR, completed_plays, recount
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
+from medialytics.sources.applied_facts import SUBJECT, AppliedFacts
 from medialytics.sources.bookmarks import Bookmark
 from medialytics.sources.store import UpsertTable
 
-_SUBJECT = ["kind", "id"]
-
 
 def daily_decisions_table(spark: SparkSession, out: str) -> UpsertTable:
     """The current decision on each finished play, by UTC day."""
@@ -44,38 +43,25 @@ def refresh_decisions(
     plays, new = workspace.materialize_measured(
         completed_plays(bookmark.unread(events_table(spark, out).read()), policy), days=F.collect_set(day_number("ts"))
     )
-    titles, applied = decisions.describe_titles(catalog, policy=policy), _applied_facts_table(spark, out)
-    facts = _facts(titles, viewers, policy)
-    compared = lookup(applied.read(), facts.withColumnRenamed("fact", "now"), _SUBJECT)
-    outdated, changed = workspace.materialize_measured(
-        compared.where(~F.col("fact").eqNullSafe(F.col("now"))), kinds=F.collect_set("kind")
-    )
-    if new["days"] or changed["kinds"]:
-        # A fact is booked before it is used and struck off afterwards, so a stopped run leaves none unaccounted for.
-        subjects = stack([outdated, plays.unpivot([], list(PAIR), *_SUBJECT)]).select(*_SUBJECT).distinct()
-        applied.upsert_changed(lookup(subjects, facts, _SUBJECT))
+    titles = decisions.describe_titles(catalog, policy=policy)
+    applied = AppliedFacts(_facts(titles, viewers, policy), f"{out}/applied_facts")
+    if new["days"] or applied.changed():
+        applied.book(plays, PAIR)
         reach = math.ceil(policy.rewatch_window / DAY)
         affected = [recount(plays, table.around(new["days"], reach, reach).read_all_versions(), policy)]
-        for kind in changed["kinds"]:
-            affected.append(table.read(among=outdated.where(F.col("kind") == kind).select(F.col("id").alias(kind))))
+        affected += [table.read(among=subjects) for subjects in applied.changed()]
         counted = stack(affected).groupBy("event_id", "ts", *PAIR).agg(F.max("watch_count").alias("watch_count"))
         decided = decisions.decide(decisions.enrich_plays(counted, titles, viewers), policy)
         table.upsert(workspace.materialize(decided.select(*table.columns)))
-    if changed["kinds"]:
-        applied.upsert(outdated.limit(0), deletes=outdated)
+    applied.strike_outdated()
     bookmark.advance()
 
 
-def _applied_facts_table(spark: SparkSession, out: str) -> UpsertTable:
-    """The facts on which stored decisions may rest."""
-    return UpsertTable(spark, f"{out}/applied_facts", "kind string, id string, fact string", [*_SUBJECT, "fact"])
-
-
 def _facts(titles: DataFrame, viewers: DataFrame, policy: DownloadPolicy) -> DataFrame:
     """What the rules make of each title and viewer. An unknown one has no row, which is the same as a null fact."""
     threshold = F.when(F.col("tracked"), F.lit(str(policy.watch_threshold)))
     parts = [(titles, "item_id", decisions.instant_reason(policy)), (viewers, "user_id", threshold)]
-    return stack(rows.select(F.lit(kind), kind, fact).toDF(*_SUBJECT, "fact") for rows, kind, fact in parts)
+    return stack(rows.select(F.lit(kind), kind, fact).toDF(*SUBJECT, "fact") for rows, kind, fact in parts)
 
 
 def _hold_to_counting_rules(spark: SparkSession, out: str, policy: DownloadPolicy) -> None:

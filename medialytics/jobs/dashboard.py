@@ -16,7 +16,7 @@ from medialytics.jobs.logs import dated_lines_table
 from medialytics.jobs.playback import bad_messages_table, events_table, history_table
 from medialytics.operators import decisions
 from medialytics.operators.history import completed_history
-from medialytics.operators.joins import stack
+from medialytics.operators.joins import lookup, stack
 from medialytics.operators.logs import LATENCY_TARGET_MS, daily_decision_rates
 from medialytics.operators.ranking import first_per_key
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
@@ -48,7 +48,7 @@ def refresh_dashboard(
     plays = completed_history(figures.reopen("history", history_table(spark, out), "played_at"), policy)
     lines = figures.reopen("logs", dated_lines_table(spark, out), "logged_at")
     bad_messages = figures.reopen("quarantine", bad_messages_table(spark, out), "ts")
-    attempts = figures.reopen_all("tracker", attempts_table(spark, out))
+    attempts = figures.reopen_moving("tracker", attempts_table(spark, out), "attempted_at")
     counted = {
         "events": _per_day(figures.reopen("events", events_table(spark, out), "ts"), "ts", events=F.count("*")),
         "quarantine": _per_day(bad_messages, "ts", bad_messages=F.count("*")),
@@ -89,15 +89,28 @@ class _Figures:
         self._reopened.append((F.col("source") == source) & F.unix_date("day").isin(days))
         if table.day_of:
             return table.around(days).read()
-        in_range = F.col(time).between(EPOCH + min(days) * DAY, EPOCH + (max(days) + 1) * DAY)
-        return table.read(in_range & day_number(time).isin(days))
-
-    def reopen_all(self, source: str, table: UpsertTable) -> DataFrame:
-        """All rows of a table whose rows can move to another day, or none if it has not changed."""
-        if self._bookmark.unread(table.read_all_versions()).isEmpty():
-            return table.read().limit(0)
-        self._reopened.append(F.col("source") == source)
-        return table.read()
+        return table.read(_on_days(time, days))
+
+    def reopen_moving(self, source: str, table: UpsertTable, time: str) -> DataFrame:
+        """Like :meth:`reopen`, where an edit can move a row to another day. The day that it has left is reopened too.
+
+        A rewritten table no longer tells where its rows were, so then all days are.
+        """
+        scan = table.read_all_versions()
+        changed = self._bookmark.unread(scan).select(*table.key)
+        if self._bookmark.all_unread(scan):
+            self._reopened.append(F.col("source") == source)
+            return table.read()
+        if changed.isEmpty():
+            return scan.limit(0)
+        versions = lookup(table.read_all_versions(table.touched_by(changed)), changed, table.key, "left_semi")
+        days = versions.agg(F.collect_set(day_number(time))).first()[0]
+        if not days:
+            return scan.limit(0)
+        self._reopened.append((F.col("source") == source) & F.unix_date("day").isin(days))
+        on_days = _on_days(time, days)
+        keys = materialize(table.read_all_versions(on_days).select(*table.key))
+        return table.read(table.touched_by(keys), among=keys).where(on_days)
 
     def store(self, counted: dict[str, DataFrame]) -> DataFrame:
         """Replace the reopened figures by those ``counted`` for each source, and return all figures."""
@@ -107,6 +120,11 @@ class _Figures:
         return self._table.read()
 
 
+def _on_days(time: str, days: list[int]) -> Column:
+    """A filter for some day numbers, with a range that lets a scan skip row groups."""
+    return F.col(time).between(EPOCH + min(days) * DAY, EPOCH + (max(days) + 1) * DAY) & day_number(time).isin(days)
+
+
 def _per_day(rows: DataFrame, time: str, **measures: Column) -> DataFrame:
     return rows.groupBy(utc_date(time).alias("day")).agg(*(value.alias(name) for name, value in measures.items()))
 

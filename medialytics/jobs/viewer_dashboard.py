@@ -8,6 +8,7 @@ from medialytics.operators.joins import lookup, stack
 from medialytics.operators.playback import PAIR
 from medialytics.operators.profiles import PROFILE, month_of, monthly_profiles
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
+from medialytics.sources.applied_facts import SUBJECT, AppliedFacts
 from medialytics.sources.bookmarks import Bookmark
 from medialytics.sources.store import UpsertTable
 from medialytics.workspace import materialize, materialize_measured
@@ -24,8 +25,8 @@ def profiles_table(spark: SparkSession, out: str) -> UpsertTable:
 def refresh_profiles(catalog: DataFrame, viewers: DataFrame, out: str, policy: DownloadPolicy = DEFAULT_POLICY) -> None:
     """Bring the decisions up to date, and work out again only the profiles that this can have changed.
 
-    Those are the months of new and revised decisions, and the month that loses a new title to a late, earlier play.
-    A profile takes its genres from the catalog as it is when the profile is worked out.
+    Those are the months of new and revised decisions, the month that loses a new title to a late, earlier play, and
+    the months with a play of a title whose genres have changed. Only to find those last are all days scanned.
     """
     spark = catalog.sparkSession
     refresh_decisions(catalog, viewers, out, policy)
@@ -33,10 +34,13 @@ def refresh_profiles(catalog: DataFrame, viewers: DataFrame, out: str, policy: D
     first_plays = UpsertTable(
         spark, f"{out}/first_plays", "user_id string, item_id string, ts timestamp", PAIR, bucket_by=["user_id"]
     )
+    genres, versions = AppliedFacts(_genres(catalog), f"{out}/applied_genres"), decisions.read_all_versions()
+    reclassed = [lookup(versions, titles, ["item_id"], "left_semi") for titles in genres.changed()]
     revised, measured = materialize_measured(
-        bookmark.unread(decisions.read_all_versions()).select(*PAIR, "ts"), slots=F.collect_set(first_plays.slot())
+        stack([bookmark.unread(versions), *reclassed]).select(*PAIR, "ts"), slots=F.collect_set(first_plays.slot())
     )
     if measured["slots"]:
+        genres.book(revised, ["item_id"])
         stored = first_plays.read(first_plays.in_slots(measured["slots"]), among=revised.select("user_id").distinct())
         pairs = stack([revised, stored.withColumn("was", F.col("ts"))]).groupBy(*PAIR)
         firsts = materialize(pairs.agg(F.min("ts").alias("ts"), F.min("was").alias("was")))
@@ -50,4 +54,12 @@ def refresh_profiles(catalog: DataFrame, viewers: DataFrame, out: str, policy: D
         # Profiles go first: until the first plays are stored, a repeated run finds the same months.
         profiles_table(spark, out).upsert(monthly_profiles(materialize(plays), firsts, catalog))
         first_plays.upsert(moved)
+    genres.strike_outdated()
     bookmark.advance()
+
+
+def _genres(catalog: DataFrame) -> DataFrame:
+    """Each title's genres as a fact. Their order, repeats and nulls change no profile, and so change no fact."""
+    genres = F.array_sort(F.array_distinct(F.array_compact("genres")))
+    fact = F.when(F.size(genres) > 0, F.to_json(genres))
+    return catalog.select(F.lit("item_id"), "item_id", fact).toDF(*SUBJECT, "fact")

@@ -21,13 +21,21 @@ class Bookmark:
 
     def unread(self, scan: DataFrame) -> DataFrame:
         """The rows of a plain scan that lie in files that the job has not dealt with. The others are not opened."""
-        names = {uri.rpartition("/")[2] for uri in scan.inputFiles()}
+        names = _file_names(scan)
         self._present |= names
         new = sorted(names - self._read)
         return scan.where(F.col("_metadata.file_name").isin(new)) if new else scan.limit(0)
 
+    def all_unread(self, scan: DataFrame) -> bool:
+        """Whether the job has dealt with no file of a scan, as at the start or after the table was rewritten."""
+        return self._read.isdisjoint(_file_names(scan))
+
     def advance(self) -> None:
         """Mark as read all that :meth:`unread` has returned."""
         if self._present != self._read:
             names = pa.table({"file_name": pa.array(sorted(self._present), pa.string())})
             publish(self._spark.createDataFrame(names).coalesce(1), self._path)
+
+
+def _file_names(scan: DataFrame) -> set[str]:
+    return {uri.rpartition("/")[2] for uri in scan.inputFiles()}

@@ -5,15 +5,28 @@ from pathlib import Path
 
 import pytest
 
+from medialytics.jobs.conversion import attempts_table
 from medialytics.jobs.daily_decisions import refresh_decisions
-from medialytics.jobs.dashboard import refresh_dashboard
+from medialytics.jobs.dashboard import _Figures, refresh_dashboard
 from medialytics.jobs.playback import store_webhooks
 from medialytics.jobs.viewer_dashboard import profiles_table, refresh_profiles
 from medialytics.plans import sql
 from medialytics.policy import DEFAULT_POLICY
+from medialytics.sources.applied_facts import AppliedFacts
 from medialytics.sources.bookmarks import Bookmark
 from tests.streams import crash_after
-from tests.support import assert_same_rows, frame, records, run_sql, stored_rows, unreadable, webhook, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    records,
+    run_sql,
+    stored_rows,
+    unreadable,
+    values,
+    webhook,
+    write_tables,
+)
 
 TITLES = [{"item_id": "film", "size_bytes": 10, "genres": ["Drama"]}, {"item_id": "other", "size_bytes": 30}]
 VIEWERS = [{"user_id": "ana", "tracked": True}, {"user_id": "bo", "tracked": True}]
@@ -84,3 +97,38 @@ def test_a_late_play_revises_only_the_profiles_that_depend_on_it(spark, tmp_path
         assert [load(earliest), load(LATE), load(LATE)] == [3 + 2, 3 + 4, 3 + 4]
     expected = from_scratch(tmp_path, "refresh_viewer_dashboard", [*HISTORY, earliest, LATE])
     assert_same_rows(records(profiles_table(spark, out).read()), expected)
+
+
+def test_changed_genres_revise_only_the_months_of_that_title_even_if_they_change_back(spark, tmp_path, out):
+    store_webhooks(frame(spark, "playback_webhooks", HISTORY), out)
+    refresh_profiles(*facts(spark), out)
+    profiles = profiles_table(spark, out)
+    titles = [TITLES[0] | {"genres": ["Drama", None, "Drama"]}, TITLES[1] | {"genres": ["Comedy"]}]
+    with crash_after(AppliedFacts, "strike_outdated", InterruptedError), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("medialytics.jobs.viewer_dashboard.refresh_decisions", lambda *_: None)
+        refresh_profiles(*facts(spark, titles), out)
+    assert stored_rows(profiles.path) == 3 + 2
+    assert_same_rows(records(profiles.read()), from_scratch(tmp_path, "refresh_viewer_dashboard", HISTORY, titles))
+    refresh_profiles(*facts(spark), out)
+    assert stored_rows(profiles.path) == 3 + 4
+    assert_same_rows(records(profiles.read()), from_scratch(tmp_path, "refresh_viewer_dashboard", HISTORY))
+
+
+def test_an_edited_tracker_row_reopens_the_day_it_left_and_the_day_it_came_to(spark, out, monkeypatch):
+    def failures(days: dict[int, int]):
+        rows = [{"conversion_id": n, "success": False, "attempted_at": at(f"2025-03-0{d}")} for n, d in days.items()]
+        return frame(spark, "conversion_attempts", rows)
+
+    def refreshed() -> dict[int, int]:
+        return {day.day: n for day, n in values(refresh_dashboard(*facts(spark), out), "day", "failed_conversions")}
+
+    counted, reopen, tracker = [], _Figures.reopen_moving, attempts_table(spark, out)
+    monkeypatch.setattr(_Figures, "reopen_moving", lambda *given: counted.append(reopen(*given)) or counted[-1])
+    tracker.upsert(failures({1: 1, 2: 1, 3: 2, 4: 3, 5: 4}))
+    assert refreshed() == {1: 2, 2: 1, 3: 1, 4: 1}
+    tracker.upsert(failures({1: 2}), deletes=failures({4: 3}))
+    assert refreshed() == {1: 1, 2: 2, 4: 1}
+    assert values(counted[-1], "conversion_id") == [1, 2, 3]
+    tracker.upsert(failures({5: 5}))
+    tracker.compact()
+    assert refreshed() == {1: 1, 2: 2, 5: 1}
