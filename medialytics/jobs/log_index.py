@@ -1,24 +1,25 @@
 """A growing trigram index of the service logs, which narrows a search to a few lines before any pattern runs.
 
-Lines are indexed in lower case, by every three consecutive bytes. Sixty-four consecutive ids are a block, and a posting
-holds one bit for each line of a block that has the gram. A search intersects the postings of its rarest grams, and is
-then tried on just the lines that remain. So it finds exactly what a scan of all lines would.
+Lines are numbered as they are added, whatever their ids, and indexed in lower case by every three consecutive bytes. A
+search intersects the postings of its grams, the rarest first, and is then tried on just the lines that remain. So it
+finds exactly what a scan of all lines would.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medialytics.functions.patterns import required_texts
-from medialytics.operators.joins import fan_out, lookup, unseen
-from medialytics.operators.ranking import top_per_key
+from medialytics.operators.joins import lookup, unseen
+from medialytics.operators.postings import GRAM_BYTES, SEGMENT_BITS, SEGMENT_LINES, gram_postings, lines_with_all_terms
 from medialytics.sources.logs import logged_at
 from medialytics.sources.store import AppendTable
-from medialytics.workspace import materialize, materialize_measured, task_count
+from medialytics.workspace import exists, materialize, materialize_measured, scratch_scope, task_count
 
-_GRAM_BYTES = 3
+_BLOCK_BITS = 6
 _WAY = ["search_id", "way"]
 _SEARCHES = "search_kind string, search_text string, is_pattern boolean, ways array<array<string>>"
 
@@ -38,41 +39,47 @@ def pattern_searches(spark: SparkSession, patterns: Sequence[str], kind: str = "
 
 @dataclass(frozen=True)
 class LogIndex:
-    """The index stored at ``path``. A search uses its ``grams_per_search`` rarest grams."""
+    """The index stored at ``path``. A search uses all its grams, or only the ``grams_per_search`` rarest."""
 
     spark: SparkSession
     path: str
-    grams_per_search: int = 8
+    grams_per_search: int | None = None
+
+    def __post_init__(self) -> None:
+        if exists(self.spark, f"{self.path}/postings"):
+            raise ValueError(f"the index in {self.path} has an earlier layout; index the logs into a new folder")
 
     @property
     def lines(self) -> AppendTable:
         """The indexed lines. Those from plain files may share an id, so a hash of their text is part of the key."""
-        schema = "block bigint, line_id bigint, content bigint, log_file string, logged_at timestamp, message string"
+        schema = """
+            block bigint, line_no bigint, line_id bigint, content bigint, log_file string, logged_at timestamp,
+            message string"""
         return AppendTable(self.spark, f"{self.path}/lines", schema, ["line_id", "content"], bucket_by=["block"])
 
     @property
     def postings(self) -> AppendTable:
-        """For each gram, in hexadecimal, the lines of a block that have it."""
-        schema = "gram string, block bigint, mask bigint"
-        return AppendTable(self.spark, f"{self.path}/postings", schema, ["gram", "block"], bucket_by=["gram"])
+        """For each gram, in hexadecimal, the lines of a segment that have it."""
+        schema = "gram string, segment bigint, gaps binary"
+        return AppendTable(self.spark, f"{self.path}/packed_postings", schema, ["gram", "segment"], bucket_by=["gram"])
 
     def add(self, logs: DataFrame) -> None:
         """Index the lines that are not stored yet. What is stored stays as it is.
 
-        Lines are written last, and a posting that is there twice does no harm, so a stopped run can be repeated.
+        Lines are written last, and a posting of lines that were never stored does no harm, so a stopped run can be
+        repeated.
         """
-        described = logs.where(F.isnotnull("message")).withColumns(
-            {"block": F.shiftright("line_id", 6), "content": F.xxhash64("message"), "logged_at": logged_at()}
-        )
-        new = unseen(described, self.lines.read(self.lines.touched_by(logs)), self.lines.key)
-        new = materialize(new.repartition(task_count(self.spark), "block").dropDuplicates(["block", *self.lines.key]))
-        # The grams at the end of a line get shorter, down to the empty one that every line has.
-        data = new.select("block", _own_bit().alias("bit"), F.lower("message").cast("binary").alias("data"))
-        grams = _grams(data, F.length("data") + 1).groupBy("gram", "block").agg(F.bit_or("bit").alias("mask"))
-        postings = materialize(grams.withColumn("gram", F.hex("gram")))
-        self.postings.append(postings)
-        self._gram_counts.append(postings.groupBy("gram").agg(F.sum(F.bit_count("mask")).alias("lines")))
-        self.lines.append(new)
+        key = self.lines.key
+        hashed = logs.where(F.isnotnull("message")).withColumn("content", F.xxhash64("message"))
+        new = unseen(hashed, self.lines.read(self.lines.touched_by(logs)), key)
+        new = new.repartitionByRange(task_count(self.spark), *key).dropDuplicates(key).sortWithinPartitions(*key)
+        with scratch_scope():
+            new = materialize(_numbered(new))
+            data = F.lower("message").cast("binary")
+            postings = materialize(gram_postings(new.withColumn("data", data)))
+            self.postings.append(postings)
+            self._gram_counts.append(postings.groupBy("gram").agg(F.sum("lines").alias("lines")))
+            self.lines.append(new.withColumns({"block": _block(), "logged_at": logged_at()}))
 
     def search(self, searches: DataFrame) -> DataFrame:
         """Each search's kind and text with every line that it matches: ``line_id``, ``log_file``, time and message."""
@@ -84,52 +91,59 @@ class LogIndex:
     def candidates(self, searches: DataFrame) -> DataFrame:
         """Each search with the lines that the index cannot rule out."""
         searches = materialize(searches.withColumn("search_id", F.monotonically_increasing_id()))
-        wanted, grams = materialize_measured(self._rarest_grams(searches), slots=F.collect_set(self.postings.slot()))
-        postings = self.postings.read(self.postings.in_slots(grams["slots"]))
-        postings = materialize(lookup(postings, wanted.select("gram").distinct(), ["gram"], "left_semi"))
-        masks = (
-            fan_out(wanted, postings, ["gram"], block_rows=4096)
-            .repartition("search_id", "block")
-            .groupBy(*_WAY, "block", "needed", "prefix")
-            .agg(F.bit_or("mask").alias("mask"))
-            .groupBy(*_WAY, "block", "needed")
-            .agg(F.when(F.count("*") == F.col("needed"), F.bit_and("mask")).alias("mask"))
-            .groupBy("search_id", "block")
-            .agg(F.bit_or("mask").alias("mask"))
+        known = materialize(self._known_terms())
+        ways = materialize(self._ways(searches, known))
+        asked = ways.select(F.explode("terms").alias("term")).distinct()
+        wanted, grams = materialize_measured(
+            lookup(known.drop("lines"), asked, ["term"], "left_semi"), slots=F.collect_set(self.postings.slot())
+        )
+        postings = lookup(self.postings.read(self.postings.in_slots(grams["slots"])), wanted, ["gram"], "inner")
+        hits, blocks = materialize_measured(
+            lines_with_all_terms(ways, postings).withColumn("block", _block()), slots=F.collect_set(self.lines.slot())
         )
-        masks, blocks = materialize_measured(masks.where(F.col("mask") != 0), slots=F.collect_set(self.lines.slot()))
-        lines = lookup(self.lines.read(self.lines.in_slots(blocks["slots"])), masks, ["block"], "inner")
-        found = lookup(lines.where(F.col("mask").bitwiseAND(_own_bit()) != 0), searches, ["search_id"], "inner")
+        lines = lookup(self.lines.read(self.lines.in_slots(blocks["slots"])), hits.drop("block"), ["line_no"], "inner")
+        found = lookup(lines, searches, ["search_id"], "inner")
         return found.select("search_kind", "search_text", "is_pattern", "line_id", "log_file", "logged_at", "message")
 
     @property
     def _gram_counts(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/gram_counts", "gram string, lines bigint", ["gram"])
 
-    def _rarest_grams(self, searches: DataFrame) -> DataFrame:
-        """For each way to match: the ``needed`` number of prefixes that a line must have, and the grams of each.
+    def _known_terms(self) -> DataFrame:
+        """Each stored ``gram`` and its number of ``lines``, once for every ``term`` that it starts with."""
+        terms = F.array_distinct(F.array(*(F.substring("gram", 1, 2 * size) for size in range(1, GRAM_BYTES + 1))))
+        counts = self._gram_counts.read().groupBy("gram").agg(F.sum("lines").alias("lines"))
+        return counts.withColumn("term", F.explode(terms))
+
+    def _ways(self, searches: DataFrame, known: DataFrame) -> DataFrame:
+        """For each way to match, the ``terms`` that a line must have, the rarest first.
 
-        A prefix is a whole gram, but for a text that is shorter than one.
+        A term is a whole gram, but for a text that is shorter than one.
         """
         ways = searches.select("search_id", F.posexplode("ways").alias("way", "texts"))
         texts = F.when(F.size("texts") > 0, F.col("texts")).otherwise(F.array(F.lit("")))
         data = ways.select(*_WAY, F.explode(texts.cast("array<binary>")).alias("data"))
-        asked = _grams(data, F.greatest(F.length("data") - _GRAM_BYTES + 1, F.lit(1)))
-        prefixes = F.array_distinct(F.array(*(F.substring("gram", 1, 2 * size) for size in range(1, _GRAM_BYTES + 1))))
-        counts = self._gram_counts.read().groupBy("gram").agg(F.sum("lines").alias("lines"))
-        known = materialize(counts.withColumn("prefix", F.explode(prefixes)))
-        costs = known.groupBy("prefix").agg(F.sum("lines").alias("lines"))
-        priced = lookup(asked.select(*_WAY, F.hex("gram").alias("prefix")).distinct(), costs, ["prefix"])
-        rarest = top_per_key(priced, _WAY, [F.asc_nulls_first("lines"), "prefix"], self.grams_per_search)
-        chosen = rarest.select(*_WAY, "prefix", F.count("*").over(Window.partitionBy(*_WAY)).alias("needed"))
-        return lookup(chosen, known.drop("lines"), ["prefix"], "inner")
-
-
-def _grams(rows: DataFrame, count: Column) -> DataFrame:
-    """Each row with the ``gram`` at each of the first ``count`` places of its ``data``."""
-    places = rows.withColumn("place", F.explode(F.sequence(F.lit(1), count)))
-    return places.withColumn("gram", F.substring("data", F.col("place"), _GRAM_BYTES))
-
-
-def _own_bit() -> Column:
-    return F.expr("shiftleft(1L, int(line_id & 63))")
+        places = F.sequence(F.lit(1), F.greatest(F.length("data") - GRAM_BYTES + 1, F.lit(1)))
+        term = F.hex(F.substring("data", F.col("place"), GRAM_BYTES)).alias("term")
+        asked = data.withColumn("place", F.explode(places)).select(*_WAY, term).distinct()
+        priced = lookup(asked, known.groupBy("term").agg(F.sum("lines").alias("lines")), ["term"])
+        terms = F.sort_array(F.collect_list(F.struct("lines", "term")))["term"]
+        rarest = F.slice(terms, 1, self.grams_per_search) if self.grams_per_search else terms
+        return priced.groupBy(*_WAY).agg(rarest.alias("terms"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add a ``line_no`` that fills segments in the order of the rows.
+
+    Segments are named at random, so that no run needs to know those of another. Two that drew the same name would
+    only add to each other's candidates.
+    """
+    serial = F.col("_serial")
+    segment = F.xxhash64(F.lit(uuid.uuid4().hex), F.shiftright(serial, SEGMENT_BITS))
+    line_no = F.shiftleft(segment, SEGMENT_BITS) + serial % SEGMENT_LINES
+    return lines.withColumn("_serial", F.monotonically_increasing_id()).select(*lines.columns, line_no.alias("line_no"))
+
+
+def _block() -> Column:
+    """Sixty-four consecutive lines are stored together."""
+    return F.shiftright("line_no", _BLOCK_BITS)

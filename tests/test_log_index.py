@@ -1,6 +1,7 @@
 """The log index against trying every search on every line. The lines are made up."""
 
 import re
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from medialytics.cli import main
 from medialytics.functions.patterns import required_texts
 from medialytics.jobs.log_index import LogIndex, pattern_searches, text_searches
+from medialytics.operators import postings
 from medialytics.sources.store import AppendTable
 from medialytics.sources.tables import read_table
 from tests.streams import crash_after
@@ -90,6 +92,24 @@ def test_a_rare_search_is_tried_on_few_lines_and_reads_few_files(spark, datasets
         assert values(index.candidates(searches), "line_id") == [-5, -5]
 
 
+def test_many_searches_with_shared_grams_meet_only_their_own_lines_however_ids_are_spread(spark, out, monkeypatch):
+    monkeypatch.setattr(postings, "_TERMS_PER_TILE", 500)
+    titles = ["".join(parts) for parts in product(["ka", "lo", "mi", "nu"], ["re", "si", "to", "vu"], ["da", "fe"])]
+    # The rarest grams of every search are those of the ending that all share.
+    lines = {n * 1000: f"saw {titles[n % 32]}{' (remastered)' * (n % 301 == 0)}" for n in range(40_000)}
+    index = LogIndex(spark, out)
+    index.add(logs(spark, lines))
+    assert stored_rows(index.postings.path) < len(lines)
+    found = index.candidates(texts(spark, *(f"{title} (remastered)" for title in titles)))
+    assert values(found, "search_text", "line_id") == sorted((line[4:], n) for n, line in lines.items() if "(" in line)
+
+
+def test_an_index_of_the_earlier_layout_is_refused(spark, out):
+    write_files(Path(out), {"postings/_SUCCESS": ""})
+    with pytest.raises(ValueError, match="earlier layout"):
+        LogIndex(spark, out)
+
+
 def test_the_command_line_indexes_log_files_and_searches_them(tmp_path, out, capsys, spark):
     main(["index-logs", write_files(tmp_path / "logs", {"a.log": "all well\nDisk FULL\nstatus=503"}), "--out", out])
     main(["search-logs", out, "disk full", "status=5.."])
