@@ -2,7 +2,7 @@
 
 A filter slides over the sum of a picture's three channels. Its response to a window is the weighted sum plus its
 bias, and it fires where that is positive. Its score there is the share that the sum has of the greatest possible one.
-All sums are whole numbers that double precision holds exactly.
+All sums are whole numbers and exact: they are taken in single precision only if that holds the greatest possible one.
 """
 
 import hashlib
@@ -40,16 +40,19 @@ class FilterBank:
     """The analyser for some filters. A picture is decoded and filtered once for all three models."""
 
     def __init__(self, filters: list[dict]):
-        self._weights = np.array([row["weights"] for row in filters], float).reshape(-1, SIDE * SIDE)
+        weights = np.array([row["weights"] for row in filters], float).reshape(-1, SIDE * SIDE)
+        fits_single = np.abs(weights).sum(axis=1).max(initial=0) * _BRIGHTEST <= 2**24
+        self._weights = weights.astype(np.float32 if fits_single else float)
         self._biases = np.array([row["bias"] for row in filters])
         self._kinds, self._labels = (np.array([row[name] for row in filters], object) for name in ("kind", "label"))
-        self._greatest = np.maximum(self._weights.clip(min=0).sum(axis=1), 1) * _BRIGHTEST
+        self._is_face, self._is_search = self._kinds == "face", self._kinds == "search"
+        self._greatest = np.maximum(weights.clip(min=0).sum(axis=1), 1) * _BRIGHTEST
         self._image = self._peaks = self._faces = None
 
     def embed(self, image: bytes) -> list[float]:
         """Each search filter's highest response; nothing if the picture is smaller than a window."""
         self._look_at(image)
-        return (self._peaks + self._biases)[(self._kinds == "search") & np.isfinite(self._peaks)].tolist()
+        return (self._peaks + self._biases)[self._is_search & np.isfinite(self._peaks)].tolist()
 
     def detect_faces(self, image: bytes) -> list[dict]:
         """Row by row, the windows where a face filter fires. The search filters' sums there are the embedding."""
@@ -69,26 +72,27 @@ class FilterBank:
         """Keep each filter's greatest sum, and the faces. Rows go a strip at a time."""
         if image is self._image:
             return
-        light = decode_png(image).sum(axis=2, dtype=np.int16)
+        red, green, blue = decode_png(image).transpose(2, 0, 1)
+        light = red.astype(self._weights.dtype) + green + blue
         peaks, faces = np.full(len(self._weights), -np.inf), []
         if min(light.shape) >= SIDE:
             windows = np.lib.stride_tricks.sliding_window_view(light, (SIDE, SIDE))
             strip = max(1, _WINDOWS_PER_PRODUCT // windows.shape[1])
             for top in range(0, len(windows), strip):
-                sums = windows[top : top + strip].reshape(-1, windows.shape[1], SIDE * SIDE) @ self._weights.T
-                peaks = np.maximum(peaks, sums.max(axis=(0, 1)))
-                faces += self._faces_among(sums, top)
+                # With a column for each window, both copying the pixels and finding the peaks run along memory.
+                sums = self._weights @ windows[top : top + strip].transpose(2, 3, 0, 1).reshape(SIDE * SIDE, -1)
+                peaks = np.maximum(peaks, sums.max(axis=1))
+                faces += self._faces_among(sums, top, windows.shape[1])
         self._image, self._peaks, self._faces = image, peaks, faces
 
-    def _faces_among(self, sums: np.ndarray, top: int) -> list[dict]:
-        is_face, is_search = self._kinds == "face", self._kinds == "search"
-        fired = np.argwhere((sums[..., is_face] + self._biases[is_face] > 0).any(axis=2)).tolist()
+    def _faces_among(self, sums: np.ndarray, top: int, width: int) -> list[dict]:
+        fired = (sums[self._is_face] + self._biases[self._is_face, None] > 0).any(axis=0)
         return [
             {
-                "score": float((sums[y, x] / self._greatest)[is_face].max()),
-                "embedding": sums[y, x, is_search].tolist(),
-                "x": x,
-                "y": top + y,
+                "score": float((sums[:, window] / self._greatest)[self._is_face].max()),
+                "embedding": sums[self._is_search, window].tolist(),
+                "x": window % width,
+                "y": top + window // width,
             }
-            for y, x in fired
+            for window in np.flatnonzero(fired).tolist()
         ]

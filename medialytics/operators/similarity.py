@@ -26,6 +26,7 @@ BUCKET = ("owner_id", "bucket")
 
 _BUCKETS_PER_BLOCK = 4
 _CONNECTING_BANDS = 4
+_CROWDED_PAIRS = 16
 
 
 class Matching(Protocol):
@@ -211,14 +212,16 @@ def _compare(tiles: DataFrame, similarity: Matching, spanning: bool = False) ->
         low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
         is_new = tile["is_new"].to_numpy()
         sides = [(low[is_new[low]], high), (low[~is_new[low]], high[is_new[high]])]
-        one, other, cosines = map(np.concatenate, zip(*(_close_pairs(vectors, *side, similarity) for side in sides)))
-        kept = np.flatnonzero(one < other) if tile["low"][0] == tile["high"][0] else np.arange(len(one))
-        kept = kept[similarity.confirms(embeddings, one[kept], other[kept])]
-        left, right = np.minimum(one[kept], other[kept]), np.maximum(one[kept], other[kept])
         if spanning:
-            roots = component_labels(len(tile), left, right)
+            roots = _least_connected(embeddings, vectors, sides, similarity)
             right = np.flatnonzero(roots != np.arange(len(tile)))
             left = roots[right]
+        else:
+            pairs = (_close_pairs(vectors, *side, similarity) for side in sides)
+            one, other, cosines = map(np.concatenate, zip(*pairs))
+            kept = np.flatnonzero(one < other) if tile["low"][0] == tile["high"][0] else np.arange(len(one))
+            kept = kept[similarity.confirms(embeddings, one[kept], other[kept])]
+            left, right = np.minimum(one[kept], other[kept]), np.maximum(one[kept], other[kept])
         ids = tile["id"]
         links = {"owner_id": tile["owner_id"].take(left), "left": ids.take(left), "right": ids.take(right)}
         return pa.table(links if spanning else links | {"similarity": cosines[kept]})
@@ -234,3 +237,28 @@ def _close_pairs(vectors: np.ndarray, some: np.ndarray, others: np.ndarray, simi
     cosines = vectors[some] @ vectors[others].T
     rows, columns = np.nonzero(cosines >= similarity.threshold)
     return some[rows], others[columns], cosines[rows, columns]
+
+
+def _least_connected(embeddings: np.ndarray, vectors: np.ndarray, sides: list, similarity: Matching) -> np.ndarray:
+    """For each point of a tile, the least one that matches between its ``sides`` connect it to.
+
+    A crowd is first tied together by one pair for each point, so only the pairs that are still apart are listed.
+    """
+    roots = np.arange(len(vectors))
+    for some, others in sides:
+        close = vectors[some] @ vectors[others].T >= similarity.threshold
+        crowded = np.count_nonzero(close) > _CROWDED_PAIRS * len(vectors)
+        for pairs_of in (_first_pairs, np.nonzero) if crowded else (np.nonzero,):
+            close &= roots[some, None] != roots[others]
+            if close.any():
+                rows, columns = pairs_of(close)
+                one, other = some[rows], others[columns]
+                kept = similarity.confirms(embeddings, one, other)
+                roots = component_labels(len(roots), roots[one[kept]], roots[other[kept]])[roots]
+    return roots
+
+
+def _first_pairs(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the first true value in each row and in each column."""
+    rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+    return np.append(rows, close.argmax(axis=0)[columns]), np.append(close.argmax(axis=1)[rows], columns)
