@@ -16,6 +16,7 @@ from medialytics.operators import decisions
 from medialytics.operators.joins import stack
 from medialytics.operators.playback import PAIR, completed_plays, recount
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
+from medialytics.session import small_broadcasts
 from medialytics.sources.applied_facts import SUBJECT, AppliedFacts
 from medialytics.sources.bookmarks import Bookmark
 from medialytics.sources.store import UpsertTable
@@ -29,6 +30,7 @@ def daily_decisions_table(spark: SparkSession, out: str) -> UpsertTable:
     return UpsertTable(spark, f"{out}/daily_decisions", schema, ["event_id"], day_of="ts")
 
 
+@small_broadcasts
 def refresh_decisions(
     catalog: DataFrame, viewers: DataFrame, out: str, policy: DownloadPolicy = DEFAULT_POLICY
 ) -> None:

@@ -9,6 +9,7 @@ from medialytics.operators import history
 from medialytics.operators.joins import stack
 from medialytics.operators.playback import PAIR
 from medialytics.operators.ranking import first_per_key
+from medialytics.session import small_broadcasts
 from medialytics.sources import responses
 from medialytics.sources.store import AppendTable, UpsertTable, publish
 from medialytics.sources.webhooks import parse_webhooks
@@ -39,6 +40,7 @@ def quarantine_messages(parsed: DataFrame, out: str) -> None:
     bad_messages_table(parsed.sparkSession, out).append_new(parsed.where(F.col("error").isNotNull()))
 
 
+@small_broadcasts
 def store_webhooks(webhooks: DataFrame, out: str) -> None:
     """Store each message once, as an event or in quarantine."""
     valid = F.col("error").isNull()

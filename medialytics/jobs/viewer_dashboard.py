@@ -8,6 +8,7 @@ from medialytics.operators.joins import lookup, stack
 from medialytics.operators.playback import PAIR
 from medialytics.operators.profiles import PROFILE, month_of, monthly_profiles
 from medialytics.policy import DEFAULT_POLICY, DownloadPolicy
+from medialytics.session import small_broadcasts
 from medialytics.sources.applied_facts import SUBJECT, AppliedFacts
 from medialytics.sources.bookmarks import Bookmark
 from medialytics.sources.store import UpsertTable
@@ -22,6 +23,7 @@ def profiles_table(spark: SparkSession, out: str) -> UpsertTable:
     return UpsertTable(spark, f"{out}/viewer_dashboard", schema, PROFILE)
 
 
+@small_broadcasts
 def refresh_profiles(catalog: DataFrame, viewers: DataFrame, out: str, policy: DownloadPolicy = DEFAULT_POLICY) -> None:
     """Bring the decisions up to date, and work out again only the profiles that this can have changed.
 
