@@ -4,6 +4,9 @@ Every figure is kept by day and by the table that it comes from. A refresh count
 table has gained or changed a row, and puts the dashboard together from the kept figures.
 """
 
+import re
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ from medialytics.workspace import materialize, materialize_measured
 COUNTS = ("events", "bad_messages", "triggered", "rejected", "active_users", "slow_events", "failed_conversions")
 
 _FIGURES = f"source string, day date, {', '.join(f'{name} bigint' for name in COUNTS)}, top_item_id string"
+_DAY_FOLDER = re.compile(r"/day=(\d{4}-\d\d-\d\d)/[^/]+$")
 
 
 def refresh_dashboard(
@@ -82,15 +86,25 @@ class _Figures:
 
     def reopen(self, source: str, table: AppendTable | UpsertTable, time: str) -> DataFrame:
         """All rows of the days in which a table has changed. The ``time`` of a row must never change."""
+        if table.day_of == time and table.days_per_folder == 1 and not table.bucket_by:
+            return self._reopen_folders(source, table)
         scan = table.read_all_versions() if isinstance(table, UpsertTable) else table.read()
         days = self._bookmark.unread(scan).agg(F.collect_set(day_number(time))).first()[0]
         if not days:
             return scan.limit(0)
         self._reopened.append((F.col("source") == source) & F.unix_date("day").isin(days))
-        if table.day_of:
-            return table.around(days).read()
         return table.read(_on_days(time, days))
 
+    def _reopen_folders(self, source: str, table: AppendTable | UpsertTable) -> DataFrame:
+        """With a folder for each day, the paths of the new files tell the days, so their rows are read only once."""
+        rows = table.read()
+        dates = {day for uri in self._bookmark.unread_files(rows) for day in _DAY_FOLDER.findall(uri)}
+        days = [(date.fromisoformat(day) - EPOCH.date()).days for day in sorted(dates)]
+        if not days:
+            return rows.limit(0)
+        self._reopened.append((F.col("source") == source) & F.unix_date("day").isin(days))
+        return rows.dropna(subset=table.day_of) if self._bookmark.all_unread(rows) else table.around(days).read()
+
     def reopen_moving(self, source: str, table: UpsertTable, time: str) -> DataFrame:
         """Like :meth:`reopen`, where an edit can move a row to another day. The day that it has left is reopened too.
 

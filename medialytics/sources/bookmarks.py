@@ -26,16 +26,26 @@ class Bookmark:
         new = sorted(names - self._read)
         return scan.where(F.col("_metadata.file_name").isin(new)) if new else scan.limit(0)
 
+    def unread_files(self, rows: DataFrame) -> list[str]:
+        """The URIs of the files behind ``rows`` that the job has not dealt with. No file is opened."""
+        uris = rows.inputFiles()
+        self._present.update(map(_file_name, uris))
+        return [uri for uri in uris if _file_name(uri) not in self._read]
+
     def all_unread(self, scan: DataFrame) -> bool:
         """Whether the job has dealt with no file of a scan, as at the start or after the table was rewritten."""
         return self._read.isdisjoint(_file_names(scan))
 
     def advance(self) -> None:
-        """Mark as read all that :meth:`unread` has returned."""
+        """Mark as read all that :meth:`unread` and :meth:`unread_files` have returned."""
         if self._present != self._read:
             names = pa.table({"file_name": pa.array(sorted(self._present), pa.string())})
             publish(self._spark.createDataFrame(names).coalesce(1), self._path)
 
 
 def _file_names(scan: DataFrame) -> set[str]:
-    return {uri.rpartition("/")[2] for uri in scan.inputFiles()}
+    return set(map(_file_name, scan.inputFiles()))
+
+
+def _file_name(uri: str) -> str:
+    return uri.rpartition("/")[2]

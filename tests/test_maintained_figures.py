@@ -8,7 +8,7 @@ import pytest
 from medialytics.jobs.conversion import attempts_table
 from medialytics.jobs.daily_decisions import refresh_decisions
 from medialytics.jobs.dashboard import _Figures, refresh_dashboard
-from medialytics.jobs.playback import store_webhooks
+from medialytics.jobs.playback import events_table, store_webhooks
 from medialytics.jobs.viewer_dashboard import profiles_table, refresh_profiles
 from medialytics.plans import sql
 from medialytics.policy import DEFAULT_POLICY
@@ -132,3 +132,15 @@ def test_an_edited_tracker_row_reopens_the_day_it_left_and_the_day_it_came_to(sp
     tracker.upsert(failures({5: 5}))
     tracker.compact()
     assert refreshed() == {1: 1, 2: 2, 5: 1}
+
+
+def test_the_days_of_a_load_are_found_without_reading_its_rows(spark, out):
+    events = events_table(spark, out)
+    store_webhooks(frame(spark, "playback_webhooks", HISTORY), out)
+    sizes = {path: path.stat().st_size for path in Path(events.path).glob("*/part-*")}
+    with unreadable(sizes):
+        # Corrupted for the test, at their true lengths, which the listing remembers.
+        for path, size in sizes.items():
+            path.write_bytes(bytes(size))
+        reopened = _Figures(profiles_table(spark, out), out, rebuild=False).reopen("events", events, "ts")
+    assert values(reopened, "event_id") == [row["event_id"] for row in HISTORY]
